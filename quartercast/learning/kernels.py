@@ -1,0 +1,172 @@
+"""The arithmetic that runs inside Spark tasks: one forward pass, its gradient and Adam.
+
+The forecaster is an LSTM layer of four units under one linear output. It sees its `look_back`
+inputs as a single time step from a zero state, so the forget gate and the recurrent weights
+multiply zero and only the input, candidate and output gates remain.
+
+Weights are one flat vector: twelve gate rows of `look_back` weights and a bias each, then four
+output weights and the output bias. A training *state* is that vector followed by Adam's two moments.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+UNITS = 4
+GATE_ROWS = 3 * UNITS
+
+# Adam (Kingma and Ba, 2015).
+LEARNING_RATE = 0.001
+BETA_1 = 0.9
+BETA_2 = 0.999
+EPSILON = 1e-7
+
+
+def weight_count(look_back):
+    """The length of a flat weight vector, for a number or a column of look-backs."""
+    return GATE_ROWS * (look_back + 1) + UNITS + 1
+
+
+def initial_weights(look_back: int, seed: int) -> np.ndarray:
+    """Glorot-uniform weights and zero biases; the fan-out counts all four gates of an LSTM."""
+    random = np.random.default_rng(seed)
+    gates = np.zeros((GATE_ROWS, look_back + 1))
+    gates[:, :-1] = random.uniform(-1, 1, (GATE_ROWS, look_back)) * np.sqrt(6 / (look_back + 4 * UNITS))
+    dense = random.uniform(-1, 1, UNITS) * np.sqrt(6 / (UNITS + 1))
+    return np.concatenate([gates.ravel(), dense, [0.0]])
+
+
+def inputs_and_labels(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take the label off the end of each sample and put the bias input 1 in its place."""
+    labels = samples[..., -1].copy()
+    samples[..., -1] = 1
+    return samples, labels
+
+
+def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Views of the gate rows, output weights and output bias in stacked flat weights."""
+    gate_rows = weights[:, : -UNITS - 1].reshape(len(weights), GATE_ROWS, -1)
+    return gate_rows, weights[:, None, -UNITS - 1 : -1], weights[:, -1:]
+
+
+def forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """Outputs `[network, sample]` for inputs `[network, sample, input]`, and the activations."""
+    gate_rows, dense_w, dense_b = _layers(weights)
+    gates = np.empty((GATE_ROWS, *inputs.shape[:2]), inputs.dtype)
+    np.matmul(gate_rows, inputs.swapaxes(1, 2), out=gates.swapaxes(0, 1))
+    gates = gates.reshape(3, UNITS, *inputs.shape[:2])
+    sigmoids = gates[::2]  # sigmoid(z) = (tanh(z / 2) + 1) / 2, which cannot overflow
+    sigmoids *= 0.5
+    np.tanh(gates, out=gates)
+    sigmoids += 1
+    sigmoids *= 0.5
+    cell = np.tanh(gates[0] * gates[1])
+    hidden = gates[2] * cell
+    return (dense_w @ hidden.swapaxes(0, 1))[:, 0] + dense_b, (*gates, cell, hidden)
+
+
+def gradient(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The gradient of each network's `sum(shares * error ** 2)`."""
+    outputs, (admit, candidate, emit, cell, hidden) = forward(weights, inputs)
+    d_output = 2 * shares * (outputs - labels)
+    d_hidden = np.repeat(_layers(weights)[1].transpose(2, 0, 1), labels.shape[1], axis=2) * d_output
+    d_admitted = d_hidden * (emit - hidden * cell) * admit
+    d_gates = np.empty((GATE_ROWS, *labels.shape), inputs.dtype)
+    np.multiply(d_admitted * candidate, 1 - admit, out=d_gates[:UNITS])
+    np.multiply(d_admitted, 1 - candidate * candidate, out=d_gates[UNITS:-UNITS])
+    np.multiply(d_hidden * hidden, 1 - emit, out=d_gates[-UNITS:])
+
+    result = np.empty_like(weights)
+    d_gate_rows, d_dense_w, d_dense_b = _layers(result)
+    np.matmul(d_gates.swapaxes(0, 1), inputs, out=d_gate_rows)
+    np.matmul(d_output[:, None], hidden.transpose(1, 2, 0), out=d_dense_w)
+    d_output.sum(axis=1, keepdims=True, out=d_dense_b)
+    return result
+
+
+def _shuffled(counts: np.ndarray, width: int, seed: Sequence[int]) -> np.ndarray:
+    """One permutation of `range(count)` per network, padded to `width` and decided by its count alone."""
+    distinct, which = np.unique(counts, return_inverse=True)
+    keys = np.where(np.arange(width) < distinct[:, None], np.random.default_rng(seed).random(width), np.inf)
+    return np.minimum(keys.argsort(axis=1, kind="stable"), distinct[:, None] - 1)[which]
+
+
+def train(
+    states: np.ndarray,
+    series: Sequence[np.ndarray],
+    look_back: int,
+    batch_size: int,
+    epochs: range,
+    learning_rate: float,
+    seed: int,
+) -> Iterator[np.ndarray]:
+    """Train one network per series in lockstep and yield a view of their states after each epoch.
+
+    A single network is too small to keep NumPy busy, so every operation works on the whole stack.
+    The series must come longest first: the networks that still have a batch left in an epoch are then
+    a prefix of the stack. No network's result depends on the others.
+    """
+    state = np.ascontiguousarray(states.reshape(len(series), 3, -1).swapaxes(0, 1), dtype=np.float32)
+    lengths = np.array([len(values) for values in series])
+    offsets = (lengths.cumsum() - lengths)[:, None]
+    samples = sliding_window_view(np.concatenate(series, dtype=np.float32), look_back + 1)
+    counts = lengths - look_back
+    steps = -(-counts // batch_size)
+
+    batches = []
+    for start in range(0, counts[0], batch_size):
+        sizes = np.minimum(counts[counts > start] - start, batch_size)[:, None]
+        shares = ((np.arange(batch_size) < sizes) / sizes).astype(np.float32)
+        batches.append((len(sizes), slice(start, start + batch_size), shares))
+
+    for epoch in epochs:
+        order = offsets + _shuffled(counts, len(batches) * batch_size, [seed, epoch])
+        updates = epoch * steps[:, None] + np.arange(1, len(batches) + 1)
+        rates = (learning_rate * np.sqrt(1 - BETA_2**updates) / (1 - BETA_1**updates)).astype(np.float32)
+        for step, (active, batch, shares) in enumerate(batches):
+            weights, mean, variance = state[:, :active]
+            slope = gradient(weights, *inputs_and_labels(samples[order[:active, batch]]), shares)
+            mean *= BETA_1
+            mean += (1 - BETA_1) * slope
+            slope *= slope
+            slope *= 1 - BETA_2
+            variance *= BETA_2
+            variance += slope
+            move = np.sqrt(variance, out=slope)
+            move += EPSILON
+            np.divide(mean, move, out=move)
+            move *= rates[:active, step, None]
+            weights -= move
+        yield state.swapaxes(0, 1)
+
+
+def network_squared_error(weights: np.ndarray, values: np.ndarray, look_back: int) -> float:
+    """The sum of a network's squared errors over all samples in `values`, in double precision."""
+    if len(values) <= look_back:
+        return 0.0
+    inputs, labels = inputs_and_labels(sliding_window_view(values, look_back + 1).copy())
+    errors = forward(weights[None, : weight_count(look_back)], inputs[None])[0][0] - labels
+    return float(errors @ errors)
+
+
+def normal_equations(values: np.ndarray, look_back: int) -> np.ndarray:
+    """`[X'X | X'y]` of the samples in `values`, flattened. The equations of several blocks add up."""
+    inputs, labels = inputs_and_labels(sliding_window_view(values, look_back + 1).copy())
+    return (inputs.T @ np.column_stack([inputs, labels])).ravel()
+
+
+def solve_ridge(equations: np.ndarray, look_back: int, penalty: float) -> np.ndarray:
+    """The weights, then the unpenalised intercept, that solve flattened normal equations."""
+    system = equations.reshape(look_back + 1, -1)
+    return np.linalg.solve(system[:, :-1] + np.diag([penalty] * look_back + [0]), system[:, -1])
+
+
+def linear_squared_error(coefficients: np.ndarray, values: np.ndarray, look_back: int) -> float:
+    """The sum of a linear model's squared errors over all samples in `values`."""
+    if len(values) <= look_back:
+        return 0.0
+    errors = np.correlate(values[:-1], coefficients[:-1]) + coefficients[-1] - values[look_back:]
+    return float(errors @ errors)

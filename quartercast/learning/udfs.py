@@ -1,0 +1,82 @@
+"""Column functions that hand Arrow batches to the NumPy kernels. Other columns never leave the JVM."""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quartercast.learning import kernels
+from quartercast.settings import SEED
+
+# The task code travels with each job, so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(kernels)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STACK_SAMPLES = 8192  # samples in one lockstep update: enough to hide Python's overhead, few enough for the CPU cache
+
+
+def per_row(kernel: Callable, return_type: str, *columns: Column | str) -> Column:
+    """Apply a kernel that works on whole arrays to each row's columns."""
+
+    @F.pandas_udf(return_type)
+    def apply(*batch: pd.Series) -> pd.Series:
+        return pd.Series([kernel(*row) for row in zip(*batch)])
+
+    return apply(*columns)
+
+
+def squared_error(weights: Column | str, values: Column | str) -> Column:
+    """The sum of a network's squared errors over the samples in `values`, at the row's `look_back`."""
+    return per_row(kernels.network_squared_error, "double", weights, values, "look_back")
+
+
+def _stacks(runs: list) -> Iterator[tuple[int, list[int]]]:
+    """Groups of runs that can advance in lockstep, longest first, each with its batch size."""
+    alike = defaultdict(list)
+    for index, run in sorted(enumerate(runs), key=lambda entry: -len(entry[1].train_values)):
+        # Any batch size beyond the number of samples means one batch per epoch; a smaller one saves padding.
+        batch_size = min(run.batch_size, max(128, len(run.train_values)))
+        alike[batch_size, run.look_back, run.epochs_done, tuple(run.stops)].append(index)
+    for (batch_size, *_), members in alike.items():
+        stack_count = min(len(members), -(-len(members) * batch_size // STACK_SAMPLES))
+        for stack in np.array_split(members, stack_count):
+            yield batch_size, list(stack)
+
+
+def _starting_state(run) -> np.ndarray:
+    """The run's state, or its bare weights with zero moments, or fresh weights."""
+    start = kernels.initial_weights(run.look_back, run.seed) if run.state is None else run.state
+    return np.pad(start, (0, 3 * kernels.weight_count(run.look_back) - len(start)))
+
+
+def trained_states(learning_rate: float = kernels.LEARNING_RATE, *, keep_moments: bool) -> Column:
+    """Train each row's network and return its state, or only its weights, at each of the row's `stops`.
+
+    Reads the columns `train_values`, `look_back`, `batch_size`, `stops` (ascending epoch counts), and where to
+    start: `state` after `epochs_done` epochs, or a null `state` and the `seed` of fresh weights.
+    """
+
+    @F.pandas_udf("array<array<double>>")
+    def train(batch: pd.DataFrame) -> pd.Series:
+        runs = list(batch.itertuples(index=False))
+        snapshots = [[] for _ in runs]
+        for batch_size, members in _stacks(runs):
+            lead = runs[members[0]]
+            epochs = range(lead.epochs_done, lead.stops[-1])
+            start = np.stack([_starting_state(runs[member]) for member in members])
+            series = [runs[member].train_values for member in members]
+            progress = kernels.train(start, series, lead.look_back, batch_size, epochs, learning_rate, SEED)
+            for epoch, states in zip(epochs, progress):
+                if epoch + 1 in lead.stops:
+                    for member, state in zip(members, states if keep_moments else states[:, 0]):
+                        snapshots[member].append(state.astype(np.float64).ravel())
+        return pd.Series(snapshots)
+
+    return train(F.struct("train_values", "look_back", "batch_size", "stops", "state", "epochs_done", "seed"))
