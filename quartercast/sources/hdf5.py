@@ -1,0 +1,79 @@
+"""The float arrays in an HDF5 file, for importing model weights on executors that have no HDF5 library.
+
+Only the default layout of a Keras weight file is read, following the HDF5 File Format Specification: version 0
+superblock, symbol-table groups and contiguous data. Anything else raises `ValueError` rather than being guessed at.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from struct import error as TruncatedError
+from struct import unpack_from
+
+import numpy as np
+
+SIGNATURE = b"\x89HDF\r\n\x1a\n"
+
+# Types of object header messages.
+DATASPACE, DATATYPE, LAYOUT, CONTINUATION, SYMBOL_TABLE = 0x01, 0x03, 0x08, 0x10, 0x11
+
+
+def read_float_arrays(data: bytes) -> dict[str, np.ndarray]:
+    """Every floating-point dataset by its path."""
+    if data[:9] != SIGNATURE + b"\0" or data[13:15] != b"\x08\x08":
+        raise ValueError("not an HDF5 file with a version 0 superblock and 64-bit offsets")
+    try:
+        (root_header,) = unpack_from("<Q", data, 64)
+        return dict(_walk(data, root_header, ""))
+    except (TruncatedError, LookupError, OverflowError, RecursionError) as error:
+        raise ValueError("damaged HDF5 file") from error
+
+
+def _walk(data: bytes, header: int, path: str) -> Iterator[tuple[str, np.ndarray]]:
+    version, size = unpack_from("<B7xI", data, header)
+    if version != 1:
+        raise ValueError(f"{path}: unsupported object header")
+    messages = dict(_messages(data, header + 16, size))
+    if SYMBOL_TABLE in messages:
+        tree, heap = unpack_from("<QQ", data, messages[SYMBOL_TABLE])
+        (names,) = unpack_from("<Q", data, heap + 24)
+        for name_offset, child in _group_entries(data, tree):
+            start = names + name_offset
+            yield from _walk(data, child, f"{path}/{data[start : data.index(0, start)].decode()}")
+    elif LAYOUT in messages and data[messages[DATATYPE]] & 0x0F == 1:
+        yield path, _dataset(data, messages)
+
+
+def _messages(data: bytes, start: int, size: int) -> Iterator[tuple[int, int]]:
+    """The type and the position of each message in a header block and in the blocks that continue it."""
+    position = start
+    while position + 8 <= start + size:
+        kind, length = unpack_from("<HH", data, position)
+        if kind == CONTINUATION:
+            yield from _messages(data, *unpack_from("<QQ", data, position + 8))
+        else:
+            yield kind, position + 8
+        position += 8 + length
+
+
+def _group_entries(data: bytes, node: int) -> Iterator[tuple[int, int]]:
+    """The name offset and the header position of each member under a node of a group's B-tree."""
+    signature, count = unpack_from("<4s2xH", data, node)
+    if signature not in (b"TREE", b"SNOD"):
+        raise ValueError("damaged HDF5 group")
+    for entry in range(count):
+        if signature == b"SNOD":
+            yield unpack_from("<QQ", data, node + 8 + 40 * entry)
+        else:
+            yield from _group_entries(data, *unpack_from("<Q", data, node + 32 + 16 * entry))
+
+
+def _dataset(data: bytes, messages: dict[int, int]) -> np.ndarray:
+    space_version, rank = unpack_from("<BB", data, messages[DATASPACE])
+    shape = unpack_from(f"<{rank}Q", data, messages[DATASPACE] + (8 if space_version == 1 else 4))
+    flags, width = unpack_from("<xB2xI", data, messages[DATATYPE])
+    layout_version, layout_class, address = unpack_from("<BBQ", data, messages[LAYOUT])
+    if (layout_version, layout_class) != (3, 1) or width not in (4, 8):
+        raise ValueError("only contiguous arrays of 32-bit or 64-bit floats are supported")
+    return np.frombuffer(data, f"{'>' if flags & 1 else '<'}f{width}", math.prod(shape), address).reshape(shape)

@@ -1,0 +1,127 @@
+"""Models saved by Keras as file pairs: `<name>.json` with the architecture and `<name>.h5` with the weights."""
+
+from __future__ import annotations
+
+import re
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartercast.functions.naming import model_name
+from quartercast.learning.kernels import UNITS
+from quartercast.settings import TRIAL_KEY
+from quartercast.sources import hdf5
+
+cloudpickle.register_pickle_by_value(hdf5)
+
+# Where Keras keeps each array. Layer names carry a counter, and the LSTM's cell may add a level.
+ARRAY_PATHS = {
+    "lstm_kernel": r"/model_weights/lstm.*/kernel:0",
+    "lstm_bias": r"/model_weights/lstm.*/bias:0",
+    "dense_kernel": r"/model_weights/dense.*/kernel:0",
+    "dense_bias": r"/model_weights/dense.*/bias:0",
+}
+ARCHITECTURE = """config struct<layers: array<struct<
+    class_name: string,
+    config: struct<batch_input_shape: array<int>, units: int, activation: string, recurrent_activation: string>
+>>>"""
+SUPPORTED_LAYERS = [f"LSTM {UNITS} tanh sigmoid", "Dense 1 linear"]
+
+# An LSTM's columns are its input, forget, candidate and output gates. One time step never uses the forget gate.
+LSTM_COLUMNS = 4 * UNITS
+USED_COLUMNS = [*range(UNITS), *range(2 * UNITS, LSTM_COLUMNS)]
+
+_FILE_KEY = ["model_version", "model_name"]
+
+
+def read_model_files(spark: SparkSession, weights_folder: str, architecture_folder: str | None = None) -> DataFrame:
+    """The `path` and `content` of one version's files. The architectures may lie in another folder."""
+
+    def load(folder: str, pattern: str) -> DataFrame:
+        return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
+
+    return load(weights_folder, "*.h5").union(load(architecture_folder or weights_folder, "*.json"))
+
+
+def _arrays(content: str) -> Column:
+    """The flattened arrays of a weight file; each is null unless it occurs exactly once and is finite."""
+
+    def decode(data: bytes) -> list[np.ndarray | None]:
+        try:
+            arrays = hdf5.read_float_arrays(data)
+        except ValueError:
+            arrays = {}
+        matches = [[array for path, array in arrays.items() if re.fullmatch(wanted, path)] for wanted in ARRAY_PATHS.values()]
+        return [found[0].astype(float).ravel() if len(found) == 1 and np.isfinite(found[0]).all() else None for found in matches]
+
+    @F.pandas_udf(", ".join(f"{name} array<double>" for name in ARRAY_PATHS))
+    def decode_batch(contents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([decode(data) for data in contents], columns=list(ARRAY_PATHS))
+
+    return decode_batch(content)
+
+
+def _supported_look_back(content: str) -> Column:
+    """The number of inputs that an architecture file declares, or 0 if it is not the one-step network."""
+    # Reading the root unwraps a description that was itself saved as a JSON string.
+    layers = F.from_json(F.get_json_object(F.col(content).cast("string"), "$"), ARCHITECTURE)["config"]["layers"]
+
+    def summary(layer: Column) -> Column:
+        settings = [layer["config"][name].cast("string") for name in ("units", "activation", "recurrent_activation")]
+        return F.concat_ws(" ", layer["class_name"], *settings)
+
+    shape = F.get(layers, 0)["config"]["batch_input_shape"]
+    is_supported = F.array_remove(F.transform(layers, summary), "InputLayer") == F.lit(SUPPORTED_LAYERS)
+    return F.coalesce(F.when(is_supported & (F.get(shape, 1) == 1), F.get(shape, 2)), F.lit(0))
+
+
+def _named(files: DataFrame, suffix: str, decoded: Column) -> DataFrame:
+    name = F.regexp_extract("path", rf"([^/]*){re.escape(suffix)}\z", 1)
+    return files.where(F.col("path").endswith(suffix)).select("model_version", name.alias("model_name"), decoded)
+
+
+def match_model_files(files: DataFrame, trials: DataFrame) -> DataFrame:
+    """One row per model name among the `files` of each `model_version`, with the `status` of its import.
+
+    A name keeps only part of the company, so the trial table has to say whose model it is. Only `imported` rows have
+    weights. Where two companies share a name, nothing tells whose model survived, and neither gets it.
+    """
+    owners = trials.groupBy("model_version", model_name().alias("model_name")).agg(
+        F.count("*").alias("owners"), F.min(F.struct(*TRIAL_KEY)).alias("trial")
+    )
+    pairs = (
+        _named(files, ".h5", _arrays("content").alias("arrays"))
+        .join(_named(files, ".json", _supported_look_back("content").alias("inputs")), _FILE_KEY, "full")
+        .join(owners, _FILE_KEY, "left")
+    )
+    inputs, arrays = F.col("inputs"), F.col("arrays")
+    sizes = F.array(*[F.array_size(arrays[name]) for name in ARRAY_PATHS])
+    expected_sizes = F.array(inputs * LSTM_COLUMNS, F.lit(LSTM_COLUMNS), F.lit(UNITS), F.lit(1))
+    status = (
+        F.when(F.isnull(arrays), "no_weights")
+        .when(F.isnull(inputs), "no_architecture")
+        .when(F.isnull("owners"), "unknown_trial")
+        .when(F.col("owners") > 1, "shared_name")
+        .when(inputs != F.col("trial.look_back"), "unsupported_architecture")
+        .when(sizes != expected_sizes, "unreadable_weights")
+        .otherwise("imported")
+    )
+
+    def gate_row(column: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), inputs - 1), lambda lag: arrays["lstm_kernel"][lag * LSTM_COLUMNS + column])
+
+    weights = F.struct(
+        F.transform(F.lit(USED_COLUMNS), gate_row).alias("kernel"),
+        F.transform(F.lit(USED_COLUMNS), lambda column: arrays["lstm_bias"][column]).alias("bias"),
+        arrays["dense_kernel"].alias("dense_w"),
+        arrays["dense_bias"][0].alias("dense_b"),
+    )
+    return (
+        pairs.withColumn("status", status)
+        .withColumn("trial", F.when(F.col("owners") == 1, F.col("trial")))
+        .withColumn("weights", F.when(F.col("status") == "imported", weights))
+        .select(*_FILE_KEY, "status", "trial.*", "weights.*")
+    )

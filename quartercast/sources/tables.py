@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quartercast.settings import PUBLIC_DOMAINS
 from quartercast.sources import files, schemas
 
 WAREHOUSE_TABLES = ("product_sales", "sales_orders", "billing_accounts", "domain_industry")
@@ -60,6 +62,25 @@ def read_source(spark: SparkSession, schema: StructType, source_format: str, opt
     return normalize_types(spark.read.format(source_format).options(**options).load(), schema)
 
 
+def read_warehouse(spark: SparkSession, sources: Mapping[str, Mapping]) -> Warehouse:
+    """A warehouse from a `format` and `options` per table name. The industry map may be left out.
+
+    No table needs `loaded_at` here, since only the streaming job uses it.
+    """
+
+    def read(name: str) -> DataFrame:
+        schema = StructType([field for field in schemas.TABLES[name] if field.name != "loaded_at"])
+        return read_source(spark, schema, sources[name]["format"], sources[name]["options"]).to(schemas.TABLES[name])
+
+    *required, optional = WAREHOUSE_TABLES
+    return Warehouse(*map(read, required), read(optional) if optional in sources else None)
+
+
+def listed_domains(spark: SparkSession, domains: Sequence[str] = tuple(PUBLIC_DOMAINS)) -> DataFrame:
+    """A `public_domains` table from a list."""
+    return spark.range(1).select(F.explode(F.lit([domain.lower() for domain in domains]).cast("array<string>")).alias("domain"))
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder with one `<name>.parquet` file or directory per table."""
