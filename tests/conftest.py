@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from quartercast.session import create_session
+from quartercast.sources.registry import Registry
+from tests.awkward_tables import POINTER, awkward_tables
+from tests.building import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +25,23 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A folder of tables that consist of boundary cases."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A folder in which only the version pointer has rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), version_pointer=POINTER)
+
+
+@pytest.fixture
+def registry(spark, tmp_path) -> Registry:
+    return Registry(spark, str(tmp_path / "registry"))
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
