@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quartercast.errors import JobError, NoTrialsError
 from quartercast.operators.search_reports import search_progress
 from quartercast.plans import forecast, refresh, retraining, search, validate, versions
 from quartercast.queries import forecasts, sales, streams, training, trials, windows
@@ -21,8 +22,8 @@ from quartercast.settings import DEFAULT_GRID, MIN_ACTIVE_DAYS, Calendar, Search
 from quartercast.sources import files
 from quartercast.sources.csv_layouts import read_trial_file
 from quartercast.sources.model_files import read_model_files
-from quartercast.sources.registry import NoTrialsError, Registry, as_version
-from quartercast.sources.tables import WAREHOUSE_TABLES, SchemaError, Tables, Warehouse, listed_domains, read_warehouse
+from quartercast.sources.registry import Registry, as_version
+from quartercast.sources.tables import WAREHOUSE_TABLES, Tables, Warehouse, listed_domains, read_warehouse
 from quartercast.sources.window_files import read_file_bodies
 from quartercast.sources.window_store import STORE_FORMATS, WindowStore
 
@@ -170,8 +171,9 @@ def _halving(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Make a saved version current: a candidate, or an earlier one to roll back."""
     registry = Registry(spark, args.registry)
-    if not registry.make_current(args.version) and registry.read_trials(args.version).isEmpty():
+    if not registry.has_trials(args.version):
         raise NoTrialsError(f"model version {args.version} has no trials")
+    registry.make_current(args.version)
 
 
 @command("status", "registry")
@@ -222,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.handler(create_session(f"quartercast {args.command}"), args)
-    except (NoTrialsError, SchemaError) as error:
+    except JobError as error:
         log.error("%s", error)
         return 1
     return 0

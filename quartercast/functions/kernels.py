@@ -25,8 +25,7 @@ BETA_2 = 0.999
 EPSILON = 1e-7
 
 
-def weight_count(look_back):
-    """The length of a flat weight vector, for a number or a column of look-backs."""
+def weight_count(look_back: int) -> int:
     return GATE_ROWS * (look_back + 1) + UNITS + 1
 
 
@@ -143,12 +142,21 @@ def train(
         yield state.swapaxes(0, 1)
 
 
-def network_squared_error(weights: np.ndarray, values: np.ndarray, look_back: int) -> float:
-    """The sum of a network's squared errors over all samples in `values`, in double precision."""
+def network_outputs(weights: np.ndarray | None, values: np.ndarray) -> np.ndarray | None:
+    """One network's output for every run of consecutive values that fills its inputs, in double precision."""
+    if weights is None:
+        return None
+    sample_width = (len(weights) - UNITS - 1) // GATE_ROWS
+    inputs, _ = inputs_and_labels(sliding_window_view(np.append(values, 0), sample_width).copy())
+    outputs, _ = forward(weights[None], inputs[None])
+    return outputs[0]
+
+
+def network_squared_error(state: np.ndarray, values: np.ndarray, look_back: int) -> float:
+    """The sum of a network's squared errors over all samples in `values`."""
     if len(values) <= look_back:
         return 0.0
-    inputs, labels = inputs_and_labels(sliding_window_view(values, look_back + 1).copy())
-    errors = forward(weights[None, : weight_count(look_back)], inputs[None])[0][0] - labels
+    errors = network_outputs(state[: weight_count(look_back)], values[:-1]) - values[look_back:]
     return float(errors @ errors)
 
 

@@ -1,7 +1,7 @@
-"""The forecaster as native expressions over the weight columns of a model table.
+"""Converting between the weight columns of a model table and the flat vector that the kernels work on.
 
-`kernel` has twelve rows of `look_back` weights, oldest input first: four units each of the input gate,
-the candidate and the output gate. `bias` follows the same order.
+`kernel` has twelve rows of `look_back` weights, oldest input first: four units each of the input gate, the candidate
+and the output gate. `bias` follows the same order, and `dense_w` and `dense_b` are the output layer.
 """
 
 from __future__ import annotations
@@ -9,48 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quartercast.learning.kernels import GATE_ROWS, UNITS, weight_count
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _sigmoid(value: Column) -> Column:
-    return 1 / (1 + F.exp(-value))
-
-
-def network_output(features: Column) -> Column:
-    """The scaled prediction of the row's model for scaled `features`."""
-    gates = F.zip_with(
-        "kernel", "bias", lambda row, bias: _total(F.zip_with(row, features, lambda w, x: w * x)) + bias
-    )
-
-    def output(z: Column) -> Column:
-        def weighted_unit(weight: Column, unit: Column) -> Column:
-            cell = _sigmoid(z[unit]) * F.tanh(z[unit + UNITS])
-            return weight * _sigmoid(z[unit + 2 * UNITS]) * F.tanh(cell)
-
-        return _total(F.transform("dense_w", weighted_unit)) + F.col("dense_b")
-
-    # Binding the gates to a lambda variable computes them once rather than at each of their twelve uses.
-    return F.transform(F.array(gates), output)[0]
+from quartercast.functions.kernels import GATE_ROWS, UNITS
 
 
 def flat_weights() -> Column:
-    """The row's model as the flat vector that training works on."""
+    """The row's model as a flat vector."""
     gate_rows = F.zip_with("kernel", "bias", lambda row, bias: F.concat(row, F.array(bias)))
     return F.concat(F.flatten(gate_rows), "dense_w", F.array("dense_b"))
 
 
 def weight_columns(flat: Column) -> dict[str, Column]:
-    """The model table's four weight columns from a flat vector and the row's `look_back`."""
+    """The four weight columns from a flat vector and the row's `look_back`."""
     look_back = F.col("look_back")
-    row_starts = F.sequence(F.lit(0), (GATE_ROWS - 1) * (look_back + 1), look_back + 1)
-    count = weight_count(look_back)
+    row_width = look_back + 1
+    gates_end = row_width * GATE_ROWS
+    row_ends = F.sequence(row_width, gates_end, row_width)
     return {
-        "kernel": F.transform(row_starts, lambda start: F.slice(flat, start + 1, look_back)),
-        "bias": F.transform(row_starts, lambda start: flat[start + look_back]),
-        "dense_w": F.slice(flat, count - UNITS, UNITS),
-        "dense_b": flat[count - 1],
+        "kernel": F.transform(row_ends, lambda end: F.slice(flat, end - look_back, look_back)),
+        "bias": F.transform(row_ends, lambda end: F.element_at(flat, end)),
+        "dense_w": F.slice(flat, gates_end + 1, UNITS),
+        "dense_b": flat[gates_end + UNITS],
     }

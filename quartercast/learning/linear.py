@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.learning import kernels
+from quartercast.functions import kernels
+from quartercast.functions.udfs import per_block
 from quartercast.learning.fitting import sum_vectors, trial_rmse
-from quartercast.learning.udfs import per_row
 from quartercast.operators.samples import cut_holdout, has_both_splits
 from quartercast.operators.series import Series
 from quartercast.operators.skew import lookup_join
@@ -26,14 +26,14 @@ def fit_linear_models(
 ) -> DataFrame:
     """Per company and look-back with samples in both splits: `weights`, `intercept`, scaler and scores."""
     blocks = cut_holdout(series.blocks.withColumn("look_back", F.explode(F.lit(list(look_backs))))).where(has_both_splits())
-    equations = per_row(kernels.normal_equations, "array<double>", "train_values", "look_back")
+    equations = per_block(kernels.normal_equations, "array<double>", "train_values", "look_back")
     if series.is_split:
         summed = sum_vectors(blocks.where(F.size("train_values") > 0), _KEY, equations, "equations")
         blocks, equations = lookup_join(blocks, summed, _KEY), F.col("equations")
 
-    solution = per_row(kernels.solve_ridge, "array<double>", equations, "look_back", F.lit(penalty))
+    solution = per_block(kernels.solve_ridge, "array<double>", equations, "look_back", F.lit(penalty))
     errors = [
-        per_row(kernels.linear_squared_error, "double", "coefficients", values, "look_back")
+        per_block(kernels.linear_squared_error, "double", "coefficients", values, "look_back")
         for values in ("train_values", "test_values")
     ]
     return trial_rmse(blocks.withColumn("coefficients", solution), [*_KEY, "coefficients"], errors).select(

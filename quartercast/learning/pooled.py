@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.functions import kernels
 from quartercast.functions.measures import rmse_in_money
-from quartercast.learning import kernels
+from quartercast.functions.udfs import squared_error, trained_states
 from quartercast.learning.fitting import as_models, average_states, block_samples
-from quartercast.learning.udfs import squared_error, trained_states
 from quartercast.operators.samples import cut_holdout
 from quartercast.operators.series import Series
 from quartercast.scratch import materialize
@@ -49,7 +49,7 @@ def _fit_shared_state(blocks: DataFrame, schedule: PooledSchedule) -> Column:
     for done in range(0, schedule.passes * schedule.epochs_per_pass, schedule.epochs_per_pass):
         start = {"state": state, "epochs_done": F.lit(done), "stops": F.lit([done + schedule.epochs_per_pass])}
         trained = trained_states(schedule.learning_rate, keep_moments=True)[0]
-        state = _vector(average_states(copies.withColumns(start), [], trained).first().state)
+        state = _vector(average_states(copies.withColumns(start).withColumn("state", trained), []).first().state)
     return state
 
 

@@ -12,23 +12,23 @@ from quartercast.functions.measures import value_span
 from quartercast.functions.network import flat_weights
 from quartercast.learning.fitting import RUN_KEY, as_models, evaluate_models, from_scratch, train_runs
 from quartercast.operators.samples import cut_splits, has_both_splits, trial_series
-from quartercast.operators.series import Series, minmax_scale, previous_amount, series_rows
+from quartercast.operators.series import Series, minmax_scale, series_rows, value_at
 from quartercast.operators.trials import trial_grid
 from quartercast.scratch import materialize
-from quartercast.settings import DEFAULT_GRID, SCORES, TRIAL_KEY, SearchGrid
+from quartercast.settings import SCORES, TRIAL_KEY, SearchGrid
 
-HALVING_EPOCHS = (25, 50, 100)
+HALVING_GRID = SearchGrid(epochs=(25, 50, 100))
 WARM_START_EPOCHS = 10
 
 
-def successive_halving(series: Series, grid: SearchGrid = DEFAULT_GRID, budgets: Sequence[int] = HALVING_EPOCHS) -> DataFrame:
-    """Train each company's candidates to the first budget of epochs, the better half on to the next, and so on.
+def successive_halving(series: Series, grid: SearchGrid = HALVING_GRID) -> DataFrame:
+    """Train each company's candidates to the grid's fewest epochs, the better half on to the next, and so on.
 
-    Candidates are the grid's pairs of look-back and batch size. One row per budget (`round_no`) and entrant, with
-    its model; `selected` marks those that go on, and under the last budget the single best.
+    Candidates are the grid's pairs of look-back and batch size (Jamieson and Talwalkar, 2016). One row per budget of
+    epochs (`round_no`) and entrant, with its model; `selected` marks those that go on, and in the end the single best.
     """
-    pairs = SearchGrid(grid.look_backs, (budgets[0],), grid.batch_sizes)
-    entrants = from_scratch(trial_grid(series.lengths(), pairs).select(*RUN_KEY))
+    budgets = sorted(grid.epochs)
+    entrants = from_scratch(trial_grid(series.lengths(), grid).where(F.col("epochs") == budgets[0]).select(*RUN_KEY))
     rivals = Window.partitionBy("company")
     place = F.row_number().over(rivals.orderBy("test_rmse", "look_back", "batch_size"))
     results = []
@@ -67,7 +67,7 @@ def _yearly_folds(series: Series, test_years: Sequence[int]) -> DataFrame:
         "company",
         F.year("window_end").alias("year"),
         F.col("amount").cast("double").alias("value"),
-        previous_amount().alias("previous"),
+        F.when(F.col("row_no") > 1, value_at("amounts", F.col("row_no") - 1)).alias("previous"),
     )
     past = F.when(F.col("year") < F.col("test_year"), F.col("value"))
     tested = F.when(F.col("year") == F.col("test_year"), F.col("value"))

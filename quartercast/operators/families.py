@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quartercast.operators.sales import join_billing
 from quartercast.operators.skew import lookup_join
-from quartercast.scratch import materialize
+from quartercast.scratch import materialize_as_table
 
 
 def payment_links(orders: DataFrame, accounts: DataFrame, public_domains: DataFrame) -> DataFrame:
@@ -77,9 +77,10 @@ def _is_settled(links: DataFrame) -> bool:
 
 def company_families(links: DataFrame) -> DataFrame:
     """Every linked domain with its `family`, the least domain it is connected to, and the family's size."""
-    links = materialize(_shortcut_batches(links))
+    links = materialize_as_table(_shortcut_batches(links))
     while not _is_settled(links):
-        links = materialize(_shortcut_batches(_small_star(materialize(_large_star(links)))))
+        links = materialize_as_table(_large_star(links))
+        links = materialize_as_table(_shortcut_batches(_small_star(links)))
 
     sizes = links.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
     heads = sizes.select(F.col("family").alias("company"), "family", "family_size")

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.domains import email_domain
-from quartercast.operators.skew import lookup_join
+from quartercast.operators.skew import estimated_bytes, lookup_join, salted_join
 from quartercast.settings import MIN_ACTIVE_DAYS
 from quartercast.sources.tables import Warehouse
 
+FEW_LINES = 0.1  # lines this small against the orders, such as a micro-batch, may be broadcast
+
 
 def positive_sales(lines: DataFrame) -> DataFrame:
     """Lines priced above 0. Refunds are dropped, not netted."""
@@ -33,7 +35,11 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def join_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The order rows that have a positive line, with their total. A repeated order counts each time."""
-    return lookup_join(orders, order_totals(lines), ["order_key"])
+    totals = order_totals(lines)
+    if estimated_bytes(lines) < FEW_LINES * estimated_bytes(orders):
+        return lookup_join(orders, totals, ["order_key"])
+    # The totals are about as many as the orders and already partitioned by order, so a broadcast would not pay.
+    return salted_join(orders, totals.hint("merge"), ["order_key"])
 
 
 def join_billing(orders: DataFrame, accounts: DataFrame, *, key_source: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.operators.series import Series, scaled_run, scaled_value, scorable_series, series_rows
+from quartercast.operators.series import Series, scaled_run, scorable_series, series_rows, value_at
 from quartercast.settings import TRAIN_FRACTION
 
 LabelRanges = dict[str, tuple[Column, Column]]  # per split, the positions of its first and its last label
@@ -41,8 +41,8 @@ def training_samples(series: Series, look_backs: Sequence[int]) -> DataFrame:
             "row_no",
             "window_end",
             "split",
-            scaled_run(row_no - look_back, row_no - 1).alias("features"),
-            scaled_value().alias("label"),
+            scaled_run(row_no - look_back, look_back).alias("features"),
+            value_at("scaled", row_no).alias("label"),
             (row_no < split_end).alias("used"),
         )
     )
@@ -52,7 +52,7 @@ def scoring_samples(series: Series, winners: DataFrame) -> DataFrame:
     """Every run of the winner's `look_back` values, the newest included, named after its last value."""
     row_no, look_back = F.col("row_no"), F.col("look_back")
     rows = series_rows(scorable_series(series).join(winners.select("company", "look_back")))
-    features = scaled_run(row_no - look_back + 1, row_no).alias("features")
+    features = scaled_run(row_no - look_back + 1, look_back).alias("features")
     return rows.where(row_no >= look_back).select("company", "row_no", "window_end", "look_back", "lo", "span", features)
 
 
@@ -78,7 +78,8 @@ def cut_splits(blocks: DataFrame, labels: LabelRanges) -> DataFrame:
     columns = sample_counts(labels)
     for split, (first, last) in labels.items():
         first_here, last_here = F.greatest(first, "first_row"), F.least(last, "last_row")
-        run = scaled_run(first_here - F.col("look_back"), last_here)
+        first_input = first_here - F.col("look_back")
+        run = scaled_run(first_input, last_here - first_input + 1)
         columns[f"{split}_values"] = F.when(first_here <= last_here, run).otherwise(F.array())
     return blocks.withColumns(columns).drop("rows", "amounts", "scaled")
 

@@ -21,6 +21,7 @@ from quartercast.settings import MIN_OBSERVATIONS
 
 BLOCK_ROWS = 4096  # 78 years of weeks
 ROWS_PER_TASK = 1_000_000
+FEW_LONG_SERIES = 1000
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,17 @@ class Series:
 def pack_series(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
     """Order each company's distinct rows by their other columns, left to right, and pack them into blocks."""
     order = [name for name in rows.columns if name != "company"]
-    total, longest = rows.groupBy("company").count().agg(F.sum("count"), F.max("count")).first()
-    tasks = task_count(rows.sparkSession, total or 0, ROWS_PER_TASK)
-    if (longest or 0) <= block_rows:
-        return Series(_describe(_whole_blocks(rows, order, tasks)), is_split=False)
-    return Series(materialize(_describe(_split_blocks(rows, order, tasks, block_rows))), is_split=True)
+    sizes = rows.groupBy("company").count()
+    total, longest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    tasks = task_count(rows.sparkSession, total, ROWS_PER_TASK)
+    if longest <= block_rows:
+        return Series(_whole_blocks(rows, order, tasks), is_split=False)
+
+    # Splitting is right for a series of any length but costs more, so it is kept to the long ones while they are few.
+    long_ones = [row.company for row in sizes.where(F.col("count") > block_rows).take(FEW_LONG_SERIES + 1)]
+    is_long = F.col("company").isin(long_ones) if len(long_ones) <= FEW_LONG_SERIES else F.lit(True)
+    split = _split_blocks(rows.where(is_long), order, tasks, block_rows)
+    return Series(materialize(_whole_blocks(rows.where(~is_long), order, tasks).unionByName(split)), is_split=True)
 
 
 def _whole_blocks(rows: DataFrame, order: list[str], tasks: int) -> DataFrame:
@@ -68,23 +75,13 @@ def _whole_blocks(rows: DataFrame, order: list[str], tasks: int) -> DataFrame:
         rows.repartition(tasks, "company")
         .distinct()
         .groupBy("company")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("rows"))
-    )
-    return packed.selectExpr(
-        "*",
-        "rows.amount AS amounts",
-        "1 AS first_row",
-        "size(rows) AS length",
-        "array_min(rows.amount) AS lo",
-        "array_max(rows.amount) AS hi",
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("rows"), *_extents())
     )
+    return _describe(packed.withColumns({"amounts": F.col("rows.amount"), "first_row": F.lit(1)}))
 
 
 def _split_blocks(rows: DataFrame, order: list[str], tasks: int, block_rows: int) -> DataFrame:
     numbered = number_large_groups(rows.distinct(), "company", order, "row_no")
-    extents = numbered.groupBy("company").agg(
-        F.count("*").alias("length"), F.min("amount").alias("lo"), F.max("amount").alias("hi")
-    )
     own_block = F.col("row_no") - (F.col("row_no") - 1) % block_rows
     is_own = F.col("row_no") >= F.col("first_row")
     packed = (
@@ -97,7 +94,11 @@ def _split_blocks(rows: DataFrame, order: list[str], tasks: int, block_rows: int
         )
         .where(F.size("rows") > 0)
     )
-    return lookup_join(packed, extents, ["company"], key_source=rows)
+    return _describe(lookup_join(packed, numbered.groupBy("company").agg(*_extents()), ["company"], key_source=rows))
+
+
+def _extents() -> list[Column]:
+    return [F.count("*").alias("length"), F.min("amount").alias("lo"), F.max("amount").alias("hi")]
 
 
 def _describe(packed: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def _describe(packed: DataFrame) -> DataFrame:
     first_row = F.col("first_row").cast("long")
     blocks = packed.select(
         "company",
-        F.col("length").cast("long"),
+        "length",
         lo.alias("lo"),
         value_span(lo, hi).alias("span"),
         first_row.alias("first_row"),
@@ -145,22 +146,16 @@ def series_rows(blocks: DataFrame) -> DataFrame:
 
 
 def _index(values: str, row_no: Column) -> Column:
-    """Where a position of the series lies in one of the block's arrays, from 0."""
-    return (row_no - F.col("last_row") + F.size(values) - 1).cast("int")
-
-
-def scaled_run(first_row: Column, last_row: Column) -> Column:
-    """The scaled values at these positions of the series. The last must not lie after the row's block."""
-    start = _index("scaled", first_row)
-    run = F.slice("scaled", start + 1, (last_row - first_row + 1).cast("int"))
-    return F.when(start >= 0, run).otherwise(F.raise_error("look_back is longer than a block; raise block_rows"))
+    """Where a position of the series lies, from 1, in an array that ends at the block's last row."""
+    index = (row_no - F.col("last_row") + F.size(values)).cast("int")
+    return F.when(index > 0, index).otherwise(F.raise_error("look_back is longer than a block; raise block_rows"))
 
 
-def scaled_value() -> Column:
-    """The scaled amount of a row of `series_rows`."""
-    return F.get("scaled", _index("scaled", F.col("row_no")))
+def value_at(values: str, row_no: Column) -> Column:
+    """The element of one of the block's arrays that belongs to this position of the series."""
+    return F.element_at(values, _index(values, row_no))
 
 
-def previous_amount() -> Column:
-    """The amount one position before a row of `series_rows`; null on the first row."""
-    return F.get("amounts", _index("amounts", F.col("row_no") - 1))
+def scaled_run(first_row: Column, length: Column) -> Column:
+    """Consecutive scaled values of the series. They must not reach past the row's block."""
+    return F.slice("scaled", _index("scaled", first_row), length.cast("int"))

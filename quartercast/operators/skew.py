@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quartercast.scratch import materialize
 
-HOT_KEY_SHARE = 0.005  # a key with this share of the rows is salted, so at most 200 keys are
+MAX_HOT_KEYS = 1000  # a key is hot if it holds a thousandth of the rows
 HOT_KEY_SAMPLE = 0.02
 MAX_WINDOW_GROUP = 100_000  # rows of one group that a single task may sort
 
@@ -23,49 +23,58 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which starts from file sizes and errs on the large side after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the frequent keys in a sample. A wrong guess only changes how evenly the work is spread."""
-    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("key"))
-    return sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    if _is_small(rows):
+        return []
+    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS))
+    top, total = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).agg(frequent, F.count("*")).first()
+    return [key_hash for key_hash, count in top if count * MAX_HOT_KEYS >= total]
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    key_source: DataFrame | None = None,
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, key_source: DataFrame | None = None
 ) -> DataFrame:
-    """Equi-join `facts`, whose keys may be hot or null, to a `lookup` with few rows per key.
+    """Shuffle-join `facts`, whose keys may be hot or null, to a `lookup` with few rows per key.
 
-    A lookup that is small enough is broadcast. Otherwise the facts of each hot key are salted with the number
-    of the partition they come from, which a retried task reproduces and which also splits exact copies, and
-    only those keys' lookup rows are repeated per salt.
+    The facts of each hot key are salted with the number of the partition they come from, which a retried task
+    reproduces and which also splits exact copies. Only those keys' lookup rows are repeated per salt.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. `key_source` is a cheaper table with the same mix
-    of keys as `facts`, in which to look for the hot ones.
+    `key_source` is a cheaper table with the same mix of keys as `facts`, in which to look for the hot ones.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup join cannot be {how!r}")
-    if _fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
+        raise ValueError(f"a {how!r} join would return the repeated lookup rows")
+    hot_keys = _hot_key_hashes(facts if key_source is None else key_source, keys)
+    if not hot_keys:
+        return facts.join(lookup, list(keys), how)
 
     spark = facts.sparkSession
     salts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    typed_keys = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
-    is_hot = F.xxhash64(*typed_keys).isin(_hot_key_hashes(facts if key_source is None else key_source, keys))
+    is_hot = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]).isin(hot_keys)
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Broadcast the lookup if its size allows that; otherwise a `salted_join`."""
+    if _is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how, key_source=key_source)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in `order` without moving them into one partition.
 

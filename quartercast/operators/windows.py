@@ -32,8 +32,9 @@ def union_windows(*parts: DataFrame) -> DataFrame:
 
 
 def project_series(stored: DataFrame) -> DataFrame:
-    """The stored rows that have an amount, without bookkeeping columns."""
-    return stored.where(F.isnotnull("amount")).select(*WINDOW_KEY, "amount")
+    """The complete stored rows, without bookkeeping columns."""
+    columns = [*WINDOW_KEY, "amount"]
+    return stored.select(columns).where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def dedupe_rows(stored: DataFrame) -> DataFrame:

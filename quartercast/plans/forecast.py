@@ -6,13 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from quartercast.errors import NoTrialsError
 from quartercast.operators.forecast import forecast_next_week
 from quartercast.operators.series import forecast_series
 from quartercast.operators.trials import best_trials, load_models
 from quartercast.scratch import materialize
 from quartercast.settings import SCORES, TRIAL_KEY
 from quartercast.sources.csv_layouts import export_forecast
-from quartercast.sources.registry import ModelCatalog, NoTrialsError, as_version
+from quartercast.sources.registry import ModelCatalog, as_version
 
 
 def current_winners(catalog: ModelCatalog) -> DataFrame:

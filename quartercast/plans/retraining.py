@@ -7,38 +7,53 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.errors import VersionExistsError
 from quartercast.learning.fitting import fit_models
 from quartercast.learning.linear import fit_linear_models
 from quartercast.learning.pooled import fit_pooled_model
-from quartercast.learning.tuning import HALVING_EPOCHS, successive_halving, warm_start
+from quartercast.learning.tuning import HALVING_GRID, successive_halving, warm_start
 from quartercast.operators.series import training_series
-from quartercast.plans.versions import save_version
 from quartercast.scratch import materialize
-from quartercast.settings import DEFAULT_GRID, SAMPLE_COUNTS, SCORES, TRIAL_KEY, WEIGHTS, SearchGrid, version_name
+from quartercast.settings import SAMPLE_COUNTS, SCORES, TRIAL_KEY, WEIGHTS, SearchGrid, version_name
 from quartercast.sources.registry import Registry
 
 
+def _new_version(registry: Registry, run_date: date) -> str:
+    version = version_name(run_date)
+    if registry.has_trials(version):
+        raise VersionExistsError(f"model version {version} exists already; choose another run date")
+    return version
+
+
+def _save_candidate(registry: Registry, version: str, models: DataFrame) -> None:
+    """The trial table comes last and from the saved models, so its scores are always those of the saved weights."""
+    registry.write_models(models, version)
+    registry.write_trials(registry.read_models(version))
+
+
 def refit_winning_models(stored: DataFrame, winners: DataFrame, registry: Registry, run_date: date) -> DataFrame:
     """Fit each company's winning settings afresh on today's series."""
+    version = _new_version(registry, run_date)
     models = materialize(fit_models(training_series(stored), winners))
-    save_version(registry, version_name(run_date), models)
+    _save_candidate(registry, version, models)
     return models.select(*TRIAL_KEY, *SAMPLE_COUNTS, *WEIGHTS, *SCORES)
 
 
 def warm_start_models(stored: DataFrame, deployed: DataFrame, registry: Registry, run_date: date) -> DataFrame:
     """Train each company's deployed model on from its saved weights, never raising its train error."""
+    version = _new_version(registry, run_date)
     models = materialize(warm_start(training_series(stored).materialized(), deployed))
-    save_version(registry, version_name(run_date), models)
+    _save_candidate(registry, version, models)
     return models.select(*TRIAL_KEY, "train_samples", "rmse_before", F.col("train_rmse").alias("rmse_after"), *WEIGHTS)
 
 
 def successive_halving_search(
-    stored: DataFrame, registry: Registry, run_date: date, grid: SearchGrid = DEFAULT_GRID
+    stored: DataFrame, registry: Registry, run_date: date, grid: SearchGrid = HALVING_GRID
 ) -> DataFrame:
     """Search by successive halving and save each company's final choice. Returns the course of the search."""
+    version = _new_version(registry, run_date)
     entrants = successive_halving(training_series(stored).materialized(), grid)
-    finalists = entrants.where(F.col("selected") & (F.col("round_no") == len(HALVING_EPOCHS)))
-    save_version(registry, version_name(run_date), finalists)
+    _save_candidate(registry, version, entrants.where(F.col("selected") & (F.col("epochs") == max(grid.epochs))))
     return entrants.select("company", "round_no", "look_back", "batch_size", "epochs", *SCORES, "selected")
 
 

@@ -10,7 +10,7 @@ from quartercast.operators.windows import distinct_companies
 from quartercast.scratch import materialize
 from quartercast.settings import DEFAULT_GRID, SCORES, TRIAL_KEY, SearchGrid
 from quartercast.sources.model_files import match_model_files
-from quartercast.sources.registry import Registry, as_version
+from quartercast.sources.registry import Registry
 
 
 def import_registry(registry: Registry, pointer: DataFrame, trials: DataFrame, models: DataFrame | None = None) -> None:
@@ -32,19 +32,13 @@ def import_model_files(registry: Registry, files: DataFrame, trials: DataFrame)
     return outcome
 
 
-def save_version(registry: Registry, version: str, models: DataFrame) -> None:
-    """Save fitted models, and their scores as the trial table, without making the version current."""
-    registry.write_models(as_version(models, version))
-    registry.write_trials(as_version(merge_scores(registry.read_trials(version), registry.read_models(version)), version))
-
-
 def publish_version(registry: Registry, version: str, trials: DataFrame, models: DataFrame) -> DataFrame:
     """Save a candidate's models and trials, then point at it. Returns the pointer's history as read back.
 
     A stop before the last step leaves the old version current, and publishing again completes the work.
     """
-    registry.write_models(as_version(models, version))
-    registry.write_trials(as_version(trials, version))
+    registry.write_models(models, version)
+    registry.write_trials(trials, version)
     registry.make_current(version)
     return describe_registry(registry)
 
@@ -57,7 +51,7 @@ def extend_trial_grid(registry: Registry, stored: DataFrame, grid: SearchGrid =
     """Add the trials that stored companies lack to the current version, so that the next search covers them."""
     version = registry.current_version()
     extended = extend_trials(registry.read_trials(version), trial_grid(distinct_companies(stored), grid))
-    registry.write_trials(as_version(extended, version))
+    registry.write_trials(extended, version)
     return extended
 
 
@@ -65,5 +59,5 @@ def merge_trial_scores(registry: Registry, scores: DataFrame) -> DataFrame:
     """Upsert another search's scores into the current version. Returns its table as read back, with `action`."""
     version = registry.current_version()
     merged = merge_scores(registry.read_trials(version), scores)
-    registry.write_trials(as_version(merged, version))
+    registry.write_trials(merged, version)
     return registry.read_trials(version).select(*TRIAL_KEY, *SCORES).join(merged.drop(*SCORES), TRIAL_KEY)

@@ -29,7 +29,8 @@ def _forecast_series(spark: SparkSession, folder: str) -> series.Series:
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Every company's series, scaled between its least and its greatest amount."""
     rows = series.series_rows(_training_series(spark, folder).blocks)
-    return rows.select("company", "row_no", "window_end", "amount", "lo", "span", series.scaled_value().alias("scaled"))
+    scaled = series.value_at("scaled", F.col("row_no"))
+    return rows.select("company", "row_no", "window_end", "amount", "lo", "span", scaled.alias("scaled"))
 
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +61,15 @@ def scoring_samples(spark: SparkSession, folder: str) -> DataFrame:
     return samples.scoring_samples(_forecast_series(spark, folder), current_winners(catalog(spark, folder)))
 
 
+def _scored_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.score_samples(_forecast_series(spark, folder), deployed_models(catalog(spark, folder)))
+
+
 def score_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The scaled output of each company's deployed model for each of its scoring samples."""
-    models = deployed_models(catalog(spark, folder))
-    return forecast.score_samples(samples.scoring_samples(_forecast_series(spark, folder), models), models).drop("features")
+    rows = series.series_rows(_scored_blocks(spark, folder)).where("is_scored AND row_no >= look_back")
+    prediction = series.value_at("outputs", F.col("row_no"))
+    return rows.select("company", "row_no", "window_end", "look_back", "lo", "span", prediction.alias("prediction"))
 
 
 def inverse_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,15 +80,13 @@ def inverse_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 def future_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The window that the forecast adds after the history of each scored company."""
-    blocks = forecast.attach_models(_forecast_series(spark, folder), deployed_models(catalog(spark, folder)))
-    rows = series.series_rows(forecast.append_future_row(blocks))
+    rows = series.series_rows(forecast.append_future_row(_scored_blocks(spark, folder)))
     return rows.where(F.isnull("amount")).select("company", "row_no", "window_start", "window_end")
 
 
 def fitted_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each actual amount beside the prediction made from the weeks before it, or 0 if there is none."""
-    blocks = forecast.attach_models(_forecast_series(spark, folder), deployed_models(catalog(spark, folder)))
-    rows = forecast.align_predictions(series.series_rows(blocks))
+    rows = forecast.align_predictions(series.series_rows(_scored_blocks(spark, folder)))
     return rows.select("company", "row_no", "window_end", "amount", "predicted_amount")
 
 

@@ -32,3 +32,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet, so that the optimizer learns the true size.
+
+    Loops need this: a checkpoint inherits the size estimate of its plan, which every self-join squares.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

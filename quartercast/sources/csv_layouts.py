@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quartercast.sources import schemas
+from quartercast.sources import files, schemas
 
 # The header of each file, in file order, with the column that each name holds.
 WINDOW_LAYOUT = {"company": "company", "rolling_quarter": "amount", "START": "window_start", "END": "window_end"}
@@ -34,6 +34,8 @@ FORECAST_LAYOUT = {
 # Quotes are doubled as in RFC 4180, and padding is part of a company's name.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+ALL_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", **files.ALLOW_COLONS}
+
 
 def write_csv(rows: DataFrame, layout: Mapping[str, str], path: str, mode: str = "error") -> None:
     columns = [F.col(column).alias(header) for header, column in layout.items()]
@@ -43,9 +45,8 @@ def write_csv(rows: DataFrame, layout: Mapping[str, str], path: str, mode: str =
 def read_csv(spark: SparkSession, layout: Mapping[str, str], schema: StructType, path: str) -> DataFrame:
     """Read every `*.csv` under `path`. Another header or a malformed field fails the job."""
     file_schema = StructType([StructField(header, schema[column].dataType) for header, column in layout.items()])
-    reader = spark.read.schema(file_schema).options(
-        **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    reader = spark.read.schema(file_schema).options(**_DIALECT, **ALL_CSV_FILES, **strict, multiLine=True)
     rows = reader.csv(path).toDF(*layout.values())
     # An e-mail that ends in "@" gives the empty company, which the reader would turn into null.
     return rows.select([name for name in schema.names if name in layout.values()]).fillna("", "company")

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Reader options for files named after a time of day. Hadoop's checksumming local file system cannot open a name
+# with a colon; other file systems ignore these.
+ALLOW_COLONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,27 +21,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the Spark job that wrote this folder has committed all of it."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it drops joins with it."""
-    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartercast.functions.kernels import UNITS
 from quartercast.functions.naming import model_name
-from quartercast.learning.kernels import UNITS
 from quartercast.settings import TRIAL_KEY
 from quartercast.sources import hdf5
 

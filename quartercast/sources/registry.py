@@ -11,21 +11,20 @@ table is its newest commit; its models are all of its commits. There must be one
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from quartercast.errors import NoTrialsError
 from quartercast.settings import VERSIONED_TRIAL_KEY
 from quartercast.sources import files, schemas
 from quartercast.sources.tables import Tables
 
-
-class NoTrialsError(LookupError):
-    """A job needs a version's trial table, and there is none."""
+_SCHEMAS = {"pointer": schemas.VERSION_POINTER, "trials": schemas.SEARCH_TRIALS, "models": schemas.REGISTERED_MODELS}
+_MARK = "_SUCCESS"
 
 
 def as_version(rows: DataFrame, version: str) -> DataFrame:
@@ -80,76 +79,73 @@ class TableCatalog(ModelCatalog):
 
 @dataclass(frozen=True)
 class Registry(ModelCatalog):
+    """The versions under `root`, which need not exist before the first write."""
+
     spark: SparkSession
     root: str
 
     def has_pointer(self) -> bool:
-        return bool(self._complete_commits("pointer"))
+        return bool(self._committed("pointer"))
+
+    def has_trials(self, version: str) -> bool:
+        return bool(self._version_folders("trials", version))
 
     def read_pointer(self) -> DataFrame:
-        return self._read("pointer", self._complete_commits("pointer"), schemas.VERSION_POINTER)
+        return self._read("pointer", self._committed("pointer"))
 
     def read_trials(self, version: str | None = None) -> DataFrame:
-        newest = dict(self._version_folders("trials", version))
-        return self._read("trials", list(newest.values()), schemas.SEARCH_TRIALS)
+        newest = {basename(folder): folder for folder in self._version_folders("trials", version)}
+        return self._read("trials", list(newest.values()))
 
     def read_models(self, version: str | None = None) -> DataFrame:
-        folders = [folder for _, folder in self._version_folders("models", version)]
-        return self._read("models", folders, schemas.REGISTERED_MODELS)
+        return self._read("models", self._version_folders("models", version))
+
+    def write_trials(self, trials: DataFrame, version: str | None = None) -> None:
+        """Replace the trial table of `version`, or of each version that the rows name."""
+        self._commit("trials", trials if version is None else as_version(trials, version), "model_version")
 
-    def write_trials(self, trials: DataFrame) -> None:
-        """Replace the trial table of each version that occurs in `trials`."""
-        self._commit("trials", trials, schemas.SEARCH_TRIALS, "model_version")
+    def write_models(self, models: DataFrame, version: str | None = None) -> None:
+        """Add models under `version`, or under the versions that the rows name.
 
-    def write_models(self, models: DataFrame) -> None:
-        """Add models, one per trial key. A saved model never changes, so a repeated write adds nothing."""
-        saved = self.read_models().select(*VERSIONED_TRIAL_KEY)
-        new = models.dropDuplicates(VERSIONED_TRIAL_KEY).join(saved, VERSIONED_TRIAL_KEY, "left_anti")
-        self._commit("models", new, schemas.REGISTERED_MODELS, "model_version")
+        There is one model per trial key and it never changes, so a repeated write adds nothing.
+        """
+        models = models if version is None else as_version(models, version)
+        new = models.dropDuplicates(VERSIONED_TRIAL_KEY).join(self.read_models(version), VERSIONED_TRIAL_KEY, "left_anti")
+        self._commit("models", new, "model_version")
 
     def write_pointer(self, revisions: DataFrame) -> None:
         """Add the pointer rows whose revision is not there yet."""
-        new = revisions.join(self.read_pointer().select("revision"), "revision", "left_anti")
-        self._commit("pointer", new, schemas.VERSION_POINTER)
-
-    def make_current(self, version: str) -> bool:
-        """Point at `version`, to publish it or to roll back. False if it is current already or has no trials."""
-        newest = self._newest_revision()
-        if (newest and newest.model_version == version) or not self._version_folders("trials", version):
-            return False
-        revision = newest.revision + 1 if newest else 1
-        row = self.spark.range(1, numPartitions=1).select(
-            F.lit(revision).alias("revision"), F.lit(version).alias("model_version"), F.localtimestamp().alias("set_at")
-        )
-        self._commit("pointer", row, schemas.VERSION_POINTER)
-        return True
-
-    def _commit_numbers(self, table: str) -> list[int]:
-        names = files.child_names(self.spark, f"{self.root}/{table}")
-        return sorted(int(match[1]) for name in names if (match := re.fullmatch(r"commit=(\d+)", name)))
-
-    def _complete_commits(self, table: str) -> list[str]:
-        folders = [f"{self.root}/{table}/commit={number}" for number in self._commit_numbers(table)]
-        return [folder for folder in folders if files.is_complete(self.spark, folder)]
-
-    def _version_folders(self, table: str, version: str | None) -> list[tuple[str, str]]:
-        """`(version, folder)` for one version or for all, oldest commit first."""
-        found = []
-        for commit in self._complete_commits(table):
-            for name in files.child_names(self.spark, commit):
-                column, _, value = name.partition("=")
-                if column == "model_version" and version in (None, value):
-                    found.append((value, f"{commit}/{name}"))
-        return found
-
-    def _read(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
+        self._commit("pointer", revisions.join(self.read_pointer(), "revision", "left_anti"))
+
+    def make_current(self, version: str) -> None:
+        """Point at `version`, to publish it or to roll back, unless it is current already or has no trials."""
+        revision, current = self._newest_revision() or (0, None)
+        if version != current and self.has_trials(version):
+            row = {"revision": F.lit(revision + 1), "model_version": F.lit(version), "set_at": F.localtimestamp()}
+            self._commit("pointer", self.spark.range(1, numPartitions=1).withColumns(row))
+
+    def _committed(self, table: str) -> list[str]:
+        return [dirname(mark) for mark in files.matching_paths(self.spark, f"{self.root}/{table}/commit=*/{_MARK}")]
+
+    def _version_folders(self, table: str, version: str | None) -> list[str]:
+        """The committed folders of one version or of all, oldest first."""
+        folders = files.matching_paths(self.spark, f"{self.root}/{table}/commit=*/model_version={version or '*'}")
+        committed = [folder for folder in folders if files.exists(self.spark, f"{dirname(folder)}/{_MARK}")]
+        return sorted(committed, key=lambda folder: _commit_number(dirname(folder)))
+
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        schema = _SCHEMAS[table]
         if not folders:
             return files.empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders).select(schema.names)
+
+    def _commit(self, table: str, rows: DataFrame, *partition_by: str) -> None:
+        begun = files.matching_paths(self.spark, f"{self.root}/{table}/commit=*")
+        folder = f"{self.root}/{table}/commit={max(map(_commit_number, begun), default=0) + 1}"
+        writer = rows.to(_SCHEMAS[table]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=list(partition_by))
+
 
-    def _commit(self, table: str, rows: DataFrame, schema: StructType, *partition_by: str) -> None:
-        folder = f"{self.root}/{table}/commit={max(self._commit_numbers(table), default=0) + 1}"
-        rows.to(schema).write.parquet(folder, partitionBy=list(partition_by))
-        if not files.is_complete(self.spark, folder):
-            raise RuntimeError("the registry needs mapreduce.fileoutputcommitter.marksuccessfuljobs to be on")
+def _commit_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

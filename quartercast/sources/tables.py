@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quartercast.errors import SchemaError
 from quartercast.settings import PUBLIC_DOMAINS
 from quartercast.sources import files, schemas
 
 WAREHOUSE_TABLES = ("product_sales", "sales_orders", "billing_accounts", "domain_industry")
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column or stores it with another type."""
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The seller's tables, wherever they were read from."""

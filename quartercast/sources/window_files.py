@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.text import parse_amount, parse_day, split_fields, split_lines, unquote
 from quartercast.settings import WINDOW_KEY
-from quartercast.sources.csv_layouts import WINDOW_LAYOUT
+from quartercast.sources.csv_layouts import ALL_CSV_FILES, WINDOW_LAYOUT
 
 WINDOW_PREFIX = "windows/"
 
 
 def read_file_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """The `*.csv` files under a folder as `file_key` and `body`."""
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(folder)
+    found = spark.read.format("binaryFile").options(**ALL_CSV_FILES).load(folder)
     return found.select(F.col("path").alias("file_key"), F.col("content").cast("string").alias("body"))
 
 

@@ -13,8 +13,7 @@ def series_by_company(stored_rows) -> dict[str, list[tuple]]:
     """Each company's distinct `(window_end, amount)`, in order."""
     found = defaultdict(set)
     for company, _, window_end, amount, _ in stored_rows:
-        if amount is not None:
-            found[company].add((window_end, float(amount)))
+        found[company].update([] if amount is None else [(window_end, float(amount))])
     return {company: sorted(points) for company, points in found.items()}
 
 
@@ -34,6 +33,15 @@ class Holdout:
     def counts(self) -> tuple[int, int]:
         return len(self.train[1]), len(self.test[1])
 
+    @property
+    def label_deviation(self) -> float:
+        """The train error, in money, of always predicting the mean."""
+        return self.span * float(np.std(self.train[1]))
+
+    @property
+    def is_learnable(self) -> bool:
+        return self.counts[0] >= 100 and bool(np.ptp(self.train[1]))
+
     def errors(self, predict) -> tuple[float | None, float | None]:
         """The train and test error in money of a function from inputs to scaled predictions."""
         return tuple(
@@ -43,7 +51,7 @@ class Holdout:
 
 
 def holdout(points: list[tuple], look_back: int) -> Holdout:
-    values = np.array([amount for _, amount in points])
+    values = np.array([amount for _, amount in points] or [0.0])
     span = float(np.ptp(values)) or 1.0
     scaled, cut = (values - values.min()) / span, len(values) * 67 // 100
     return Holdout(span, lagged(scaled[:cut][:-1], look_back), lagged(scaled[cut:-1], look_back))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from quartercast.sources.schemas import TABLES
 
@@ -33,6 +35,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=_sort_key)
 
 
+def by_key(frame: DataFrame, key: list[str]) -> dict[tuple, Row]:
+    """The rows by the values of their key, which must be unique."""
+    rows = frame.collect()
+    keyed = {tuple(row[name] for name in key): row for row in rows}
+    assert len(keyed) == len(rows), f"{key} is not unique"
+    return keyed
+
+
 def _is_close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-8)
@@ -57,3 +67,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: Path | str) -> None:
     result = duckdb_over(folder).sql(sql)
     assert frame.columns == result.columns, f"{frame.columns} != {result.columns}"
     assert_rows(frame, result.fetchall())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
 from quartercast.session import create_session
 from quartercast.sources.registry import Registry
 from tests.awkward_tables import POINTER, awkward_tables
+from tests.brute_force import series_by_company
 from tests.building import write_tables
+from tests.comparing import duckdb_over
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +40,18 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), version_pointer=POINTER)
 
 
+class SampleTables(NamedTuple):
+    folder: str
+    series: dict[str, list[tuple]]
+
+
+@pytest.fixture(params=["sf0.01", "awkward", "empty"])
+def any_tables(request, data_dir) -> SampleTables:
+    """Each kind of folder in turn, with its companies' series worked out in plain Python."""
+    folder = str(data_dir / request.param) if request.param.startswith("sf") else request.getfixturevalue(request.param)
+    return SampleTables(folder, series_by_company(duckdb_over(folder).sql("FROM window_store").fetchall()))
+
+
 @pytest.fixture
 def registry(spark, tmp_path) -> Registry:
     return Registry(spark, str(tmp_path / "registry"))
