@@ -96,7 +96,8 @@ def _public_domains(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.public_domains is not None:
         return listed_domains(spark, args.public_domains)
     tables = Tables(spark, args.warehouse)
-    return tables.read("public_domains") if files.exists(spark, tables.path("public_domains")) else listed_domains(spark)
+    has_table = files.exists(spark, tables.path("public_domains"))
+    return tables.read("public_domains") if has_table else listed_domains(spark)
 
 
 def _store(spark: SparkSession, args: Namespace) -> WindowStore:
@@ -118,7 +119,8 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Append the missing trailing quarters to the window store."""
     calendar = Calendar(args.run_date, args.anchor)
-    refresh.refresh_windows(_warehouse(spark, args), _public_domains(spark, args), _store(spark, args), calendar, args.min_days)
+    warehouse, public_domains = _warehouse(spark, args), _public_domains(spark, args)
+    refresh.refresh_windows(warehouse, public_domains, _store(spark, args), calendar, args.min_days)
 
 
 @command("train", "store", "registry", "run_date", "grid")
@@ -151,14 +153,16 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 def _refit(spark: SparkSession, args: Namespace) -> None:
     """Fit only the current winners afresh, as a candidate version."""
     registry = Registry(spark, args.registry)
-    retraining.refit_winning_models(_store(spark, args).read(), forecast.current_winners(registry), registry, args.run_date)
+    winners = forecast.current_winners(registry)
+    retraining.refit_winning_models(_store(spark, args).read(), winners, registry, args.run_date)
 
 
 @command("warm-start", "store", "registry", "run_date")
 def _warm_start(spark: SparkSession, args: Namespace) -> None:
     """Train the deployed models on from their weights, as a candidate version."""
     registry = Registry(spark, args.registry)
-    retraining.warm_start_models(_store(spark, args).read(), forecast.deployed_models(registry), registry, args.run_date)
+    deployed = forecast.deployed_models(registry)
+    retraining.warm_start_models(_store(spark, args).read(), deployed, registry, args.run_date)
 
 
 @command("halving", "store", "registry", "run_date")

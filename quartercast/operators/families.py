@@ -39,7 +39,7 @@ def _shortcut_batches(links: DataFrame) -> DataFrame:
 
     def shortcut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes, domains = pd.factorize(batch.to_numpy().ravel(), sort=True)
+            domains, codes = np.unique(batch.to_numpy(), return_inverse=True)
             ends, least = codes.reshape(-1, 2), np.arange(len(domains))
             while (np.diff(roots := least[ends]) != 0).any():
                 np.minimum.at(least, roots.max(axis=1), roots.min(axis=1))
@@ -58,7 +58,8 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the smaller end of each link on to that end's own least neighbour, if it has a smaller one."""
     onward = _least_neighbours(links).withColumnRenamed("company", "family")
-    return lookup_join(links, onward, ["family"], "left").select("company", F.coalesce("least", "family").alias("family"))
+    joined = lookup_join(links, onward, ["family"], "left")
+    return joined.select("company", F.coalesce("least", "family").alias("family"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -71,7 +72,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_settled(links: DataFrame) -> bool:
     """Whether the links form stars: a domain with a link to a smaller one has no other link."""
     ends = links.unpivot([], ["company", "family"], "end", "domain")
-    degrees = ends.groupBy("domain").agg(F.count("*").alias("links"), F.bool_or(F.col("end") == "company").alias("member"))
+    is_member = F.bool_or(F.col("end") == "company")
+    degrees = ends.groupBy("domain").agg(F.count("*").alias("links"), is_member.alias("member"))
     return degrees.where("member AND links > 1").isEmpty()
 
 

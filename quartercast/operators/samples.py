@@ -53,7 +53,8 @@ def scoring_samples(series: Series, winners: DataFrame) -> DataFrame:
     row_no, look_back = F.col("row_no"), F.col("look_back")
     rows = series_rows(scorable_series(series).join(winners.select("company", "look_back")))
     features = scaled_run(row_no - look_back + 1, look_back).alias("features")
-    return rows.where(row_no >= look_back).select("company", "row_no", "window_end", "look_back", "lo", "span", features)
+    complete = rows.where(row_no >= look_back)
+    return complete.select("company", "row_no", "window_end", "look_back", "lo", "span", features)
 
 
 def holdout_labels() -> LabelRanges:
@@ -65,7 +66,8 @@ def holdout_labels() -> LabelRanges:
 def sample_counts(labels: LabelRanges) -> dict[str, Column]:
     """The columns `train_samples` and `test_samples`."""
     return {
-        f"{split}_samples": F.greatest(last - first + 1, F.lit(0)).cast("long") for split, (first, last) in labels.items()
+        f"{split}_samples": F.greatest(last - first + 1, F.lit(0)).cast("long")
+        for split, (first, last) in labels.items()
     }
 
 

@@ -87,7 +87,8 @@ def revision_history(pointer: DataFrame, trials: DataFrame, models: DataFrame) -
     trial_counts = trials.groupBy("model_version").agg(
         F.count("*").alias("trials"), F.count("train_rmse").alias("scored_trials")
     )
-    model_counts = models.select(*VERSIONED_TRIAL_KEY).distinct().groupBy("model_version").agg(F.count("*").alias("models"))
+    model_keys = models.select(*VERSIONED_TRIAL_KEY).distinct()
+    model_counts = model_keys.groupBy("model_version").agg(F.count("*").alias("models"))
     is_current = F.col("revision") == pointer.select(F.max("revision")).scalar()
     return (
         pointer.join(trial_counts, "model_version", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.measures import scale, value_span
-from quartercast.operators.skew import lookup_join, number_large_groups, task_count
+from quartercast.operators.skew import lookup_join, number_large_groups, salted_join, task_count
 from quartercast.operators.windows import dedupe_rows, prior_quarter, project_series
 from quartercast.scratch import materialize
 from quartercast.settings import MIN_OBSERVATIONS
@@ -40,11 +40,15 @@ class Series:
     is_split: bool  # whether some company may have more than one block
 
     def join(self, per_company: DataFrame, how: str = "inner") -> DataFrame:
-        """Pair each block with its company's rows in another table."""
+        """Pair each block with its company's few rows in another table."""
         if self.is_split:
             return lookup_join(self.blocks, per_company, ["company"], how)
         return self.blocks.join(per_company, "company", how)
 
+    def join_many(self, rows: DataFrame) -> DataFrame:
+        """An inner `join` with a table in which one company may hold much of the rows."""
+        return self.join(rows) if self.is_split else salted_join(rows, self.blocks, ["company"])
+
     def lengths(self) -> DataFrame:
         """One row per company."""
         return self.blocks.where(F.col("first_row") == 1).select("company", "length")

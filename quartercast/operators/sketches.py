@@ -51,19 +51,24 @@ def approx_buyers_per_window(sales: DataFrame, calendar: Calendar) -> DataFrame:
 def approx_change_quantiles(changes: DataFrame) -> DataFrame:
     """Per week: the number of change ratios across companies and their estimated spread."""
     quantiles = F.percentile_approx("change_ratio", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    weeks = changes.groupBy("window_end").agg(F.count("change_ratio").alias("ratio_count"), quantiles.alias("quantiles"))
+    weeks = changes.groupBy("window_end").agg(
+        F.count("change_ratio").alias("ratio_count"), quantiles.alias("quantiles")
+    )
     named = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)]
     return weeks.where(F.col("ratio_count") > 0).select("window_end", "ratio_count", *named)
 
 
-def approx_shared_domains(accounts: DataFrame, public_domains: DataFrame, share: float = SHARED_DOMAIN_SHARE) -> DataFrame:
+def approx_shared_domains(
+    accounts: DataFrame, public_domains: DataFrame, share: float = SHARED_DOMAIN_SHARE
+) -> DataFrame:
     """Every invoice domain with more than `share` of the accounts, and none with less than half of that.
 
     One pass with a frequent-items sketch, which is sized so that a count is off by less than an eighth of `share`.
     """
     candidates = math.ceil(2 / share)
     frequent = F.call_function("approx_top_k", email_domain("invoice_email"), F.lit(candidates), F.lit(16 * candidates))
-    summary = accounts.where(F.isnotnull("invoice_email")).agg(frequent.alias("top"), F.count("*").alias("total_accounts"))
+    with_email = accounts.where(F.isnotnull("invoice_email"))
+    summary = with_email.agg(frequent.alias("top"), F.count("*").alias("total_accounts"))
     shared = summary.select(F.inline("top").alias("domain", "approx_accounts"), "total_accounts").where(
         F.col("approx_accounts") > 0.75 * share * F.col("total_accounts")
     )

@@ -15,6 +15,7 @@ from quartercast.scratch import materialize
 
 MAX_HOT_KEYS = 1000  # a key is hot if it holds a thousandth of the rows
 HOT_KEY_SAMPLE = 0.02
+MIN_HOT_KEY_HITS = 10  # in a tiny sample every key would look hot
 MAX_WINDOW_GROUP = 100_000  # rows of one group that a single task may sort
 
 
@@ -39,7 +40,7 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         return []
     frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS))
     top, total = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).agg(frequent, F.count("*")).first()
-    return [key_hash for key_hash, count in top if count * MAX_HOT_KEYS >= total]
+    return [key_hash for key_hash, count in top if count >= max(MIN_HOT_KEY_HITS, total / MAX_HOT_KEYS)]
 
 
 def salted_join(

@@ -35,7 +35,9 @@ class TableChecks:
     def totals(self) -> DataFrame:
         """One row per check with the table's size, so that a check that nothing fails is reported too."""
         return self.rows.agg(F.count("*").alias("total_rows")).select(
-            F.lit(self.name).alias("table_name"), F.explode(F.lit(list(self.failures))).alias("check_name"), "total_rows"
+            F.lit(self.name).alias("table_name"),
+            F.explode(F.lit(list(self.failures))).alias("check_name"),
+            "total_rows",
         )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.calendar import ascending, covering_windows, latest_window, window_bounds
 from quartercast.functions.measures import change_ratio
+from quartercast.operators.skew import lookup_join
 from quartercast.scratch import materialize
 from quartercast.settings import MIN_BACKLOG, WINDOW_KEY, Calendar
 
@@ -74,7 +75,8 @@ def rolling_sales(daily: DataFrame, windows: DataFrame, calendar: Calendar) -> D
     enters = F.struct(first.alias("window_no"), F.col("amount").alias("change"))
     leaves = F.struct((last + 1).alias("window_no"), F.negative("amount").alias("change"))
     changes = days.select("company", F.inline(F.array(enters, leaves)))
-    wanted = windows.select("company", latest_window("window_end", calendar).alias("window_no"), F.lit(True).alias("wanted"))
+    number = latest_window("window_end", calendar)
+    wanted = windows.select("company", number.alias("window_no"), F.lit(True).alias("wanted"))
 
     so_far = Window.partitionBy("company").orderBy("window_no").rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -106,4 +108,4 @@ def outdated_windows(stored: DataFrame, daily: DataFrame, calendar: Calendar) ->
     recorded = dedupe_rows(stored).withColumnRenamed("amount", "stored_amount")
     current = rolling_sales(daily, recorded, calendar).withColumnRenamed("amount", "current_amount")
     drift = F.col("current_amount") - F.col("stored_amount")
-    return recorded.join(current, WINDOW_KEY).withColumn("drift", drift).where(F.col("drift") != 0)
+    return lookup_join(recorded, current, WINDOW_KEY).withColumn("drift", drift).where(F.col("drift") != 0)

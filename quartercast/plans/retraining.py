@@ -1,4 +1,4 @@
-"""Jobs that fit models outside the full grid search. They save a candidate version and leave publishing to the caller."""
+"""Jobs that fit models outside the full grid search. They save a candidate and leave publishing to the caller."""
 
 from __future__ import annotations
 

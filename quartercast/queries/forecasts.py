@@ -98,14 +98,16 @@ def forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
 def export_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The forecast, exported as a CSV snapshot under `output` and read back."""
     target, run_at = output or scratch_folder(spark, "forecasts"), datetime.combine(RUN_DATE, time())
-    return read_forecast(spark, export_weekly_forecast(stored_windows(spark, folder), catalog(spark, folder), target, run_at))
+    snapshot = export_weekly_forecast(stored_windows(spark, folder), catalog(spark, folder), target, run_at)
+    return read_forecast(spark, snapshot)
 
 
 def forecast_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each company gets a forecast and, if not, why; the export shows only zeros."""
     source = catalog(spark, folder)
     version = source.current_version()
-    return forecast.forecast_coverage(stored_windows(spark, folder), source.read_trials(version), source.read_models(version))
+    trials, models = source.read_trials(version), source.read_models(version)
+    return forecast.forecast_coverage(stored_windows(spark, folder), trials, models)
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,9 @@ SELECT *, (amount::DOUBLE - lo) / span AS scaled FROM (
 """
 
 TRAINING_SERIES = f"""
-WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY company ORDER BY window_end, amount) AS row_no FROM ({DEDUPE_ROWS}))
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY company ORDER BY window_end, amount) AS row_no FROM ({DEDUPE_ROWS})
+)
 SELECT *, CASE WHEN row_no <= floor(0.67 * length) THEN 'train' ELSE 'test' END AS split FROM ({_SCALED_SERIES})
 """
 
@@ -51,7 +53,8 @@ SELECT * EXCLUDE (span) FROM ({_LABELLED_SAMPLES})
 TRIAL_SERIES = f"""
 WITH look_backs AS (SELECT DISTINCT company, look_back FROM search_trials)
 SELECT {TRIAL_KEY}, s.lo, s.span,
-       count(*) FILTER (used AND split = 'train') AS train_samples, count(*) FILTER (used AND split = 'test') AS test_samples
+       count(*) FILTER (used AND split = 'train') AS train_samples,
+       count(*) FILTER (used AND split = 'test') AS test_samples
 FROM ({READ_TRIALS}) t
 JOIN (SELECT DISTINCT company, lo, span FROM ({TRAINING_SERIES})) s USING (company)
 LEFT JOIN ({_LABELLED_SAMPLES}) l USING (company, look_back)
@@ -115,7 +118,8 @@ FROM errors GROUP BY company
 FORECAST_COVERAGE = f"""
 WITH companies AS (SELECT company FROM window_store UNION SELECT company FROM ({READ_TRIALS})),
 counted AS (
-    SELECT company, count(window_end) AS observations FROM companies LEFT JOIN ({SYMMETRIC_CHANGE}) USING (company) GROUP BY ALL
+    SELECT company, count(window_end) AS observations
+    FROM companies LEFT JOIN ({SYMMETRIC_CHANGE}) USING (company) GROUP BY ALL
 )
 SELECT company, observations, look_back,
        CASE WHEN company NOT IN (SELECT company FROM ({READ_TRIALS})) THEN 'no_trials'

@@ -82,7 +82,8 @@ def exclude_domains(spark: SparkSession, folder: str) -> DataFrame:
 def active_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The companies with enough active days for a model."""
     tables = Tables(spark, folder)
-    return sales.active_companies(sales.company_days(tables.warehouse(with_industries=False), tables.read("public_domains")))
+    days = sales.company_days(tables.warehouse(with_industries=False), tables.read("public_domains"))
+    return sales.active_companies(days)
 
 
 def companies_by_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +93,8 @@ def companies_by_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _company_sales(tables: Tables) -> DataFrame:
-    return sales.exclude_domains(sales.sold_orders(tables.warehouse(with_industries=False)), tables.read("public_domains"))
+    sold = sales.sold_orders(tables.warehouse(with_industries=False))
+    return sales.exclude_domains(sold, tables.read("public_domains"))
 
 
 def approx_active_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,18 @@ from quartercast.queries.trials_sql import WINNERS_BY_VERSION
 
 STREAM_BEST_TRIALS = f"""
 SELECT c.*, look_back, epochs, batch_size, test_rmse
-FROM (SELECT model_version, company, count(*) AS trials, count(train_rmse) AS scored_trials FROM search_trials GROUP BY ALL) c
+FROM (
+    SELECT model_version, company, count(*) AS trials, count(train_rmse) AS scored_trials
+    FROM search_trials GROUP BY ALL
+) c
 LEFT JOIN ({WINNERS_BY_VERSION}) w USING (model_version, company)
 """
 
 STREAM_NEWLY_ELIGIBLE_COMPANIES = f"""
 WITH days AS (SELECT company, sale_date, min(loaded_at) AS known_at FROM ({COMPANY_LINES}) GROUP BY ALL),
 moments AS (
-    SELECT company, known_at AS eligible_at FROM days QUALIFY row_number() OVER (PARTITION BY company ORDER BY known_at) = 701
+    SELECT company, known_at AS eligible_at FROM days
+    QUALIFY row_number() OVER (PARTITION BY company ORDER BY known_at) = 701
 )
 SELECT company, eligible_at, count(*) AS active_days
 FROM moments JOIN days USING (company) WHERE known_at <= eligible_at GROUP BY ALL

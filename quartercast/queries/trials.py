@@ -108,5 +108,7 @@ def publish_model_version(spark: SparkSession, folder: str, output: str | None =
     all_trials, all_models = source.read_trials(), source.read_models()
     candidate = F.col("model_version") == CANDIDATE_VERSION
     if not registry.has_pointer():
-        versions.import_registry(registry, source.read_pointer(), all_trials.where(~candidate), all_models.where(~candidate))
-    return versions.publish_version(registry, CANDIDATE_VERSION, all_trials.where(candidate), all_models.where(candidate))
+        other_trials, other_models = all_trials.where(~candidate), all_models.where(~candidate)
+        versions.import_registry(registry, source.read_pointer(), other_trials, other_models)
+    new_trials, new_models = all_trials.where(candidate), all_models.where(candidate)
+    return versions.publish_version(registry, CANDIDATE_VERSION, new_trials, new_models)

@@ -15,7 +15,7 @@ COMPLETED_TRIALS = f"{READ_TRIALS} AND train_rmse IS NOT NULL"
 TRIAL_GRID = f"""
 SELECT {TRIAL_KEY}, NULL::DOUBLE AS train_rmse, NULL::DOUBLE AS test_rmse
 FROM (SELECT DISTINCT company FROM window_store),
-     (VALUES (5), (15), (25)) l(look_back), (VALUES (50), (100)) e(epochs), (VALUES (10), (30), (50), (100)) b(batch_size)
+     unnest([5, 15, 25]) l(look_back), unnest([50, 100]) e(epochs), unnest([10, 30, 50, 100]) b(batch_size)
 """
 
 PENDING_TRIALS = f"""
@@ -44,7 +44,8 @@ SELECT *, count(*) OVER (PARTITION BY model_version, model_name) AS sharing_tria
        strptime(model_version, '%m_%d_%Y')::DATE AS version_date
 FROM (
     SELECT model_version, {TRIAL_KEY},
-           concat(split_part(company, '.', 1), '_lookback', look_back, '_epoch', epochs, '_batch', batch_size) AS model_name
+           concat(split_part(company, '.', 1), '_lookback', look_back, '_epoch', epochs, '_batch', batch_size)
+           AS model_name
     FROM search_trials
 )
 """

@@ -32,7 +32,8 @@ def window_grid(spark: SparkSession, folder: str) -> DataFrame:
 def pending_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The windows that the store still lacks, and whether they are enough for a refresh to run."""
     tables = Tables(spark, folder)
-    return refresh.plan_refresh(tables.warehouse(), tables.read("public_domains"), tables.read("window_store"), CALENDAR)
+    stored = tables.read("window_store")
+    return refresh.plan_refresh(tables.warehouse(), tables.read("public_domains"), stored, CALENDAR)
 
 
 def released_backlog(spark: SparkSession, folder: str) -> DataFrame:

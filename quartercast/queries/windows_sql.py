@@ -33,7 +33,7 @@ HAVING count(s.amount) = 0
 """
 
 RELEASED_BACKLOG = f"""
-SELECT company, count(*) AS windows, min(window_end) AS first_end FROM ({PENDING_WINDOWS}) WHERE will_run GROUP BY company
+SELECT company, count(*) AS windows, min(window_end) AS first_end FROM ({PENDING_WINDOWS}) WHERE will_run GROUP BY ALL
 """
 
 _WINDOW_SUMS = f"""
@@ -91,13 +91,16 @@ SELECT *, CASE
     WHEN len(fields) <> len(header) THEN 'field_count'
     WHEN company = '' THEN 'company'
     WHEN len([day FOR day IN days
-              IF regexp_full_match(day, '\d{4}-\d\d-\d\d( 00:00:00)?') AND year(try_cast(day AS DATE)) > 0]) < 2 THEN 'date'
+              IF regexp_full_match(day, '\d{4}-\d\d-\d\d( 00:00:00)?')
+                 AND year(try_cast(day AS DATE)) > 0]) < 2 THEN 'date'
     WHEN NOT regexp_full_match(amount, '(-?\d{1,16}(\.\d+)?)?') THEN 'amount'
 END AS reason
 FROM named
 """
 
-WINDOW_FILE_REJECTS = f"SELECT file_key, line_no, reason, line_text FROM ({PARSED_WINDOW_LINES}) WHERE reason IS NOT NULL"
+WINDOW_FILE_REJECTS = f"""
+SELECT file_key, line_no, reason, line_text FROM ({PARSED_WINDOW_LINES}) WHERE reason IS NOT NULL
+"""
 
 READ_WINDOWS = f"""
 SELECT company, days[1]::DATE AS window_start, days[2]::DATE AS window_end, nullif(amount, '')::DECIMAL(38, 2) AS amount

@@ -54,8 +54,11 @@ def _arrays(content: str) -> Column:
             arrays = hdf5.read_float_arrays(data)
         except ValueError:
             arrays = {}
-        matches = [[array for path, array in arrays.items() if re.fullmatch(wanted, path)] for wanted in ARRAY_PATHS.values()]
-        return [found[0].astype(float).ravel() if len(found) == 1 and np.isfinite(found[0]).all() else None for found in matches]
+        return [only_match(arrays, wanted) for wanted in ARRAY_PATHS.values()]
+
+    def only_match(arrays: dict[str, np.ndarray], wanted: str) -> np.ndarray | None:
+        found = [array for path, array in arrays.items() if re.fullmatch(wanted, path)]
+        return found[0].astype(float).ravel() if len(found) == 1 and np.isfinite(found[0]).all() else None
 
     @F.pandas_udf(", ".join(f"{name} array<double>" for name in ARRAY_PATHS))
     def decode_batch(contents: pd.Series) -> pd.DataFrame:
@@ -111,7 +114,8 @@ def match_model_files(files: DataFrame, trials: DataFrame) -> DataFrame:
     )
 
     def gate_row(column: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), inputs - 1), lambda lag: arrays["lstm_kernel"][lag * LSTM_COLUMNS + column])
+        lags = F.sequence(F.lit(0), inputs - 1)
+        return F.transform(lags, lambda lag: arrays["lstm_kernel"][lag * LSTM_COLUMNS + column])
 
     weights = F.struct(
         F.transform(F.lit(USED_COLUMNS), gate_row).alias("kernel"),

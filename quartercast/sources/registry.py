@@ -110,7 +110,8 @@ class Registry(ModelCatalog):
         There is one model per trial key and it never changes, so a repeated write adds nothing.
         """
         models = models if version is None else as_version(models, version)
-        new = models.dropDuplicates(VERSIONED_TRIAL_KEY).join(self.read_models(version), VERSIONED_TRIAL_KEY, "left_anti")
+        saved = self.read_models(version)
+        new = models.dropDuplicates(VERSIONED_TRIAL_KEY).join(saved, VERSIONED_TRIAL_KEY, "left_anti")
         self._commit("models", new, "model_version")
 
     def write_pointer(self, revisions: DataFrame) -> None:

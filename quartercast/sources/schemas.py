@@ -64,7 +64,9 @@ REGISTERED_MODELS = struct(**_TRIAL_KEY, **_WEIGHTS, lo=DOUBLE, span=DOUBLE, **_
 
 COMPANY_DAYS = struct(company=TEXT, sale_date=DAY, known_at=MOMENT)
 ELIGIBILITY_NOTICES = struct(company=TEXT, eligible_at=MOMENT, active_days=LONG)
-SEARCH_LEADERS = struct(model_version=TEXT, company=TEXT, trials=LONG, scored_trials=LONG, **_SETTINGS, test_rmse=DOUBLE)
+SEARCH_LEADERS = struct(
+    model_version=TEXT, company=TEXT, trials=LONG, scored_trials=LONG, **_SETTINGS, test_rmse=DOUBLE
+)
 
 TABLES = {
     "product_sales": PRODUCT_SALES,

@@ -75,7 +75,8 @@ def read_warehouse(spark: SparkSession, sources: Mapping[str, Mapping]) -> Wareh
 
 def listed_domains(spark: SparkSession, domains: Sequence[str] = tuple(PUBLIC_DOMAINS)) -> DataFrame:
     """A `public_domains` table from a list."""
-    return spark.range(1).select(F.explode(F.lit([domain.lower() for domain in domains]).cast("array<string>")).alias("domain"))
+    listed = F.lit([domain.lower() for domain in domains]).cast("array<string>")
+    return spark.range(1).select(F.explode(listed).alias("domain"))
 
 
 @dataclass(frozen=True)

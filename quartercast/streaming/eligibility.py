@@ -43,12 +43,13 @@ class EligibilityWatch:
         self._announce(F.col("eligible_at") < lines.select(F.max("loaded_at")).scalar())
 
     def finish_load(self) -> None:
-        """Release the notices that wait for the newest load. Call it while the stream is stopped and that load is in."""
+        """Release the notices that wait for the newest load. Call it once that load is in and the stream stopped."""
         self._announce(F.lit(True))
 
     def notices(self) -> DataFrame:
         """One row per announced company: when it became eligible and how many days were known by then."""
-        return files.read_parquet_or_empty(self.orders.sparkSession, f"{self.folder}/notices", schemas.ELIGIBILITY_NOTICES)
+        spark = self.orders.sparkSession
+        return files.read_parquet_or_empty(spark, f"{self.folder}/notices", schemas.ELIGIBILITY_NOTICES)
 
     def _days(self) -> DataFrame:
         return files.read_parquet_or_empty(self.orders.sparkSession, f"{self.folder}/days", schemas.COMPANY_DAYS)

@@ -39,7 +39,8 @@ WINDOW_FILES = [
                 '"",1,2020-01-01,2020-04-01',
                 ",,,",
                 ",,,,",
-                *[f"a.test,1,{day},2020-04-01" for day in ("2021-02-29", "2020-1-1", "2020-01-01 00:00:01", " 2020-01-01")],
+                *[f"a.test,1,{day},2020-04-01" for day in ("2021-02-29", "2020-1-1", " 2020-01-01", "0000-01-01")],
+                "a.test,1,2020-01-01,2020-04-01 00:00:01",
                 *[f"a.test,{text},2020-01-01,2020-04-01" for text in ("1.", ".5", "+1", "1e3", "1 ", "1" * 17, "١")],
                 "a.test,1,2020-01-01,2020-04-01\r\r",
                 "a.test,1,2020-01-01,2020-04-01\r",
@@ -50,7 +51,9 @@ WINDOW_FILES = [
 
 
 def _sales() -> dict[str, list]:
-    emails = ["a@b@Big.Test", "ends@", "", None, "no-at", "x@mail.test", "@left.test", "two words@ÉCOLE.test", "p@chain1.test"]
+    emails = ["a@b@Big.Test", "ends@", "", None, "no-at", "x@mail.test"]
+    emails += ["@left.test", "two words@ÉCOLE.test", "p@chain1.test"]
+    small_buyers = ("École.TEST", "", " big.test", "chain2.test")
     accounts = list(enumerate(emails, 1))
     # (buyer's domain, account, dated days, whether it also has an undated sale)
     buyers = [
@@ -60,7 +63,7 @@ def _sales() -> dict[str, list]:
         ("empty-company.test", 2, 720, False),
         ("someone.test", 6, 750, False),
         (None, None, 750, True),
-        *[(domain, account, 3, True) for domain in ("École.TEST", "", " big.test", "chain2.test") for account in range(1, 10)],
+        *[(domain, account, 3, True) for domain in small_buyers for account, _ in accounts],
     ]
     chance, orders, lines = random.Random(1), [], [line(None, 5), line(None, None), line(-1, 5)]
     for domain, account, days, undated in buyers:
@@ -70,7 +73,8 @@ def _sales() -> dict[str, list]:
             orders.append(order(key, day, domain, account, chance.choice([None, 7])))
             for price in (chance.uniform(0.01, 500), chance.choice([None, 0, -20, 3])):
                 lines.append(line(key, price, LOADED + timedelta(hours=chance.randrange(60))))
-    orders += [orders[0], order(1, date(1970, 1, 1), "big.test"), order(-2, None, "no-lines.test"), order(-3, None, "refund.test")]
+    orders += [orders[0], order(1, date(1970, 1, 1), "big.test")]
+    orders += [order(-2, None, "no-lines.test"), order(-3, None, "refund.test")]
     return {
         "product_sales": [*lines, line(-3, -1), *[line(0, 9)] * 3000],
         "sales_orders": orders,
@@ -90,7 +94,7 @@ def _sales() -> dict[str, list]:
 def _stored_windows() -> list[tuple]:
     return [
         *weekly("big.test", seasonal(130), 495),
-        *[window("big.test", number, amount) for number, amount in ((3, None), (4, 0), (520, 1), (533, 2), (624, None))],
+        *[window("big.test", *row) for row in ((3, None), (4, 0), (520, 1), (533, 2), (624, None))],
         *weekly("big.example", seasonal(95, 1), 500) * 2,
         *weekly("", [5, 0, 0, 5, 0, None, 0, 5, 0, -5, 0, 0, 5, -5, 0] * 3),
         *weekly(QUOTED, [7] * 60),
@@ -133,7 +137,9 @@ def _search() -> dict[str, list]:
     saved = [(*trial[:5], trial[7]) for trial in trials] + [("03_03_2021", "big.test", 5, 50, 10, 1)]
     return {
         "search_trials": [trial[:7] for trial in trials],
-        "saved_models": [(*key, *random_weights(key[2], seed)) for seed, (*key, times) in enumerate(saved) for _ in range(times)],
+        "saved_models": [
+            (*key, *random_weights(key[2], seed)) for seed, (*key, times) in enumerate(saved) for _ in range(times)
+        ],
         "version_pointer": POINTER,
     }
 

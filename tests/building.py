@@ -54,7 +54,9 @@ def line(order_key: int | None, price: float | None, loaded_at: datetime = LOADE
     return order_key, money(price), loaded_at
 
 
-def order(key: int, day: date | None, domain: str | None, account: int | None = None, contract: int | None = None) -> tuple:
+def order(
+    key: int, day: date | None, domain: str | None, account: int | None = None, contract: int | None = None
+) -> tuple:
     return key, day and datetime(day.year, day.month, day.day, 23, 59, 59, 999999), domain, account, contract, LOADED
 
 

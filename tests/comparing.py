@@ -26,7 +26,7 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
 
 def _sort_key(row: tuple) -> tuple:
     """Nulls first, and floats last so that their rounding cannot reorder rows that differ elsewhere."""
-    exact = tuple((value is not None, 0 if value is None or isinstance(value, (float, list)) else value) for value in row)
+    exact = tuple((value is not None, 0 if isinstance(value, float | list | None) else value) for value in row)
     return exact, tuple(value for value in row if isinstance(value, (float, list)))
 
 

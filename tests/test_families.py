@@ -37,4 +37,5 @@ def tangled_links() -> list[tuple[str, str]]:
 def test_families_are_the_connected_components(spark, no_broadcast, set_conf, batch_rows):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     links = tangled_links()
-    assert_rows(company_families(frame(spark, links, "company string, family string").repartition(8)), components(links))
+    scattered = frame(spark, links, "company string, family string").repartition(8)
+    assert_rows(company_families(scattered), components(links))

@@ -10,7 +10,8 @@ LOOK_BACK = 3
 
 
 def fresh_states(*seeds: int) -> np.ndarray:
-    return np.stack([np.pad(kernels.initial_weights(LOOK_BACK, seed), (0, 2 * kernels.weight_count(LOOK_BACK))) for seed in seeds])
+    weights = np.stack([kernels.initial_weights(LOOK_BACK, seed) for seed in seeds])
+    return np.hstack([weights, np.zeros_like(weights), np.zeros_like(weights)])
 
 
 def trained(states: np.ndarray, series: list[np.ndarray], batch_size: int, epochs: range) -> np.ndarray:
@@ -33,7 +34,8 @@ def test_fresh_weights_are_glorot_uniform_with_zero_biases():
 def test_outputs_follow_the_gate_formula():
     weights, values = np.random.default_rng(0).normal(size=kernels.weight_count(LOOK_BACK)), wave(20)
     inputs, _ = brute_force.lagged(np.append(values, 0), LOOK_BACK)
-    np.testing.assert_allclose(kernels.network_outputs(weights, values), brute_force.flat_network(weights)(inputs), rtol=1e-12)
+    expected = brute_force.flat_network(weights)(inputs)
+    np.testing.assert_allclose(kernels.network_outputs(weights, values), expected, rtol=1e-12)
 
 
 def test_huge_weights_do_not_overflow():
@@ -58,7 +60,8 @@ def test_training_is_textbook_adam_over_shuffled_batches_with_a_short_last_one()
             slope, step = brute_force.numeric_gradient(weights, inputs[batch], labels[batch]), step + 1
             mean, variance = 0.9 * mean + 0.1 * slope, 0.999 * variance + 0.001 * slope**2
             weights = weights - 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(variance) + 1e-7)
-    np.testing.assert_allclose(trained(fresh_states(1), [wave(26)], 10, range(4))[0, : len(weights)], weights, atol=1e-6)
+    [state] = trained(fresh_states(1), [wave(26)], 10, range(4))
+    np.testing.assert_allclose(state[: len(weights)], weights, atol=1e-6)
 
 
 @pytest.mark.parametrize("batch_size", [1, 10, 100])
@@ -71,4 +74,5 @@ def test_a_network_trains_the_same_alone_and_in_a_stack(batch_size):
 
 def test_training_on_from_a_state_equals_unbroken_training():
     halfway = trained(fresh_states(0), [wave(50)], 10, range(3))
-    np.testing.assert_array_equal(trained(halfway, [wave(50)], 10, range(3, 8)), trained(fresh_states(0), [wave(50)], 10, range(8)))
+    unbroken = trained(fresh_states(0), [wave(50)], 10, range(8))
+    np.testing.assert_array_equal(trained(halfway, [wave(50)], 10, range(3, 8)), unbroken)

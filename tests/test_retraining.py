@@ -19,7 +19,7 @@ from quartercast.settings import SCORES, TRIAL_KEY, WEIGHTS
 from quartercast.sources import schemas
 from tests.brute_force import holdout, network_of, ridge, series_by_company
 from tests.building import frame, seasonal, store, weekly
-from tests.comparing import by_key, rows_of
+from tests.comparing import assert_same, by_key, rows_of
 
 VERSION = "09_14_2022"
 SETTINGS = "company string, look_back int, epochs int, batch_size int"
@@ -27,7 +27,7 @@ SETTINGS = "company string, look_back int, epochs int, batch_size int"
 
 def assert_saved_as_candidate(registry, result):
     assert rows_of(registry.read_models(VERSION), *TRIAL_KEY, *WEIGHTS) == rows_of(result, *TRIAL_KEY, *WEIGHTS)
-    assert rows_of(registry.read_trials(VERSION), *TRIAL_KEY, *SCORES) == rows_of(registry.read_models(), *TRIAL_KEY, *SCORES)
+    assert_same(registry.read_trials(VERSION), registry.read_models())
     assert not registry.has_pointer()
 
 
@@ -88,7 +88,8 @@ def test_successive_halving_advances_the_better_half(spark, any_tables, registry
             expected = {(row.look_back, row.batch_size) for row in rows[:places]}
         for best in rows[:1]:
             split = holdout(points, best.look_back)
-            assert (best.train_rmse, best.test_rmse) == pytest.approx(split.errors(network_of(saved.pop((company,)))), rel=1e-9)
+            errors = split.errors(network_of(saved.pop((company,))))
+            assert (best.train_rmse, best.test_rmse) == pytest.approx(errors, rel=1e-9)
             learned += [best.train_rmse < split.label_deviation] * split.is_learnable
     assert not saved
     assert sum(learned) >= 0.9 * len(learned)
@@ -135,7 +136,8 @@ def test_walk_forward_validation_never_sees_a_later_value(spark, block_rows):
 def assert_pooled_errors(rows, series) -> list[float]:
     """Check each company's figures and return the ratios to the naive error where they are meaningful."""
     splits = {company: holdout(points, 15) for company, points in series.items()}
-    assert sorted(row.company for row in rows) == sorted(company for company, split in splits.items() if split.counts[1])
+    tested = [company for company, split in splits.items() if split.counts[1]]
+    assert sorted(row.company for row in rows) == sorted(tested)
     for row in rows:
         split = splits[row.company]
         assert row.test_samples == split.counts[1]
@@ -154,7 +156,8 @@ def test_the_pooled_model(spark, any_tables, tmp_path):
 
 def test_the_pooled_model_over_blocks_is_the_same_in_any_row_order(spark):
     rows = [row for number in range(6) for row in weekly(f"{number}.test", seasonal(100 + 40 * number, number))]
-    results = [fit_pooled_model(training_series(store(spark, ordered), block_rows=128)) for ordered in (rows, rows[::-1])]
+    stores = store(spark, rows), store(spark, rows[::-1])
+    results = [fit_pooled_model(training_series(stored, block_rows=128)) for stored in stores]
     assert rows_of(results[0][0]) == rows_of(results[1][0])
     assert_pooled_errors(results[0][1].collect(), series_by_company(rows))
 

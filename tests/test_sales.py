@@ -52,11 +52,13 @@ def test_an_industry_filter_needs_the_industry_map(spark):
 
 def test_the_day_of_a_sale_does_not_depend_on_the_time_zone(spark, set_conf):
     set_conf("spark.sql.session.timeZone", "Pacific/Kiritimati")
-    assert_rows(sales.daily_sales(warehouse(spark, [line(1, 1)], [order(1, DAY, "a.test")])), [("a.test", DAY, money(1))])
+    source = warehouse(spark, [line(1, 1)], [order(1, DAY, "a.test")])
+    assert_rows(sales.daily_sales(source), [("a.test", DAY, money(1))])
 
 
 def test_a_company_needs_more_than_700_days_and_an_undated_one_counts(spark):
-    days = [(company, DAY + timedelta(offset)) for company in ("short.test", "enough.test", None) for offset in range(700)]
+    companies = "short.test", "enough.test", None
+    days = [(company, DAY + timedelta(offset)) for company in companies for offset in range(700)]
     daily = frame(spark, [*days, ("enough.test", None), (None, None)], "company string, sale_date date")
     assert_rows(sales.active_companies(daily), [("enough.test", 701)])
 

@@ -60,7 +60,8 @@ def test_every_score_is_the_error_of_its_saved_model(spark, any_tables, registry
 
 def test_weights_depend_on_neither_row_order_nor_other_companies_nor_other_trials(spark, set_conf):
     own = weekly("a.test", seasonal(80))
-    together = fitted(store(spark, own, weekly("b.test", seasonal(200, 1)), weekly("c.test", seasonal(40, 2))), SMALL_GRID)
+    others = weekly("b.test", seasonal(200, 1)) + weekly("c.test", seasonal(40, 2))
+    together = fitted(store(spark, own, others), SMALL_GRID)
     expected = rows_of(together.where("company = 'a.test' AND look_back = 5 AND epochs = 4 AND batch_size = 10"))
     set_conf("spark.sql.shuffle.partitions", 3)
     assert rows_of(fitted(store(spark, own[::-1], own[::3]).repartition(5), SearchGrid((5,), (4,), (10,)))) == expected
@@ -78,7 +79,8 @@ def test_a_series_of_several_blocks_is_learned_and_scored_as_a_whole(spark, no_b
     is_short = F.col("company") == "short.test"
     assert models.count() == 4
     assert rows_of(models.where(is_short)) == rows_of(fitted(stored, grid).where(is_short))
-    assert rows_of(models.where("epochs = 50")) == rows_of(fitted(stored, SearchGrid((5,), (50,), (10,)), block_rows=256))
+    without_early_stop = fitted(stored, SearchGrid((5,), (50,), (10,)), block_rows=256)
+    assert rows_of(models.where("epochs = 50")) == rows_of(without_early_stop)
 
 
 @pytest.mark.parametrize(("step", "call"), [("write_trials", 1), ("write_models", 2), ("make_current", 1)])

@@ -39,9 +39,10 @@ def test_a_forecast_needs_eleven_observations_and_a_constant_series_has_span_one
 
 
 def test_no_block_outgrows_its_bound_even_within_one_window(spark):
-    packed = training_series(store(spark, [window("hot", 0, amount) for amount in range(1000)], weekly("a", [1])), block_rows=64)
+    conflicting = [window("hot", 0, amount) for amount in range(1000)]
+    packed = training_series(store(spark, conflicting, weekly("a", [1])), block_rows=64)
     assert packed.is_split
-    assert tuple(packed.blocks.agg(F.count("*"), F.max(F.size("rows")), F.max(F.size("scaled"))).first()) == (17, 64, 128)
+    assert_rows(packed.blocks.agg(F.count("*"), F.max(F.size("rows")), F.max(F.size("scaled"))), [(17, 64, 128)])
 
 
 def test_a_look_back_beyond_the_lead_in_is_an_error(spark):

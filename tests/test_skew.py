@@ -18,7 +18,8 @@ def facts(spark):
 @pytest.fixture
 def lookup(spark):
     """Keyed by a narrower type than the facts, with the hot key twice and a null key."""
-    return frame(spark, [(0, "hot"), (0, "again"), (None, "none"), *[(key, "cold") for key in range(1, 900)]], "key int, note string")
+    rows = [(0, "hot"), (0, "again"), (None, "none"), *[(key, "cold") for key in range(1, 900)]]
+    return frame(spark, rows, "key int, note string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -31,7 +31,7 @@ def test_a_source_is_matched_by_name_and_cast(spark, tmp_path):
 def test_validation_fails_on_a_missing_or_mistyped_column(spark, tmp_path):
     folder = write_tables(tmp_path)
     write_parquet(tmp_path / "billing_accounts.parquet", [("7",)], schemas.struct(id=schemas.TEXT))
-    with pytest.raises(SchemaError, match="id should be bigint but is string; invoice_email should be string but is missing"):
+    with pytest.raises(SchemaError, match="id should be bigint but is string; invoice_email .* is missing"):
         sales.validate_sources(spark, folder)
 
 
@@ -44,16 +44,21 @@ def test_validation_writes_the_failing_rows_aside(spark, awkward, tmp_path):
 
 def test_a_csv_store_reads_nested_files_whose_names_hold_colons(spark, tmp_path):
     (tmp_path / "lot").mkdir()
-    (tmp_path / "lot" / "2022-07-20_08:15:00.csv").write_text(f"{HEADER}\na.test,0.30000000000000004,2020-01-01 00:00:00,2020-04-01\n")
+    text = f"{HEADER}\na.test,0.30000000000000004,2020-01-01 00:00:00,2020-04-01\n"
+    (tmp_path / "lot" / "2022-07-20_08:15:00.csv").write_text(text)
     (tmp_path / "notes.txt").write_text("not a window file")
-    assert_rows(WindowStore(spark, str(tmp_path), "csv").read(), [("a.test", date(2020, 1, 1), date(2020, 4, 1), money(0.3))])
+    stored = WindowStore(spark, str(tmp_path), "csv").read()
+    assert_rows(stored, [("a.test", date(2020, 1, 1), date(2020, 4, 1), money(0.3))])
     assert [row.body[: len(HEADER)] for row in read_file_bodies(spark, str(tmp_path)).collect()] == [HEADER]
 
 
 @pytest.mark.parametrize(
     "text",
     # Deliberately corrupted files.
-    ["company,rolling_quarter,END,START\na.test,1,2020-04-01,2020-01-01", f"{HEADER}\na.test,#VALUE!,2020-01-01,2020-04-01"],
+    [
+        "company,rolling_quarter,END,START\na.test,1,2020-04-01,2020-01-01",
+        f"{HEADER}\na.test,#VALUE!,2020-01-01,2020-04-01",
+    ],
     ids=["other_header", "malformed_amount"],
 )
 def test_a_csv_store_fails_rather_than_misreads(spark, tmp_path, text):
@@ -71,7 +76,8 @@ def test_a_missing_store_is_an_error_unless_it_may_be_new(spark, tmp_path):
 
 def test_a_trial_file_keeps_its_holes(spark, tmp_path):
     path = tmp_path / "grid.csv"
-    path.write_text("company_list,look_back,epochs,batch_size,train_RMSE,test_RMSE\na.test,5,50,10,1.5,2.5\nb.test,5,50,10,,\n")
+    header = "company_list,look_back,epochs,batch_size,train_RMSE,test_RMSE"
+    path.write_text(f"{header}\na.test,5,50,10,1.5,2.5\nb.test,5,50,10,,\n")
     assert_rows(read_trial_file(spark, str(path)), [("a.test", 5, 50, 10, 1.5, 2.5), ("b.test", 5, 50, 10, None, None)])
 
 

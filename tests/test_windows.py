@@ -27,17 +27,19 @@ def test_a_window_is_open_at_both_ends(spark):
 @given(
     step=st.integers(1, 9),
     width=st.integers(1, 30),
-    sold=st.lists(st.tuples(st.sampled_from("ab"), st.integers(-35, 70), st.integers(1, 999)), min_size=10, max_size=60),
+    sold=st.lists(st.tuples(st.sampled_from("ab"), st.integers(-35, 70), st.integers(1, 999)), min_size=10),
     numbers=st.sets(st.tuples(st.sampled_from("ab"), st.integers(0, 8)), min_size=4),
 )
 def test_trailing_sums_equal_a_scan_per_window_for_any_calendar(spark, step, width, sold, numbers):
     anchor = Calendar.anchor
     daily = [(company, anchor + timedelta(offset), money(amount)) for company, offset, amount in sold]
-    wanted = [(company, anchor + timedelta(step * no - width), anchor + timedelta(step * no)) for company, no in numbers]
-    expected = [
-        (company, start, end, sum((amount for owner, day, amount in daily if owner == company and start < day < end), money(0)))
-        for company, start, end in wanted
-    ]
+    ends = [(company, anchor + timedelta(step * number)) for company, number in numbers]
+    wanted = [(company, end - timedelta(width), end) for company, end in ends]
+
+    def scanned(company, start, end):
+        return sum((amount for owner, day, amount in daily if owner == company and start < day < end), money(0))
+
+    expected = [(*key, scanned(*key)) for key in wanted]
     calendar = Calendar(week(20), anchor, step, width)
     assert_rows(windows.rolling_sales(frame(spark, daily, DAILY), frame(spark, wanted, WANTED), calendar), expected)
 
@@ -58,7 +60,8 @@ def test_a_calendar_needs_positive_lengths():
 def test_a_stored_zero_is_done_and_a_stored_null_is_pending(spark):
     grid = windows.window_grid(frame(spark, [("a",)], "company string"), Calendar(week(3)))
     stored = store(spark, weekly("a", [0, None, None]), [window("a", 2, 5)])
-    assert_rows(windows.pending_windows(grid, stored).select("window_end", "reason"), [(week(1), "empty"), (week(3), "missing")])
+    pending = windows.pending_windows(grid, stored)
+    assert_rows(pending.select("window_end", "reason"), [(week(1), "empty"), (week(3), "missing")])
 
 
 @pytest.mark.parametrize(("pending", "will_run"), [(10, False), (11, True)])
@@ -73,10 +76,12 @@ def test_only_whole_repeats_are_dropped(spark):
 
 def test_the_prior_quarter_is_found_by_date_across_gaps(spark):
     stored = store(spark, [window("a", number, number) for number in range(16) if number != 1])
-    assert_rows(windows.prior_quarter(stored).select("amount", "amount_lag"), [(money(13), money(0)), (money(15), money(2))])
+    pairs = windows.prior_quarter(stored)
+    assert_rows(pairs.select("amount", "amount_lag"), [(money(13), money(0)), (money(15), money(2))])
 
 
 def test_change_is_the_difference_over_the_sum(spark):
-    cases = [(money(now), money(before), ratio) for now, before, ratio in ((150, 50, 0.5), (5, 0, 1.0), (0, 5, -1.0), (0, 0, None))]
+    ratios = {(150, 50): 0.5, (5, 0): 1.0, (0, 5): -1.0, (0, 0): None}
+    cases = [(money(now), money(before), ratio) for (now, before), ratio in ratios.items()]
     pairs = frame(spark, [case[:2] for case in cases], "amount decimal(18,2), amount_lag decimal(18,2)")
     assert_rows(windows.symmetric_change(pairs), cases)
