@@ -113,7 +113,7 @@ def train(
     offsets = (lengths.cumsum() - lengths)[:, None]
     samples = sliding_window_view(np.concatenate(series, dtype=np.float32), look_back + 1)
     counts = lengths - look_back
-    steps = -(-counts // batch_size)
+    steps = np.ceil(counts / batch_size)
 
     batches = []
     for start in range(0, counts[0], batch_size):

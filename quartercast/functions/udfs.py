@@ -6,6 +6,7 @@ functions could express the forward pass, but they are interpreted per element a
 
 from __future__ import annotations
 
+import math
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -77,7 +78,7 @@ def _stacks(runs: Sequence[Run]) -> Iterator[tuple[int, Sequence[int]]]:
         batch_size = int(min(run.batch_size, max(128, len(run.train_values))))
         alike[batch_size, run.look_back, run.epochs_done, tuple(run.stops)].append(index)
     for (batch_size, *_), members in alike.items():
-        stack_count = min(len(members), -(-len(members) * batch_size // STACK_SAMPLES))
+        stack_count = min(len(members), math.ceil(len(members) * batch_size / STACK_SAMPLES))
         for stack in np.array_split(members, stack_count):
             yield batch_size, stack
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.measures import scale, value_span
 from quartercast.operators.skew import lookup_join, number_large_groups, salted_join, task_count
-from quartercast.operators.windows import dedupe_rows, prior_quarter, project_series
+from quartercast.operators.windows import prior_quarter, prior_quarter_in_place, project_series
 from quartercast.scratch import materialize
 from quartercast.settings import MIN_OBSERVATIONS
 
@@ -58,39 +58,55 @@ class Series:
         return self if self.is_split else replace(self, blocks=materialize(self.blocks))
 
 
-def pack_series(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
-    """Order each company's distinct rows by their other columns, left to right, and pack them into blocks."""
-    order = [name for name in rows.columns if name != "company"]
+def training_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
+    """What models are fitted on: the distinct computed windows, by end and then by amount."""
+    order = ["window_end", "amount"]
+    short, long = _separate_by_length(project_series(stored).select("company", *order), block_rows)
+    return _pack(short, long, order, block_rows)
+
+
+def forecast_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
+    """What models are applied to: each window once per window of the quarter before it."""
+    # Conflicting amounts multiply when they are paired, so a short series has to leave room in its block. Even if
+    # all its rows conflict, it has no more than (block_rows / 4) ** 2 pairs.
+    short, long = _separate_by_length(project_series(stored), block_rows // 2)
+    order = ["window_end", "amount", "amount_lag", "window_start"]
+    return _pack(prior_quarter_in_place(short), None if long is None else prior_quarter(long), order, block_rows)
+
+
+def _separate_by_length(rows: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct rows of companies with up to `most_rows`, partitioned by company, and those of any others."""
     sizes = rows.groupBy("company").count()
     total, longest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     tasks = task_count(rows.sparkSession, total, ROWS_PER_TASK)
-    if longest <= block_rows:
-        return Series(_whole_blocks(rows, order, tasks), is_split=False)
+    if longest <= most_rows:
+        return rows.repartition(tasks, "company").distinct(), None
 
-    # Splitting is right for a series of any length but costs more, so it is kept to the long ones while they are few.
-    long_ones = [row.company for row in sizes.where(F.col("count") > block_rows).take(FEW_LONG_SERIES + 1)]
+    # The way for long series suits any length but costs more, so it is kept to the long ones while they are few.
+    long_ones = [row.company for row in sizes.where(F.col("count") > most_rows).take(FEW_LONG_SERIES + 1)]
     is_long = F.col("company").isin(long_ones) if len(long_ones) <= FEW_LONG_SERIES else F.lit(True)
-    split = _split_blocks(rows.where(is_long), order, tasks, block_rows)
-    return Series(materialize(_whole_blocks(rows.where(~is_long), order, tasks).unionByName(split)), is_split=True)
+    return rows.where(~is_long).repartition(tasks, "company").distinct(), rows.where(is_long).distinct()
 
 
-def _whole_blocks(rows: DataFrame, order: list[str], tasks: int) -> DataFrame:
-    packed = (
-        rows.repartition(tasks, "company")
-        .distinct()
-        .groupBy("company")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("rows"), *_extents())
-    )
+def _pack(short: DataFrame, long: DataFrame | None, order: list[str], block_rows: int) -> Series:
+    blocks = _whole_blocks(short, order)
+    if long is None:
+        return Series(blocks, is_split=False)
+    return Series(materialize(blocks.unionByName(_split_blocks(long, order, block_rows))), is_split=True)
+
+
+def _whole_blocks(rows: DataFrame, order: list[str]) -> DataFrame:
+    packed = rows.groupBy("company").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("rows"), *_extents())
     return _describe(packed.withColumns({"amounts": F.col("rows.amount"), "first_row": F.lit(1)}))
 
 
-def _split_blocks(rows: DataFrame, order: list[str], tasks: int, block_rows: int) -> DataFrame:
-    numbered = number_large_groups(rows.distinct(), "company", order, "row_no")
+def _split_blocks(rows: DataFrame, order: list[str], block_rows: int) -> DataFrame:
+    """Each row goes to its own block and, as lead-in, to the next one."""
+    numbered = number_large_groups(rows, "company", order, "row_no")
     own_block = F.col("row_no") - (F.col("row_no") - 1) % block_rows
     is_own = F.col("row_no") >= F.col("first_row")
     packed = (
         numbered.withColumn("first_row", F.explode(F.array(own_block, own_block + block_rows)))
-        .repartition(tasks, "company", "first_row")
         .groupBy("company", "first_row")
         .agg(
             F.sort_array(F.collect_list(F.when(is_own, F.struct(*order)))).alias("rows"),
@@ -98,7 +114,8 @@ def _split_blocks(rows: DataFrame, order: list[str], tasks: int, block_rows: int
         )
         .where(F.size("rows") > 0)
     )
-    return _describe(lookup_join(packed, numbered.groupBy("company").agg(*_extents()), ["company"], key_source=rows))
+    extents = numbered.groupBy("company").agg(*_extents())
+    return _describe(lookup_join(packed, extents, ["company"], key_source=numbered))
 
 
 def _extents() -> list[Column]:
@@ -126,17 +143,6 @@ def minmax_scale(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("scaled", F.transform("amounts", scale))
 
 
-def training_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
-    """What models are fitted on: the distinct computed windows, by end and then by amount."""
-    return pack_series(project_series(stored).select("company", "window_end", "amount"), block_rows)
-
-
-def forecast_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
-    """What models are applied to: each window once per window of the quarter before it."""
-    pairs = prior_quarter(dedupe_rows(stored)).select("company", "window_end", "amount", "amount_lag", "window_start")
-    return pack_series(materialize(pairs), block_rows)
-
-
 def scorable_series(series: Series, min_observations: int = MIN_OBSERVATIONS) -> Series:
     """The series that are long enough for a forecast."""
     return replace(series, blocks=series.blocks.where(F.col("length") > min_observations))

@@ -6,6 +6,7 @@ that splits hot keys. Both give the same rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,12 +17,13 @@ from quartercast.scratch import materialize
 MAX_HOT_KEYS = 1000  # a key is hot if it holds a thousandth of the rows
 HOT_KEY_SAMPLE = 0.02
 MIN_HOT_KEY_HITS = 10  # in a tiny sample every key would look hot
+MAX_TASKS = 200_000
 MAX_WINDOW_GROUP = 100_000  # rows of one group that a single task may sort
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    """Enough tasks to use every core and to keep each near `rows_per_task`."""
-    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+def task_count(spark: SparkSession, rows: int, rows_per_task: int, tasks_per_core: int = 1) -> int:
+    """Enough tasks to use every core and, as far as the scheduler can bear, to keep each near `rows_per_task`."""
+    return max(tasks_per_core * spark.sparkContext.defaultParallelism, min(math.ceil(rows / rows_per_task), MAX_TASKS))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

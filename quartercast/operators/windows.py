@@ -90,12 +90,24 @@ def rolling_sales(daily: DataFrame, windows: DataFrame, calendar: Calendar) -> D
 
 
 def prior_quarter(windows: DataFrame) -> DataFrame:
-    """Add `amount_lag` from the window that ends where this one starts; windows without one are dropped.
+    """Add `amount_lag` from each window that ends where this one starts; windows without one are dropped.
 
     Matching on dates rather than counting rows back stays right when a series has gaps.
     """
     prior = windows.select("company", F.col("window_end").alias("window_start"), F.col("amount").alias("amount_lag"))
-    return windows.join(prior, ["company", "window_start"]).select(*WINDOW_KEY, "amount", "amount_lag")
+    # Both sides are equally large, so broadcasting one would not pay.
+    return windows.join(prior.hint("merge"), ["company", "window_start"]).select(*WINDOW_KEY, "amount", "amount_lag")
+
+
+def prior_quarter_in_place(windows: DataFrame) -> DataFrame:
+    """`prior_quarter` without a shuffle, for windows that are partitioned by company and have few amounts each."""
+    edges = windows.select("*", F.explode(F.array("window_start", "window_end")).alias("day"))
+    ending_that_day = F.collect_list(F.expr("IF(day = window_end, amount, NULL)"))
+    return (
+        edges.withColumn("prior_amounts", ending_that_day.over(Window.partitionBy("company", "day")))
+        .where("day = window_start")
+        .select(*WINDOW_KEY, "amount", F.explode("prior_amounts").alias("amount_lag"))
+    )
 
 
 def symmetric_change(pairs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from quartercast.plans import refresh
 from quartercast.queries import CALENDAR
 from quartercast.queries.inputs import stored_windows
 from quartercast.queries.sales import active_companies, daily_sales
-from quartercast.scratch import materialize, scratch_folder
+from quartercast.scratch import scratch_folder
 from quartercast.sources import files, window_files
 from quartercast.sources.tables import Tables
 from quartercast.sources.window_store import WindowStore
@@ -50,7 +50,7 @@ def rolling_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarter_over_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """From sales lines to each eligible company's weekly trailing quarter and its change from the quarter before."""
-    return windows.symmetric_change(windows.prior_quarter(materialize(rolling_sales(spark, folder))))
+    return windows.symmetric_change(windows.prior_quarter_in_place(rolling_sales(spark, folder)))
 
 
 def refresh_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

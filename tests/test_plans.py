@@ -32,8 +32,9 @@ def test_reading_a_version_from_the_registry_opens_only_its_files(spark, awkward
     assert all("/model_version=12_01_2021/" in path for path in paths)
 
 
-def test_training_samples_take_one_shuffle_and_no_python(spark, awkward):
-    plan = physical_plan(forecasts.training_samples(spark, awkward))
+@pytest.mark.parametrize("query", [forecasts.training_samples, forecasts.scorable_series])
+def test_series_take_one_shuffle_and_no_python(spark, awkward, query):
+    plan = physical_plan(query(spark, awkward))
     assert shuffles(plan) == 1
     assert "Python" not in plan
 

@@ -74,9 +74,10 @@ def test_only_whole_repeats_are_dropped(spark):
     assert_rows(windows.dedupe_rows(stored).select("amount"), [(money(5),), (money(6),)])
 
 
-def test_the_prior_quarter_is_found_by_date_across_gaps(spark):
+@pytest.mark.parametrize("prior_quarter", [windows.prior_quarter, windows.prior_quarter_in_place])
+def test_the_prior_quarter_is_found_by_date_across_gaps(spark, prior_quarter):
     stored = store(spark, [window("a", number, number) for number in range(16) if number != 1])
-    pairs = windows.prior_quarter(stored)
+    pairs = prior_quarter(stored)
     assert_rows(pairs.select("amount", "amount_lag"), [(money(13), money(0)), (money(15), money(2))])
 
 
