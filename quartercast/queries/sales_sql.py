@@ -86,11 +86,12 @@ WITH RECURSIVE payments AS (
     WHERE buyer <> payer AND contains(buyer, '.') AND contains(payer, '.')
       AND buyer NOT IN (SELECT domain FROM public_domains) AND payer NOT IN (SELECT domain FROM public_domains)
 ), reached AS (
-    SELECT company, company AS relative FROM links
+    SELECT company AS origin, company FROM links GROUP BY company HAVING company < min(relative)
     UNION
-    SELECT r.company, l.relative FROM reached r JOIN links l ON r.relative = l.company
+    SELECT origin, relative FROM reached JOIN links USING (company) WHERE relative > origin
 )
-SELECT company, min(relative) AS family, count(DISTINCT relative) AS family_size FROM reached GROUP BY company
+SELECT company, min(origin) AS family, count(*) OVER (PARTITION BY min(origin)) AS family_size
+FROM reached GROUP BY company
 """
 
 VALIDATE_SOURCES = """

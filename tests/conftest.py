@@ -16,7 +16,14 @@ from tests.comparing import duckdb_over
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = create_session("quartercast-tests", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
