@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quartercast.errors import JobError, NoTrialsError
 from quartercast.operators.search_reports import search_progress
 from quartercast.plans import forecast, refresh, retraining, search, validate, versions
-from quartercast.queries import forecasts, sales, streams, training, trials, windows
+from quartercast.queries import CANDIDATE_VERSION, RUN_DATE, forecasts, sales, streams, training, trials, windows
 from quartercast.session import create_session
-from quartercast.settings import DEFAULT_GRID, MIN_ACTIVE_DAYS, Calendar, SearchGrid
-from quartercast.sources import files
+from quartercast.settings import DEFAULT_GRID, MIN_ACTIVE_DAYS, VERSION_FORMAT, Calendar, SearchGrid, version_name
+from quartercast.sources import files, schemas
 from quartercast.sources.csv_layouts import read_trial_file
 from quartercast.sources.model_files import read_model_files
 from quartercast.sources.registry import Registry, as_version
@@ -38,6 +38,15 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
+def _version(text: str) -> str:
+    return version_name(datetime.strptime(text, VERSION_FORMAT))
+
+
 OPTIONS = {
     "warehouse": {
         "--warehouse": {"required": True, "help": "a folder of Parquet tables, or a .json file of sources by table"},
@@ -47,9 +56,9 @@ OPTIONS = {
         "--store-format": {"choices": STORE_FORMATS, "default": "parquet"},
     },
     "registry": {"--registry": {"required": True, "help": "the folder of the model registry"}},
-    "run_date": {"--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today by default"}},
+    "run_date": {"--run-date": {"type": _day, "default": "today", "help": "YYYY-MM-DD; today by default"}},
     "eligibility": {
-        "--anchor": {"type": date.fromisoformat, "default": Calendar.anchor, "help": "the end of the first window"},
+        "--anchor": {"type": _day, "default": Calendar.anchor, "help": "the end of the first window"},
         "--min-days": {"type": int, "default": MIN_ACTIVE_DAYS, "help": "a company needs more active days than this"},
         "--public-domains": {"nargs": "*", "help": "domains to exclude instead of the table's or the built-in ones"},
     },
@@ -58,8 +67,9 @@ OPTIONS = {
         "--epochs": {"type": int, "nargs": "+", "default": DEFAULT_GRID.epochs},
         "--batch-sizes": {"type": int, "nargs": "+", "default": DEFAULT_GRID.batch_sizes},
     },
+    "fallback": {"--fallback": {"help": "a model saved by the pool command, for companies without their own"}},
     "only_missing": {"--only-missing": {"action": "store_true", "help": "fit just the unscored trials"}},
-    "version": {"--version": {"required": True, "help": "a model version, MM_DD_YYYY"}},
+    "version": {"--version": {"type": _version, "required": True, "help": "a model version, MM_DD_YYYY"}},
     "files": {"--files": {"required": True, "help": "the folder of the files to import"}},
     "model_files": {
         "--trials": {"required": True, "help": "the version's trial table as CSV"},
@@ -69,6 +79,9 @@ OPTIONS = {
     "query": {
         "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
         "--tables": {"required": True, "help": "a folder of Parquet tables"},
+        "--state": {"help": "where a query that saves something keeps it, so that a later run can go on from there"},
+        "--run-date": {"type": _day, "help": f"for queries that depend on a date; {RUN_DATE} by default"},
+        "--candidate": {"type": _version, "help": f"the version to merge or publish; {CANDIDATE_VERSION} by default"},
     },
 }
 
@@ -77,6 +90,7 @@ COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
 def command(name: str, *option_groups: str) -> Callable[[Handler], Handler]:
+    """Register a handler as a subcommand with these groups of `OPTIONS`. Its docstring is the help text."""
     def register(handler: Handler) -> Handler:
         COMMANDS[name] = handler, option_groups
         return handler
@@ -129,11 +143,12 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     search.train_company_models(_store(spark, args), Registry(spark, args.registry), args.run_date, _grid(args))
 
 
-@command("forecast", "store", "registry", "output")
+@command("forecast", "store", "registry", "output", "fallback")
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Export every company's history and next week's forecast as a new CSV snapshot."""
     stored, registry = _store(spark, args).read(), Registry(spark, args.registry)
-    print(forecast.export_weekly_forecast(stored, registry, args.output, datetime.now()))
+    fallback = spark.read.schema(schemas.POOLED_MODEL).parquet(args.fallback) if args.fallback else None
+    print(forecast.export_weekly_forecast(stored, registry, args.output, datetime.now(), fallback))
 
 
 @command("extend-grid", "store", "registry", "grid")
@@ -171,6 +186,12 @@ def _halving(spark: SparkSession, args: Namespace) -> None:
     retraining.successive_halving_search(_store(spark, args).read(), Registry(spark, args.registry), args.run_date)
 
 
+@command("pool", "store", "output")
+def _pool(spark: SparkSession, args: Namespace) -> None:
+    """Fit one network on all companies together, as a fallback for the forecast."""
+    retraining.pooled_forecast_model(_store(spark, args).read(), args.output)
+
+
 @command("publish", "registry", "version")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Make a saved version current: a candidate, or an earlier one to roll back."""
@@ -207,7 +228,14 @@ def _import_models(spark: SparkSession, args: Namespace) -> None:
 @command("query", "query", "output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and write its result as Parquet."""
-    QUERIES[args.name](spark, args.tables).write.parquet(args.output)
+    query = QUERIES[args.name]
+    given = {}
+    for option, parameter in {"state": "output", "run_date": "run_date", "candidate": "candidate"}.items():
+        if value := getattr(args, option):
+            if parameter not in inspect.signature(query).parameters:
+                raise JobError(f"{args.name} does not take --{option.replace('_', '-')}")
+            given[parameter] = value
+    query(spark, args.tables, **given).write.parquet(args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -218,11 +246,12 @@ def build_parser() -> argparse.ArgumentParser:
         for group in option_groups:
             for flag, settings in OPTIONS[group].items():
                 subparser.add_argument(flag, **settings)
-        subparser.set_defaults(handler=handler, run_date=date.today())
+        subparser.set_defaults(handler=handler)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

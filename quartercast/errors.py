@@ -6,7 +6,7 @@ class JobError(Exception):
 
 
 class SchemaError(JobError):
-    """A table lacks a declared column or stores it with another type."""
+    """A table is not stored as declared: a column is missing or mistyped, or the format is another."""
 
 
 class NoTrialsError(JobError):

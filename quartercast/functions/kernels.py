@@ -1,4 +1,4 @@
-"""The arithmetic that runs inside Spark tasks: one forward pass, its gradient and Adam.
+"""The arithmetic that runs inside Spark tasks: a forward pass, its gradient, Adam and a ridge solver.
 
 The forecaster is an LSTM layer of four units under one linear output. It sees its `look_back`
 inputs as a single time step from a zero state, so the forget gate and the recurrent weights
@@ -52,7 +52,10 @@ def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-    """Outputs `[network, sample]` for inputs `[network, sample, input]`, and the activations."""
+    """Outputs `[network, sample]` for inputs `[network, sample, input]`, and the activations.
+
+    Activations are laid out `[unit, network, sample]`, so that each gate is one contiguous array.
+    """
     gate_rows, dense_w, dense_b = _layers(weights)
     gates = np.empty((GATE_ROWS, *inputs.shape[:2]), inputs.dtype)
     np.matmul(gate_rows, inputs.swapaxes(1, 2), out=gates.swapaxes(0, 1))
@@ -62,21 +65,23 @@ def forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, tuple[
     np.tanh(gates, out=gates)
     sigmoids += 1
     sigmoids *= 0.5
-    cell = np.tanh(gates[0] * gates[1])
-    hidden = gates[2] * cell
-    return (dense_w @ hidden.swapaxes(0, 1))[:, 0] + dense_b, (*gates, cell, hidden)
+    input_gate, candidate, output_gate = gates
+    cell_tanh = np.tanh(input_gate * candidate)
+    hidden = output_gate * cell_tanh
+    return (dense_w @ hidden.swapaxes(0, 1))[:, 0] + dense_b, (*gates, cell_tanh, hidden)
 
 
 def gradient(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The gradient of each network's `sum(shares * error ** 2)`."""
-    outputs, (admit, candidate, emit, cell, hidden) = forward(weights, inputs)
+    outputs, (input_gate, candidate, output_gate, cell_tanh, hidden) = forward(weights, inputs)
+    _, dense_w, _ = _layers(weights)
     d_output = 2 * shares * (outputs - labels)
-    d_hidden = np.repeat(_layers(weights)[1].transpose(2, 0, 1), labels.shape[1], axis=2) * d_output
-    d_admitted = d_hidden * (emit - hidden * cell) * admit
+    d_hidden = np.repeat(dense_w.transpose(2, 0, 1), labels.shape[1], axis=2) * d_output
+    d_candidate = d_hidden * (output_gate - hidden * cell_tanh) * input_gate
     d_gates = np.empty((GATE_ROWS, *labels.shape), inputs.dtype)
-    np.multiply(d_admitted * candidate, 1 - admit, out=d_gates[:UNITS])
-    np.multiply(d_admitted, 1 - candidate * candidate, out=d_gates[UNITS:-UNITS])
-    np.multiply(d_hidden * hidden, 1 - emit, out=d_gates[-UNITS:])
+    np.multiply(d_candidate * candidate, 1 - input_gate, out=d_gates[:UNITS])
+    np.multiply(d_candidate, 1 - candidate * candidate, out=d_gates[UNITS:-UNITS])
+    np.multiply(d_hidden * hidden, 1 - output_gate, out=d_gates[-UNITS:])
 
     result = np.empty_like(weights)
     d_gate_rows, d_dense_w, d_dense_b = _layers(result)
@@ -93,6 +98,33 @@ def _shuffled(counts: np.ndarray, width: int, seed: Sequence[int]) -> np.ndarray
     return np.minimum(keys.argsort(axis=1, kind="stable"), distinct[:, None] - 1)[which]
 
 
+def _batches(counts: np.ndarray, batch_size: int) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """Per step of an epoch: how many networks take part, the batch's places, and each sample's share of the loss.
+
+    A short last batch is padded with samples whose share is 0.
+    """
+    for start in range(0, counts[0], batch_size):
+        sizes = np.minimum(counts[counts > start] - start, batch_size)[:, None]
+        shares = (np.arange(batch_size) < sizes) / sizes
+        yield len(sizes), slice(start, start + batch_size), shares.astype(np.float32)
+
+
+def _adam_step(state: np.ndarray, slope: np.ndarray, rates: np.ndarray) -> None:
+    """Update weights and moments in place, with `slope` as scratch space. `rates` include the bias correction."""
+    weights, mean, variance = state
+    mean *= BETA_1
+    mean += (1 - BETA_1) * slope
+    slope *= slope
+    slope *= 1 - BETA_2
+    variance *= BETA_2
+    variance += slope
+    move = np.sqrt(variance, out=slope)
+    move += EPSILON
+    np.divide(mean, move, out=move)
+    move *= rates
+    weights -= move
+
+
 def train(
     states: np.ndarray,
     series: Sequence[np.ndarray],
@@ -102,43 +134,27 @@ def train(
     learning_rate: float,
     seed: int,
 ) -> Iterator[np.ndarray]:
-    """Train one network per series in lockstep and yield a view of their states after each epoch.
+    """Train one network per series in lockstep, in single precision, and yield a view of their states per epoch.
 
-    A single network is too small to keep NumPy busy, so every operation works on the whole stack.
-    The series must come longest first: the networks that still have a batch left in an epoch are then
-    a prefix of the stack. No network's result depends on the others.
+    A single network is too small to keep NumPy busy, so every operation works on the whole stack. The series must
+    come longest first: the networks that still have a batch left in an epoch are then a prefix of the stack. No
+    network's result depends on the others.
     """
     state = np.ascontiguousarray(states.reshape(len(series), 3, -1).swapaxes(0, 1), dtype=np.float32)
     lengths = np.array([len(values) for values in series])
     offsets = (lengths.cumsum() - lengths)[:, None]
     samples = sliding_window_view(np.concatenate(series, dtype=np.float32), look_back + 1)
     counts = lengths - look_back
-    steps = np.ceil(counts / batch_size)
-
-    batches = []
-    for start in range(0, counts[0], batch_size):
-        sizes = np.minimum(counts[counts > start] - start, batch_size)[:, None]
-        shares = ((np.arange(batch_size) < sizes) / sizes).astype(np.float32)
-        batches.append((len(sizes), slice(start, start + batch_size), shares))
+    batches = list(_batches(counts, batch_size))
 
     for epoch in epochs:
         order = offsets + _shuffled(counts, len(batches) * batch_size, [seed, epoch])
-        updates = epoch * steps[:, None] + np.arange(1, len(batches) + 1)
+        updates = epoch * np.ceil(counts / batch_size)[:, None] + np.arange(1, len(batches) + 1)
         rates = (learning_rate * np.sqrt(1 - BETA_2**updates) / (1 - BETA_1**updates)).astype(np.float32)
-        for step, (active, batch, shares) in enumerate(batches):
-            weights, mean, variance = state[:, :active]
-            slope = gradient(weights, *inputs_and_labels(samples[order[:active, batch]]), shares)
-            mean *= BETA_1
-            mean += (1 - BETA_1) * slope
-            slope *= slope
-            slope *= 1 - BETA_2
-            variance *= BETA_2
-            variance += slope
-            move = np.sqrt(variance, out=slope)
-            move += EPSILON
-            np.divide(mean, move, out=move)
-            move *= rates[:active, step, None]
-            weights -= move
+        for step, (active, places, shares) in enumerate(batches):
+            inputs, labels = inputs_and_labels(samples[order[:active, places]])
+            slope = gradient(state[0, :active], inputs, labels, shares)
+            _adam_step(state[:, :active], slope, rates[:active, step, None])
         yield state.swapaxes(0, 1)
 
 

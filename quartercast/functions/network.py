@@ -6,12 +6,19 @@ and the output gate. `bias` follows the same order, and `dense_w` and `dense_b`
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quartercast.functions.kernels import GATE_ROWS, UNITS
 
 
+def vector_literal(values: Iterable[float]) -> Column:
+    """A constant array, sent as one string because `lit` calls the JVM once per element."""
+    return F.split(F.lit(",".join(str(float(value)) for value in values)), ",").cast("array<double>")
+
+
 def flat_weights() -> Column:
     """The row's model as a flat vector."""
     gate_rows = F.zip_with("kernel", "bias", lambda row, bias: F.concat(row, F.array(bias)))

@@ -1 +1 @@
-"""Fitting and judging forecasters. Spark cuts, spreads and combines the work; tasks do the arithmetic."""
+"""Fitting and evaluating forecasters. Spark cuts, spreads and combines the work; tasks do the arithmetic."""

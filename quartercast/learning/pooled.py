@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions import kernels
 from quartercast.functions.measures import rmse_in_money
+from quartercast.functions.network import vector_literal
 from quartercast.functions.udfs import squared_error, trained_states
 from quartercast.learning.fitting import as_models, average_states, block_samples
 from quartercast.operators.samples import cut_holdout
@@ -23,6 +24,8 @@ from quartercast.settings import SEED
 
 @dataclass(frozen=True)
 class PooledSchedule:
+    """Each pass is one Spark job, so the schedule has few of them and a higher rate than a company's own fit."""
+
     look_back: int = 15
     batch_size: int = 32
     passes: int = 4
@@ -33,13 +36,8 @@ class PooledSchedule:
 DEFAULT_SCHEDULE = PooledSchedule()
 
 
-def _vector(values) -> Column:
-    """A constant array, sent as one string because `lit` calls the JVM once per element."""
-    return F.split(F.lit(",".join(str(float(value)) for value in values)), ",").cast("array<double>")
-
-
 def _fit_shared_state(blocks: DataFrame, schedule: PooledSchedule) -> Column:
-    state = _vector(kernels.initial_weights(schedule.look_back, SEED))
+    state = vector_literal(kernels.initial_weights(schedule.look_back, SEED))
     samples = blocks.agg(F.sum(block_samples())).first()[0]
     if not samples:
         return state
@@ -48,8 +46,9 @@ def _fit_shared_state(blocks: DataFrame, schedule: PooledSchedule) -> Column:
     )
     for done in range(0, schedule.passes * schedule.epochs_per_pass, schedule.epochs_per_pass):
         start = {"state": state, "epochs_done": F.lit(done), "stops": F.lit([done + schedule.epochs_per_pass])}
-        trained = trained_states(schedule.learning_rate, keep_moments=True)[0]
-        state = _vector(average_states(copies.withColumns(start).withColumn("state", trained), []).first().state)
+        result = trained_states(schedule.learning_rate, keep_moments=True)[0]
+        trained = copies.withColumns(start).withColumn("state", result)
+        state = vector_literal(average_states(trained, key=[]).first().state)
     return state
 
 

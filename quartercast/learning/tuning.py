@@ -1,4 +1,4 @@
-"""Cheaper ways than a full grid search to choose, update and judge a company's network."""
+"""Cheaper ways than a full grid search to choose, update and validate a company's network."""
 
 from __future__ import annotations
 

@@ -87,6 +87,7 @@ def cut_splits(blocks: DataFrame, labels: LabelRanges) -> DataFrame:
 
 
 def cut_holdout(blocks: DataFrame) -> DataFrame:
+    """`cut_splits` at the chronological split that the search uses."""
     return cut_splits(blocks, holdout_labels())
 
 

@@ -67,8 +67,8 @@ def training_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
 
 def forecast_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
     """What models are applied to: each window once per window of the quarter before it."""
-    # Conflicting amounts multiply when they are paired, so a short series has to leave room in its block. Even if
-    # all its rows conflict, it has no more than (block_rows / 4) ** 2 pairs.
+    # Pairing multiplies conflicting amounts, so a short series can outgrow `block_rows`. Its one block still has a
+    # fixed bound: (block_rows / 4) ** 2 pairs, if all its rows crowd into two windows.
     short, long = _separate_by_length(project_series(stored), block_rows // 2)
     order = ["window_end", "amount", "amount_lag", "window_start"]
     return _pack(prior_quarter_in_place(short), None if long is None else prior_quarter(long), order, block_rows)

@@ -18,6 +18,7 @@ def is_scored() -> Column:
 
 
 def completed_trials(trials: DataFrame) -> DataFrame:
+    """The trials that can win."""
     return trials.where(is_scored())
 
 

@@ -1,6 +1,6 @@
-"""Row-level checks of the warehouse tables: missing values, broken references and repeated keys.
+"""Row-level checks of the warehouse tables: missing values, keys without a match and repeated keys.
 
-References are resolved on distinct keys, and only the offending keys are joined back to the large tables.
+Matches are resolved on distinct keys, and only the offending keys are joined back to the large tables.
 """
 
 from __future__ import annotations

@@ -44,6 +44,7 @@ def dedupe_rows(stored: DataFrame) -> DataFrame:
 
 
 def distinct_companies(stored: DataFrame) -> DataFrame:
+    """Every company in the store, even one whose amounts are all null."""
     return stored.select("company").distinct()
 
 

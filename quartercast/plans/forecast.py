@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from quartercast.errors import NoTrialsError
-from quartercast.operators.forecast import forecast_next_week
+from quartercast.operators.forecast import forecast_next_week, with_fallback
 from quartercast.operators.series import forecast_series
 from quartercast.operators.trials import best_trials, load_models
+from quartercast.operators.windows import distinct_companies
 from quartercast.scratch import materialize
 from quartercast.settings import SCORES, TRIAL_KEY
 from quartercast.sources.csv_layouts import export_forecast
@@ -42,12 +43,17 @@ def select_best_models(catalog: ModelCatalog) -> DataFrame:
     return load_models(winners.select(*TRIAL_KEY, "model_version", *SCORES), catalog.read_models(version), "left")
 
 
-def weekly_forecast(stored: DataFrame, catalog: ModelCatalog) -> DataFrame:
+def weekly_forecast(stored: DataFrame, catalog: ModelCatalog, fallback: DataFrame | None = None) -> DataFrame:
+    """The forecast by the current version's winners and, for companies without one, by a `fallback` model."""
     models = deployed_models(catalog, trained_version(catalog))
+    if fallback is not None:
+        models = with_fallback(models, distinct_companies(stored), fallback)
     return forecast_next_week(forecast_series(stored), models)
 
 
-def export_weekly_forecast(stored: DataFrame, catalog: ModelCatalog, folder: str, run_at: datetime) -> str:
+def export_weekly_forecast(
+    stored: DataFrame, catalog: ModelCatalog, folder: str, run_at: datetime, fallback: DataFrame | None = None
+) -> str:
     """Write the forecast as a new CSV snapshot under `folder` and return its path."""
     # A sorted write reads its input twice, first to choose the ranges.
-    return export_forecast(materialize(weekly_forecast(stored, catalog)), folder, run_at)
+    return export_forecast(materialize(weekly_forecast(stored, catalog, fallback)), folder, run_at)

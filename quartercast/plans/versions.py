@@ -44,6 +44,7 @@ def publish_version(registry: Registry, version: str, trials: DataFrame, models:
 
 
 def describe_registry(registry: Registry) -> DataFrame:
+    """Every revision of the pointer, with what its version holds."""
     return revision_history(registry.read_pointer(), registry.read_trials(), registry.read_models())
 
 

@@ -1,15 +1,12 @@
 """Ready-made queries over a folder of Parquet tables: each takes `(spark, folder)` and returns a DataFrame.
 
-They report on the run of `RUN_DATE`. Queries that write take an `output` folder, by default a new one in the
-cluster's shared folder; the input folder is never changed. Each `*_sql` module states the results of the module
-beside it in DuckDB's SQL, in a different and plainer form, and the tests compare the two.
+Queries that write take an `output` folder, by default a new one in the cluster's shared folder; the input folder is
+never changed. Each `*_sql` module states the results of the module beside it, for the defaults below, in DuckDB's SQL
+and in a plainer form. The tests compare the two.
 """
 
 from datetime import date
 
-from quartercast.settings import Calendar
-
 RUN_DATE = date(2022, 9, 14)
-CALENDAR = Calendar(as_of=RUN_DATE)
-CANDIDATE_VERSION = "08_31_2022"  # a partial search that has not been published
+CANDIDATE_VERSION = "08_31_2022"
 MEDIA_INDUSTRIES = ("Broadcasting", "Media & Internet")

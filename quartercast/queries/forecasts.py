@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,9 +95,11 @@ def forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_forecast(stored_windows(spark, folder), catalog(spark, folder))
 
 
-def export_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def export_forecast(
+    spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """The forecast, exported as a CSV snapshot under `output` and read back."""
-    target, run_at = output or scratch_folder(spark, "forecasts"), datetime.combine(RUN_DATE, time())
+    target, run_at = output or scratch_folder(spark, "forecasts"), datetime.combine(run_date, time())
     snapshot = export_weekly_forecast(stored_windows(spark, folder), catalog(spark, folder), target, run_at)
     return read_forecast(spark, snapshot)
 

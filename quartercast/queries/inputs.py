@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.plans.versions import import_registry
 from quartercast.scratch import scratch_folder
-from quartercast.sources.registry import Registry, TableCatalog
+from quartercast.sources import files
+from quartercast.sources.registry import ModelCatalog, Registry, TableCatalog
 from quartercast.sources.tables import Tables
 
 
@@ -14,8 +15,10 @@ def stored_windows(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read("window_store")
 
 
-def catalog(spark: SparkSession, folder: str) -> TableCatalog:
-    return TableCatalog(Tables(spark, folder))
+def catalog(spark: SparkSession, folder: str) -> ModelCatalog:
+    """The folder's `registry`, if the jobs keep one there; otherwise its flat trial, model and pointer tables."""
+    registry = Registry(spark, f"{folder}/registry")
+    return registry if files.exists(spark, registry.root) else TableCatalog(Tables(spark, folder))
 
 
 def current_trials(spark: SparkSession, folder: str) -> DataFrame:

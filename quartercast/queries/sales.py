@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.operators import families, sales, sketches
 from quartercast.operators.skew import number_rows
 from quartercast.plans import validate
-from quartercast.queries import CALENDAR, MEDIA_INDUSTRIES
+from quartercast.queries import MEDIA_INDUSTRIES, RUN_DATE
 from quartercast.scratch import scratch_folder
+from quartercast.settings import Calendar
 from quartercast.sources import schemas
 from quartercast.sources.tables import WAREHOUSE_TABLES, Tables, normalize_types, read_source
 
@@ -102,9 +105,9 @@ def approx_active_days(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_active_days(_company_sales(Tables(spark, folder)))
 
 
-def approx_buyers_per_window(spark: SparkSession, folder: str) -> DataFrame:
+def approx_buyers_per_window(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The estimated number of companies and orders behind each trailing quarter."""
-    return sketches.approx_buyers_per_window(_company_sales(Tables(spark, folder)), CALENDAR)
+    return sketches.approx_buyers_per_window(_company_sales(Tables(spark, folder)), Calendar(run_date))
 
 
 def approx_shared_domains(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,19 +96,23 @@ def extend_trial_grid(spark: SparkSession, folder: str, output: str | None = Non
     return versions.extend_trial_grid(working_registry(spark, folder, output), stored_windows(spark, folder))
 
 
-def merge_trial_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def merge_trial_scores(
+    spark: SparkSession, folder: str, output: str | None = None, candidate: str = CANDIDATE_VERSION
+) -> DataFrame:
     """The current trial table with the candidate version's scores merged in, saved to the registry at `output`."""
-    scores = catalog(spark, folder).read_trials(CANDIDATE_VERSION)
+    scores = catalog(spark, folder).read_trials(candidate)
     return versions.merge_trial_scores(working_registry(spark, folder, output), scores)
 
 
-def publish_model_version(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def publish_model_version(
+    spark: SparkSession, folder: str, output: str | None = None, candidate: str = CANDIDATE_VERSION
+) -> DataFrame:
     """The registry's history after publishing the candidate. A new `output` starts with all other versions."""
     source, registry = catalog(spark, folder), open_registry(spark, output)
     all_trials, all_models = source.read_trials(), source.read_models()
-    candidate = F.col("model_version") == CANDIDATE_VERSION
+    is_new = F.col("model_version") == candidate
     if not registry.has_pointer():
-        other_trials, other_models = all_trials.where(~candidate), all_models.where(~candidate)
+        other_trials, other_models = all_trials.where(~is_new), all_models.where(~is_new)
         versions.import_registry(registry, source.read_pointer(), other_trials, other_models)
-    new_trials, new_models = all_trials.where(candidate), all_models.where(candidate)
-    return versions.publish_version(registry, CANDIDATE_VERSION, new_trials, new_models)
+    new_trials, new_models = all_trials.where(is_new), all_models.where(is_new)
+    return versions.publish_version(registry, candidate, new_trials, new_models)

@@ -2,69 +2,74 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.operators import sketches, store_reports, windows
 from quartercast.plans import refresh
-from quartercast.queries import CALENDAR
+from quartercast.queries import RUN_DATE
 from quartercast.queries.inputs import stored_windows
 from quartercast.queries.sales import active_companies, daily_sales
 from quartercast.scratch import scratch_folder
+from quartercast.settings import Calendar
 from quartercast.sources import files, window_files
 from quartercast.sources.tables import Tables
 from quartercast.sources.window_store import WindowStore
 
 
-def window_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def window_calendar(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every window up to the run date, with the number of companies that have an amount stored for it."""
     computed = windows.project_series(stored_windows(spark, folder))
     companies = computed.groupBy("window_end").agg(F.count_distinct("company").alias("companies"))
-    calendar = windows.window_calendar(spark, CALENDAR).join(companies, "window_end", "left")
+    calendar = windows.window_calendar(spark, Calendar(run_date)).join(companies, "window_end", "left")
     return calendar.select("window_start", "window_end", "companies").fillna(0)
 
 
-def window_grid(spark: SparkSession, folder: str) -> DataFrame:
+def window_grid(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every window that an eligible company should have."""
-    return windows.window_grid(active_companies(spark, folder), CALENDAR)
+    return windows.window_grid(active_companies(spark, folder), Calendar(run_date))
 
 
-def pending_windows(spark: SparkSession, folder: str) -> DataFrame:
+def pending_windows(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The windows that the store still lacks, and whether they are enough for a refresh to run."""
     tables = Tables(spark, folder)
     stored = tables.read("window_store")
-    return refresh.plan_refresh(tables.warehouse(), tables.read("public_domains"), stored, CALENDAR)
+    return refresh.plan_refresh(tables.warehouse(), tables.read("public_domains"), stored, Calendar(run_date))
 
 
-def released_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def released_backlog(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Per company, how many windows the next refresh will compute and from when on."""
-    released = pending_windows(spark, folder).where("will_run")
+    released = pending_windows(spark, folder, run_date).where("will_run")
     return released.groupBy("company").agg(F.count("*").alias("windows"), F.min("window_end").alias("first_end"))
 
 
-def rolling_sales(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_sales(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every eligible company's trailing-quarter amount for every week, from today's sales."""
     tables = Tables(spark, folder)
-    return refresh.trailing_quarters(tables.warehouse(), tables.read("public_domains"), CALENDAR)
+    return refresh.trailing_quarters(tables.warehouse(), tables.read("public_domains"), Calendar(run_date))
 
 
-def quarter_over_quarter(spark: SparkSession, folder: str) -> DataFrame:
+def quarter_over_quarter(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """From sales lines to each eligible company's weekly trailing quarter and its change from the quarter before."""
-    return windows.symmetric_change(windows.prior_quarter_in_place(rolling_sales(spark, folder)))
+    return windows.symmetric_change(windows.prior_quarter_in_place(rolling_sales(spark, folder, run_date)))
 
 
-def refresh_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def refresh_windows(
+    spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """The store after the weekly refresh. A new `output` starts as a copy of the folder's store."""
     tables = Tables(spark, folder)
     store = WindowStore(spark, output or scratch_folder(spark, "windows"))
     if not files.exists(spark, store.path):
         store.append(tables.read("window_store"))
-    return refresh.refresh_windows(tables.warehouse(), tables.read("public_domains"), store, CALENDAR)
+    return refresh.refresh_windows(tables.warehouse(), tables.read("public_domains"), store, Calendar(run_date))
 
 
-def outdated_windows(spark: SparkSession, folder: str) -> DataFrame:
+def outdated_windows(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Stored amounts that today's sales no longer add up to, and by how much."""
-    return windows.outdated_windows(stored_windows(spark, folder), daily_sales(spark, folder), CALENDAR)
+    return windows.outdated_windows(stored_windows(spark, folder), daily_sales(spark, folder), Calendar(run_date))
 
 
 def append_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

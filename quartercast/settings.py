@@ -19,6 +19,7 @@ PUBLIC_DOMAINS = (
 
 TRAIN_FRACTION = 0.67
 SEED = 7
+VERSION_FORMAT = "%m_%d_%Y"
 
 WINDOW_KEY = ["company", "window_start", "window_end"]
 SETTINGS = ["look_back", "epochs", "batch_size"]
@@ -74,4 +75,4 @@ DEFAULT_GRID = SearchGrid()
 
 def version_name(run_date: date) -> str:
     """The model version of a run, as MM_DD_YYYY."""
-    return run_date.strftime("%m_%d_%Y")
+    return run_date.strftime(VERSION_FORMAT)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -38,6 +39,7 @@ ALL_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", **files
 
 
 def write_csv(rows: DataFrame, layout: Mapping[str, str], path: str, mode: str = "error") -> None:
+    """Write the layout's columns under its header. By default the path must be new."""
     columns = [F.col(column).alias(header) for header, column in layout.items()]
     rows.select(columns).write.mode(mode).options(**_DIALECT).csv(path)
 
@@ -59,10 +61,11 @@ def read_trial_file(spark: SparkSession, path: str) -> DataFrame:
 
 def export_forecast(forecast: DataFrame, folder: str, run_at: datetime) -> str:
     """Write a forecast as a new snapshot and return its path. Part files in name order are sorted as a whole."""
-    path = f"{folder}/{run_at:%Y-%m-%d_%H-%M-%S}"
+    path = posixpath.join(folder, f"{run_at:%Y-%m-%d_%H-%M-%S}")
     write_csv(forecast.orderBy("company", "row_no"), FORECAST_LAYOUT, path)
     return path
 
 
 def read_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """An exported snapshot under its column names in this package."""
     return read_csv(spark, FORECAST_LAYOUT, schemas.FORECAST, path)

@@ -11,6 +11,7 @@ table is its newest commit; its models are all of its commits. There must be one
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from posixpath import basename, dirname
@@ -23,6 +24,8 @@ from quartercast.settings import VERSIONED_TRIAL_KEY
 from quartercast.sources import files, schemas
 from quartercast.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 _SCHEMAS = {"pointer": schemas.VERSION_POINTER, "trials": schemas.SEARCH_TRIALS, "models": schemas.REGISTERED_MODELS}
 _MARK = "_SUCCESS"
 
@@ -121,9 +124,12 @@ class Registry(ModelCatalog):
     def make_current(self, version: str) -> None:
         """Point at `version`, to publish it or to roll back, unless it is current already or has no trials."""
         revision, current = self._newest_revision() or (0, None)
-        if version != current and self.has_trials(version):
+        if not self.has_trials(version):
+            log.warning("model version %s has no trials and is not made current", version)
+        elif version != current:
             row = {"revision": F.lit(revision + 1), "model_version": F.lit(version), "set_at": F.localtimestamp()}
             self._commit("pointer", self.spark.range(1, numPartitions=1).withColumns(row))
+            log.info("model version %s is now current", version)
 
     def _committed(self, table: str) -> list[str]:
         return [dirname(mark) for mark in files.matching_paths(self.spark, f"{self.root}/{table}/commit=*/{_MARK}")]

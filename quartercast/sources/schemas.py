@@ -61,6 +61,7 @@ VERSION_POINTER = struct(revision=LONG, model_version=TEXT, set_at=MOMENT)
 
 # A model that was fitted under its version also records its scaler and scores; a copied one has nulls there.
 REGISTERED_MODELS = struct(**_TRIAL_KEY, **_WEIGHTS, lo=DOUBLE, span=DOUBLE, **_SCORES)
+POOLED_MODEL = struct(look_back=INT, **_WEIGHTS)
 
 COMPANY_DAYS = struct(company=TEXT, sale_date=DAY, known_at=MOMENT)
 ELIGIBILITY_NOTICES = struct(company=TEXT, eligible_at=MOMENT, active_days=LONG)

@@ -66,6 +66,7 @@ def parse_window_lines(bodies: DataFrame, prefix: str = WINDOW_PREFIX) -> DataFr
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that cannot be loaded, as they were written."""
     return parsed.where(F.isnotnull("reason")).select("file_key", "line_no", "reason", "line_text")
 
 

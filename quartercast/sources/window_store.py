@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartercast.errors import SchemaError
 from quartercast.sources import files, schemas
 from quartercast.sources.csv_layouts import WINDOW_LAYOUT, read_csv, write_csv
 
@@ -30,10 +31,13 @@ class WindowStore:
         if missing_ok and not files.exists(self.spark, self.path):
             return files.empty_table(self.spark, schemas.WINDOWS)
         if self.file_format == "csv":
+            if files.matching_paths(self.spark, f"{self.path}/*.parquet"):
+                raise SchemaError(f"{self.path} is a Parquet store; as CSV it would look empty")
             return read_csv(self.spark, WINDOW_LAYOUT, schemas.WINDOWS, self.path)
         return self.spark.read.schema(schemas.WINDOW_STORE).parquet(self.path).drop("written_at")
 
     def append(self, windows: DataFrame) -> None:
+        """Add rows as new files, creating the store if need be."""
         if self.file_format == "csv":
             write_csv(windows, WINDOW_LAYOUT, self.path, "append")
         else:

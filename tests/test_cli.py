@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 
 import pytest
 
 from quartercast.cli import main
 from quartercast.queries import trials_sql, windows_sql
+from quartercast.sources.csv_layouts import read_forecast
 from quartercast.sources.tables import WAREHOUSE_TABLES, Tables
 from quartercast.sources.window_store import WindowStore
 from tests.awkward_tables import HEADER
+from tests.building import seasonal, store, weekly
 from tests.comparing import assert_matches_sql, rows_of
 
 SMALL_GRID = ["--look-backs", "5", "--epochs", "3", "--batch-sizes", "30", "100"]
@@ -21,22 +24,22 @@ def run(*arguments) -> None:
 
 
 def test_refresh_train_forecast_retrain_and_roll_back(spark, awkward, registry, tmp_path, capsys):
-    store, models = ["--store", tmp_path / "store", "--store-format", "csv"], ["--registry", registry.root]
+    windows, models = ["--store", tmp_path / "store", "--store-format", "csv"], ["--registry", registry.root]
     run("validate", "--warehouse", awkward, "--output", tmp_path / "failing")
-    run("refresh", "--warehouse", awkward, *store, "--run-date", "2022-09-14")
-    run("train", *store, *models, *SMALL_GRID, "--run-date", "2022-09-14")
+    run("refresh", "--warehouse", awkward, *windows, "--run-date", "2022-09-14")
+    run("train", *windows, *models, *SMALL_GRID, "--run-date", "2022-09-14")
     assert "malformed_email" in capsys.readouterr().out
 
-    run("forecast", *store, *models, "--output", tmp_path / "forecasts")
+    run("forecast", *windows, *models, "--output", tmp_path / "forecasts")
     exported = spark.read.csv(capsys.readouterr().out.strip(), header=True)
     assert rows_of(exported.where("FINALPRICE IS NULL"), "START", "END") == [("2022-06-22", "2022-09-21")] * 3
 
-    run("extend-grid", *store, *models, *SMALL_GRID, "50")
-    run("resume", *store, *models, "--only-missing", "--run-date", "2022-09-21")
+    run("extend-grid", *windows, *models, *SMALL_GRID, "50")
+    run("resume", *windows, *models, "--only-missing", "--run-date", "2022-09-21")
     assert registry.read_models(registry.current_version()).count() == 9
 
     for day, job in enumerate(("refit", "warm-start", "halving"), 1):
-        run(job, *store, *models, "--run-date", f"2022-10-0{day}")
+        run(job, *windows, *models, "--run-date", f"2022-10-0{day}")
         assert registry.read_models(f"10_0{day}_2022").count() == 3
     run("publish", *models, "--version", "10_01_2022")
     run("publish", *models, "--version", "09_14_2022")
@@ -68,6 +71,29 @@ def test_importing_window_files(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "rejects")), "line_no", "reason") == [(3, "field_count")]
 
 
+def test_queries_read_the_state_that_the_jobs_keep_and_a_fallback_covers_new_companies(spark, tmp_path, capsys):
+    windows = WindowStore(spark, str(tmp_path / "window_store.parquet"))
+    locations = ["--store", windows.path, "--registry", tmp_path / "registry"]
+    windows.append(store(spark, weekly("old.test", seasonal(60))))
+    run("train", *locations, *SMALL_GRID)
+    windows.append(store(spark, weekly("new.test", seasonal(60, 1))))
+
+    run("query", "forecast_coverage", "--tables", tmp_path, "--output", tmp_path / "coverage")
+    coverage = spark.read.parquet(str(tmp_path / "coverage"))
+    assert rows_of(coverage, "company", "status") == [("new.test", "no_trials"), ("old.test", "scored")]
+
+    run("pool", "--store", windows.path, "--output", tmp_path / "pooled")
+    run("forecast", *locations, "--fallback", tmp_path / "pooled", "--output", tmp_path / "forecasts")
+    exported = read_forecast(spark, capsys.readouterr().out.strip())
+    assert rows_of(exported.where("amount IS NULL"), "company") == [("new.test",), ("old.test",)]
+
+
+def test_a_query_takes_its_run_date_and_keeps_its_state(spark, awkward, tmp_path):
+    options = ["--run-date", "2022-09-28", "--state", tmp_path / "store", "--output", tmp_path / "result"]
+    run("query", "refresh_windows", "--tables", awkward, *options)
+    assert max(rows_of(WindowStore(spark, str(tmp_path / "store")).read(), "window_end")) == (date(2022, 9, 28),)
+
+
 def test_a_query_by_name(spark, awkward, tmp_path):
     run("query", "search_progress", "--tables", awkward, "--output", tmp_path / "result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), trials_sql.SEARCH_PROGRESS, awkward)
@@ -80,3 +106,11 @@ def test_jobs_without_a_trained_version_fail_with_a_message(awkward, registry, t
     assert main(["publish", *models, "--version", "01_01_2022"]) == 1
     assert "train one first" in caplog.text
     assert "01_01_2022 has no trials" in caplog.text
+
+
+@pytest.mark.usefixtures("spark")
+def test_options_that_cannot_be_honoured_are_refused(awkward, tmp_path, caplog):
+    assert main(["query", "daily_sales", "--tables", awkward, "--output", str(tmp_path), "--run-date", "today"]) == 1
+    assert "does not take --run-date" in caplog.text
+    with pytest.raises(SystemExit):
+        main(["publish", "--registry", str(tmp_path), "--version", "*"])

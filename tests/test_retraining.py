@@ -14,7 +14,7 @@ from quartercast.learning.fitting import fit_models
 from quartercast.learning.pooled import fit_pooled_model
 from quartercast.learning.tuning import successive_halving, walk_forward, warm_start
 from quartercast.operators.series import training_series
-from quartercast.queries import training, trials
+from quartercast.queries import forecasts, training, trials
 from quartercast.settings import SCORES, TRIAL_KEY, WEIGHTS
 from quartercast.sources import schemas
 from tests.brute_force import holdout, network_of, ridge, series_by_company
@@ -162,6 +162,18 @@ def test_the_pooled_model_over_blocks_is_the_same_in_any_row_order(spark):
     assert_pooled_errors(results[0][1].collect(), series_by_company(rows))
 
 
+def test_the_fallback_fills_gaps_and_leaves_own_models_alone(spark, awkward, tmp_path):
+    plain, filled = forecasts.forecast_next_week(spark, awkward), training.forecast_with_fallback(spark, awkward)
+    assert rows_of(filled.exceptAll(plain).select("company").distinct()) == [("big.example",), ("unsearched.test",)]
+
+    pooled = network_of(training.pooled_forecast_model(spark, awkward, str(tmp_path / "model")).first())
+    amounts = np.array(seasonal(30)[13:])
+    scaled = (amounts - amounts.min()) / np.ptp(amounts)
+    expected = pooled(scaled[None, -15:])[0] * np.ptp(amounts) + amounts.min()
+    future = filled.where("company = 'unsearched.test' AND amount IS NULL")
+    assert future.first().predicted_amount == pytest.approx(expected)
+
+
 def test_linear_baselines(spark, any_tables, tmp_path):
     key = ["company", "look_back"]
     result = by_key(training.linear_baseline_models(spark, any_tables.folder, str(tmp_path / "models")), key)

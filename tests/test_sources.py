@@ -74,6 +74,12 @@ def test_a_missing_store_is_an_error_unless_it_may_be_new(spark, tmp_path):
         store.read()
 
 
+def test_a_parquet_store_is_not_mistaken_for_an_empty_csv_store(spark, tmp_path):
+    write_parquet(tmp_path / "part.parquet", [], schemas.WINDOW_STORE)
+    with pytest.raises(SchemaError, match="Parquet store"):
+        WindowStore(spark, str(tmp_path), "csv").read(missing_ok=True)
+
+
 def test_a_trial_file_keeps_its_holes(spark, tmp_path):
     path = tmp_path / "grid.csv"
     header = "company_list,look_back,epochs,batch_size,train_RMSE,test_RMSE"
