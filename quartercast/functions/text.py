@@ -16,6 +16,11 @@ def split_lines(text: Column | str) -> Column:
     return F.split(text, r"\r?\n")
 
 
+def leading_empty_lines(text: Column | str) -> Column:
+    """How many empty lines a text starts with."""
+    return F.regexp_count(F.regexp_extract(text, r"\A(?:\r?\n)*+", 0), F.lit("\n"))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)

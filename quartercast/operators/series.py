@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.measures import scale, value_span
-from quartercast.operators.skew import lookup_join, number_large_groups, salted_join, task_count
-from quartercast.operators.windows import prior_quarter, prior_quarter_in_place, project_series
+from quartercast.operators.skew import lookup_join, number_large_groups, salted_join
+from quartercast.operators.windows import dedupe_rows, prior_quarter, prior_quarter_in_place
 from quartercast.scratch import materialize
+from quartercast.session import task_count
 from quartercast.settings import MIN_OBSERVATIONS
 
 BLOCK_ROWS = 4096  # 78 years of weeks
@@ -60,32 +61,31 @@ class Series:
 
 def training_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
     """What models are fitted on: the distinct computed windows, by end and then by amount."""
-    order = ["window_end", "amount"]
-    short, long = _separate_by_length(project_series(stored).select("company", *order), block_rows)
-    return _pack(short, long, order, block_rows)
+    short, long = _separate_by_length(stored, block_rows)
+    return _pack(short, long, ["window_end", "amount"], block_rows)
 
 
 def forecast_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
     """What models are applied to: each window once per window of the quarter before it."""
     # Pairing multiplies conflicting amounts, so a short series can outgrow `block_rows`. Its one block still has a
     # fixed bound: (block_rows / 4) ** 2 pairs, if all its rows crowd into two windows.
-    short, long = _separate_by_length(project_series(stored), block_rows // 2)
+    short, long = _separate_by_length(stored, block_rows // 2)
     order = ["window_end", "amount", "amount_lag", "window_start"]
     return _pack(prior_quarter_in_place(short), None if long is None else prior_quarter(long), order, block_rows)
 
 
-def _separate_by_length(rows: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The distinct rows of companies with up to `most_rows`, partitioned by company, and those of any others."""
-    sizes = rows.groupBy("company").count()
+def _separate_by_length(stored: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct windows of companies with up to `most_rows`, partitioned by company, and those of any others."""
+    sizes = stored.where(F.isnotnull("company")).groupBy("company").count()
     total, longest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    tasks = task_count(rows.sparkSession, total, ROWS_PER_TASK)
+    tasks = task_count(stored.sparkSession, total, ROWS_PER_TASK)
     if longest <= most_rows:
-        return rows.repartition(tasks, "company").distinct(), None
+        return dedupe_rows(stored.repartition(tasks, "company")), None
 
     # The way for long series suits any length but costs more, so it is kept to the long ones while they are few.
     long_ones = [row.company for row in sizes.where(F.col("count") > most_rows).take(FEW_LONG_SERIES + 1)]
     is_long = F.col("company").isin(long_ones) if len(long_ones) <= FEW_LONG_SERIES else F.lit(True)
-    return rows.where(~is_long).repartition(tasks, "company").distinct(), rows.where(is_long).distinct()
+    return dedupe_rows(stored.where(~is_long).repartition(tasks, "company")), dedupe_rows(stored.where(is_long))
 
 
 def _pack(short: DataFrame, long: DataFrame | None, order: list[str], block_rows: int) -> Series:

@@ -6,26 +6,20 @@ that splits hot keys. Both give the same rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.scratch import materialize
+from quartercast.session import shuffle_width
 
 MAX_HOT_KEYS = 1000  # a key is hot if it holds a thousandth of the rows
 HOT_KEY_SAMPLE = 0.02
 MIN_HOT_KEY_HITS = 10  # in a tiny sample every key would look hot
-MAX_TASKS = 200_000
 MAX_WINDOW_GROUP = 100_000  # rows of one group that a single task may sort
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int, tasks_per_core: int = 1) -> int:
-    """Enough tasks to use every core and, as far as the scheduler can bear, to keep each near `rows_per_task`."""
-    return max(tasks_per_core * spark.sparkContext.defaultParallelism, min(math.ceil(rows / rows_per_task), MAX_TASKS))
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from file sizes and errs on the large side after a join."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -61,8 +55,7 @@ def salted_join(
     if not hot_keys:
         return facts.join(lookup, list(keys), how)
 
-    spark = facts.sparkSession
-    salts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    salts = shuffle_width(facts.sparkSession)
     is_hot = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]).isin(hot_keys)
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -1,11 +1,14 @@
-"""The Spark session that the command line starts."""
+"""The Spark session that the command line starts, and how widely a session can spread work."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+MAX_TASKS = 200_000
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,3 +21,13 @@ DEFAULTS = {
 def create_session(app_name: str = "quartercast", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(options or {})}).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """A partition count for data of unknown size: the session's setting, but at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: int, tasks_per_core: int = 1) -> int:
+    """Enough tasks to use every core and, as far as the scheduler can bear, to keep each near `rows_per_task`."""
+    return max(tasks_per_core * spark.sparkContext.defaultParallelism, min(math.ceil(rows / rows_per_task), MAX_TASKS))

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.functions.text import parse_amount, parse_day, split_fields, split_lines, unquote
+from quartercast.functions.text import leading_empty_lines, parse_amount, parse_day, split_fields, split_lines, unquote
+from quartercast.session import shuffle_width
 from quartercast.settings import WINDOW_KEY
 from quartercast.sources.csv_layouts import ALL_CSV_FILES, WINDOW_LAYOUT
 
 WINDOW_PREFIX = "windows/"
+LINES_PER_CHUNK = 5000
 
 
 def read_file_bodies(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,16 +25,23 @@ def read_file_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _data_lines(bodies: DataFrame) -> DataFrame:
-    """Each non-empty line after its file's header, with `line_no` and that `header` as a list of names."""
-    header_no = F.array_position(F.transform("lines", lambda line: line != ""), True).cast("int")
+    """Each non-empty line after its file's header, with `line_no` and that `header` as a list of names.
+
+    Lines are shuffled in chunks, which costs little and lets many tasks parse one huge file.
+    """
+    header_no = leading_empty_lines("body") + 1
     header = F.transform(split_fields(F.get("lines", F.col("header_no") - 1)), unquote)
+    chunk_starts = F.sequence("header_no", F.size("lines"), F.lit(LINES_PER_CHUNK))
+    chunk = F.slice("lines", F.col("lines_before") + 1, LINES_PER_CHUNK)
     return (
-        bodies.select("file_key", split_lines("body").alias("lines"))
-        .withColumn("header_no", header_no)
+        bodies.select("file_key", split_lines("body").alias("lines"), header_no.alias("header_no"))
         .withColumn("header", header)
-        .select("file_key", "header_no", "header", F.posexplode("lines").alias("place", "line_text"))
-        .where("place >= header_no AND line_text != ''")
-        .selectExpr("file_key", "bigint(place) + 1 AS line_no", "line_text", "header")
+        .withColumn("lines_before", F.explode(chunk_starts))
+        .select("file_key", "header", "lines_before", chunk.alias("chunk"))
+        .repartition(shuffle_width(bodies.sparkSession), "file_key", "lines_before")
+        .select("*", F.posexplode_outer("chunk").alias("place", "line_text"))
+        .where("line_text != ''")
+        .selectExpr("file_key", "bigint(lines_before) + place + 1 AS line_no", "line_text", "header")
     )
 
 

@@ -9,15 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from quartercast.errors import SchemaError
-from quartercast.queries import forecasts, sales
-from quartercast.sources import schemas
+from quartercast.queries import forecasts, sales, windows, windows_sql
+from quartercast.sources import schemas, window_files
 from quartercast.sources.csv_layouts import export_forecast, read_trial_file
 from quartercast.sources.tables import read_source
-from quartercast.sources.window_files import read_file_bodies
 from quartercast.sources.window_store import WindowStore
 from tests.awkward_tables import HEADER
 from tests.building import money, write_parquet, write_tables
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
 def test_a_source_is_matched_by_name_and_cast(spark, tmp_path):
@@ -49,7 +48,7 @@ def test_a_csv_store_reads_nested_files_whose_names_hold_colons(spark, tmp_path)
     (tmp_path / "notes.txt").write_text("not a window file")
     stored = WindowStore(spark, str(tmp_path), "csv").read()
     assert_rows(stored, [("a.test", date(2020, 1, 1), date(2020, 4, 1), money(0.3))])
-    assert [row.body[: len(HEADER)] for row in read_file_bodies(spark, str(tmp_path)).collect()] == [HEADER]
+    assert rows_of(window_files.read_file_bodies(spark, str(tmp_path)), "body") == [(text,)]
 
 
 @pytest.mark.parametrize(
@@ -67,6 +66,12 @@ def test_a_csv_store_fails_rather_than_misreads(spark, tmp_path, text):
         WindowStore(spark, str(tmp_path), "csv").read().collect()
 
 
+@pytest.mark.parametrize("lines_per_chunk", [1, 4])
+def test_line_numbers_do_not_depend_on_how_a_file_is_chunked(spark, awkward, monkeypatch, lines_per_chunk):
+    monkeypatch.setattr(window_files, "LINES_PER_CHUNK", lines_per_chunk)
+    assert_matches_sql(windows.window_file_rejects(spark, awkward), windows_sql.WINDOW_FILE_REJECTS, awkward)
+
+
 def test_a_missing_store_is_an_error_unless_it_may_be_new(spark, tmp_path):
     store = WindowStore(spark, str(tmp_path / "nowhere"))
     assert store.read(missing_ok=True).isEmpty()
