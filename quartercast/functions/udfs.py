@@ -83,6 +83,20 @@ def _stacks(runs: Sequence[Run]) -> Iterator[tuple[int, Sequence[int]]]:
             yield batch_size, stack
 
 
+def _train_stack(stack: Sequence[Run], batch_size: int, learning_rate: float) -> Iterator[np.ndarray]:
+    """The states `[run, value]` at each of the stack's stops."""
+    lead = stack[0]
+    start = np.stack([run.starting_state() for run in stack])
+    if lead.epochs_done in lead.stops:
+        yield start
+    epochs = range(lead.epochs_done, lead.stops[-1])
+    series = [run.train_values for run in stack]
+    progress = kernels.train(start, series, lead.look_back, batch_size, epochs, learning_rate, SEED)
+    for epochs_done, states in enumerate(progress, lead.epochs_done + 1):
+        if epochs_done in lead.stops:
+            yield states.astype(np.float64).reshape(start.shape)
+
+
 def trained_states(learning_rate: float = kernels.LEARNING_RATE, *, keep_moments: bool) -> Column:
     """Train the `Run` in each row and return its state, or only its weights, at each of its stops."""
 
@@ -91,15 +105,9 @@ def trained_states(learning_rate: float = kernels.LEARNING_RATE, *, keep_moments
         runs = [Run(*row) for row in _rows(batch)]
         snapshots = [[] for _ in runs]
         for batch_size, members in _stacks(runs):
-            lead = runs[members[0]]
-            epochs = range(lead.epochs_done, lead.stops[-1])
-            start = np.stack([runs[member].starting_state() for member in members])
-            series = [runs[member].train_values for member in members]
-            progress = kernels.train(start, series, lead.look_back, batch_size, epochs, learning_rate, SEED)
-            for epoch, states in zip(epochs, progress):
-                if epoch + 1 in lead.stops:
-                    for member, state in zip(members, states if keep_moments else states[:, 0]):
-                        snapshots[member].append(state.astype(np.float64).ravel())
+            for states in _train_stack([runs[member] for member in members], batch_size, learning_rate):
+                for member, state in zip(members, states):
+                    snapshots[member].append(state if keep_moments else state[: len(state) // 3])
         return pa.array(snapshots, pa.list_(_ARROW_TYPES["array<double>"]))
 
     return train(*Run._fields)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.measures import value_span
 from quartercast.functions.network import flat_weights
-from quartercast.learning.fitting import RUN_KEY, as_models, evaluate_models, from_scratch, train_runs
+from quartercast.learning.fitting import RUN_KEY, as_models, from_scratch, train_runs
 from quartercast.operators.samples import cut_splits, has_both_splits, trial_series
 from quartercast.operators.series import Series, minmax_scale, series_rows, value_at
 from quartercast.operators.trials import trial_grid
 from quartercast.scratch import materialize
-from quartercast.settings import SCORES, TRIAL_KEY, SearchGrid
+from quartercast.settings import SCORES, SearchGrid
 
 HALVING_GRID = SearchGrid(epochs=(25, 50, 100))
 WARM_START_EPOCHS = 10
@@ -46,19 +46,15 @@ def warm_start(series: Series, models: DataFrame, epochs: int = WARM_START_EPOCH
 
     Models whose company has no train samples are left out.
     """
-    saved = materialize(models).withColumn("state", flat_weights())
-    starts = saved.select(*RUN_KEY, "state", F.lit(0).alias("epochs_done"), F.lit([epochs]).alias("stops"))
-    outcome = F.struct("state", *SCORES)
-
-    after = train_runs(trial_series(series, starts).where(F.col("train_samples") > 0))
-    before = evaluate_models(series, saved).join(saved.select(*TRIAL_KEY, "state"), TRIAL_KEY)
-    both = before.withColumn("old", outcome).join(after.select(*RUN_KEY, outcome.alias("new")), RUN_KEY)
-    better = F.when(F.col("new.train_rmse") < F.col("old.train_rmse"), F.col("new")).otherwise(F.col("old"))
-    return as_models(
-        both.withColumn("better", better).select(
-            *TRIAL_KEY, "lo", "span", "train_samples", F.col("old.train_rmse").alias("rmse_before"), "better.*"
-        )
+    start = {"state": flat_weights(), "epochs_done": F.lit(0), "stops": F.lit([0, epochs])}
+    starts = models.withColumns(start).select(*RUN_KEY, F.col("epochs").alias("trial_epochs"), *start)
+    key = [*RUN_KEY, "trial_epochs"]
+    before_and_after = train_runs(trial_series(series, starts).where(F.col("train_samples") > 0), key)
+    compared = before_and_after.groupBy(*key, "lo", "span", "train_samples").agg(
+        F.min_by("train_rmse", "epochs").alias("rmse_before"),
+        F.min_by(F.struct("state", *SCORES), F.struct("train_rmse", "epochs")).alias("better"),
     )
+    return as_models(compared.select("*", "better.*").drop("better").withColumnRenamed("trial_epochs", "epochs"))
 
 
 def _yearly_folds(series: Series, test_years: Sequence[int]) -> DataFrame:

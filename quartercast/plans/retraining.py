@@ -42,7 +42,7 @@ def refit_winning_models(stored: DataFrame, winners: DataFrame, registry: Regist
 def warm_start_models(stored: DataFrame, deployed: DataFrame, registry: Registry, run_date: date) -> DataFrame:
     """Train each company's deployed model on from its saved weights, never raising its train error."""
     version = _new_version(registry, run_date)
-    models = materialize(warm_start(training_series(stored).materialized(), deployed))
+    models = materialize(warm_start(training_series(stored), deployed))
     _save_candidate(registry, version, models)
     return models.select(*TRIAL_KEY, "train_samples", "rmse_before", F.col("train_rmse").alias("rmse_after"), *WEIGHTS)
 

@@ -66,11 +66,15 @@ def test_warm_starting_never_raises_the_train_error(spark, any_tables, registry)
     assert_saved_as_candidate(registry, result)
 
 
-def test_warm_starting_keeps_a_model_that_cannot_be_improved(spark):
+@pytest.mark.parametrize("block_rows", [4096, 6])
+def test_warm_starting_keeps_a_model_that_cannot_be_improved(spark, block_rows):
     perfect = [[0.123456789012345] * 5] * 12, [0.0] * 12, [0.1] * 4, 0.0
-    deployed = frame(spark, [("v", "flat.test", 5, 50, 10, *perfect)], schemas.SAVED_MODELS)
-    result = warm_start(training_series(store(spark, weekly("flat.test", [3] * 12))), deployed)
-    assert rows_of(result, "rmse_before", *SCORES, *WEIGHTS) == [(0.0, 0.0, None, *perfect)]
+    models = [("v", company, 5, 50, 10, *perfect) for company in ("flat.test", "rising.test")]
+    stored = store(spark, weekly("flat.test", [3] * 12), weekly("rising.test", range(30)))
+    result = warm_start(training_series(stored, block_rows), frame(spark, models, schemas.SAVED_MODELS))
+    flat, rising = rows_of(result, "company", "rmse_before", *SCORES, *WEIGHTS)
+    assert flat == ("flat.test", 0.0, 0.0, None, *perfect)
+    assert rising[2] < rising[1]
 
 
 def test_successive_halving_advances_the_better_half(spark, any_tables, registry):
