@@ -1,5 +1,28 @@
-"""Per-company sales analytics and forecasting on Apache Spark."""
+"""Per-company sales analytics and forecasting on Apache Spark.
 
+The weekly routine is `refresh_windows`, `train_company_models` and `weekly_forecast`.
+"""
+
+from quartercast.plans.forecast import export_weekly_forecast, weekly_forecast
+from quartercast.plans.refresh import refresh_windows
+from quartercast.plans.search import resume_model_search, train_company_models
+from quartercast.session import create_session
 from quartercast.settings import Calendar, SearchGrid
+from quartercast.sources.registry import Registry
+from quartercast.sources.tables import Tables, Warehouse
+from quartercast.sources.window_store import WindowStore
 
-__all__ = ["Calendar", "SearchGrid"]
+__all__ = [
+    "Calendar",
+    "Registry",
+    "SearchGrid",
+    "Tables",
+    "Warehouse",
+    "WindowStore",
+    "create_session",
+    "export_weekly_forecast",
+    "refresh_windows",
+    "resume_model_search",
+    "train_company_models",
+    "weekly_forecast",
+]

@@ -38,10 +38,11 @@ _FILE_KEY = ["model_version", "model_name"]
 
 
 def read_model_files(spark: SparkSession, weights_folder: str, architecture_folder: str | None = None) -> DataFrame:
-    """The `path` and `content` of one version's files. The architectures may lie in another folder."""
+    """The `file_name` and `content` of one version's files. The architectures may lie in another folder."""
 
     def load(folder: str, pattern: str) -> DataFrame:
-        return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
+        found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+        return found.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
     return load(weights_folder, "*.h5").union(load(architecture_folder or weights_folder, "*.json"))
 
@@ -82,8 +83,23 @@ def _supported_look_back(content: str) -> Column:
 
 
 def _named(files: DataFrame, suffix: str, decoded: Column) -> DataFrame:
-    name = F.regexp_extract("path", rf"([^/]*){re.escape(suffix)}\z", 1)
-    return files.where(F.col("path").endswith(suffix)).select("model_version", name.alias("model_name"), decoded)
+    name = F.left("file_name", F.length("file_name") - len(suffix))
+    return files.where(F.col("file_name").endswith(suffix)).select("model_version", name.alias("model_name"), decoded)
+
+
+def _weights(arrays: Column, look_back: Column) -> Column:
+    """The weight columns of a model table, as a struct. Keras has a row per input; the table has one per gate unit."""
+
+    def gate_row(column: Column) -> Column:
+        lags = F.sequence(F.lit(0), look_back - 1)
+        return F.transform(lags, lambda lag: arrays["lstm_kernel"][lag * LSTM_COLUMNS + column])
+
+    return F.struct(
+        F.transform(F.lit(USED_COLUMNS), gate_row).alias("kernel"),
+        F.transform(F.lit(USED_COLUMNS), lambda column: arrays["lstm_bias"][column]).alias("bias"),
+        arrays["dense_kernel"].alias("dense_w"),
+        arrays["dense_bias"][0].alias("dense_b"),
+    )
 
 
 def match_model_files(files: DataFrame, trials: DataFrame) -> DataFrame:
@@ -112,20 +128,9 @@ def match_model_files(files: DataFrame, trials: DataFrame) -> DataFrame:
         .when(sizes != expected_sizes, "unreadable_weights")
         .otherwise("imported")
     )
-
-    def gate_row(column: Column) -> Column:
-        lags = F.sequence(F.lit(0), inputs - 1)
-        return F.transform(lags, lambda lag: arrays["lstm_kernel"][lag * LSTM_COLUMNS + column])
-
-    weights = F.struct(
-        F.transform(F.lit(USED_COLUMNS), gate_row).alias("kernel"),
-        F.transform(F.lit(USED_COLUMNS), lambda column: arrays["lstm_bias"][column]).alias("bias"),
-        arrays["dense_kernel"].alias("dense_w"),
-        arrays["dense_bias"][0].alias("dense_b"),
-    )
     return (
         pairs.withColumn("status", status)
         .withColumn("trial", F.when(F.col("owners") == 1, F.col("trial")))
-        .withColumn("weights", F.when(F.col("status") == "imported", weights))
+        .withColumn("weights", F.when(F.col("status") == "imported", _weights(arrays, inputs)))
         .select(*_FILE_KEY, "status", "trial.*", "weights.*")
     )

@@ -1,0 +1,42 @@
+"""Model files that must not be imported. They are made up for the test, and the weights are corrupted on purpose."""
+
+from __future__ import annotations
+
+import json
+
+import pytest
+
+from quartercast.sources import hdf5, schemas
+from quartercast.sources.model_files import match_model_files
+from tests.building import frame
+from tests.comparing import rows_of
+
+NAME = "acme_lookback5_epoch50_batch10"
+
+
+def architecture(**changes) -> bytes:
+    lstm = {"batch_input_shape": [None, 1, 5], "units": 4, "activation": "tanh", "recurrent_activation": "sigmoid"}
+    layers = {"LSTM": {**lstm, **changes}, "Dense": {"units": 1, "activation": "linear"}}
+    return json.dumps({"config": {"layers": [{"class_name": k, "config": v} for k, v in layers.items()]}}).encode()
+
+
+@pytest.mark.parametrize("data", [b"", b"not HDF5", hdf5.SIGNATURE + b"\2", hdf5.SIGNATURE + bytes(5) + b"\x08\x08"])
+def test_foreign_newer_and_cut_off_files_are_refused(data):
+    with pytest.raises(ValueError, match="HDF5"):
+        hdf5.read_float_arrays(data)
+
+
+@pytest.mark.parametrize(
+    ("description", "status"),
+    [
+        (architecture(), "unreadable_weights"),
+        (architecture(units=8), "unsupported_architecture"),
+        (architecture(batch_input_shape=[None, 5, 1]), "unsupported_architecture"),
+    ],
+    ids=["supported", "wider", "recurrent"],
+)
+def test_the_architecture_is_checked_before_the_weights(spark, description, status):
+    pair = [("v", f"{NAME}.json", description), ("v", f"{NAME}.h5", b"not HDF5")]
+    files = frame(spark, pair, "model_version string, file_name string, content binary")
+    outcome = match_model_files(files, frame(spark, [("v", "acme.test", 5, 50, 10, 1.0, 1.0)], schemas.SEARCH_TRIALS))
+    assert rows_of(outcome, "company", "status", "kernel") == [("acme.test", status, None)]

@@ -10,14 +10,16 @@ import pytest
 
 from quartercast import SearchGrid
 from quartercast.errors import VersionExistsError
-from quartercast.learning.fitting import fit_models
+from quartercast.functions import kernels
+from quartercast.functions.udfs import Run
+from quartercast.learning.fitting import fit_models, run_seed
 from quartercast.learning.pooled import fit_pooled_model
 from quartercast.learning.tuning import successive_halving, walk_forward, warm_start
 from quartercast.operators.series import training_series
 from quartercast.queries import forecasts, training, trials
 from quartercast.settings import SCORES, TRIAL_KEY, WEIGHTS
 from quartercast.sources import schemas
-from tests.brute_force import holdout, network_of, ridge, series_by_company
+from tests.brute_force import flat_network, holdout, lagged, network_of, ridge, series_by_company
 from tests.building import frame, seasonal, store, weekly
 from tests.comparing import assert_same, by_key, rows_of
 
@@ -123,6 +125,19 @@ def test_walk_forward_validation(spark, any_tables):
     assert not ratios or np.median(ratios) < 3
 
 
+def test_a_walk_forward_fold_equals_a_fit_by_hand_on_its_history(spark):
+    winners, amounts = frame(spark, [("a.test", 5, 20, 10)], SETTINGS), np.array(seasonal(122)) + np.arange(122) * 9
+    [fold] = walk_forward(training_series(store(spark, weekly("a.test", amounts))), winners, [2012]).collect()
+
+    history = amounts[:70]
+    scaled = (amounts - history.min()) / np.ptp(history)
+    start = Run(scaled[:70], 5, 10, [20], None, 0, winners.select(run_seed()).first()[0]).starting_state()
+    *_, [(weights, _, _)] = kernels.train(start[None], [scaled[:70]], 5, 10, range(20), 0.001, seed=7)
+    inputs, labels = lagged(scaled[65:], 5)
+    errors = (flat_network(weights.astype(float))(inputs) - labels) * np.ptp(history)
+    assert fold.test_rmse == pytest.approx(math.sqrt(np.mean(errors**2)))
+
+
 @pytest.mark.parametrize("block_rows", [4096, 64])
 def test_walk_forward_validation_never_sees_a_later_value(spark, block_rows):
     winners = frame(spark, [("a.test", 5, 5, 10)], SETTINGS)
