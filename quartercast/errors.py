@@ -14,4 +14,4 @@ class NoTrialsError(JobError):
 
 
 class VersionExistsError(JobError):
-    """A job would save new models under a version that is already complete."""
+    """A job would save new models under a version that already holds others."""

@@ -41,6 +41,7 @@ def _shortcut_batches(links: DataFrame) -> DataFrame:
         for batch in batches:
             domains, codes = np.unique(batch.to_numpy(), return_inverse=True)
             ends, least = codes.reshape(-1, 2), np.arange(len(domains))
+            # Hook the greater root of each link under the lesser, then point every domain straight at its root.
             while (np.diff(roots := least[ends]) != 0).any():
                 np.minimum.at(least, roots.max(axis=1), roots.min(axis=1))
                 while (least != least[least]).any():

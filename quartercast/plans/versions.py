@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quartercast.errors import VersionExistsError
 from quartercast.operators.search_reports import revision_history
 from quartercast.operators.trials import extend_trials, merge_scores, trial_grid
 from quartercast.operators.windows import distinct_companies
 from quartercast.scratch import materialize
-from quartercast.settings import DEFAULT_GRID, SCORES, TRIAL_KEY, SearchGrid
+from quartercast.settings import DEFAULT_GRID, SCORES, TRIAL_KEY, WEIGHTS, SearchGrid
 from quartercast.sources.model_files import match_model_files
 from quartercast.sources.registry import Registry
 
@@ -37,6 +39,9 @@ def publish_version(registry: Registry, version: str, trials: DataFrame, models:
 
     A stop before the last step leaves the old version current, and publishing again completes the work.
     """
+    saved = registry.read_models(version).select(*TRIAL_KEY, F.struct(*WEIGHTS).alias("saved"))
+    if not models.join(saved, TRIAL_KEY).where(F.struct(*WEIGHTS) != F.col("saved")).isEmpty():
+        raise VersionExistsError(f"model version {version} already holds other weights for some of these trials")
     registry.write_models(models, version)
     registry.write_trials(trials, version)
     registry.make_current(version)
