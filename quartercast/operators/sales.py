@@ -39,7 +39,7 @@ def join_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     if estimated_bytes(lines) < FEW_LINES * estimated_bytes(orders):
         return lookup_join(orders, totals, ["order_key"])
     # The totals are about as many as the orders and already partitioned by order, so a broadcast would not pay.
-    return salted_join(orders, totals.hint("merge"), ["order_key"])
+    return salted_join(orders, totals, ["order_key"])
 
 
 def join_billing(orders: DataFrame, accounts: DataFrame, *, key_source: DataFrame | None = None) -> DataFrame:

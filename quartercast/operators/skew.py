@@ -51,6 +51,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would return the repeated lookup rows")
+    if _is_small(lookup):
+        lookup = lookup.hint("shuffle_hash")  # Spark would broadcast it
     hot_keys = _hot_key_hashes(facts if key_source is None else key_source, keys)
     if not hot_keys:
         return facts.join(lookup, list(keys), how)
