@@ -20,7 +20,7 @@ from quartercast.queries import CANDIDATE_VERSION, RUN_DATE, forecasts, sales, s
 from quartercast.session import create_session
 from quartercast.settings import DEFAULT_GRID, MIN_ACTIVE_DAYS, VERSION_FORMAT, Calendar, SearchGrid, version_name
 from quartercast.sources import files, schemas
-from quartercast.sources.csv_layouts import read_trial_file
+from quartercast.sources.csv_layouts import read_trial_file, write_trial_file
 from quartercast.sources.model_files import read_model_files
 from quartercast.sources.registry import Registry, as_version
 from quartercast.sources.tables import WAREHOUSE_TABLES, Tables, Warehouse, listed_domains, read_warehouse
@@ -225,6 +225,13 @@ def _import_models(spark: SparkSession, args: Namespace) -> None:
     outcome.groupBy("status").count().show(truncate=False)
 
 
+@command("export-trials", "registry", "output")
+def _export_trials(spark: SparkSession, args: Namespace) -> None:
+    """Write the current version's trial table as CSV."""
+    registry = Registry(spark, args.registry)
+    write_trial_file(registry.read_trials(forecast.trained_version(registry)), args.output)
+
+
 @command("query", "query", "output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and write its result as Parquet."""

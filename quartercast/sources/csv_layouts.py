@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from quartercast.settings import TRIAL_KEY
 from quartercast.sources import files, schemas
 
 # The header of each file, in file order, with the column that each name holds.
@@ -59,6 +60,11 @@ def read_trial_file(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, TRIAL_LAYOUT, schemas.SEARCH_TRIALS, path)
 
 
+def write_trial_file(trials: DataFrame, path: str) -> None:
+    """Write the trial table of one version as CSV, in the order of the search."""
+    write_csv(trials.orderBy(*TRIAL_KEY), TRIAL_LAYOUT, path)
+
+
 def export_forecast(forecast: DataFrame, folder: str, run_at: datetime) -> str:
     """Write a forecast as a new snapshot and return its path. Part files in name order are sorted as a whole."""
     path = posixpath.join(folder, f"{run_at:%Y-%m-%d_%H-%M-%S}")

@@ -9,12 +9,12 @@ import pytest
 
 from quartercast.cli import main
 from quartercast.queries import trials_sql, windows_sql
-from quartercast.sources.csv_layouts import read_forecast
+from quartercast.sources.csv_layouts import read_forecast, read_trial_file
 from quartercast.sources.tables import WAREHOUSE_TABLES, Tables
 from quartercast.sources.window_store import WindowStore
 from tests.awkward_tables import HEADER
 from tests.building import seasonal, store, weekly
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_same, rows_of
 
 SMALL_GRID = ["--look-backs", "5", "--epochs", "3", "--batch-sizes", "30", "100"]
 
@@ -46,6 +46,9 @@ def test_refresh_train_forecast_retrain_and_roll_back(spark, awkward, registry,
     history = ["09_14_2022", "09_21_2022", "10_01_2022", "09_14_2022"]
     assert rows_of(registry.read_pointer(), "revision", "model_version") == list(enumerate(history, 1))
 
+    run("export-trials", *models, "--output", tmp_path / "trials")
+    assert_same(read_trial_file(spark, str(tmp_path / "trials")), registry.read_trials("09_14_2022"))
+
     run("status", *models)
     assert "10_03_2022" in capsys.readouterr().out
 

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from quartercast.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from quartercast.scratch import CHECKPOINT_SETTING, materialize, materialize_as_table, scratch_folder, shared_folder
 
 
 def unconfigured_session(master: str) -> Mock:
@@ -21,6 +22,13 @@ def test_scratch_folders_are_new_and_lie_in_the_configured_folder(spark):
     assert first.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark))
 
 
+def test_intermediate_results_are_files_that_outlive_an_executor(spark):
+    assert b"ReliableCheckpointRDD" in materialize(spark.range(10)).rdd.toDebugString()
+    paths = materialize_as_table(spark.range(10)).inputFiles()
+    assert paths
+    assert all(urlparse(path).path.startswith(urlparse(shared_folder(spark)).path) for path in paths)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.test:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
