@@ -101,9 +101,10 @@ def test_successive_halving_advances_the_better_half(spark, any_tables, registry
     assert sum(learned) >= 0.9 * len(learned)
 
 
-def test_a_halving_entrant_equals_the_grid_trial_with_the_same_settings(spark):
-    series = training_series(store(spark, weekly("a.test", seasonal(90))))
-    entrants = successive_halving(series, SearchGrid((3, 5), (2, 3, 7), (10, 30)))
+@pytest.mark.parametrize(("block_rows", "budgets"), [(4096, (2, 3, 7)), (32, (25, 50))], ids=["whole", "in_blocks"])
+def test_a_halving_entrant_equals_the_grid_trial_with_the_same_settings(spark, block_rows, budgets):
+    series = training_series(store(spark, weekly("a.test", seasonal(90))), block_rows)
+    entrants = successive_halving(series, SearchGrid((3, 5), budgets, (10, 30)))
     columns = [*TRIAL_KEY, *SCORES, *WEIGHTS]
     assert rows_of(entrants, *columns) == rows_of(fit_models(series, entrants), *columns)
 
