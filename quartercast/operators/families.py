@@ -1,23 +1,13 @@
-"""Families of domains that pay each other's invoices: the connected components of the payment graph.
-
-Links are kept as `(company, family)` with `family` the smaller domain, and are rewired until every domain has one
-link, to the least domain of its component. The rewiring is the alternation of large-star and small-star steps
-(Kiveris et al., 2014), which shortens chains of any length geometrically and never adds links. No step gathers
-a domain's neighbours in one place, so a hub with a third of all links is no bottleneck.
-"""
+"""Families of domains that pay each other's invoices: the connected components of the payment graph."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.operators.components import connected_components
 from quartercast.operators.sales import join_billing
 from quartercast.operators.skew import lookup_join
-from quartercast.scratch import materialize_as_table
 
 
 def payment_links(orders: DataFrame, accounts: DataFrame, public_domains: DataFrame) -> DataFrame:
@@ -34,57 +24,9 @@ def payment_links(orders: DataFrame, accounts: DataFrame, public_domains: DataFr
     return links.select("company", "family").distinct()
 
 
-def _shortcut_batches(links: DataFrame) -> DataFrame:
-    """A combiner that needs no shuffle: link each domain to the least one it reaches within its Arrow batch."""
-
-    def shortcut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            domains, codes = np.unique(batch.to_numpy(), return_inverse=True)
-            ends, least = codes.reshape(-1, 2), np.arange(len(domains))
-            # Hook the greater root of each link under the lesser, then point every domain straight at its root.
-            while (np.diff(roots := least[ends]) != 0).any():
-                np.minimum.at(least, roots.max(axis=1), roots.min(axis=1))
-                while (least != least[least]).any():
-                    least = least[least]
-            linked = least != np.arange(len(domains))
-            yield pd.DataFrame({"company": domains[linked], "family": domains[least[linked]]})
-
-    return links.mapInPandas(shortcut, "company string, family string")
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("company").agg(F.min("family").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the smaller end of each link on to that end's own least neighbour, if it has a smaller one."""
-    onward = _least_neighbours(links).withColumnRenamed("company", "family")
-    joined = lookup_join(links, onward, ["family"], "left")
-    return joined.select("company", F.coalesce("least", "family").alias("family"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each domain, and all its smaller neighbours, to the least of them."""
-    moved = F.when(F.col("family") == F.col("least"), F.col("company")).otherwise(F.col("family"))
-    joined = lookup_join(links, _least_neighbours(links), ["company"])
-    return joined.select(moved.alias("company"), F.col("least").alias("family")).distinct()
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Whether the links form stars: a domain with a link to a smaller one has no other link."""
-    ends = links.unpivot([], ["company", "family"], "end", "domain")
-    is_member = F.bool_or(F.col("end") == "company")
-    degrees = ends.groupBy("domain").agg(F.count("*").alias("links"), is_member.alias("member"))
-    return degrees.where("member AND links > 1").isEmpty()
-
-
 def company_families(links: DataFrame) -> DataFrame:
     """Every linked domain with its `family`, the least domain it is connected to, and the family's size."""
-    links = materialize_as_table(_shortcut_batches(links))
-    while not _is_settled(links):
-        links = materialize_as_table(_large_star(links))
-        links = materialize_as_table(_shortcut_batches(_small_star(links)))
-
-    sizes = links.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
+    members = connected_components(links.select("company", "family").toDF("node", "root")).toDF("company", "family")
+    sizes = members.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
     heads = sizes.select(F.col("family").alias("company"), "family", "family_size")
-    return heads.unionByName(lookup_join(links, sizes, ["family"]))
+    return heads.unionByName(lookup_join(members, sizes, ["family"]))

@@ -30,6 +30,14 @@ def _is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def spare_name(hint: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables uses."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while hint in taken:
+        hint = f"_{hint}"
+    return hint
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the frequent keys in a sample. A wrong guess only changes how evenly the work is spread."""
     if _is_small(rows):
@@ -57,11 +65,11 @@ def salted_join(
     if not hot_keys:
         return facts.join(lookup, list(keys), how)
 
-    salts = shuffle_width(facts.sparkSession)
+    salts, salt = shuffle_width(facts.sparkSession), spare_name("_salt", facts, lookup)
     is_hot = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]).isin(hot_keys)
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = facts.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def lookup_join(

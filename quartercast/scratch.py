@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but through Parquet, so that the optimizer learns the true size.
 
-    Loops need this: a checkpoint inherits the size estimate of its plan, which every self-join squares.
+    Loops need this: a checkpoint inherits the size estimate of its plan, which every self-join squares. Spark is asked
+    to release the step's shuffle files as soon as the table is written, instead of at some later garbage collection.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path, cleanup = scratch_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -31,6 +31,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder the suffix of their true format."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if name.endswith(old):
+            target = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
+            if not file_system.rename(status.getPath(), target):
+                raise OSError(f"cannot rename {name} in {folder}")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it drops joins with it."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
