@@ -20,9 +20,8 @@ from quartercast.queries import CANDIDATE_VERSION, RUN_DATE, forecasts, sales, s
 from quartercast.session import create_session
 from quartercast.settings import DEFAULT_GRID, MIN_ACTIVE_DAYS, VERSION_FORMAT, Calendar, SearchGrid, version_name
 from quartercast.sources import files, schemas
-from quartercast.sources.csv_layouts import read_trial_file, write_trial_file
-from quartercast.sources.model_files import read_model_files
-from quartercast.sources.registry import Registry, as_version
+from quartercast.sources.csv_layouts import write_trial_file
+from quartercast.sources.registry import Registry
 from quartercast.sources.tables import WAREHOUSE_TABLES, Tables, Warehouse, listed_domains, read_warehouse
 from quartercast.sources.window_files import read_file_bodies
 from quartercast.sources.window_store import STORE_FORMATS, WindowStore
@@ -71,10 +70,6 @@ OPTIONS = {
     "only_missing": {"--only-missing": {"action": "store_true", "help": "fit just the unscored trials"}},
     "version": {"--version": {"type": _version, "required": True, "help": "a model version, MM_DD_YYYY"}},
     "files": {"--files": {"required": True, "help": "the folder of the files to import"}},
-    "model_files": {
-        "--trials": {"required": True, "help": "the version's trial table as CSV"},
-        "--architectures": {"help": "the folder of the .json files, if they are not beside the .h5 files"},
-    },
     "output": {"--output": {"required": True, "help": "the folder to write to"}},
     "query": {
         "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
@@ -216,15 +211,6 @@ def _import_windows(spark: SparkSession, args: Namespace) -> None:
     refresh.import_window_files(read_file_bodies(spark, args.files), _store(spark, args), args.output)
 
 
-@command("import-models", "files", "model_files", "registry", "version")
-def _import_models(spark: SparkSession, args: Namespace) -> None:
-    """Load a version's Keras model files and trial table into the registry, as a candidate."""
-    model_files = as_version(read_model_files(spark, args.files, args.architectures), args.version)
-    trial_table = as_version(read_trial_file(spark, args.trials), args.version)
-    outcome = versions.import_model_files(Registry(spark, args.registry), model_files, trial_table)
-    outcome.groupBy("status").count().show(truncate=False)
-
-
 @command("export-trials", "registry", "output")
 def _export_trials(spark: SparkSession, args: Namespace) -> None:
     """Write the current version's trial table as CSV."""

@@ -9,9 +9,7 @@ from quartercast.errors import VersionExistsError
 from quartercast.operators.search_reports import revision_history
 from quartercast.operators.trials import extend_trials, merge_scores, trial_grid
 from quartercast.operators.windows import distinct_companies
-from quartercast.scratch import materialize
 from quartercast.settings import DEFAULT_GRID, SCORES, TRIAL_KEY, WEIGHTS, SearchGrid
-from quartercast.sources.model_files import match_model_files
 from quartercast.sources.registry import Registry
 
 
@@ -23,17 +21,6 @@ def import_registry(registry: Registry, pointer: DataFrame, trials: DataFrame, m
     registry.write_pointer(pointer)
 
 
-def import_model_files(registry: Registry, files: DataFrame, trials: DataFrame) -> DataFrame:
-    """Add the models in Keras file pairs, and their trial tables, so that they need no retraining.
-
-    Returns the outcome for every pair. No version is made current.
-    """
-    outcome = materialize(match_model_files(files, trials))
-    registry.write_models(outcome.where("status = 'imported'"))
-    registry.write_trials(trials)
-    return outcome
-
-
 def publish_version(registry: Registry, version: str, trials: DataFrame, models: DataFrame) -> DataFrame:
     """Save a candidate's models and trials, then point at it. Returns the pointer's history as read back.
 
