@@ -13,9 +13,24 @@ MIN_OBSERVATIONS = 10  # compared quarters before a company gets a forecast
 
 # Shared mail and billing domains, which are not companies. Used where no table lists them.
 PUBLIC_DOMAINS = (
-    "aol.com att.net bill.com comcast.net earthlink.net gmail.com hotmail.com icloud.com linkedin.com "
-    "live.com mac.com me.com msn.com outlook.com sbcglobal.net verizon.net yahoo.com"
-).split()
+    "aol.com",
+    "att.net",
+    "bill.com",
+    "comcast.net",
+    "earthlink.net",
+    "gmail.com",
+    "hotmail.com",
+    "icloud.com",
+    "linkedin.com",
+    "live.com",
+    "mac.com",
+    "me.com",
+    "msn.com",
+    "outlook.com",
+    "sbcglobal.net",
+    "verizon.net",
+    "yahoo.com",
+)
 
 TRAIN_FRACTION = 0.67
 SEED = 7

@@ -30,7 +30,7 @@ FORECAST_LAYOUT = {
     "company": "company",
     "FINALPRICE_lag": "amount_lag",
     "percent_1": "change_ratio",
-    "predicted_revenue": "predicted_amount",
+    "predicted_amount": "predicted_amount",
 }
 
 # Quotes are doubled as in RFC 4180, and padding is part of a company's name.
@@ -65,13 +65,18 @@ def write_trial_file(trials: DataFrame, path: str) -> None:
     write_csv(trials.orderBy(*TRIAL_KEY), TRIAL_LAYOUT, path)
 
 
-def export_forecast(forecast: DataFrame, folder: str, run_at: datetime) -> str:
-    """Write a forecast as a new snapshot and return its path. Part files in name order are sorted as a whole."""
+def export_forecast(
+    forecast: DataFrame, folder: str, run_at: datetime, layout: Mapping[str, str] = FORECAST_LAYOUT
+) -> str:
+    """Write a forecast as a new snapshot and return its path. Part files in name order are sorted as a whole.
+
+    A `layout` of your own gives the columns the headers that a downstream system expects.
+    """
     path = posixpath.join(folder, f"{run_at:%Y-%m-%d_%H-%M-%S}")
-    write_csv(forecast.orderBy("company", "row_no"), FORECAST_LAYOUT, path)
+    write_csv(forecast.orderBy("company", "row_no"), layout, path)
     return path
 
 
-def read_forecast(spark: SparkSession, path: str) -> DataFrame:
+def read_forecast(spark: SparkSession, path: str, layout: Mapping[str, str] = FORECAST_LAYOUT) -> DataFrame:
     """An exported snapshot under its column names in this package."""
-    return read_csv(spark, FORECAST_LAYOUT, schemas.FORECAST, path)
+    return read_csv(spark, layout, schemas.FORECAST, path)

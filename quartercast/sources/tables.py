@@ -73,7 +73,7 @@ def read_warehouse(spark: SparkSession, sources: Mapping[str, Mapping]) -> Wareh
     return Warehouse(*map(read, required), read(optional) if optional in sources else None)
 
 
-def listed_domains(spark: SparkSession, domains: Sequence[str] = tuple(PUBLIC_DOMAINS)) -> DataFrame:
+def listed_domains(spark: SparkSession, domains: Sequence[str] = PUBLIC_DOMAINS) -> DataFrame:
     """A `public_domains` table from a list."""
     listed = F.lit([domain.lower() for domain in domains]).cast("array<string>")
     return spark.range(1).select(F.explode(listed).alias("domain"))

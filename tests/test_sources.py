@@ -104,3 +104,14 @@ def test_an_export_is_sorted_across_its_files_and_never_overwritten(spark, no_br
     assert len(keys) == forecast.count()
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         export_forecast(forecast, str(tmp_path), run_at)
+
+
+def test_an_export_has_seven_fixed_headers_unless_the_caller_names_others(spark, tmp_path):
+    forecast = frame(spark, [("a.test", *[None] * 5, 1.5)], schemas.FORECAST).selectExpr("*", "1 AS row_no")
+
+    def header(folder: str, *layout) -> str:
+        [part] = Path(export_forecast(forecast, str(tmp_path / folder), datetime(2022, 9, 14), *layout)).glob("*.csv")
+        return part.read_text().splitlines()[0]
+
+    assert header("usual") == "START,END,FINALPRICE,company,FINALPRICE_lag,percent_1,predicted_amount"
+    assert header("own", {"account": "company", "outlook": "predicted_amount"}) == "account,outlook"
