@@ -106,7 +106,7 @@ def _batches(counts: np.ndarray, batch_size: int) -> Iterator[tuple[int, slice,
     for start in range(0, counts[0], batch_size):
         sizes = np.minimum(counts[counts > start] - start, batch_size)[:, None]
         shares = (np.arange(batch_size) < sizes) / sizes
-        yield len(sizes), slice(start, start + batch_size), shares.astype(np.float32)
+        yield len(sizes), slice(start, start + batch_size), shares
 
 
 def _adam_step(state: np.ndarray, slope: np.ndarray, rates: np.ndarray) -> None:
@@ -134,23 +134,24 @@ def train(
     learning_rate: float,
     seed: int,
 ) -> Iterator[np.ndarray]:
-    """Train one network per series in lockstep, in single precision, and yield a view of their states per epoch.
+    """Train one network per series in lockstep, and yield a view of their states per epoch.
 
     A single network is too small to keep NumPy busy, so every operation works on the whole stack. The series must
     come longest first: the networks that still have a batch left in an epoch are then a prefix of the stack. No
-    network's result depends on the others.
+    network's result depends on the others. A matrix product may round differently for another shape of stack, so the
+    work is done in double precision, where that stays far below anything that a weight or a score can show.
     """
-    state = np.ascontiguousarray(states.reshape(len(series), 3, -1).swapaxes(0, 1), dtype=np.float32)
+    state = np.array(states.reshape(len(series), 3, -1).swapaxes(0, 1), dtype=np.float64, order="C")
     lengths = np.array([len(values) for values in series])
     offsets = (lengths.cumsum() - lengths)[:, None]
-    samples = sliding_window_view(np.concatenate(series, dtype=np.float32), look_back + 1)
+    samples = sliding_window_view(np.concatenate(series, dtype=np.float64), look_back + 1)
     counts = lengths - look_back
     batches = list(_batches(counts, batch_size))
 
     for epoch in epochs:
         order = offsets + _shuffled(counts, len(batches) * batch_size, [seed, epoch])
         updates = epoch * np.ceil(counts / batch_size)[:, None] + np.arange(1, len(batches) + 1)
-        rates = (learning_rate * np.sqrt(1 - BETA_2**updates) / (1 - BETA_1**updates)).astype(np.float32)
+        rates = learning_rate * np.sqrt(1 - BETA_2**updates) / (1 - BETA_1**updates)
         for step, (active, places, shares) in enumerate(batches):
             inputs, labels = inputs_and_labels(samples[order[:active, places]])
             slope = gradient(state[0, :active], inputs, labels, shares)

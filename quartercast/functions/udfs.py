@@ -25,7 +25,7 @@ from quartercast.settings import SEED
 cloudpickle.register_pickle_by_value(kernels)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STACK_SAMPLES = 8192  # per lockstep update: enough to hide Python's overhead, few enough for the CPU cache
+STACK_SAMPLES = 4096  # per lockstep update: enough to hide Python's overhead, few enough for the CPU cache
 
 _ARROW_TYPES = {"double": pa.float64(), "array<double>": pa.list_(pa.float64())}
 
@@ -94,7 +94,7 @@ def _train_stack(stack: Sequence[Run], batch_size: int, learning_rate: float) ->
     progress = kernels.train(start, series, lead.look_back, batch_size, epochs, learning_rate, SEED)
     for epochs_done, states in enumerate(progress, lead.epochs_done + 1):
         if epochs_done in lead.stops:
-            yield states.astype(np.float64).reshape(start.shape)
+            yield states.copy().reshape(start.shape)
 
 
 def trained_states(learning_rate: float = kernels.LEARNING_RATE, *, keep_moments: bool) -> Column:

@@ -43,11 +43,11 @@ def by_key(frame: DataFrame, key: list[str]) -> dict[tuple, Row]:
     return keyed
 
 
-def _is_close(left, right) -> bool:
+def is_close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-8)
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(map(_is_close, left, right))
+        return len(left) == len(right) and all(map(is_close, left, right))
     return type(left) is type(right) and left == right
 
 
@@ -55,7 +55,7 @@ def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
     """The frame holds these rows, as often as they are listed, in any order."""
     actual, wanted = rows_of(frame), sorted(expected, key=_sort_key)
     for got, want in zip(actual, wanted):
-        assert _is_close(got, want), f"{got} != {want}"
+        assert is_close(got, want), f"{got} != {want}"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 

@@ -7,6 +7,7 @@ from quartercast.functions import kernels
 from tests import brute_force
 
 LOOK_BACK = 3
+ROUNDING = 1e-12  # what another order of the sums in a matrix product may change
 
 
 def fresh_states(*seeds: int) -> np.ndarray:
@@ -69,7 +70,8 @@ def test_a_network_trains_the_same_alone_and_in_a_stack(batch_size):
     series = [wave(length) for length in (150, 64, 63, 4)]
     together = trained(fresh_states(0, 1, 2, 3), series, batch_size, range(3))
     for seed, values in enumerate(series):
-        np.testing.assert_array_equal(trained(fresh_states(seed), [values], batch_size, range(3))[0], together[seed])
+        [alone] = trained(fresh_states(seed), [values], batch_size, range(3))
+        np.testing.assert_allclose(alone, together[seed], rtol=0, atol=ROUNDING)
 
 
 def test_training_on_from_a_state_equals_unbroken_training():

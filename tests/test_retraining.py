@@ -106,7 +106,7 @@ def test_a_halving_entrant_equals_the_grid_trial_with_the_same_settings(spark, b
     series = training_series(store(spark, weekly("a.test", seasonal(90))), block_rows)
     entrants = successive_halving(series, SearchGrid((3, 5), budgets, (10, 30)))
     columns = [*TRIAL_KEY, *SCORES, *WEIGHTS]
-    assert rows_of(entrants, *columns) == rows_of(fit_models(series, entrants), *columns)
+    assert_same(entrants.select(columns), fit_models(series, entrants))
 
 
 def test_walk_forward_validation(spark, any_tables):

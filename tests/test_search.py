@@ -21,7 +21,7 @@ from quartercast.sources.window_store import WindowStore
 from tests import brute_force
 from tests.awkward_tables import CURRENT, EMOJI, WIDE, awkward_tables
 from tests.building import seasonal, store, weekly
-from tests.comparing import by_key, rows_of
+from tests.comparing import assert_rows, assert_same, by_key, is_close, rows_of
 from tests.stopping import Stopped, stop_before
 
 RUN_DATE, VERSION = date(2022, 9, 14), "09_14_2022"
@@ -64,7 +64,7 @@ def test_weights_depend_on_neither_row_order_nor_other_companies_nor_other_trial
     together = fitted(store(spark, own, others), SMALL_GRID)
     expected = rows_of(together.where("company = 'a.test' AND look_back = 5 AND epochs = 4 AND batch_size = 10"))
     set_conf("spark.sql.shuffle.partitions", 3)
-    assert rows_of(fitted(store(spark, own[::-1], own[::3]).repartition(5), SearchGrid((5,), (4,), (10,)))) == expected
+    assert_rows(fitted(store(spark, own[::-1], own[::3]).repartition(5), SearchGrid((5,), (4,), (10,))), expected)
 
 
 def test_a_series_of_several_blocks_is_learned_and_scored_as_a_whole(spark, no_broadcast):
@@ -86,7 +86,7 @@ def test_a_series_of_several_blocks_is_learned_and_scored_as_a_whole(spark, no_b
 @pytest.mark.parametrize(("step", "call"), [("write_trials", 1), ("write_models", 2), ("make_current", 1)])
 def test_a_restarted_search_ends_like_an_unbroken_one(spark, awkward, registry, tmp_path, step, call):
     def search(target: Registry):
-        return rows_of(train_company_models(awkward_store(spark, awkward), target, RUN_DATE, SMALL_GRID))
+        return train_company_models(awkward_store(spark, awkward), target, RUN_DATE, SMALL_GRID)
 
     with stop_before(Registry, step, call), pytest.raises(Stopped):
         search(registry)
@@ -96,8 +96,8 @@ def test_a_restarted_search_ends_like_an_unbroken_one(spark, awkward, registry,
     assert scored.count() == (0 if step == "write_trials" else saved.count())
 
     unbroken = Registry(spark, str(tmp_path / "unbroken"))
-    assert search(registry) == search(unbroken)
-    assert rows_of(registry.read_models()) == rows_of(unbroken.read_models())
+    assert_same(search(registry), search(unbroken))
+    assert_same(registry.read_models(), unbroken.read_models())
     assert registry.current_version() == VERSION
 
 
@@ -124,10 +124,12 @@ def test_resuming_refits_from_the_first_unscored_trial_and_carries_the_rest_over
     assert set(new_models) == set(old_models) | refitted
     for key, row in result.items():
         expected_scores = tuple(fresh[key][name] for name in SCORES) if row.refitted else old_trials[key]
-        assert (row.model_version, row.train_rmse, row.test_rmse) == (VERSION, *expected_scores)
+        assert is_close((row.model_version, row.train_rmse, row.test_rmse), (VERSION, *expected_scores))
+        assert row.refitted or (row.train_rmse, row.test_rmse) == expected_scores
     for key, model in new_models.items():
         origin = fresh if key in refitted else old_models
-        assert [model[name] for name in WEIGHTS] == [origin[key][name] for name in WEIGHTS]
+        saved, expected = ([row[name] for name in WEIGHTS] for row in (model, origin[key]))
+        assert is_close(saved, expected) if key in refitted else saved == expected
     assert registry.current_version() == VERSION
     assert all(path.read_bytes() == data for path, data in old_files.items())
 
@@ -149,7 +151,7 @@ def test_a_finished_search_starts_over_and_can_stop_again(spark, registry, tmp_p
     assert registry.read_trials(VERSION).count() == first.count()
 
     again = resume_model_search(source, registry, RUN_DATE)
-    assert rows_of(again.where("refitted"), *TRIAL_KEY, *SCORES) == rows_of(first, *TRIAL_KEY, *SCORES)
+    assert_same(again.where("refitted").select(*TRIAL_KEY, *SCORES), first)
 
 
 def test_a_grid_needs_distinct_positive_values():
