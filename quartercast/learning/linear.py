@@ -25,6 +25,7 @@ def fit_linear_models(
     series: Series, look_backs: Sequence[int] = DEFAULT_GRID.look_backs, penalty: float = RIDGE_PENALTY
 ) -> DataFrame:
     """Per company and look-back with samples in both splits: `weights`, `intercept`, scaler and scores."""
+    series = series.reaching_back(max(look_backs))
     per_look_back = series.blocks.withColumn("look_back", F.explode(F.lit(list(look_backs))))
     blocks = cut_holdout(per_look_back).where(has_both_splits())
     equations = per_block(kernels.normal_equations, "array<double>", "train_values", "look_back")

@@ -61,6 +61,7 @@ def _naive_squared_error() -> Column:
 
 def fit_pooled_model(series: Series, schedule: PooledSchedule = DEFAULT_SCHEDULE) -> tuple[DataFrame, DataFrame]:
     """The shared model as one row, and that model with its test error and the naive one per company."""
+    series = series.reaching_back(schedule.look_back)
     blocks = materialize(cut_holdout(series.blocks.withColumn("look_back", F.lit(schedule.look_back))))
     state = _fit_shared_state(blocks, schedule)
     model = blocks.sparkSession.range(1, numPartitions=1).select(

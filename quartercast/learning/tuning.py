@@ -35,7 +35,7 @@ def successive_halving(series: Series, grid: SearchGrid = HALVING_GRID) -> DataF
     for number, epochs in enumerate(budgets, 1):
         runs = trial_series(series, entrants).where(has_both_splits()).withColumn("stops", F.lit([epochs]))
         places_left = 1 if number == len(budgets) else F.ceil(F.count("*").over(rivals) / 2)
-        trained = train_runs(runs, keep_moments=True)
+        trained = train_runs(materialize(runs), keep_moments=True)
         results.append(materialize(trained.withColumns({"round_no": F.lit(number), "selected": place <= places_left})))
         entrants = results[-1].where("selected").select(*RUN_KEY, "state", F.col("epochs").alias("epochs_done"))
     return as_models(reduce(DataFrame.unionByName, results))
@@ -49,7 +49,7 @@ def warm_start(series: Series, models: DataFrame, epochs: int = WARM_START_EPOCH
     start = {"state": flat_weights(), "epochs_done": F.lit(0), "stops": F.lit([0, epochs])}
     starts = models.withColumns(start).select(*RUN_KEY, F.col("epochs").alias("trial_epochs"), *start)
     key = [*RUN_KEY, "trial_epochs"]
-    before_and_after = train_runs(trial_series(series, starts).where(F.col("train_samples") > 0), key)
+    before_and_after = train_runs(materialize(trial_series(series, starts).where(F.col("train_samples") > 0)), key)
     compared = before_and_after.groupBy(*key, "lo", "span", "train_samples").agg(
         F.min_by("train_rmse", "epochs").alias("rmse_before"),
         F.min_by(F.struct("state", *SCORES), F.struct("train_rmse", "epochs")).alias("better"),
@@ -93,5 +93,5 @@ def walk_forward(series: Series, winners: DataFrame, test_years: Sequence[int])
     )
     blocks = minmax_scale(series.join(folds).withColumns({"lo": F.col("history_lo"), "span": F.col("history_span")}))
     labels = {"train": (F.col("look_back") + 1, history), "test": (history + 1, history + F.col("weeks"))}
-    trained = train_runs(from_scratch(cut_splits(blocks, labels)), [*RUN_KEY, "test_year", "naive_rmse"])
+    trained = train_runs(from_scratch(materialize(cut_splits(blocks, labels))), [*RUN_KEY, "test_year", "naive_rmse"])
     return trained.select("company", "test_year", "train_samples", "test_samples", "test_rmse", "naive_rmse")

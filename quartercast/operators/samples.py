@@ -32,7 +32,7 @@ def training_samples(series: Series, look_backs: Sequence[int]) -> DataFrame:
     split_start = F.when(is_train, 1).otherwise(train_size() + 1)
     split_end = F.when(is_train, train_size()).otherwise(F.col("length"))
     return (
-        chronological_split(series_rows(series.blocks))
+        chronological_split(series_rows(series.reaching_back(max(look_backs)).blocks))
         .withColumn("look_back", F.explode(F.lit(list(look_backs))))
         .where(row_no - look_back >= split_start)
         .select(
@@ -93,7 +93,7 @@ def cut_holdout(blocks: DataFrame) -> DataFrame:
 
 def trial_series(series: Series, trials: DataFrame) -> DataFrame:
     """Pair each trial with the train and test samples of its company, one row per block."""
-    return cut_holdout(series.join(trials))
+    return cut_holdout(series.join_many(trials))
 
 
 def has_both_splits() -> Column:

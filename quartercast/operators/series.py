@@ -8,6 +8,7 @@ built on `Series` gives the same result either way.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -33,17 +34,40 @@ class Series:
         company, length, lo, span: whose series it is, its number of rows and its min-max scaler.
         first_row, last_row: the positions in the series, from 1, of the rows that this block owns.
         rows: those rows, as structs.
-        amounts: their amounts as doubles, after a lead-in of up to one block of earlier amounts.
+        amounts: their amounts as doubles, after up to `lead_in` earlier amounts.
         scaled: `amounts` after min-max scaling.
     """
 
     blocks: DataFrame
     is_split: bool  # whether some company may have more than one block
+    block_rows: int = BLOCK_ROWS
+    lead_in: int = BLOCK_ROWS
+
+    def reaching_back(self, look_back: int) -> Series:
+        """The same series, with a lead-in of as many whole blocks as this look-back needs."""
+        if not self.is_split or look_back <= self.lead_in:
+            return self
+        reach = math.ceil(look_back / self.block_rows) * self.block_rows
+        first_row = F.col("first_row")
+        own = F.struct(first_row, F.slice("amounts", -F.size("rows"), F.size("rows")).alias("amounts"))
+        readers = F.sequence(first_row, F.least(first_row + reach, "length"), F.lit(self.block_rows).cast("long"))
+        longer = (
+            self.blocks.select("company", own.alias("part"), F.explode(readers).alias("first_row"))
+            .groupBy("company", "first_row")
+            .agg(F.flatten(F.sort_array(F.collect_list("part"))["amounts"]).alias("amounts"))
+        )
+        blocks = minmax_scale(self.blocks.drop("amounts").join(longer, ["company", "first_row"]))
+        return replace(self, blocks=blocks, lead_in=reach)
+
+    def _blocks_for(self, rows: DataFrame) -> DataFrame:
+        """The blocks, with enough lead-in for any `look_back` in `rows`."""
+        longest = rows.agg(F.max("look_back")).first()[0] if "look_back" in rows.columns else None
+        return self.reaching_back(longest or 0).blocks
 
     def join(self, per_company: DataFrame, how: str = "inner") -> DataFrame:
         """Pair each block with its company's few rows in another table."""
         if self.is_split:
-            return lookup_join(self.blocks, per_company, ["company"], how)
+            return lookup_join(self._blocks_for(per_company), per_company, ["company"], how)
         return self.blocks.join(per_company, "company", how)
 
     def join_many(self, rows: DataFrame) -> DataFrame:
@@ -92,7 +116,8 @@ def _pack(short: DataFrame, long: DataFrame | None, order: list[str], block_rows
     blocks = _whole_blocks(short, order)
     if long is None:
         return Series(blocks, is_split=False)
-    return Series(materialize(blocks.unionByName(_split_blocks(long, order, block_rows))), is_split=True)
+    blocks = materialize(blocks.unionByName(_split_blocks(long, order, block_rows)))
+    return Series(blocks, is_split=True, block_rows=block_rows, lead_in=block_rows)
 
 
 def _whole_blocks(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -157,8 +182,7 @@ def series_rows(blocks: DataFrame) -> DataFrame:
 
 def _index(values: str, row_no: Column) -> Column:
     """Where a position of the series lies, from 1, in an array that ends at the block's last row."""
-    index = (row_no - F.col("last_row") + F.size(values)).cast("int")
-    return F.when(index > 0, index).otherwise(F.raise_error("look_back is longer than a block; raise block_rows"))
+    return (row_no - F.col("last_row") + F.size(values)).cast("int")
 
 
 def value_at(values: str, row_no: Column) -> Column:

@@ -20,8 +20,8 @@ from quartercast.queries import forecasts, training, trials
 from quartercast.settings import SCORES, TRIAL_KEY, WEIGHTS
 from quartercast.sources import schemas
 from tests.brute_force import flat_network, holdout, lagged, network_of, ridge, series_by_company
-from tests.building import frame, seasonal, store, weekly
-from tests.comparing import assert_same, by_key, rows_of
+from tests.building import frame, random_weights, seasonal, store, weekly
+from tests.comparing import assert_rows, assert_same, by_key, rows_of
 
 VERSION = "09_14_2022"
 SETTINGS = "company string, look_back int, epochs int, batch_size int"
@@ -109,6 +109,23 @@ def test_a_halving_entrant_equals_the_grid_trial_with_the_same_settings(spark, b
     assert_same(entrants.select(columns), fit_models(series, entrants))
 
 
+FITS = {
+    "grid": fit_models,
+    "warm_start": warm_start,
+    "halving": lambda series, _: successive_halving(series, SearchGrid((3, 12), (2, 3), (10,))),
+    "walk_forward": lambda series, models: walk_forward(series, models, [2012, 2013]),
+}
+
+
+@pytest.mark.parametrize("fit", FITS.values(), ids=FITS)
+def test_weights_and_scores_do_not_depend_on_the_block_size(spark, fit):
+    stored = store(spark, weekly("long.test", seasonal(170)))
+    models = frame(spark, [("v", "long.test", 12, 30, 10, *random_weights(12))], schemas.SAVED_MODELS)
+    expected = rows_of(fit(training_series(stored), models))
+    assert expected
+    assert_rows(fit(training_series(stored, block_rows=7), models), expected)
+
+
 def test_walk_forward_validation(spark, any_tables):
     result = by_key(training.walk_forward_validation(spark, any_tables.folder), ["company", "test_year"])
     winners, ratios = rows_of(trials.best_trials(spark, any_tables.folder), "company", "look_back"), []

@@ -6,7 +6,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from quartercast import SearchGrid
 from quartercast.learning.fitting import fit_models
@@ -76,11 +75,9 @@ def test_a_series_of_several_blocks_is_learned_and_scored_as_a_whole(spark, no_b
         assert (row.train_rmse, row.test_rmse) == pytest.approx(split.errors(brute_force.network_of(row)), rel=1e-9)
         assert row.company != "long.test" or row.test_rmse < 0.5 * split.label_deviation
 
-    is_short = F.col("company") == "short.test"
     assert models.count() == 4
-    assert rows_of(models.where(is_short)) == rows_of(fitted(stored, grid).where(is_short))
-    without_early_stop = fitted(stored, SearchGrid((5,), (50,), (10,)), block_rows=256)
-    assert rows_of(models.where("epochs = 50")) == rows_of(without_early_stop)
+    assert_same(models, fitted(stored, grid))
+    assert_same(models.where("epochs = 50"), fitted(stored, SearchGrid((5,), (50,), (10,)), block_rows=256))
 
 
 @pytest.mark.parametrize(("step", "call"), [("write_trials", 1), ("write_models", 2), ("make_current", 1)])

@@ -45,10 +45,11 @@ def test_no_block_outgrows_its_bound_even_within_one_window(spark):
     assert_rows(packed.blocks.agg(F.count("*"), F.max(F.size("rows")), F.max(F.size("scaled"))), [(17, 64, 128)])
 
 
-def test_a_look_back_beyond_the_lead_in_is_an_error(spark):
-    packed = training_series(store(spark, weekly("a", range(100))), block_rows=8)
-    with pytest.raises(Exception, match="longer than a block"):
-        samples.training_samples(packed, [9]).collect()
+def test_a_look_back_may_span_several_blocks(spark):
+    stored, models = store(spark, weekly("a", range(100)), weekly("b", range(3))), constant_models(spark, 0.5, 27, "a")
+    whole, split = (training_series(stored, block_rows) for block_rows in (1000, 8))
+    assert_same(samples.training_samples(split, [9, 27]), samples.training_samples(whole, [9, 27]))
+    assert_same(evaluate_models(split, models), evaluate_models(whole, models))
 
 
 OPERATORS = {
