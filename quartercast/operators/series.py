@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.measures import scale, value_span
 from quartercast.operators.skew import lookup_join, number_large_groups, salted_join
-from quartercast.operators.windows import dedupe_rows, prior_quarter, prior_quarter_in_place
+from quartercast.operators.windows import dedupe_rows, pair_counts, prior_quarter, prior_quarter_in_place
 from quartercast.scratch import materialize
 from quartercast.session import task_count
 from quartercast.settings import MIN_OBSERVATIONS
@@ -85,22 +85,22 @@ class Series:
 
 def training_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
     """What models are fitted on: the distinct computed windows, by end and then by amount."""
-    short, long = _separate_by_length(stored, block_rows)
+    short, long = _separate_by_length(stored, stored.groupBy("company").count(), block_rows)
     return _pack(short, long, ["window_end", "amount"], block_rows)
 
 
 def forecast_series(stored: DataFrame, block_rows: int = BLOCK_ROWS) -> Series:
     """What models are applied to: each window once per window of the quarter before it."""
-    # Pairing multiplies conflicting amounts, so a short series can outgrow `block_rows`. Its one block still has a
-    # fixed bound: (block_rows / 4) ** 2 pairs, if all its rows crowd into two windows.
-    short, long = _separate_by_length(stored, block_rows // 2)
+    # Pairing multiplies conflicting amounts, so a series is as long as its pairs, or as its rows where those are more.
+    size = F.greatest(F.sum("pairs"), F.sum("ending")).alias("count")
+    short, long = _separate_by_length(stored, pair_counts(stored).groupBy("company").agg(size), block_rows)
     order = ["window_end", "amount", "amount_lag", "window_start"]
     return _pack(prior_quarter_in_place(short), None if long is None else prior_quarter(long), order, block_rows)
 
 
-def _separate_by_length(stored: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The distinct windows of companies with up to `most_rows`, partitioned by company, and those of any others."""
-    sizes = stored.where(F.isnotnull("company")).groupBy("company").count()
+def _separate_by_length(stored: DataFrame, sizes: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct windows of companies whose `count` is up to `most_rows`, partitioned by company, and any others."""
+    sizes = sizes.where(F.isnotnull("company"))
     total, longest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     tasks = task_count(stored.sparkSession, total, ROWS_PER_TASK)
     if longest <= most_rows:

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from quartercast.functions.calendar import ascending, covering_windows, latest_window, window_bounds
 from quartercast.functions.measures import change_ratio
 from quartercast.operators.skew import lookup_join
-from quartercast.scratch import materialize
+from quartercast.scratch import materialize, materialize_as_table
+from quartercast.session import task_count
 from quartercast.settings import MIN_BACKLOG, WINDOW_KEY, Calendar
 
+TILE_AMOUNTS = 256
+PAIRS_PER_TASK = 1_000_000
+
+_PAIR_KEY = ["company", "window_start"]
+
 
 def window_calendar(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """Every window of the calendar, with its `window_no`."""
@@ -90,14 +96,45 @@ def rolling_sales(daily: DataFrame, windows: DataFrame, calendar: Calendar) -> D
     )
 
 
-def prior_quarter(windows: DataFrame) -> DataFrame:
+def pair_counts(windows: DataFrame) -> DataFrame:
+    """Per company and `day`: the amounts of windows `starting` and `ending` then, and the `pairs` that they make."""
+    edges = windows.unpivot(["company", "amount"], ["window_start", "window_end"], "edge", "day")
+    starting, ending = (F.count(F.when(F.col("edge") == edge, F.col("amount"))) for edge in WINDOW_KEY[1:])
+    counts = starting.alias("starting"), ending.alias("ending"), (starting * ending).alias("pairs")
+    return edges.groupBy("company", "day").agg(*counts)
+
+
+def _into_tiles(side: DataFrame, crowded: DataFrame, amount: str, own: str, other: str) -> DataFrame:
+    """Replace the numbers of salts of both sides by this row's own salt and, in turn, each salt of the other side."""
+    salts = lookup_join(side, crowded, _PAIR_KEY, "left").fillna(1, [own, other])
+    salted = salts.withColumn(own, F.pmod(F.xxhash64(amount), F.col(own)))
+    return salted.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+
+def prior_quarter(windows: DataFrame, tile_amounts: int = TILE_AMOUNTS) -> DataFrame:
     """Add `amount_lag` from each window that ends where this one starts; windows without one are dropped.
 
-    Matching on dates rather than counting rows back stays right when a series has gaps.
+    Matching on dates rather than counting rows back stays right when a series has gaps. Pairs are counted first,
+    because few rows can make very many: the count sets the number of tasks, and where a window has more than
+    `tile_amounts` distinct amounts, both sides are salted so that its pairs are made in tiles by different tasks.
     """
+    counts = pair_counts(windows).where(F.col("pairs") > 0).withColumnRenamed("day", "window_start")
+    is_crowded = F.greatest("starting", "ending") > tile_amounts
+    pairs, crowded_days = counts.agg(F.sum("pairs"), F.count_if(is_crowded)).first()
+
+    key, current = _PAIR_KEY, windows.select(*WINDOW_KEY, "amount")
     prior = windows.select("company", F.col("window_end").alias("window_start"), F.col("amount").alias("amount_lag"))
+    if crowded_days:
+        salts = {side: F.ceil(F.col(side) / tile_amounts) for side in ("starting", "ending")}
+        key = [*key, *salts]
+        crowded = materialize_as_table(counts.where(is_crowded).withColumns(salts).select(key))
+        current = _into_tiles(current, crowded, "amount", "starting", "ending")
+        prior = _into_tiles(prior, crowded, "amount_lag", "ending", "starting")
+
+    tasks = task_count(windows.sparkSession, pairs or 0, PAIRS_PER_TASK)
     # Both sides are equally large, so broadcasting one would not pay.
-    return windows.join(prior.hint("merge"), ["company", "window_start"]).select(*WINDOW_KEY, "amount", "amount_lag")
+    paired = current.repartition(tasks, *key).join(prior.repartition(tasks, *key).hint("merge"), key)
+    return paired.select(*WINDOW_KEY, "amount", "amount_lag")
 
 
 def prior_quarter_in_place(windows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from quartercast.learning.fitting import evaluate_models
 from quartercast.learning.linear import fit_linear_models
 from quartercast.operators import forecast, samples, series
 from quartercast.operators.series import forecast_series, training_series
+from quartercast.operators.windows import prior_quarter
 from quartercast.plans.forecast import deployed_models
 from quartercast.queries.inputs import catalog, stored_windows
 from quartercast.sources import schemas
@@ -45,6 +46,24 @@ def test_no_block_outgrows_its_bound_even_within_one_window(spark):
     assert_rows(packed.blocks.agg(F.count("*"), F.max(F.size("rows")), F.max(F.size("scaled"))), [(17, 64, 128)])
 
 
+def test_few_rows_that_make_very_many_pairs_are_spread_and_cut_into_blocks(spark):
+    crowded = store(spark, [window("hot", week_no, amount) for week_no in (0, 13) for amount in range(1024)])
+    per_task = [count for _, count in rows_of(prior_quarter(crowded).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1024**2
+    assert max(per_task) < 0.6 * 1024**2
+
+    blocks = forecast_series(crowded).blocks
+    assert_rows(blocks.agg(F.sum(F.size("rows")), F.max(F.size("rows"))), [(1024**2, series.BLOCK_ROWS)])
+
+
+def test_tiles_do_not_change_the_pairs(spark, no_broadcast):
+    sizes = {0: 9, 13: 1, 26: 7, 39: 12, 40: 5}
+    conflicting = [window("hot", week_no, amount) for week_no, size in sizes.items() for amount in range(size)]
+    stored = store(spark, conflicting, weekly("calm", range(15)))
+    assert prior_quarter(stored).count() == 9 + 7 + 7 * 12 + 2
+    assert_same(prior_quarter(stored, tile_amounts=2), prior_quarter(stored))
+
+
 def test_a_look_back_may_span_several_blocks(spark):
     stored, models = store(spark, weekly("a", range(100)), weekly("b", range(3))), constant_models(spark, 0.5, 27, "a")
     whole, split = (training_series(stored, block_rows) for block_rows in (1000, 8))
