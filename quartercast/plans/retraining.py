@@ -18,10 +18,11 @@ from quartercast.settings import SAMPLE_COUNTS, SCORES, TRIAL_KEY, WEIGHTS, Sear
 from quartercast.sources.registry import Registry
 
 
-def _new_version(registry: Registry, run_date: date) -> str:
+def _new_version(registry: Registry, run_date: date, job: str) -> str:
     version = version_name(run_date)
     if registry.has_trials(version):
         raise VersionExistsError(f"model version {version} exists already; choose another run date")
+    registry.claim(version, job)
     return version
 
 
@@ -33,7 +34,7 @@ def _save_candidate(registry: Registry, version: str, models: DataFrame) -> None
 
 def refit_winning_models(stored: DataFrame, winners: DataFrame, registry: Registry, run_date: date) -> DataFrame:
     """Fit each company's winning settings afresh on today's series."""
-    version = _new_version(registry, run_date)
+    version = _new_version(registry, run_date, "refit")
     models = materialize(fit_models(training_series(stored), winners))
     _save_candidate(registry, version, models)
     return models.select(*TRIAL_KEY, *SAMPLE_COUNTS, *WEIGHTS, *SCORES)
@@ -41,7 +42,7 @@ def refit_winning_models(stored: DataFrame, winners: DataFrame, registry: Regist
 
 def warm_start_models(stored: DataFrame, deployed: DataFrame, registry: Registry, run_date: date) -> DataFrame:
     """Train each company's deployed model on from its saved weights, never raising its train error."""
-    version = _new_version(registry, run_date)
+    version = _new_version(registry, run_date, "warm-start")
     models = materialize(warm_start(training_series(stored), deployed))
     _save_candidate(registry, version, models)
     return models.select(*TRIAL_KEY, "train_samples", "rmse_before", F.col("train_rmse").alias("rmse_after"), *WEIGHTS)
@@ -51,7 +52,7 @@ def successive_halving_search(
     stored: DataFrame, registry: Registry, run_date: date, grid: SearchGrid = HALVING_GRID
 ) -> DataFrame:
     """Search by successive halving and save each company's final choice. Returns the course of the search."""
-    version = _new_version(registry, run_date)
+    version = _new_version(registry, run_date, "halving")
     entrants = successive_halving(training_series(stored).materialized(), grid)
     _save_candidate(registry, version, entrants.where(F.col("selected") & (F.col("epochs") == max(grid.epochs))))
     return entrants.select("company", "round_no", "look_back", "batch_size", "epochs", *SCORES, "selected")

@@ -27,7 +27,9 @@ def publish_version(registry: Registry, version: str, trials: DataFrame, models:
     A stop before the last step leaves the old version current, and publishing again completes the work.
     """
     saved = registry.read_models(version).select(*TRIAL_KEY, F.struct(*WEIGHTS).alias("saved"))
-    if not models.join(saved, TRIAL_KEY).where(F.struct(*WEIGHTS) != F.col("saved")).isEmpty():
+    # A version that a fitting job opened takes no models from elsewhere, not even for trials that it has yet to fit.
+    compared = models.join(saved, TRIAL_KEY, "left" if registry.owner(version) else "inner")
+    if not compared.where(~F.struct(*WEIGHTS).eqNullSafe(F.col("saved"))).isEmpty():
         raise VersionExistsError(f"model version {version} already holds other weights for some of these trials")
     registry.write_models(models, version)
     registry.write_trials(trials, version)

@@ -31,6 +31,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folders, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written to a folder the suffix of their true format."""
     file_system, location = _locate(spark, folder)

@@ -1,6 +1,7 @@
 """The model registry: trial tables and models by version, and the pointer that names the version in use.
 
     <root>/pointer/commit=<n>/
+    <root>/owners/model_version=<version>/<job>
     <root>/trials/commit=<n>/model_version=<version>/
     <root>/models/commit=<n>/model_version=<version>/
 
@@ -19,7 +20,7 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.errors import NoTrialsError
+from quartercast.errors import NoTrialsError, VersionExistsError
 from quartercast.settings import VERSIONED_TRIAL_KEY
 from quartercast.sources import files, schemas
 from quartercast.sources.tables import Tables
@@ -93,6 +94,18 @@ class Registry(ModelCatalog):
     def has_trials(self, version: str) -> bool:
         return bool(self._version_folders("trials", version))
 
+    def owner(self, version: str) -> str | None:
+        """The job that opened the version to fit models, if one did."""
+        marks = files.matching_paths(self.spark, f"{self.root}/owners/model_version={version}/*")
+        return basename(marks[0]) if marks else None
+
+    def claim(self, version: str, job: str) -> None:
+        """Open a version for `job`, or let the job that opened it go on. Any other use is a `VersionExistsError`."""
+        owner = self.owner(version)
+        if owner != job and (owner or self.has_trials(version) or self._version_folders("models", version)):
+            raise VersionExistsError(f"model version {version} is from {owner or 'an import'}; choose another run date")
+        files.touch(self.spark, f"{self.root}/owners/model_version={version}/{job}")
+
     def read_pointer(self) -> DataFrame:
         return self._read("pointer", self._committed("pointer"))
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from quartercast import SearchGrid
+from quartercast.errors import VersionExistsError
 from quartercast.learning.fitting import fit_models
 from quartercast.operators.series import training_series
 from quartercast.operators.trials import trial_grid
@@ -16,6 +17,7 @@ from quartercast.queries import training
 from quartercast.queries.inputs import working_registry
 from quartercast.settings import SCORES, TRIAL_KEY, WEIGHTS
 from quartercast.sources.registry import Registry
+from quartercast.sources.tables import Tables
 from quartercast.sources.window_store import WindowStore
 from tests import brute_force
 from tests.awkward_tables import CURRENT, EMOJI, WIDE, awkward_tables
@@ -135,6 +137,7 @@ def test_resuming_can_be_limited_to_the_unscored_trials(spark, awkward, tmp_path
     registry = working_registry(spark, awkward, str(tmp_path), with_models=True)
     result = resume_model_search(awkward_store(spark, awkward), registry, RUN_DATE, only_missing=True)
     assert rows_of(result.where("refitted"), *TRIAL_KEY) == [("big.test", 5, 100, 10), ("gaps.test", 5, 50, 10)]
+    assert_same(resume_model_search(awkward_store(spark, awkward), registry, RUN_DATE), result)
 
 
 def test_a_finished_search_starts_over_and_can_stop_again(spark, registry, tmp_path):
@@ -151,6 +154,37 @@ def test_a_finished_search_starts_over_and_can_stop_again(spark, registry, tmp_p
     assert_same(again.where("refitted").select(*TRIAL_KEY, *SCORES), first)
 
 
+@pytest.mark.parametrize(
+    ("first", "others"),
+    [
+        (training.resume_model_search, [training.train_company_models, training.warm_start_models]),
+        (training.warm_start_models, [training.train_company_models, training.resume_model_search]),
+    ],
+    ids=["resume", "warm_start"],
+)
+def test_no_job_takes_over_a_version_that_another_one_opened(spark, awkward, tmp_path, first, others):
+    working_registry(spark, awkward, str(tmp_path), with_models=True)
+
+    def assert_others_are_refused_before_they_write() -> None:
+        before = set(tmp_path.rglob("*"))
+        for job in others:
+            with pytest.raises(VersionExistsError, match=VERSION):
+                job(spark, awkward, str(tmp_path))
+        assert set(tmp_path.rglob("*")) == before
+
+    with stop_before(Registry, "write_trials"), pytest.raises(Stopped):
+        first(spark, awkward, str(tmp_path))
+    assert_others_are_refused_before_they_write()
+    first(spark, awkward, str(tmp_path))
+    assert_others_are_refused_before_they_write()
+
+
+def test_a_search_does_not_take_over_imported_models(spark, awkward, registry):
+    registry.write_models(Tables(spark, awkward).read("saved_models"), VERSION)
+    with pytest.raises(VersionExistsError, match="an import"):
+        training.train_company_models(spark, awkward, registry.root)
+
+
 def test_a_grid_needs_distinct_positive_values():
     for look_backs in ((), (0,), (5, 5)):
         with pytest.raises(ValueError, match="distinct positive"):
