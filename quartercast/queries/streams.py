@@ -18,7 +18,10 @@ def stream_best_trials(spark: SparkSession, folder: str, output: str | None = No
 
 
 def stream_newly_eligible_companies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """One notice per company that became eligible, kept at `output` as the sales lines stream in."""
+    """One notice per company that became eligible, kept at `output` as the sales lines stream in.
+
+    A run may end inside a load. The notices of the newest load are therefore returned, but saved only by a later run.
+    """
     tables = Tables(spark, folder)
     watch = EligibilityWatch(
         tables.read("sales_orders"),
@@ -27,5 +30,4 @@ def stream_newly_eligible_companies(spark: SparkSession, folder: str, output: st
         output or scratch_folder(spark, "eligibility"),
     )
     watch.follow(tables.stream("product_sales")).trigger(availableNow=True).start().awaitTermination()
-    watch.finish_load()
-    return watch.notices()
+    return watch.notices().union(watch.waiting())

@@ -43,7 +43,7 @@ class EligibilityWatch:
         self._announce(F.col("eligible_at") < lines.select(F.max("loaded_at")).scalar())
 
     def finish_load(self) -> None:
-        """Release the notices that wait for the newest load. Call it once that load is in and the stream stopped."""
+        """Release the notices that wait for the newest load. Call it only if that load is known to be complete."""
         self._announce(F.lit(True))
 
     def notices(self) -> DataFrame:
@@ -51,6 +51,19 @@ class EligibilityWatch:
         spark = self.orders.sparkSession
         return files.read_parquet_or_empty(spark, f"{self.folder}/notices", schemas.ELIGIBILITY_NOTICES)
 
+    def waiting(self) -> DataFrame:
+        """The notices that wait for the newest load to end. They are not saved, since that load may still add days."""
+        days = self._unannounced(self._days())
+        # The frame of an ordered window includes ties, so this counts all days known at or before a moment.
+        known_by_then = F.count("*").over(Window.partitionBy("company").orderBy("known_at"))
+        return (
+            days.join(active_companies(days, self.min_days), "company", "left_semi")
+            .withColumn("active_days", known_by_then)
+            .where(F.col("active_days") > self.min_days)
+            .groupBy("company")
+            .agg(F.min("known_at").alias("eligible_at"), F.min("active_days").alias("active_days"))
+        )
+
     def _days(self) -> DataFrame:
         return files.read_parquet_or_empty(self.orders.sparkSession, f"{self.folder}/days", schemas.COMPANY_DAYS)
 
@@ -63,14 +76,4 @@ class EligibilityWatch:
         self._unannounced(arrived.join(seen, same_day, "left_anti")).write.parquet(f"{self.folder}/days", "append")
 
     def _announce(self, is_final: Column) -> None:
-        days = self._unannounced(self._days())
-        # The frame of an ordered window includes ties, so this counts all days known at or before a moment.
-        known_by_then = F.count("*").over(Window.partitionBy("company").orderBy("known_at"))
-        notices = (
-            days.join(active_companies(days, self.min_days), "company", "left_semi")
-            .withColumn("active_days", known_by_then)
-            .where(F.col("active_days") > self.min_days)
-            .groupBy("company")
-            .agg(F.min("known_at").alias("eligible_at"), F.min("active_days").alias("active_days"))
-        )
-        notices.where(is_final).write.parquet(f"{self.folder}/notices", "append")
+        self.waiting().where(is_final).write.parquet(f"{self.folder}/notices", "append")
