@@ -39,8 +39,11 @@ def best_trials(trials: DataFrame, by: Sequence[str] = ("company",)) -> DataFram
 
 
 def load_models(trials: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the weights saved for each trial, from the models of the same version. Repeated saves count once."""
-    return trials.join(models.select(*TRIAL_KEY, *WEIGHTS).dropDuplicates(TRIAL_KEY), TRIAL_KEY, how)
+    """Add the weights saved for each trial, from the models of the same version. Repeated saves count once.
+
+    Repeats are dropped after the join, so that only the weights of the wanted trials are sorted.
+    """
+    return trials.join(models.select(*TRIAL_KEY, *WEIGHTS), TRIAL_KEY, how).dropDuplicates(TRIAL_KEY)
 
 
 def trial_grid(companies: DataFrame, grid: SearchGrid = DEFAULT_GRID) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -77,7 +78,17 @@ def rolling_sales(daily: DataFrame, windows: DataFrame, calendar: Calendar) -> D
     """
     spans = windows.groupBy("company").agg(F.min("window_start").alias("after"), F.max("window_end").alias("before"))
     days = daily.join(spans, "company").where("sale_date > after AND sale_date < before")
+    return _running_sums(days, windows, calendar)
 
+
+def all_rolling_sales(daily: DataFrame, companies: DataFrame, calendar: Calendar) -> DataFrame:
+    """`rolling_sales` for the whole grid of some companies. Its span is known, so the date filter reaches the scan."""
+    after, sale_date = calendar.anchor - timedelta(calendar.width_days), F.col("sale_date")
+    days = daily.where((sale_date > after) & (sale_date < calendar.as_of)).join(companies, "company", "left_semi")
+    return _running_sums(days, window_grid(companies, calendar), calendar)
+
+
+def _running_sums(days: DataFrame, windows: DataFrame, calendar: Calendar) -> DataFrame:
     first, last = covering_windows("sale_date", calendar)
     enters = F.struct(first.alias("window_no"), F.col("amount").alias("change"))
     leaves = F.struct((last + 1).alias("window_no"), F.negative("amount").alias("change"))

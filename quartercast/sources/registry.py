@@ -120,15 +120,17 @@ class Registry(ModelCatalog):
         """Replace the trial table of `version`, or of each version that the rows name."""
         self._commit("trials", trials if version is None else as_version(trials, version), "model_version")
 
-    def write_models(self, models: DataFrame, version: str | None = None) -> None:
+    def write_models(self, models: DataFrame, version: str | None = None, *, are_new: bool = False) -> None:
         """Add models under `version`, or under the versions that the rows name.
 
-        There is one model per trial key and it never changes, so a repeated write adds nothing.
+        There is one model per trial key and it never changes, so a repeated write adds nothing. A caller that knows
+        its keys to be distinct and unsaved says that they `are_new`, which spares a shuffle of all weights.
         """
         models = models if version is None else as_version(models, version)
-        saved = self.read_models(version)
-        new = models.dropDuplicates(VERSIONED_TRIAL_KEY).join(saved, VERSIONED_TRIAL_KEY, "left_anti")
-        self._commit("models", new, "model_version")
+        if not are_new:
+            saved = self.read_models(version)
+            models = models.dropDuplicates(VERSIONED_TRIAL_KEY).join(saved, VERSIONED_TRIAL_KEY, "left_anti")
+        self._commit("models", models, "model_version")
 
     def write_pointer(self, revisions: DataFrame) -> None:
         """Add the pointer rows whose revision is not there yet."""

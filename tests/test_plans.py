@@ -25,6 +25,21 @@ def test_the_current_version_is_pushed_into_the_scans(spark, awkward):
     assert physical_plan(trials.load_models(spark, awkward)).count("EqualTo(model_version,01_05_2022)") == 2
 
 
+def test_winners_are_chosen_before_repeated_weights_are_dropped(spark, awkward):
+    tree = physical_plan(trials.load_models(spark, awkward)).split("\n\n")[0].splitlines()
+    join = next(number for number, node in enumerate(tree) if "Join" in node)
+    models_side = [node for node in tree[join + 1 :] if ":" not in node]
+    assert "Scan parquet" in models_side[-1]
+    assert not any("Aggregate" in node for node in models_side)
+
+
+def test_the_full_grid_is_exploded_once_and_its_span_reaches_the_scan(spark, awkward):
+    plan = physical_plan(windows.quarter_over_quarter(spark, awkward))
+    assert len(re.findall(r"Arguments: explode\(.*\[window_no#\d+]", plan)) == 1
+    assert "GreaterThan(sale_date,2010-06-02)" in plan
+    assert "ReadSchema: struct<company:string>" in plan
+
+
 def test_reading_a_version_from_the_registry_opens_only_its_files(spark, awkward, registry):
     trials.write_models(spark, awkward, registry.root)
     paths = registry.read_models("12_01_2021").inputFiles()

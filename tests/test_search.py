@@ -29,6 +29,13 @@ RUN_DATE, VERSION = date(2022, 9, 14), "09_14_2022"
 SMALL_GRID = SearchGrid((3, 5), (2, 4), (10, 30))
 
 
+@pytest.fixture
+def two_waves(monkeypatch):
+    """Make even a small search save its results halfway."""
+    monkeypatch.setattr("quartercast.plans.search.TRIALS_PER_CORE_AND_WAVE", 1)
+    monkeypatch.setattr("quartercast.plans.search.MAX_WAVES", 2)
+
+
 def awkward_store(spark, awkward) -> WindowStore:
     return WindowStore(spark, f"{awkward}/window_store.parquet")
 
@@ -83,7 +90,7 @@ def test_a_series_of_several_blocks_is_learned_and_scored_as_a_whole(spark, no_b
 
 
 @pytest.mark.parametrize(("step", "call"), [("write_trials", 1), ("write_models", 2), ("make_current", 1)])
-def test_a_restarted_search_ends_like_an_unbroken_one(spark, awkward, registry, tmp_path, step, call):
+def test_a_restarted_search_ends_like_an_unbroken_one(spark, two_waves, awkward, registry, tmp_path, step, call):
     def search(target: Registry):
         return train_company_models(awkward_store(spark, awkward), target, RUN_DATE, SMALL_GRID)
 
@@ -140,7 +147,7 @@ def test_resuming_can_be_limited_to_the_unscored_trials(spark, awkward, tmp_path
     assert_same(resume_model_search(awkward_store(spark, awkward), registry, RUN_DATE), result)
 
 
-def test_a_finished_search_starts_over_and_can_stop_again(spark, registry, tmp_path):
+def test_a_finished_search_starts_over_and_can_stop_again(spark, two_waves, registry, tmp_path):
     source = WindowStore(spark, str(tmp_path / "store"))
     source.append(store(spark, *[weekly(f"{number}.test", seasonal(60, number)) for number in range(4)]))
     first = train_company_models(source, registry, date(2022, 9, 7), SMALL_GRID)
