@@ -63,9 +63,11 @@ def predict_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
     """
 
     def logit(buckets: Column, log_prior: float, log_likelihoods: np.ndarray) -> Column:
-        table = doubles(log_likelihoods)
-        evidence = F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + table[bucket])
-        return evidence / F.sqrt(F.greatest(F.size(buckets), F.lit(1))) + float(log_prior)
+        def evidence(table: Column) -> Column:
+            return F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + table[bucket])
+
+        tempering = F.sqrt(F.greatest(F.size(buckets), F.lit(1)))
+        return let(doubles(log_likelihoods), evidence) / tempering + float(log_prior)
 
     def softmax(logits: Column) -> Column:
         def share(own: Column) -> Column:
