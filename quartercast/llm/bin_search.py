@@ -96,9 +96,13 @@ class _Sweep:
 
 
 def improve_by_swaps(bins: Sequence[Sequence[int]], lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Sweep until no exchange is left, or `MAX_SWEEPS` times. Bins that were emptied are gone."""
+    """Sweep until no exchange is left, or `MAX_SWEEPS` times. Items of no length get no bin of their own."""
     bins = [list(items) for items in bins]
     for _ in range(MAX_SWEEPS):
         if not _Sweep(bins, lengths, capacity).run():
             break
-    return [items for items in bins if items]
+    filled = [items for items in bins if any(lengths[item] for item in items)]
+    weightless = [item for items in bins if not any(lengths[item] for item in items) for item in items]
+    if weightless:
+        filled.append([*(filled.pop() if filled else []), *weightless])
+    return filled
