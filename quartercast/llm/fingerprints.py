@@ -5,7 +5,7 @@ same `k` it estimates resemblance and containment, and alone the number of disti
 fewer than `k` shingles are involved. The sketch of a union follows from those of its parts.
 
 A text of fewer words than a shingle is one shingle. A null text, and one without words, has the empty sketch, and a
-null sketch is read as empty. The functions on columns see one row at a time, so other columns and repeats do not matter.
+null sketch is read as empty. The column functions see one row at a time, so other columns and repeats do not matter.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS)
 
 
 def merge(*sketches: Column | str, k: int = SKETCH_SIZE) -> Column:
-    """The sketch of all their shingles: that of the whole text, if its parts overlap by one word less than a shingle."""
+    """The sketch of all their shingles: that of the whole text, if its parts overlap by `width - 1` words."""
     return _bottom(F.concat(*map(_or_empty, sketches)), k)
 
 

@@ -95,7 +95,8 @@ def _link_summaries(docs: DataFrame, texts: DataFrame, plan: minhash.Comparison,
     wanted = materialize_as_table(_map_tiles(tiles, lambda rows: minhash.rows_to_verify(rows, plan), tiles.schema))
     keyed = docs.select(_row_key(text_key(), F.col("doc_id")).alias("row_key"), text_or_empty().alias("text"))
     with_texts = wanted.join(keyed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
-    summaries = _map_tiles(with_texts, lambda rows: minhash.link_summary(rows, plan), "node long, root long, links long")
+    schema = "node long, root long, links long"
+    summaries = _map_tiles(with_texts, lambda rows: minhash.link_summary(rows, plan), schema)
     return materialize_as_table(summaries.groupBy("node", "root").agg(F.sum("links").alias("links")))
 
 
@@ -157,6 +158,7 @@ def drop_near_duplicates(
     """
     classes = _classes(docs, minhash.plan_comparison(threshold, shingle_words, tolerance), block_texts)
     key = spare_name("_row_key", docs)
-    heads = classes.where("text_key = head.text_key").select(_row_key(F.col("text_key"), F.col("head.doc_id")).alias(key))
+    head_key = _row_key(F.col("text_key"), F.col("head.doc_id"))
+    heads = classes.where("text_key = head.text_key").select(head_key.alias(key))
     distinct = docs.withColumn(key, _row_key(text_key(), F.col("doc_id"))).dropDuplicates([key])
     return distinct.join(heads, key, "left_semi").drop(key)

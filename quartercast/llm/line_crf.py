@@ -100,7 +100,9 @@ def _messages(evidence: np.ndarray, transitions: np.ndarray, counts: np.ndarray)
     return messages
 
 
-def forward_backward(evidence: np.ndarray, transitions: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    evidence: np.ndarray, transitions: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The log-odds that reach each line from before and from behind. With its evidence they sum to its marginal's."""
     return _messages(evidence, transitions, counts), _messages(evidence[::-1], transitions.T, counts[::-1])[::-1]
 

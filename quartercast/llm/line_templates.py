@@ -74,10 +74,12 @@ def _grouped_lines(lines: DataFrame, min_lines: int) -> DataFrame:
 def _group_templates(lines: DataFrame) -> DataFrame:
     """Per group, `constants`: for each field the value that most of its distinct lines have, or else null."""
     forms = lines.select("group", "fields").distinct()
-    votes = forms.select("group", F.posexplode("fields").alias("place", "value")).groupBy("group", "place", "value").count()
+    ballots = forms.select("group", F.posexplode("fields").alias("place", "value"))
+    votes = ballots.groupBy("group", "place", "value").count()
     majority = F.when(2 * F.max("count") > F.sum("count"), F.max_by("value", "count"))
     winners = votes.groupBy("group", "place").agg(majority.alias("value"))
-    return winners.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("constants"))
+    constants = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    return winners.groupBy("group").agg(constants.alias("constants"))
 
 
 def _instances(lines: DataFrame, leading: int, min_similarity: float) -> DataFrame:
@@ -129,11 +131,13 @@ def drop_recurring_lines(
     grouped = materialize_as_table(_grouped_lines(lines, min_documents))
     instances = materialize_as_table(_instances(grouped, leading_tokens, min_similarity))
 
-    spread = instances.groupBy("template").agg(F.count_distinct("text_key").alias("texts"), F.min("doc_id").alias("first"))
-    dropped = lookup_join(instances, spread.where(F.col("texts") >= min_documents), ["template"])
+    texts, first = F.count_distinct("text_key").alias("texts"), F.min("doc_id").alias("first")
+    recurring = instances.groupBy("template").agg(texts, first).where(F.col("texts") >= min_documents)
+    dropped = lookup_join(instances, recurring, ["template"])
     if keep_first:
         dropped = dropped.where(~F.col("doc_id").eqNullSafe(F.col("first")))
-    per_text = dropped.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("line_no", "is_constant"))).alias("lines"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "is_constant")))
+    per_text = dropped.groupBy("text_key").agg(in_order.alias("lines"))
 
     def rewrite(found: Column) -> Column:
         def cleaned(old: Column) -> Column:

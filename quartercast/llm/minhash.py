@@ -85,7 +85,8 @@ def whole_tiles(arrow_batches: Iterator[pa.RecordBatch], shingles: int) -> Itera
         starts = _tile_starts(rows)
         weights = np.add.reduceat(rows["shingles"].to_numpy(), starts)
         edges = [*starts.tolist(), len(rows)]
-        *done, last = (rows[edges[part.start] : edges[part.stop]] for part in batches.weighted_slices(weights, shingles))
+        parts = batches.weighted_slices(weights, shingles)
+        *done, last = (rows[edges[part.start] : edges[part.stop]] for part in parts)
         yield from done
         held = [last]
     yield from held

@@ -4,6 +4,7 @@ A naive Bayes classifier, fitted on a labelled table, gives every document a pos
 that is drawn `rate` times on average then adds `rate * n_tokens * posterior[d]` tokens to domain `d`. The rates are
 fitted by least squares, so that these expected totals match the targets, with accelerated projected gradient descent
 (Beck and Teboulle, 2009). Each step is one aggregation over all documents, and only a total per domain is collected.
+NumPy sees just those totals and the model's table of counts; no Python runs in a task.
 """
 
 from __future__ import annotations
@@ -115,7 +116,12 @@ def expected_tokens(docs: DataFrame, domains: Sequence[str], rate: Column) -> np
 
 
 def _descend(
-    docs: DataFrame, natural: Mapping[str, float], targets: np.ndarray, max_rate: float, max_steps: int, tolerance: float
+    docs: DataFrame,
+    natural: Mapping[str, float],
+    targets: np.ndarray,
+    max_rate: float,
+    max_steps: int,
+    tolerance: float,
 ) -> list[np.ndarray]:
     """Minimise the sum of `(total - target) ** 2 / natural total`, from rates of 1.
 
@@ -167,7 +173,8 @@ def mix_to_targets(
     targets = shares / (shares.sum() or 1) * (sum(natural.values()) if total_tokens is None else total_tokens)
     steps = _descend(docs, natural, targets, max_rate, max_steps, tolerance) if natural else []
 
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "n_tokens", F.map_values("posterior")), 32) / 2.0**32
+    row_hash = F.xxhash64(F.lit(seed), "doc_id", "n_tokens", F.map_values("posterior"))
+    chance = F.shiftrightunsigned(row_hash, 32) / 2.0**32
     rated = docs.withColumn("rate", _rate(steps, list(natural), max_rate))
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 

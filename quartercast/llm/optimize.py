@@ -30,7 +30,10 @@ def _descent(slope: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
 
 
 def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, max_steps: int = 150, tolerance: float = 1e-5
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    size: int,
+    max_steps: int = 150,
+    tolerance: float = 1e-5,
 ) -> np.ndarray:
     """L-BFGS from zero (Nocedal, 1980) for a convex `objective` that returns its value and gradient."""
     point, history = np.zeros(size), deque(maxlen=MEMORY)

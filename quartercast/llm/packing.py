@@ -37,17 +37,21 @@ def _search_shards(items: DataFrame, shards: int, deal: int, capacity: int) -> D
         )
 
     dealt = items.withColumn("shard", F.pmod(F.xxhash64("sequence_id", F.lit(deal)), F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(search, "item long, length long, sequence_id long, offset long, fill long")
+    schema = "item long, length long, sequence_id long, offset long, fill long"
+    return dealt.groupBy("shard").applyInPandas(search, schema)
 
 
-def pack(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = 10_000, deals: int = 4) -> DataFrame:
+def pack(
+    pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = 10_000, deals: int = 4
+) -> DataFrame:
     """Add a `sequence_id` and a gapless `offset` in that sequence to rows that have a `length`.
 
     Every row is placed once, equal ones included, and an empty table stays empty. A null length counts as 0, and one
     above `capacity` is an error. Ties go by the order of the rows, so the same files are always packed the same way.
     """
     item = spare_name("_item", pieces)
-    numbered = materialize_as_table(pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id()))
+    unplaced = pieces.drop("sequence_id", "offset")
+    numbered = materialize_as_table(unplaced.withColumn(item, F.monotonically_increasing_id()))
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     checked = F.when(length.between(0, capacity), length).otherwise(F.raise_error("a piece does not fit a sequence"))
     unsettled = numbered.select(F.col(item).alias("item"), checked.alias("length"), F.col(item).alias("sequence_id"))

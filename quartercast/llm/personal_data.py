@@ -6,7 +6,7 @@ patterns. Patterns and distinct values form a bipartite graph, over which confid
 and Agichtein and Gravano, 2000): a pattern is as good as the values it extracts, and a value nearly as good as its best
 pattern. A value that is discovered vouches for its other contexts in the next turn.
 
-Everything runs in Spark's own functions, and every expression takes time linear in the text, or nearly so.
+Everything runs in Spark's own functions, and finding the mentions takes time linear in the text, or nearly so.
 """
 
 from __future__ import annotations
@@ -123,8 +123,17 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return found.withColumn("covered_to", covered_to).where(_is_seed() | (F.col("covered_to") <= F.col("start")))
 
 
+def _edges(mentions: DataFrame, known_values: DataFrame | None) -> DataFrame:
+    """The graph's distinct edges (pattern, value, is_seed). A value without any context has a null pattern."""
+    is_seed = _is_seed()
+    if known_values is not None:
+        listed = known_values.select(F.xxhash64(F.lower("value")).alias("value"), F.lit(True).alias("listed"))
+        mentions, is_seed = lookup_join(mentions, listed.distinct(), ["value"], "left"), is_seed | F.isnotnull("listed")
+    return mentions.select(F.explode_outer("patterns").alias("pattern"), "value", is_seed.alias("is_seed")).distinct()
+
+
 def _bootstrap(edges: DataFrame, turns: int, min_confidence: float, min_support: int) -> DataFrame:
-    """The `confidence` of each believed `value`, from distinct `edges` (pattern, value, is_seed)."""
+    """The `confidence` of each believed `value`, after `turns` turns or once a turn discovers nothing."""
     seeds = edges.where("is_seed").select("value", F.lit(1.0).alias("confidence"))
     believed = materialize_as_table(seeds.distinct())
     for _ in range(turns):
@@ -139,7 +148,8 @@ def _bootstrap(edges: DataFrame, turns: int, min_confidence: float, min_support:
         extracted = lookup_join(edges.where("NOT is_seed"), reliable, ["pattern"])
         vouched = extracted.select("value", (TRUST * F.col("precision")).alias("confidence"))
         known = believed.count()
-        believed = materialize_as_table(seeds.union(vouched).groupBy("value").agg(F.max("confidence").alias("confidence")))
+        best = F.max("confidence").alias("confidence")
+        believed = materialize_as_table(seeds.union(vouched).groupBy("value").agg(best))
         if believed.count() == known:
             break
     return believed
@@ -165,12 +175,7 @@ def find_personal_data(
     no evidence.
     """
     mentions = materialize_as_table(_mentions(docs))
-    marked = mentions.withColumn("is_seed", _is_seed())
-    if known_values is not None:
-        listed = known_values.select(F.xxhash64(F.lower("value")).alias("value"), F.lit(True).alias("listed")).distinct()
-        marked = lookup_join(mentions, listed, ["value"], "left").withColumn("is_seed", _is_seed() | F.isnotnull("listed"))
-    edges = materialize_as_table(marked.select(F.explode_outer("patterns").alias("pattern"), "value", "is_seed").distinct())
-    believed = _bootstrap(edges, turns, min_confidence, min_support)
+    believed = _bootstrap(materialize_as_table(_edges(mentions, known_values)), turns, min_confidence, min_support)
 
     spans = F.sort_array(F.collect_list(F.struct("kind_no", "start", "end", "confidence")))
     per_text = lookup_join(mentions, believed, ["value"]).groupBy("text_key").agg(spans.alias("spans"))
@@ -191,7 +196,8 @@ def redact(text: Column | str = "text", spans: Column | str = "spans") -> Column
     def cut(state: Column, span: Column) -> Column:
         between = F.substr(text, state["end"] + 1, span["start"] - state["end"])
         done = F.concat(state["done"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.when(span["end"] > state["end"], F.struct(done.alias("done"), span["end"].alias("end"))).otherwise(state)
+        advanced = F.struct(done.alias("done"), span["end"].alias("end"))
+        return F.when(span["end"] > state["end"], advanced).otherwise(state)
 
     ordered = F.array_sort(spans, lambda first, second: first["start"] - second["start"])
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("end"))

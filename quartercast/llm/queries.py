@@ -54,7 +54,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back as captures, and report how each page is stored."""
     archives = scratch_folder(spark, "archives")
     warc_files.write_archives(read_table(spark, folder, "pages"), archives, datetime.now(timezone.utc))
-    measured = F.struct(F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
+    size, digest = F.length("payload").cast("long"), F.sha2("payload", 256)
+    measured = F.struct(size.alias("payload_bytes"), digest.alias("payload_digest"))
     records = warc_files.read_records(spark, archives).withColumn("payload", measured).drop("target_uri", "date")
     captures = warc_captures.resolve_revisits(warc_captures.assemble_captures(records))
 
@@ -106,7 +107,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return personal_data.find_personal_data(_texts(spark, folder)).select(
         "doc_id",

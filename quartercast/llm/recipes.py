@@ -34,7 +34,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores. A large one has enough splits and is not shuffled."""
     least, most = SPREAD_BYTES
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if least <= estimated_bytes(rows) <= most and len(rows.inputFiles()) < cores else rows
+    is_narrow = least <= estimated_bytes(rows) <= most and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,13 +46,15 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityChain
     """The chain insult, contempt, toxic. `labels` has only the last; seed words divide it into the other two."""
     sample = labelled_sample(docs.select("doc_id", "text"), labels.select("doc_id", "toxic"), LABELLED_DOCUMENTS)
     categories = [*toxicity.SEED_WORDS, "toxic"]
-    return toxicity.fit_toxicity_chain(toxicity.with_seed_categories(sample), categories, max_documents=LABELLED_DOCUMENTS)
+    labelled = toxicity.with_seed_categories(sample)
+    return toxicity.fit_toxicity_chain(labelled, categories, max_documents=LABELLED_DOCUMENTS)
 
 
 def domain_model(docs: DataFrame, labels: DataFrame) -> mixing.DomainModel:
     """The domains are the languages of the documents labelled as good, and `NOISE` for those labelled as bad."""
-    sample = labelled_sample(docs.select("doc_id", "text", "lang"), labels.select("doc_id", "quality"), LABELLED_DOCUMENTS)
-    return mixing.fit_domain_model(sample.withColumn("domain", F.when(F.col("quality") > 0, F.col("lang")).otherwise(NOISE)))
+    texts, marks = docs.select("doc_id", "text", "lang"), labels.select("doc_id", "quality")
+    domain = F.when(F.col("quality") > 0, F.col("lang")).otherwise(NOISE)
+    return mixing.fit_domain_model(labelled_sample(texts, marks, LABELLED_DOCUMENTS).withColumn("domain", domain))
 
 
 def domain_weights(model: mixing.DomainModel) -> dict[str, float]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -29,7 +29,8 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
 
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer splits at white space and drops it, so that a text's ids are those of its words."""
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False) for text in [_SPACING_PROBE, *_SPACING_PROBE.split()])
+    probes = [_SPACING_PROBE, *_SPACING_PROBE.split()]
+    whole, *parts = (tokenizer.encode(probe, add_special_tokens=False) for probe in probes)
     return whole.ids == [token for part in parts for token in part.ids]
 
 
@@ -72,11 +73,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_token
         owners, numbers = np.repeat(np.arange(len(rows)), counts), batches.ranges(np.zeros_like(counts), counts)
         starts = numbers * max_tokens
         stops = np.minimum(starts + max_tokens, sizes[owners])
-        ids = [documents[owner][start * ID_BYTES : stop * ID_BYTES] for owner, start, stop in zip(owners, starts, stops)]
+        ids = [documents[owner][start:stop] for owner, start, stop in zip(owners, starts * ID_BYTES, stops * ID_BYTES)]
         columns = [rows["doc_id"].take(owners), numbers.astype(np.int32), starts, stops - starts, ids]
         return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    def cut_all(arrow_batches):
+    def cut_all(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         for batch in arrow_batches:
             sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()

@@ -125,7 +125,8 @@ def _telling_terms(sample: DataFrame, categories: int, folds: int, max_terms: in
     """The chosen terms, and `[category, left-out fold, term]` their log-count ratio, or 0 where not chosen."""
     tallies = _tallies(categories, folds)
     totals = sample.agg(tallies).first()[0]
-    counted = sample.select("fold", "labels", F.explode("terms").alias("term")).groupBy("term").agg(tallies.alias("all"))
+    occurrences = sample.select("fold", "labels", F.explode("terms").alias("term"))
+    counted = occurrences.groupBy("term").agg(tallies.alias("all"))
     rows = counted.select("term", F.posexplode("all").alias("fit", "tally")).select("term", "fit", "tally.*")
 
     def entropy(first: Column, second: Column) -> Column:
@@ -134,7 +135,8 @@ def _telling_terms(sample: DataFrame, categories: int, folds: int, max_terms: in
 
     ones, zeros = F.col("ones"), F.col("zeros")
     all_ones, all_zeros = (F.lit([total[name] for total in totals])[F.col("fit")] for name in ("ones", "zeros"))
-    g_statistic = 2 * (entropy(all_ones, all_zeros) - entropy(ones, zeros) - entropy(all_ones - ones, all_zeros - zeros))
+    given_the_term = entropy(ones, zeros) + entropy(all_ones - ones, all_zeros - zeros)
+    g_statistic = 2 * (entropy(all_ones, all_zeros) - given_the_term)
     prior = 1 / (all_ones + all_zeros + 1)
     ratio = F.log((ones / (all_ones + 1) + prior) / (zeros / (all_zeros + 1) + prior))
     chosen = (

@@ -20,8 +20,8 @@ COMPANIONS = {"request": "requests", "metadata": "metadata"}
 def _owners(records: DataFrame) -> DataFrame:
     """Per `record_id`, the answer (`capture_id`) that it is linked with directly, or else through one other record."""
     named = records.select("record_id", F.explode("concurrent_to").alias("other")).dropna()
-    both_ways = F.array(F.struct("record_id", "other"), F.struct(F.col("other").alias("record_id"), F.col("record_id").alias("other")))
-    links = named.select(F.inline(both_ways))
+    backwards = F.struct(F.col("other").alias("record_id"), F.col("record_id").alias("other"))
+    links = named.select(F.inline(F.array(F.struct("record_id", "other"), backwards)))
 
     def follow(open_links: DataFrame, reached: DataFrame) -> DataFrame:
         joined = lookup_join(open_links, reached.withColumnRenamed("record_id", "other"), ["other"], key_source=links)
@@ -40,7 +40,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     Each of these holds records as structs of all their columns, of which `record_id`, `record_type` and
     `concurrent_to` are needed. `response` is a response, revisit or resource record, and `capture_id` is its id. A
     request or metadata record that reaches several of them goes to the nearest, and then to the least id. One that
-    reaches none is a capture of its own with a null `response`. Records of other types, such as `warcinfo`, are left out.
+    reaches none is a capture of its own with a null `response`. Other types, such as `warcinfo`, are left out.
 
     A response that is stored twice gives two rows; repeated requests and metadata count once. Null ids link nothing.
     The records are saved once, so drop the columns that you do not need first.
@@ -49,12 +49,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     records = saved.select("record.record_id", "record.record_type", "record.concurrent_to", "record")
     kind = F.col("record_type")
 
+    def by_content(first: Column, second: Column) -> Column:
+        return (first["content"] > second["content"]).cast("int") - (first["content"] < second["content"]).cast("int")
+
     def of_kind(name: str) -> Column:
         return F.transform(F.filter("found", lambda entry: entry["record_type"] == name), lambda entry: entry["record"])
 
     companions = records.where(kind.isin(*COMPANIONS)).withColumn("content", F.xxhash64(F.to_json("record")))
     entries = F.collect_list(F.struct("record_type", "content", "record"))
-    in_order = F.array_sort(entries, lambda a, b: (a["content"] > b["content"]).cast("int") - (a["content"] < b["content"]).cast("int"))
+    in_order = F.array_sort(entries, by_content)
     gathered = materialize_as_table(
         companions.dropDuplicates(["record_id", "content"])
         .join(_owners(records), "record_id", "left")
@@ -63,7 +66,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .select("capture_id", "stray", *[of_kind(name).alias(column) for name, column in COMPANIONS.items()])
     )
 
-    answers = records.where(kind.isin(*ANSWERS)).select(F.col("record_id").alias("capture_id"), F.col("record").alias("response"))
+    answers = records.where(kind.isin(*ANSWERS)).selectExpr("record_id AS capture_id", "record AS response")
     captures = lookup_join(answers, gathered.where("stray IS NULL").drop("stray"), ["capture_id"], "left")
     strays = gathered.where("stray IS NOT NULL").withColumn("capture_id", F.col("stray.record_id")).drop("stray")
     complete = {column: F.coalesce(column, F.array()) for column in COMPANIONS.values()}
@@ -77,8 +80,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """
     captures = materialize_as_table(captures.drop("original"))
     is_revisit = F.col("response.record_type").eqNullSafe("revisit")
-    revisits = captures.where(is_revisit).select(F.col("response.refers_to").alias("capture_id"), F.struct("*").alias("row"))
-    wanted = lookup_join(captures.where(~is_revisit), revisits.select("capture_id").distinct(), ["capture_id"], "left_semi")
-    originals = wanted.select("capture_id", F.struct("response", "metadata").alias("original")).dropDuplicates(["capture_id"])
+    revisits = captures.where(is_revisit).selectExpr("response.refers_to AS capture_id", "struct(*) AS row")
+    stored = captures.where(~is_revisit).select("capture_id", F.struct("response", "metadata").alias("original"))
+    wanted = lookup_join(stored, revisits.select("capture_id").distinct(), ["capture_id"], "left_semi")
+    originals = wanted.dropDuplicates(["capture_id"])
     resolved = lookup_join(revisits, originals, ["capture_id"], "left").select("row.*", "original")
     return resolved.unionByName(captures.where(~is_revisit), allowMissingColumns=True)

@@ -57,8 +57,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     ).withColumn("digest", F.sha2("payload", 256))
 
     large = rows.where(F.length("payload") >= min_revisit_bytes)
-    repeated = large.groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("pages")).where("pages > 1")
-    joined = lookup_join(rows, materialize_as_table(repeated.drop("pages")), ["digest"], "left")
+    per_payload = large.groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("pages"))
+    repeated = materialize_as_table(per_payload.where("pages > 1").drop("pages"))
+    joined = lookup_join(rows, repeated, ["digest"], "left")
     return joined.withColumn("original", F.when(F.col("original") != F.col("page"), F.col("original")))
 
 
@@ -66,7 +67,8 @@ def _transactions(pages: DataFrame, captured_at: datetime, min_revisit_bytes: in
     """Three records per page: the response or revisit, then the request and the metadata that are concurrent to it."""
     page, uri, is_revisit = F.col("page"), F.col("page.uri"), F.isnotnull("original")
     host, target = (F.regexp_extract(uri, r"^[^:/]+://(?:[^/?#]*@)?([^/?#]*)/?([^#]*)", part) for part in (1, 2))
-    http_head = _lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http_head = _lines("HTTP/1.1 200 OK", http_fields)
     blocks = _with_originals(pages, min_revisit_bytes).withColumns(
         {
             "response": F.concat(http_head, F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))),
@@ -180,9 +182,11 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     streamed, so they may have any size; a plain file is read whole.
     """
     archive = F.col("_metadata.file_path").alias("archive")
-    streamed = spark.read.text(folder, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    separator = _RECORD_START.decode()
+    streamed = spark.read.text(folder, lineSep=separator, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     whole = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
-    chunks = streamed.select(archive, F.col("value").cast("binary").alias("chunk")).union(whole.select(archive, "content"))
+    chunks = streamed.select(archive, F.col("value").cast("binary").alias("chunk"))
+    chunks = chunks.union(whole.select(archive, "content"))
     return chunks.mapInArrow(_split_records, "header string, fields string, payload binary").select(
         field_value("header", "WARC-Record-ID").alias("record_id"),
         F.lower(field_value("header", "WARC-Type")).alias("record_type"),
