@@ -6,12 +6,15 @@ as Parquet to the cluster's shared folder and read back, so a lost executor neve
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.llm import jaccard_join, line_templates, mixing, recipes, toxicity
 from quartercast.llm.recipes import DOCUMENT_COLUMNS, read_table
 from quartercast.scratch import materialize_as_table
+from quartercast.session import create_session
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder with the documents and their labels")
+    parser.add_argument("--output", required=True, help="a new folder for the packing plan")
+    args = parser.parse_args()
+    run(create_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
