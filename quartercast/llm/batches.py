@@ -61,11 +61,10 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - starts_of(counts), counts)
 
 
-def distinct_pairs(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of small numbers, sorted."""
-    keys = np.sort(owners.astype(np.int64) << 32 | ids)
-    keys = keys[np.diff(keys, prepend=-1) != 0]
-    return keys >> 32, keys & 0xFFFFFFFF
+def distinct_pairs(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of small numbers, sorted, and how often each occurs."""
+    keys, counts = np.unique(owners.astype(np.int64) << 32 | ids, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, counts
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -142,7 +142,7 @@ def rows_to_verify(rows: pa.RecordBatch, plan: Comparison) -> pa.RecordBatch:
 def _verified_pairs(rows: pa.RecordBatch, plan: Comparison) -> Iterator[np.ndarray]:
     hashes, counts = _shingles(rows["text"], plan.shingle_words)
     encoded = pa.array(hashes).dictionary_encode()
-    owners, ids = batches.distinct_pairs(np.repeat(np.arange(len(rows)), counts), encoded.indices.to_numpy())
+    owners, ids, _ = batches.distinct_pairs(np.repeat(np.arange(len(rows)), counts), encoded.indices.to_numpy())
     sizes = np.bincount(owners)
     sets, is_own = np.split(ids, np.cumsum(sizes)[:-1]), np.zeros(len(encoded.dictionary), bool)
     for left, right in _surviving_pairs(rows, plan):

@@ -66,7 +66,7 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     lines = per_text.flatten()
     has_word = pc.match_substring_regex(lines, r"[^\x20\x09-\x0D]")
     owners = pc.list_parent_indices(per_text).filter(has_word).to_numpy()
-    distinct, _ = batches.distinct_pairs(owners, lines.filter(has_word).dictionary_encode().indices.to_numpy())
+    distinct, *_ = batches.distinct_pairs(owners, lines.filter(has_word).dictionary_encode().indices.to_numpy())
     return np.bincount(owners, minlength=len(texts)) - np.bincount(distinct, minlength=len(texts))
 
 

@@ -16,7 +16,7 @@ from quartercast.llm.frames import labelled_sample
 from quartercast.operators.skew import estimated_bytes
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-LABELLED_DOCUMENTS = 12_000  # the most that a model is fitted on
+LABELLED_DOCUMENTS = 20_000  # the most that a model is fitted on
 SPREAD_BYTES = (4 << 20, 64 << 20)  # tables of such a size are worth several tasks, but are often a single split
 
 NOISE = "noise"

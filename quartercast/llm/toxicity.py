@@ -1,9 +1,9 @@
 """Toxicity by a classifier chain (Read et al., 2011).
 
-Categories are predicted one after another by logistic models. Each sees which telling words and stems a text has, its
-length, and the probabilities of the categories before it. In training, those probabilities are out-of-fold: they come
-from models that saw the document neither in fitting nor in the choice of terms. A later model therefore trusts an
-earlier one only as far as it holds on new text.
+Categories are predicted one after another by logistic models. Each sees how dense the telling words and stems are in a
+text, its length, and the probabilities of the categories before it. In training, those probabilities are out-of-fold:
+they come from models that saw the document neither in fitting nor in the choice of terms. A later model therefore
+trusts an earlier one only as far as it holds on new text.
 
 Spark extracts the terms and counts them per category and fold. The bounded table of chosen terms per sampled document
 is all that the fits need.
@@ -11,7 +11,6 @@ is all that the fits need.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -45,15 +44,17 @@ class ToxicityChain(NamedTuple):
 
 
 class _Inputs(NamedTuple):
-    """What one link sees of several texts: text `owners[i]` has term `columns[i]`."""
+    """What one link sees of several texts: text `owners[i]` has term `columns[i]` with `strengths[i]`."""
 
     owners: np.ndarray
     columns: np.ndarray
+    strengths: np.ndarray
     dense: np.ndarray  # [text, input]: 1, the length, then the earlier probabilities
 
     def log_odds(self, weights: np.ndarray) -> np.ndarray:
         texts, width = self.dense.shape
-        return np.bincount(self.owners, weights[self.columns], texts) + (self.dense * weights[-width:]).sum(axis=1)
+        from_terms = np.bincount(self.owners, weights[self.columns] * self.strengths, texts)
+        return from_terms + (self.dense * weights[-width:]).sum(axis=1)
 
     def followed_by(self, probabilities: np.ndarray) -> _Inputs:
         return self._replace(dense=np.column_stack([self.dense, probabilities]))
@@ -66,22 +67,35 @@ def _words_and_terms(texts: pa.Array) -> tuple[batches.Words, pa.Array]:
     return words, pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, letters) for letters in STEM_LETTERS)])
 
 
-def _occurrences(words: batches.Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a term's number. Terms whose number is null are left out."""
+def _occurrences(words: batches.Words, numbers: pa.Array) -> pa.Array:
+    """Per text: the distinct `columns` of its terms, their `counts`, and `n_words`. Null `numbers` are left out."""
     per_word = numbers.fill_null(-1).to_numpy().reshape(len(STEM_LETTERS) + 1, -1)[:, words.ids]
-    return batches.distinct_pairs(np.broadcast_to(words.owners, per_word.shape)[per_word >= 0], per_word[per_word >= 0])
+    found = per_word >= 0
+    owners, columns, counts = batches.distinct_pairs(np.broadcast_to(words.owners, found.shape)[found], per_word[found])
+    sizes = np.bincount(owners, minlength=len(words.counts))
+    lists = {"columns": batches.as_lists(columns, sizes), "counts": batches.as_lists(counts, sizes)}
+    return batches.as_struct(**lists, n_words=words.counts)
 
 
-def _describe(texts: pa.Array) -> pa.Array:
+def _all_terms(texts: pa.Array) -> pa.Array:
     words, terms = _words_and_terms(texts)
     encoded = terms.dictionary_encode()
-    owners, numbers = _occurrences(words, encoded.indices)
-    distinct = batches.as_lists(encoded.dictionary.take(numbers), np.bincount(owners, minlength=len(texts)))
-    return batches.as_struct(terms=distinct, n_words=words.counts)
+    columns = _occurrences(words, encoded.indices).field("columns")
+    return pa.ListArray.from_arrays(columns.offsets, encoded.dictionary.take(columns.values))
 
 
-def _first_inputs(owners: np.ndarray, columns: np.ndarray, n_words: np.ndarray) -> _Inputs:
-    return _Inputs(owners, columns, np.column_stack([np.ones(len(n_words)), np.log1p(n_words) / 8]))
+def _count_chosen(texts: pa.Array, chosen: list[str]) -> pa.Array:
+    words, terms = _words_and_terms(texts)
+    return _occurrences(words, pc.index_in(terms, pa.array(chosen, pa.string())))
+
+
+def _first_inputs(occurrences: pa.Array) -> _Inputs:
+    """A term's strength is the root of its count per 300 words. A floor keeps a long text from hiding it altogether."""
+    columns, counts, n_words = occurrences.flatten()
+    owners, n_words = pc.list_parent_indices(columns).to_numpy(), n_words.to_numpy()
+    strengths = np.sqrt(300 * counts.flatten().to_numpy() / (n_words[owners] + 30) + 0.1)
+    dense = np.column_stack([np.ones(len(n_words)), np.log1p(n_words) / 8])
+    return _Inputs(owners, columns.flatten().to_numpy(), strengths, dense)
 
 
 def with_seed_categories(
@@ -125,7 +139,8 @@ def _telling_terms(sample: DataFrame, categories: int, folds: int, max_terms: in
     """The chosen terms, and `[category, left-out fold, term]` their log-count ratio, or 0 where not chosen."""
     tallies = _tallies(categories, folds)
     totals = sample.agg(tallies).first()[0]
-    occurrences = sample.select("fold", "labels", F.explode("terms").alias("term"))
+    terms = batches.map_texts(_all_terms, "array<string>")
+    occurrences = sample.select("fold", "labels", F.explode(terms).alias("term"))
     counted = occurrences.groupBy("term").agg(tallies.alias("all"))
     rows = counted.select("term", F.posexplode("all").alias("fit", "tally")).select("term", "fit", "tally.*")
 
@@ -155,8 +170,7 @@ def _telling_terms(sample: DataFrame, categories: int, folds: int, max_terms: in
 def _fit_link(inputs: _Inputs, labels: np.ndarray, ratios: np.ndarray, penalty: float) -> np.ndarray:
     """Logistic regression on the texts whose label is not NaN.
 
-    Terms are scaled by their log-count ratio (Wang and Manning, 2012). The penalty is a smoothed L1 norm, which leaves
-    the weight with the few terms that explain many documents.
+    Terms are scaled by their log-count ratio (Wang and Manning, 2012), so the L2 penalty spares the most telling ones.
     """
     known, targets = ~np.isnan(labels), np.nan_to_num(labels)
     scales = np.concatenate([ratios, [10.0, 1.0], np.full(inputs.dense.shape[1] - 2, 5.0)])
@@ -164,11 +178,12 @@ def _fit_link(inputs: _Inputs, labels: np.ndarray, ratios: np.ndarray, penalty:
     start[len(ratios)] = np.log((targets.sum() + 0.1) / (known.sum() - targets.sum() + 1))  # toxicity is rare
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds, sizes = inputs.log_odds(start + scaled * scales), np.hypot(scaled, 0.1)
+        log_odds = inputs.log_odds(start + scaled * scales)
         errors = known * (sigmoid(log_odds) - targets)
-        slope = np.append(np.bincount(inputs.columns, errors[inputs.owners], len(ratios)), errors @ inputs.dense)
+        term_slope = np.bincount(inputs.columns, errors[inputs.owners] * inputs.strengths, len(ratios))
+        slope = np.append(term_slope, np.einsum("t,ti->i", errors, inputs.dense))
         loss = (np.logaddexp(0, log_odds) - targets * log_odds)[known].sum()
-        return loss + penalty * (sizes - 0.1).sum(), slope * scales + penalty * scaled / sizes
+        return loss + penalty / 2 * scaled @ scaled, slope * scales + penalty * scaled
 
     return start + minimize(objective, len(scales)) * scales
 
@@ -177,7 +192,7 @@ def fit_toxicity_chain(
     labelled: DataFrame,
     categories: Sequence[str],
     *,
-    max_documents: int = 12_000,
+    max_documents: int = 20_000,
     max_terms: int = 1_000,
     folds: int = 3,
     penalty: float = 1.0,
@@ -191,16 +206,14 @@ def fit_toxicity_chain(
     marks = F.array(*[F.max(F.col(name).cast("int")) > 0 for name in categories])
     distinct = labelled.groupBy(text_or_empty().alias("text")).agg(marks.alias("labels"))
     keyed = distinct.withColumns({"key": text_key(), "fold": F.pmod(F.xxhash64("text"), F.lit(folds))})
-    described = with_fields(keyed, batches.map_texts(_describe, "terms array<string>, n_words long"))
-    described = materialize_as_table(described.drop("text"))
-    sample = described.join(F.broadcast(described.select("key").orderBy("key").limit(max_documents)), "key")
+    saved = materialize_as_table(keyed)
+    sample = saved.join(F.broadcast(saved.select("key").orderBy("key").limit(max_documents)), "key")
     terms, ratios = _telling_terms(sample, len(categories), folds, max_terms)
 
-    chosen = F.from_json(F.lit(json.dumps(terms)), "array<string>")
-    table = sample.withColumn("terms", F.array_intersect(chosen, "terms")).toArrow().sort_by("key")
-    owners = pc.list_parent_indices(table["terms"]).to_numpy()
-    columns = pc.index_in(pc.list_flatten(table["terms"]), pa.array(terms, pa.string())).to_numpy()
-    inputs = _first_inputs(owners, columns, table["n_words"].to_numpy())
+    occurrences_type = "columns array<long>, counts array<long>, n_words long"
+    occurrences = batches.map_texts(lambda texts: _count_chosen(texts, terms), occurrences_type)
+    table = sample.withColumn("occurrences", occurrences).drop("text").toArrow().sort_by("key")
+    inputs = _first_inputs(table["occurrences"].combine_chunks())
     labels = pc.list_flatten(table["labels"]).cast(pa.float64()).to_numpy().reshape(-1, len(categories))
 
     links = []
@@ -218,9 +231,7 @@ def fit_toxicity_chain(
 
 def _verdict(chain: ToxicityChain, threshold: float) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
-        words, terms = _words_and_terms(texts)
-        owners, columns = _occurrences(words, pc.index_in(terms, pa.array(chain.terms, pa.string())))
-        inputs = _first_inputs(owners, columns, words.counts)
+        inputs = _first_inputs(_count_chosen(texts, chain.terms))
         for weights in chain.links:
             inputs = inputs.followed_by(sigmoid(inputs.log_odds(weights)))
         probabilities = inputs.dense[:, -len(chain.links) :].T
