@@ -1,11 +1,13 @@
 """Per-company sales analytics and forecasting on Apache Spark.
 
-The weekly routine is `refresh_windows`, `train_company_models` and `weekly_forecast`.
+`cold_start` sets everything up and `weekly_run` is the routine. Their steps are `refresh_windows`,
+`train_company_models` and `weekly_forecast`.
 """
 
 from quartercast.plans.forecast import export_weekly_forecast, weekly_forecast
 from quartercast.plans.refresh import refresh_windows
 from quartercast.plans.search import resume_model_search, train_company_models
+from quartercast.plans.weekly import cold_start, weekly_run
 from quartercast.session import create_session
 from quartercast.settings import Calendar, SearchGrid
 from quartercast.sources.registry import Registry
@@ -19,10 +21,12 @@ __all__ = [
     "Tables",
     "Warehouse",
     "WindowStore",
+    "cold_start",
     "create_session",
     "export_weekly_forecast",
     "refresh_windows",
     "resume_model_search",
     "train_company_models",
     "weekly_forecast",
+    "weekly_run",
 ]

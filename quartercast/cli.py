@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.errors import JobError, NoTrialsError
 from quartercast.operators.search_reports import search_progress
-from quartercast.plans import forecast, refresh, retraining, search, validate, versions
-from quartercast.queries import CANDIDATE_VERSION, RUN_DATE, forecasts, sales, streams, training, trials, windows
+from quartercast.plans import compaction, forecast, refresh, retraining, search, validate, versions, weekly
+from quartercast.queries import CANDIDATE_VERSION, RUN_DATE, forecasts, runs, sales, streams, training, trials, windows
 from quartercast.session import create_session
 from quartercast.settings import DEFAULT_GRID, MIN_ACTIVE_DAYS, VERSION_FORMAT, Calendar, SearchGrid, version_name
 from quartercast.sources import files, schemas
@@ -32,7 +32,7 @@ REPORT_ROWS = 1000
 
 QUERIES = {
     name: query
-    for module in (sales, windows, trials, forecasts, training, streams)
+    for module in (sales, windows, trials, forecasts, training, runs, streams)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -70,10 +70,10 @@ OPTIONS = {
     "only_missing": {"--only-missing": {"action": "store_true", "help": "fit just the unscored trials"}},
     "version": {"--version": {"type": _version, "required": True, "help": "a model version, MM_DD_YYYY"}},
     "files": {"--files": {"required": True, "help": "the folder of the files to import"}},
+    "tables": {"--tables": {"required": True, "help": "a folder of Parquet tables"}},
     "output": {"--output": {"required": True, "help": "the folder to write to"}},
     "query": {
         "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
-        "--tables": {"required": True, "help": "a folder of Parquet tables"},
         "--state": {"help": "where a query that saves something keeps it, so that a later run can go on from there"},
         "--run-date": {"type": _day, "help": f"for queries that depend on a date; {RUN_DATE} by default"},
         "--candidate": {"type": _version, "help": f"the version to merge or publish; {CANDIDATE_VERSION} by default"},
@@ -117,6 +117,12 @@ def _grid(args: Namespace) -> SearchGrid:
     return SearchGrid(tuple(args.look_backs), tuple(args.epochs), tuple(args.batch_sizes))
 
 
+def _run_arguments(spark: SparkSession, args: Namespace) -> tuple:
+    inputs = _warehouse(spark, args), _public_domains(spark, args)
+    state = _store(spark, args), Registry(spark, args.registry), args.output
+    return *inputs, *state, Calendar(args.run_date, args.anchor), args.min_days
+
+
 @command("validate", "warehouse", "output")
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check the warehouse tables and write the failing rows aside."""
@@ -146,6 +152,18 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     print(forecast.export_weekly_forecast(stored, registry, args.output, datetime.now(), fallback))
 
 
+@command("weekly", "warehouse", "store", "registry", "output", "run_date", "eligibility")
+def _weekly(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the window store, then forecast from it and export a new CSV snapshot."""
+    weekly.weekly_run(*_run_arguments(spark, args))
+
+
+@command("cold-start", "warehouse", "store", "registry", "output", "run_date", "eligibility", "grid")
+def _cold_start(spark: SparkSession, args: Namespace) -> None:
+    """Set up from the warehouse alone: build the store, train and publish, and export the first forecast."""
+    weekly.cold_start(*_run_arguments(spark, args), _grid(args))
+
+
 @command("extend-grid", "store", "registry", "grid")
 def _extend_grid(spark: SparkSession, args: Namespace) -> None:
     """Add the missing trials of new companies to the current version."""
@@ -211,6 +229,19 @@ def _import_windows(spark: SparkSession, args: Namespace) -> None:
     refresh.import_window_files(read_file_bodies(spark, args.files), _store(spark, args), args.output)
 
 
+@command("compact", "tables", "files", "output")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a folder's window store and untidy CSV window files into a new store with one amount per window."""
+    stored = Tables(spark, args.tables).read("window_store")
+    compaction.compact_window_store(stored, read_file_bodies(spark, args.files), args.output)
+
+
+@command("import-trials", "files", "registry", "version")
+def _import_trials(spark: SparkSession, args: Namespace) -> None:
+    """Load a CSV trial table as a new version. Publish it, and the resume command goes on from it."""
+    versions.import_trial_file(Registry(spark, args.registry), args.files, args.version)
+
+
 @command("export-trials", "registry", "output")
 def _export_trials(spark: SparkSession, args: Namespace) -> None:
     """Write the current version's trial table as CSV."""
@@ -218,7 +249,7 @@ def _export_trials(spark: SparkSession, args: Namespace) -> None:
     write_trial_file(registry.read_trials(forecast.trained_version(registry)), args.output)
 
 
-@command("query", "query", "output")
+@command("query", "query", "tables", "output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and write its result as Parquet."""
     query = QUERIES[args.name]

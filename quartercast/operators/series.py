@@ -32,6 +32,7 @@ class Series:
 
     Columns of `blocks`:
         company, length, lo, span: whose series it is, its number of rows and its min-max scaler.
+        newest_end: the end of its latest window.
         first_row, last_row: the positions in the series, from 1, of the rows that this block owns.
         rows: those rows, as structs.
         amounts: their amounts as doubles, after up to `lead_in` earlier amounts.
@@ -144,7 +145,8 @@ def _split_blocks(rows: DataFrame, order: list[str], block_rows: int) -> DataFra
 
 
 def _extents() -> list[Column]:
-    return [F.count("*").alias("length"), F.min("amount").alias("lo"), F.max("amount").alias("hi")]
+    amounts = F.min("amount").alias("lo"), F.max("amount").alias("hi")
+    return [F.count("*").alias("length"), F.max("window_end").alias("newest_end"), *amounts]
 
 
 def _describe(packed: DataFrame) -> DataFrame:
@@ -153,6 +155,7 @@ def _describe(packed: DataFrame) -> DataFrame:
     blocks = packed.select(
         "company",
         "length",
+        "newest_end",
         lo.alias("lo"),
         value_span(lo, hi).alias("span"),
         first_row.alias("first_row"),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quartercast.errors import VersionExistsError
 from quartercast.operators.search_reports import revision_history
-from quartercast.operators.trials import extend_trials, merge_scores, trial_grid
+from quartercast.operators.trials import extend_trials, is_scored, merge_scores, trial_grid
 from quartercast.operators.windows import distinct_companies
 from quartercast.settings import DEFAULT_GRID, SCORES, TRIAL_KEY, WEIGHTS, SearchGrid
+from quartercast.sources.csv_layouts import read_trial_file
 from quartercast.sources.registry import Registry
 
 
@@ -21,13 +22,27 @@ def import_registry(registry: Registry, pointer: DataFrame, trials: DataFrame, m
     registry.write_pointer(pointer)
 
 
+def import_trial_file(registry: Registry, path: str, version: str) -> DataFrame:
+    """Load a CSV trial table, without any model, as a new version. Publish it to resume the search from it.
+
+    Returns the trials as read back, with their `row_no` in the file and whether a resumed search `is_due` to run them.
+    """
+    numbered = read_trial_file(registry.spark, path, numbered=True)
+    registry.claim(version, "import-trials")
+    registry.write_trials(numbered, version)
+    first_due = numbered.where(~is_scored()).agg(F.min("row_no")).first()[0] or 1
+    places = numbered.select(*TRIAL_KEY, "row_no", (F.col("row_no") >= first_due).alias("is_due"))
+    saved = registry.read_trials(version)
+    return saved.join(places, TRIAL_KEY).select(*saved.columns, "row_no", "is_due")
+
+
 def publish_version(registry: Registry, version: str, trials: DataFrame, models: DataFrame) -> DataFrame:
     """Save a candidate's models and trials, then point at it. Returns the pointer's history as read back.
 
     A stop before the last step leaves the old version current, and publishing again completes the work.
     """
     saved = registry.read_models(version).select(*TRIAL_KEY, F.struct(*WEIGHTS).alias("saved"))
-    # A version that a fitting job opened takes no models from elsewhere, not even for trials that it has yet to fit.
+    # A version that another job opened takes no models from elsewhere, not even for trials that it has yet to fit.
     compared = models.join(saved, TRIAL_KEY, "left" if registry.owner(version) else "inner")
     if not compared.where(~F.struct(*WEIGHTS).eqNullSafe(F.col("saved"))).isEmpty():
         raise VersionExistsError(f"model version {version} already holds other weights for some of these trials")

@@ -12,7 +12,7 @@ from quartercast.learning.fitting import evaluate_models
 from quartercast.operators import forecast, samples, series
 from quartercast.plans.forecast import current_winners, deployed_models, export_weekly_forecast, weekly_forecast
 from quartercast.queries import RUN_DATE
-from quartercast.queries.inputs import catalog, current_trials, stored_windows
+from quartercast.queries.inputs import catalog, current_trials, money_as_double, stored_windows
 from quartercast.scratch import scratch_folder
 from quartercast.settings import DEFAULT_GRID, SAMPLE_COUNTS, SCORES, TRIAL_KEY, VERSIONED_TRIAL_KEY
 from quartercast.sources.csv_layouts import read_forecast
@@ -104,6 +104,12 @@ def export_forecast(
     return read_forecast(spark, snapshot)
 
 
+def forecast_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """The weeks in which a company's trailing quarter fell far below or rose far above its forecast."""
+    compared = series.forecast_series(stored_windows(spark, folder))
+    return money_as_double(forecast.forecast_alarms(compared, deployed_models(catalog(spark, folder))))
+
+
 def forecast_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each company gets a forecast and, if not, why; the export shows only zeros."""
     source = catalog(spark, folder)

@@ -115,6 +115,16 @@ SELECT company, count(*) AS fitted_rows, sqrt(avg(error * error)) AS rmse, avg(a
 FROM errors GROUP BY company
 """
 
+FORECAST_ALARMS = f"""
+SELECT company, row_no, window_end, amount::DOUBLE AS amount, predicted_amount, test_rmse,
+       (amount::DOUBLE - predicted_amount) / test_rmse AS deviation,
+       CASE WHEN deviation < 0 THEN 'drop' ELSE 'surge' END AS direction,
+       window_end = max(window_end) OVER (PARTITION BY company) AS is_latest
+FROM ({FITTED_HISTORY}) h JOIN ({LOAD_MODELS}) m USING (company)
+WHERE test_rmse > 0
+QUALIFY row_no > look_back AND count(*) OVER (PARTITION BY company) > 10 AND abs(deviation) > 3
+"""
+
 FORECAST_COVERAGE = f"""
 WITH companies AS (SELECT company FROM window_store UNION SELECT company FROM ({READ_TRIALS})),
 counted AS (

@@ -9,12 +9,26 @@ from quartercast.scratch import scratch_folder
 from quartercast.sources import files
 from quartercast.sources.registry import ModelCatalog, Registry, TableCatalog
 from quartercast.sources.tables import Tables
+from quartercast.sources.window_store import WindowStore
 
 
 def stored_windows(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read("window_store")
 
 
+def working_store(spark: SparkSession, folder: str, output: str | None) -> WindowStore:
+    """The store at `output`. A new one starts as a copy of the folder's."""
+    store = WindowStore(spark, output or scratch_folder(spark, "windows"))
+    if not files.exists(spark, store.path):
+        stored_windows(spark, folder).write.parquet(store.path)
+    return store
+
+
+def money_as_double(rows: DataFrame) -> DataFrame:
+    """Exact amounts as floating point, for a result that is only reported."""
+    return rows.withColumns({name: rows[name].cast("double") for name, kind in rows.dtypes if "decimal" in kind})
+
+
 def catalog(spark: SparkSession, folder: str) -> ModelCatalog:
     """The folder's `registry`, if the jobs keep one there; otherwise its flat trial, model and pointer tables."""
     registry = Registry(spark, f"{folder}/registry")

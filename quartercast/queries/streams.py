@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quartercast.queries import RUN_DATE
+from quartercast.queries.inputs import money_as_double
 from quartercast.scratch import scratch_folder
+from quartercast.settings import Calendar
 from quartercast.sources.tables import Tables
+from quartercast.streaming.closed_windows import ClosingWindows
 from quartercast.streaming.eligibility import EligibilityWatch
 from quartercast.streaming.leaders import LeaderBoard
 
@@ -31,3 +37,14 @@ def stream_newly_eligible_companies(spark: SparkSession, folder: str, output: st
     )
     watch.follow(tables.stream("product_sales")).trigger(availableNow=True).start().awaitTermination()
     return watch.notices().union(watch.waiting())
+
+
+def stream_closed_windows(
+    spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every company's trailing quarters as they closed, and what came too late for them, kept at `output`."""
+    tables = Tables(spark, folder)
+    static = map(tables.read, ("sales_orders", "billing_accounts", "domain_industry", "public_domains"))
+    windows = ClosingWindows(*static, output or scratch_folder(spark, "closed-windows"), Calendar(run_date))
+    windows.follow(tables.stream("product_sales")).trigger(availableNow=True).start().awaitTermination()
+    return money_as_double(windows.read())

@@ -2,6 +2,7 @@
 
 from quartercast.queries.sales_sql import COMPANY_LINES
 from quartercast.queries.trials_sql import WINNERS_BY_VERSION
+from quartercast.queries.windows_sql import CALENDAR
 
 STREAM_BEST_TRIALS = f"""
 SELECT c.*, look_back, epochs, batch_size, test_rmse
@@ -21,3 +22,11 @@ moments AS (
 SELECT company, eligible_at, count(*) AS active_days
 FROM moments JOIN days USING (company) WHERE known_at <= eligible_at GROUP BY ALL
 """
+
+STREAM_CLOSED_WINDOWS = f"""
+SELECT company, window_start, window_end,
+       coalesce(sum(final_price) FILTER (loaded_at::DATE <= window_end), 0)::DOUBLE AS amount,
+       coalesce(sum(final_price) FILTER (loaded_at::DATE > window_end), 0)::DOUBLE AS late_amount
+FROM ({COMPANY_LINES}) l JOIN ({CALENDAR}) c ON sale_date > window_start AND sale_date < window_end
+GROUP BY ALL
+"""

@@ -11,7 +11,9 @@ from quartercast.operators.windows import distinct_companies
 from quartercast.plans import forecast, versions
 from quartercast.queries import CANDIDATE_VERSION
 from quartercast.queries.inputs import catalog, current_trials, open_registry, stored_windows, working_registry
+from quartercast.scratch import scratch_folder
 from quartercast.settings import TRIAL_KEY, VERSIONED_TRIAL_KEY, WEIGHTS
+from quartercast.sources.csv_layouts import write_trial_file
 
 
 def trial_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +86,18 @@ def write_trials(spark: SparkSession, folder: str, output: str | None = None) ->
     return registry.read_trials()
 
 
+def import_trial_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every version's trials, written as CSV under `output` and loaded from there into a registry without models."""
+    all_trials, output = catalog(spark, folder).read_trials(), output or scratch_folder(spark, "trial-files")
+    registry = open_registry(spark, f"{output}/registry")
+    loaded = all_trials.limit(0).withColumns({"row_no": F.lit(0).cast("long"), "is_due": F.lit(False)})
+    for (version,) in all_trials.select("model_version").distinct().collect():
+        path = f"{output}/csv/{version}"
+        write_trial_file(all_trials.where(F.col("model_version") == version), path)
+        loaded = loaded.unionByName(versions.import_trial_file(registry, path, version))
+    return loaded
+
+
 def write_models(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """All models, saved once per trial key to the registry at `output` and read back."""
     registry = open_registry(spark, output)

@@ -24,6 +24,11 @@ SELECT {TRIAL_KEY}, train_rmse IS NULL AS unscored, row_number() OVER (ORDER BY
 FROM ordered WHERE place >= (SELECT coalesce(min(place), 1) FROM ordered WHERE train_rmse IS NULL)
 """
 
+IMPORT_TRIAL_TABLES = f"""
+SELECT *, row_no >= coalesce(min(row_no) FILTER (train_rmse IS NULL) OVER (PARTITION BY model_version), 1) AS is_due
+FROM (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY {TRIAL_KEY}) AS row_no FROM search_trials)
+"""
+
 WINNERS_BY_VERSION = f"""
 SELECT * FROM search_trials WHERE train_rmse IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY model_version, company ORDER BY {_BEST_FIRST}) = 1

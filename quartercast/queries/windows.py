@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.operators import sketches, store_reports, windows
-from quartercast.plans import refresh
+from quartercast.plans import compaction, refresh
 from quartercast.queries import RUN_DATE
-from quartercast.queries.inputs import stored_windows
+from quartercast.queries.inputs import money_as_double, stored_windows, working_store
 from quartercast.queries.sales import active_companies, daily_sales
 from quartercast.scratch import scratch_folder
 from quartercast.settings import Calendar
-from quartercast.sources import files, window_files
+from quartercast.sources import window_files
 from quartercast.sources.tables import Tables
 from quartercast.sources.window_store import WindowStore
 
@@ -60,10 +60,7 @@ def refresh_windows(
     spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The store after the weekly refresh. A new `output` starts as a copy of the folder's store."""
-    tables = Tables(spark, folder)
-    store = WindowStore(spark, output or scratch_folder(spark, "windows"))
-    if not files.exists(spark, store.path):
-        store.append(tables.read("window_store"))
+    tables, store = Tables(spark, folder), working_store(spark, folder, output)
     return refresh.refresh_windows(tables.warehouse(), tables.read("public_domains"), store, Calendar(run_date))
 
 
@@ -98,6 +95,13 @@ def union_windows(spark: SparkSession, folder: str) -> DataFrame:
     return windows.union_windows(stored_windows(spark, folder), read_windows(spark, folder))
 
 
+def compact_window_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The store and the raw CSV files merged into a new store under `output`, and where each amount came from."""
+    bodies, target = Tables(spark, folder).read("window_files"), output or scratch_folder(spark, "compacted")
+    merged = compaction.compact_window_store(stored_windows(spark, folder), bodies, target, window_files.WINDOW_PREFIX)
+    return money_as_double(merged)
+
+
 def project_series(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rows that have an amount, in the columns that modelling needs."""
     return windows.project_series(stored_windows(spark, folder))

@@ -137,3 +137,17 @@ SELECT f.company, f.window_end AS first_end, l.window_end AS last_end,
        (l.window_end - f.window_end) // 7 + 1 AS week_count, l.came_back
 FROM firsts f ASOF JOIN lasts l ON f.company = l.company AND f.window_end <= l.window_end
 """
+
+COMPACT_WINDOW_STORE = f"""
+WITH candidates AS (
+    SELECT *, 'store' AS origin FROM window_store WHERE amount IS NOT NULL
+    UNION ALL BY NAME
+    SELECT company, try_cast(days[1] AS DATE) AS window_start, try_cast(days[2] AS DATE) AS window_end,
+           try_cast(amount AS DECIMAL(38, 2)) AS amount, 'file' AS origin, file_key, line_no
+    FROM ({PARSED_WINDOW_LINES}) WHERE reason IS NULL AND amount <> ''
+)
+SELECT company, window_start, window_end, amount::DOUBLE AS amount, origin,
+       count(*) OVER same AS merged_rows, count(DISTINCT amount) OVER same - 1 AS overruled_amounts
+FROM candidates WINDOW same AS (PARTITION BY company, window_start, window_end)
+QUALIFY row_number() OVER (same ORDER BY origin DESC, written_at DESC, file_key DESC, line_no DESC, amount DESC) = 1
+"""

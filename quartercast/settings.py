@@ -10,6 +10,7 @@ from itertools import product
 MIN_ACTIVE_DAYS = 700  # days with a sale before a company gets windows and a model
 MIN_BACKLOG = 10  # missing windows before a refresh computes them
 MIN_OBSERVATIONS = 10  # compared quarters before a company gets a forecast
+ALARM_DEVIATION = 3  # test errors between an amount and its prediction before it raises an alarm
 
 # Shared mail and billing domains, which are not companies. Used where no table lists them.
 PUBLIC_DOMAINS = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Mapping
 from datetime import datetime
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from quartercast.errors import SchemaError
+from quartercast.operators.skew import number_rows
 from quartercast.settings import TRIAL_KEY
 from quartercast.sources import files, schemas
 
@@ -35,7 +38,9 @@ FORECAST_LAYOUT = {
 
 # Quotes are doubled as in RFC 4180, and padding is part of a company's name.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
+TRIALS_PER_FILE = 20_000_000
 ALL_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", **files.ALLOW_COLONS}
 
 
@@ -48,21 +53,39 @@ def write_csv(rows: DataFrame, layout: Mapping[str, str], path: str, mode: str =
 def read_csv(spark: SparkSession, layout: Mapping[str, str], schema: StructType, path: str) -> DataFrame:
     """Read every `*.csv` under `path`. Another header or a malformed field fails the job."""
     file_schema = StructType([StructField(header, schema[column].dataType) for header, column in layout.items()])
-    strict = {"enforceSchema": False, "mode": "FAILFAST"}
-    reader = spark.read.schema(file_schema).options(**_DIALECT, **ALL_CSV_FILES, **strict, multiLine=True)
+    reader = spark.read.schema(file_schema).options(**_DIALECT, **ALL_CSV_FILES, **_STRICT, multiLine=True)
     rows = reader.csv(path).toDF(*layout.values())
     # An e-mail that ends in "@" gives the empty company, which the reader would turn into null.
     return rows.select([name for name in schema.names if name in layout.values()]).fillna("", "company")
 
 
-def read_trial_file(spark: SparkSession, path: str) -> DataFrame:
-    """The trial table of one version from CSV."""
-    return read_csv(spark, TRIAL_LAYOUT, schemas.SEARCH_TRIALS, path)
+def read_trial_file(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:
+    """The trial table of one version from a CSV file, or from the files of a folder in the order of their names.
+
+    Columns are found by name, and `SchemaError` tells if one is missing or there is no file. With `numbered`, `row_no`
+    is each trial's position, from 1.
+    """
+    options = {**_DIALECT, **ALL_CSV_FILES, **_STRICT, "multiLine": True}
+    if not (files.exists(spark, path) and spark.read.options(**options).text(path).inputFiles()):
+        raise SchemaError(f"there is no trial table at {path}")
+    raw = spark.read.options(**options).csv(path)
+    if missing := [header for header in TRIAL_LAYOUT if header not in raw.columns]:
+        raise SchemaError(f"the trial table at {path} lacks the columns {missing}")
+
+    declared = schemas.SEARCH_TRIALS
+    typed = [raw[header].cast(declared[name].dataType).alias(name) for header, name in TRIAL_LAYOUT.items()]
+    position = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("line")).alias("position")
+    trials = raw.select(*typed, position).fillna("", "company")
+    return (number_rows(trials, ["position"], "row_no") if numbered else trials).drop("position")
 
 
 def write_trial_file(trials: DataFrame, path: str) -> None:
-    """Write the trial table of one version as CSV, in the order of the search."""
-    write_csv(trials.orderBy(*TRIAL_KEY), TRIAL_LAYOUT, path)
+    """Write the trial table of one version as CSV, in the order of the search, to a new folder.
+
+    That is one file, unless the table is too large for one task. Its parts are then sorted in the order of their names.
+    """
+    parts = max(1, math.ceil(trials.count() / TRIALS_PER_FILE))
+    write_csv(trials.repartitionByRange(parts, *TRIAL_KEY).sortWithinPartitions(*TRIAL_KEY), TRIAL_LAYOUT, path)
 
 
 def export_forecast(

@@ -95,7 +95,7 @@ class Registry(ModelCatalog):
         return bool(self._version_folders("trials", version))
 
     def owner(self, version: str) -> str | None:
-        """The job that opened the version to fit models, if one did."""
+        """The job that has claimed the version, if one has."""
         marks = files.matching_paths(self.spark, f"{self.root}/owners/model_version={version}/*")
         return basename(marks[0]) if marks else None
 

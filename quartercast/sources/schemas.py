@@ -53,6 +53,7 @@ PUBLIC_DOMAINS = struct(domain=TEXT)
 WINDOW_STORE = struct(**_WINDOW_KEY, amount=PRICE, written_at=MOMENT)
 WINDOWS = struct(**_WINDOW_KEY, amount=TOTAL)
 WINDOW_FILES = struct(file_key=TEXT, body=TEXT)
+WINDOW_PARTS = struct(**_WINDOW_KEY, amount=TOTAL, late_amount=TOTAL, batch_id=LONG)
 FORECAST = struct(**_WINDOW_KEY, amount=TOTAL, amount_lag=TOTAL, change_ratio=DOUBLE, predicted_amount=DOUBLE)
 
 SEARCH_TRIALS = struct(**_TRIAL_KEY, **_SCORES)

@@ -38,8 +38,15 @@ class WindowStore:
 
     def append(self, windows: DataFrame) -> None:
         """Add rows as new files, creating the store if need be."""
+        self._write(windows, "append")
+
+    def create(self, windows: DataFrame) -> None:
+        """Write a store that must not exist yet."""
+        self._write(windows, "error")
+
+    def _write(self, windows: DataFrame, mode: str) -> None:
         if self.file_format == "csv":
-            write_csv(windows, WINDOW_LAYOUT, self.path, "append")
+            write_csv(windows, WINDOW_LAYOUT, self.path, mode)
         else:
             stamped = windows.withColumn("written_at", F.localtimestamp())
-            stamped.to(schemas.WINDOW_STORE).write.parquet(self.path, "append")
+            stamped.to(schemas.WINDOW_STORE).write.parquet(self.path, mode)

@@ -49,10 +49,22 @@ def test_refresh_train_forecast_retrain_and_roll_back(spark, awkward, registry,
     run("export-trials", *models, "--output", tmp_path / "trials")
     assert_same(read_trial_file(spark, str(tmp_path / "trials")), registry.read_trials("09_14_2022"))
 
+    run("import-trials", "--files", tmp_path / "trials", *models, "--version", "10_04_2022")
+    assert_same(registry.read_trials("10_04_2022").drop("model_version"), registry.read_trials("09_14_2022"))
+
     run("status", *models)
     assert "10_03_2022" in capsys.readouterr().out
 
 
+def test_a_cold_start_and_a_later_weekly_run(spark, awkward, registry, tmp_path):
+    state = ["--warehouse", awkward, "--store", tmp_path / "store", "--registry", registry.root]
+    run("cold-start", *state, *SMALL_GRID, "--output", tmp_path / "first", "--run-date", "2022-08-17")
+    run("weekly", *state, "--output", tmp_path / "later", "--run-date", "2022-09-14")
+    for exports, next_end in (("first", date(2022, 8, 24)), ("later", date(2022, 9, 21))):
+        future = read_forecast(spark, str(tmp_path / exports)).where("amount IS NULL")
+        assert rows_of(future, "window_end") == [(next_end,)] * 3
+
+
 def test_refresh_from_sources_in_another_format_and_naming(spark, awkward, tmp_path):
     sources = {}
     for name in WAREHOUSE_TABLES:

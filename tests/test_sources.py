@@ -15,7 +15,7 @@ from quartercast.sources.csv_layouts import export_forecast, read_trial_file
 from quartercast.sources.tables import read_source
 from quartercast.sources.window_store import WindowStore
 from tests.awkward_tables import HEADER
-from tests.building import money, write_parquet, write_tables
+from tests.building import frame, money, write_parquet, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
