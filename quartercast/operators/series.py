@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.measures import scale, value_span
 from quartercast.operators.skew import lookup_join, number_large_groups, salted_join
 from quartercast.operators.windows import dedupe_rows, pair_counts, prior_quarter, prior_quarter_in_place
-from quartercast.scratch import materialize
+from quartercast.scratch import materialize, materialize_as_table
 from quartercast.session import task_count
 from quartercast.settings import MIN_OBSERVATIONS
 
@@ -117,7 +117,7 @@ def _pack(short: DataFrame, long: DataFrame | None, order: list[str], block_rows
     blocks = _whole_blocks(short, order)
     if long is None:
         return Series(blocks, is_split=False)
-    blocks = materialize(blocks.unionByName(_split_blocks(long, order, block_rows)))
+    blocks = materialize_as_table(blocks.unionByName(_split_blocks(long, order, block_rows)))
     return Series(blocks, is_split=True, block_rows=block_rows, lead_in=block_rows)
 
 

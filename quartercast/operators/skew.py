@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.scratch import materialize
+from quartercast.scratch import materialize_as_table
 from quartercast.session import shuffle_width
 
 MAX_HOT_KEYS = 1000  # a key is hot if it holds a thousandth of the rows
@@ -84,10 +84,10 @@ def lookup_join(
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in `order` without moving them into one partition.
 
-    Ranges are sorted in parallel and checkpointed, which fixes each row's place in its range. Only the size
+    Ranges are sorted in parallel and saved, which fixes each row's place in its range. Only the size
     of each range is collected.
     """
-    ranges = materialize(
+    ranges = materialize_as_table(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
