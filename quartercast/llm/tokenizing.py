@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,11 @@ from quartercast.llm import batches
 SEQUENCE_TOKENS = 4096
 ID_BYTES = 4
 REMEMBERED_WORDS = 500_000  # per Python worker; about 80 MB
-_SPACING_PROBE = " Two  words,\tthen\n\nit's 12 3 more . "
+REMEMBERED_LENGTH = 40
+
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?#*$%&]*)")
+_PROBE = f" Two  words,\tthen\n\nit's 12 3 more . {_LETTERS}.,;:!?#*$%& "
 
 
 def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
@@ -27,22 +31,43 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
     return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at white space and drops it, so that a text's ids are those of its words."""
-    probes = [_SPACING_PROBE, *_SPACING_PROBE.split()]
-    whole, *parts = (tokenizer.encode(probe, add_special_tokens=False) for probe in probes)
-    return whole.ids == [token for part in parts for token in part.ids]
+class _WordEncoder:
+    """Tokenizes word by word, for a tokenizer that splits at white space and drops it. That is several times faster.
 
+    A word that was met before is looked up. A new one of Latin letters goes straight to the tokenizer's model, spelt
+    as its normalizer and pre-tokenizer spell each letter, since those two cost more than the model itself.
+    """
 
-def _encode_by_word(tokenizer: Tokenizer, remembered: dict[str, bytes], texts: pa.Array) -> pa.Array:
-    """Tokenize only the words that are new to this worker, which is several times faster than tokenizing texts."""
-    words = batches.split_words(texts)
-    vocabulary = batches.as_numpy(words.vocabulary).tolist()
-    unseen = [word for word in vocabulary if word not in remembered]
-    fresh = dict(zip(unseen, _encode(tokenizer, unseen)))
-    per_word = pa.array([fresh[word] if word in fresh else remembered[word] for word in vocabulary], pa.binary())
-    remembered.update(islice(fresh.items(), REMEMBERED_WORDS - len(remembered)))
-    return pc.binary_join(batches.as_lists(per_word.take(words.ids), words.counts), b"")
+    def __init__(self, tokenizer: Tokenizer, remembered: dict[str, bytes]) -> None:
+        self.tokenizer, self.model, self.remembered = tokenizer, tokenizer.model, remembered
+        split, normalize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
+        self.spelling = {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in _LETTERS}
+
+    @classmethod
+    def suits(cls, tokenizer: Tokenizer) -> bool:
+        """Whether the shortcuts give this tokenizer's own ids for a text that takes all of them."""
+        if tokenizer.pre_tokenizer is None or tokenizer.normalizer is None:
+            return False
+        [by_word] = cls(tokenizer, {}).encode(pa.array([_PROBE]))
+        return array("I", by_word).tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+
+    def _learn(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif plain[2]:
+            return b"".join([self.remembered.get(part) or self._learn(part) for part in plain.groups()])
+        else:
+            ids = array("I", [token.id for token in self.model.tokenize(word.translate(self.spelling))]).tobytes()
+        if len(self.remembered) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
+            self.remembered[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        words, recall = batches.split_words(texts), self.remembered.get
+        per_entry = [recall(word) or self._learn(word) for word in batches.as_numpy(words.vocabulary).tolist()]
+        per_word = pa.array(per_entry, pa.binary()).take(words.ids)
+        return pc.binary_join(batches.as_lists(per_word, words.counts), b"").to_pylist()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -55,18 +80,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_token
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _ignores_spacing(tokenizer)
+    by_word = _WordEncoder.suits(tokenizer)
     # A worker keeps a broadcast value between tasks, and with it the words that it has met.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     ending = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
         texts = rows["text"].fill_null("")
-        own_tokenizer, remembered = shared.value
-        if by_word:
-            encoded = _encode_by_word(own_tokenizer, remembered, texts).to_pylist()
-        else:
-            encoded = _encode(own_tokenizer, texts.to_pylist())
+        encoded = _WordEncoder(*shared.value).encode(texts) if by_word else _encode(shared.value[0], texts.to_pylist())
         documents = [ids + ending for ids in encoded]
         sizes = np.array([len(ids) // ID_BYTES for ids in documents])
         counts = -(-sizes // max_tokens)

@@ -27,6 +27,14 @@ def test_pieces_equal_those_of_tokenizing_each_text_whole(spark, name):
     assert_rows(pieces.withColumn("ids", F.crc32("ids")), plain.token_pieces(rows, path, 16))
 
 
+def test_the_shortcuts_for_words_change_no_id(spark):
+    draw, path = random.Random(0), plain.tokenizer_file()
+    alphabet = [*map(chr, range(1, 400)), *"abJİéß  .,!'#<|\u0301\u030c" * 40, "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rows = [(number, "".join(draw.choices(alphabet, k=200))) for number in range(500)]
+    pieces = token_pieces(documents(spark, rows), path, end_id=1)
+    assert_rows(pieces.withColumn("ids", F.crc32("ids")), plain.token_pieces(rows, path))
+
+
 @pytest.mark.parametrize(
     ("before", "after"),
     [
