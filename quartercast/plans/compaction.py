@@ -9,6 +9,7 @@ from quartercast.operators.skew import lookup_join
 from quartercast.operators.windows import union_windows
 from quartercast.scratch import materialize_as_table
 from quartercast.settings import WINDOW_KEY
+from quartercast.sources.schemas import PRICE
 from quartercast.sources.window_files import parse_window_lines, rejected_lines
 from quartercast.sources.window_store import WindowStore
 
@@ -25,7 +26,8 @@ def compact_window_store(stored: DataFrame, bodies: DataFrame, folder: str, pref
     """Write `window_store.parquet`, `overruled` and `rejects` to a new `folder`, and return how each window came about.
 
     The store's amounts beat those of the files. Among them the latest write wins, and then the greatest amount; among
-    files the greatest `file_key`, and then the last line. A window without any amount is left out.
+    files the greatest `file_key`, and then the last line. A window without any amount is left out. An amount from a
+    file that is too large for the store is reported but stored as null, so that the next refresh computes it anew.
     """
     parsed = materialize_as_table(parse_window_lines(bodies, prefix))
     rejected_lines(parsed).write.parquet(f"{folder}/rejects")
@@ -42,5 +44,6 @@ def compact_window_store(stored: DataFrame, bodies: DataFrame, folder: str, pref
     disputed = chosen.where("overruled_amounts > 0").select(*WINDOW_KEY, F.col("amount").alias("chosen_amount"))
     overruled = lookup_join(claims.drop("claim"), disputed, WINDOW_KEY).where("amount != chosen_amount")
     overruled.write.parquet(f"{folder}/overruled")
-    WindowStore(stored.sparkSession, f"{folder}/window_store.parquet").create(chosen)
+    storable = chosen.withColumn("amount", F.col("amount").try_cast(PRICE))
+    WindowStore(stored.sparkSession, f"{folder}/window_store.parquet").create(storable)
     return chosen
