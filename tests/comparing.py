@@ -10,17 +10,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-from quartercast.sources.schemas import TABLES
-
 
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+    for path in Path(folder).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
     return connection
 
 
