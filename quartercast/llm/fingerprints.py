@@ -98,3 +98,22 @@ def from_fingerprint(fingerprint: Column | str) -> Column:
     """The sketch that `to_fingerprint` wrote."""
     numbers = F.regexp_extract_all(fingerprint, F.lit(".{16}"), 0)
     return F.transform(numbers, lambda digits: F.conv(digits, 16, -10).cast("long"))
+
+
+def with_fingerprints(
+    docs: DataFrame, *, prefix: str = "", k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Add the `sketch`, `fingerprint` and `distinct_shingles` of `text`. A `prefix` applies to all four names.
+
+    Every row is kept, and equal texts get equal fingerprints. That of a null or wordless text is the empty string.
+    """
+    name = f"{prefix}sketch"
+    derived = {f"{prefix}fingerprint": to_fingerprint(name), f"{prefix}distinct_shingles": distinct_shingles(name, k)}
+    return docs.withColumn(name, sketch(f"{prefix}text", k, width)).withColumns(derived)
+
+
+def compare_with(docs: DataFrame, other: str, k: int = SKETCH_SIZE) -> DataFrame:
+    """Add `near_<other>` and `contained_in_<other>`, which compare `sketch` with the row's `<other>_sketch`."""
+    sketches = "sketch", f"{other}_sketch"
+    estimates = {f"near_{other}": resemblance(*sketches, k), f"contained_in_{other}": containment(*sketches, k)}
+    return docs.withColumns(estimates)

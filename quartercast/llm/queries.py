@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.llm import line_crf, mixing, personal_data, quality_rules, recipes, toxicity, warc_captures, warc_files
+from quartercast.llm.fingerprints import with_fingerprints
 from quartercast.llm.frames import labelled_sample
 from quartercast.llm.jaccard_join import jaccard_join
 from quartercast.llm.line_templates import drop_recurring_lines
@@ -70,6 +71,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and its estimated number of distinct shingles."""
+    return with_fingerprints(_texts(spark, folder)).drop("text", "sketch")
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies and its number of links."""
     return jaccard_join(_texts(spark, folder)).drop("text")

@@ -8,7 +8,7 @@ from quartercast.llm.fingerprints import containment, distinct_shingles, merge,
 from tests.building import frame
 from tests.comparing import physical_plan, rows_of
 from tests.llm import plain
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_bystanders_survive, documents, prose
 
 WORDS = plain.words(LONG_TEXT)
 
@@ -64,3 +64,13 @@ def test_a_sketch_is_the_least_hashes_and_survives_as_text(spark):
     assert "Python" not in physical_plan(result)
     for bottom, restored, hashes in result.collect():
         assert bottom == restored == sorted(set(hashes))[:128]
+
+
+def test_equal_texts_have_equal_fingerprints_among_odd_rows(spark):
+    result = fingerprints.with_fingerprints(documents(spark, ODD_ROWS).withColumn("sketch", F.lit("old")))
+    rows = result.collect()
+    assert len(rows) == len(ODD_ROWS)
+    assert_bystanders_survive(result, rows, "sketch", "fingerprint", "distinct_shingles")
+    by_words = {(*plain.words(row.text),): row.fingerprint for row in rows}
+    assert len({row.fingerprint for row in rows}) == len(by_words)
+    assert by_words[()] == ""

@@ -146,6 +146,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_rows(packed, plain.token_pieces([row[:2] for row in kept[3]], plain.tokenizer_file()))
 
 
-@pytest.mark.parametrize("query", [corpus_pipeline.run, queries.archived_pages, queries.domain_mix])
+@pytest.mark.parametrize(
+    "query", [corpus_pipeline.run, queries.archived_pages, queries.domain_mix, queries.document_fingerprints]
+)
 def test_empty_tables(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
