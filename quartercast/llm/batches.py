@@ -26,6 +26,13 @@ def weighted_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(weights)]))
 
 
+def text_slices(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in slices with a few megabytes of `text`."""
+    for batch in arrow_batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        yield from (batch[part] for part in weighted_slices(sizes, SLICE_BYTES))
+
+
 def map_texts(kernel: Callable[[pa.Array], pa.Array], return_type: str, text: Column | str = "text") -> Column:
     """A column from a function that gives one value per text. It sees null texts as empty ones."""
 

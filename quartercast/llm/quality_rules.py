@@ -36,11 +36,9 @@ def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
 
     def count(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(buckets, np.int64)
-        for batch in arrow_batches:
-            texts = batch["text"]
-            for part in batches.weighted_slices(pc.binary_length(texts).to_numpy(), batches.SLICE_BYTES):
-                words = batches.split_words(texts[part])
-                totals += np.bincount(_ngram_buckets(words.hashes(), words.owners, buckets)[0], minlength=buckets)
+        for rows in batches.text_slices(arrow_batches):
+            words = batches.split_words(rows["text"])
+            totals += np.bincount(_ngram_buckets(words.hashes(), words.owners, buckets)[0], minlength=buckets)
         used = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": used, "ngrams": totals[used]})
 

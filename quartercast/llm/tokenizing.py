@@ -100,9 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_token
 
     def cut_all(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-        for batch in arrow_batches:
-            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-            yield from (cut(batch[part]) for part in batches.weighted_slices(sizes, batches.SLICE_BYTES))
+        return map(cut, batches.text_slices(arrow_batches))
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(cut_all, "doc_id long, piece int, start long, length long, ids binary")

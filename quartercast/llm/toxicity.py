@@ -11,8 +11,9 @@ is all that the fits need.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,11 @@ from quartercast.llm.optimize import minimize, sigmoid
 from quartercast.scratch import materialize_as_table
 
 STEM_LETTERS = (3, 5, 7)  # beginnings of words, which carry over to inflections and compounds
-MIN_G_STATISTIC = 10.83  # a term is telling if chance would tie it so closely to a category once in a thousand times
+
+# A term is telling if chance would tie it so closely to a category only once in a thousand times, and if the category's
+# documents have it at least this much more often than the others.
+MIN_G_STATISTIC = 10.83
+MIN_LIFT = 2.5
 
 # Common English words of abuse, by the kind of attack that they make.
 SEED_WORDS = {
@@ -77,11 +82,14 @@ def _occurrences(words: batches.Words, numbers: pa.Array) -> pa.Array:
     return batches.as_struct(**lists, n_words=words.counts)
 
 
-def _all_terms(texts: pa.Array) -> pa.Array:
-    words, terms = _words_and_terms(texts)
-    encoded = terms.dictionary_encode()
-    columns = _occurrences(words, encoded.indices).field("columns")
-    return pa.ListArray.from_arrays(columns.offsets, encoded.dictionary.take(columns.values))
+def _terms_for_texts(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `text` by the list of all its distinct `terms`."""
+    for rows in batches.text_slices(arrow_batches):
+        words, terms = _words_and_terms(rows["text"])
+        encoded = terms.dictionary_encode()
+        columns = _occurrences(words, encoded.indices).field("columns")
+        distinct = pa.ListArray.from_arrays(columns.offsets, encoded.dictionary.take(columns.values))
+        yield rows.drop_columns("text").append_column("terms", distinct)
 
 
 def _count_chosen(texts: pa.Array, chosen: list[str]) -> pa.Array:
@@ -139,8 +147,9 @@ def _telling_terms(sample: DataFrame, categories: int, folds: int, max_terms: in
     """The chosen terms, and `[category, left-out fold, term]` their log-count ratio, or 0 where not chosen."""
     tallies = _tallies(categories, folds)
     totals = sample.agg(tallies).first()[0]
-    terms = batches.map_texts(_all_terms, "array<string>")
-    occurrences = sample.select("fold", "labels", F.explode(terms).alias("term"))
+    schema = "fold long, labels array<boolean>, terms array<string>"
+    described = sample.select("fold", "labels", "text").mapInArrow(_terms_for_texts, schema)
+    occurrences = described.select("fold", "labels", F.explode("terms").alias("term"))
     counted = occurrences.groupBy("term").agg(tallies.alias("all"))
     rows = counted.select("term", F.posexplode("all").alias("fit", "tally")).select("term", "fit", "tally.*")
 
@@ -155,7 +164,7 @@ def _telling_terms(sample: DataFrame, categories: int, folds: int, max_terms: in
     prior = 1 / (all_ones + all_zeros + 1)
     ratio = F.log((ones / (all_ones + 1) + prior) / (zeros / (all_zeros + 1) + prior))
     chosen = (
-        rows.where((ones > 1) & (ratio > 0) & (g_statistic >= MIN_G_STATISTIC))
+        rows.where((ones > 1) & (ratio >= math.log(MIN_LIFT)) & (g_statistic >= MIN_G_STATISTIC))
         .withColumn("place", F.row_number().over(Window.partitionBy("fit").orderBy(g_statistic.desc(), "term")))
         .where(F.col("place") <= max_terms)
         .select("term", "fit", ratio.alias("ratio"))
