@@ -1,39 +1,34 @@
 """A self-join on the Jaccard similarity of word shingles, with Bayesian pruning (Satuluri and Parthasarathy, 2012).
 
 1. Exact copies become one text, which gets a MinHash signature.
-2. Texts that agree in a band of the signature share a bucket. A large bucket is cut into blocks, and each pair of
-   blocks is a tile for some task, so that no bucket is capped and none lands in one place.
+2. Texts that agree in a band of the signature are candidates. They meet in `tiles` of bounded size.
 3. Within a tile, signatures are compared a step at a time. A pair is dropped once the posterior probability that it
    reaches the threshold is below the tolerance.
 4. Only the texts of the remaining pairs are sent to their tiles, where their whole shingle sets are compared.
 5. Tiles report link counts and a spanning forest instead of pairs, and connected components make the classes.
 
-Counting the links among n different but similar texts takes n squared comparisons. They are spread over tiles.
+A large family of near copies is not compared pair by pair. Each of its texts first takes steps 3 and 4 with one central
+text, its anchor. Those close enough to it are a *core*: the Jaccard distance obeys the triangle inequality, so they are
+all linked, and their links are just counted. Only the texts outside the core are compared with the rest of the family.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quartercast.llm import minhash
 from quartercast.llm.batches import map_texts
-from quartercast.llm.columns import indices, text_key, text_or_empty
+from quartercast.llm.columns import text_key, text_or_empty
 from quartercast.llm.frames import with_fields_by_text
+from quartercast.llm.tiles import BLOCK_TEXTS, Buckets, map_tiles
 from quartercast.operators.components import connected_components
 from quartercast.operators.skew import lookup_join, spare_name
 from quartercast.scratch import materialize_as_table
-from quartercast.session import shuffle_width
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 TOLERANCE = 1e-7
-BLOCK_TEXTS = 768
-BLOCK_SHINGLES = 500_000
 
 
 def _row_key(key: Column, doc_id: Column) -> Column:
@@ -49,61 +44,49 @@ def _signed_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
         .groupBy("text_key", "signed.signature", "signed.shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    return materialize_as_table(distinct.withColumn("node", F.monotonically_increasing_id()))
+    numbered = materialize_as_table(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return numbered.withColumn("row_key", _row_key(F.col("text_key"), F.col("doc_id")))
 
 
-def _tiles(texts: DataFrame, plan: minhash.Comparison, block_texts: int) -> DataFrame:
-    """Each text once per tile that it is in. Texts that are alone in all their buckets have no row."""
-    width = plan.band_values * minhash.VALUE_BYTES
-    band = F.col("band")
-    members = texts.withColumn("band", F.explode(indices(F.lit(plan.bands)))).select(
-        "node", "band", "shingles", F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket")
-    )
-    size = F.count("*")
-    blocks = F.least(size, F.ceil(F.greatest(size / block_texts, F.sum("shingles") / BLOCK_SHINGLES)))
-    buckets = members.groupBy("bucket").agg(size.alias("size"), blocks.cast("int").alias("blocks"))
-    shared = materialize_as_table(buckets.where("size > 1").drop("size"))
-
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
-    return (
-        lookup_join(members.drop("shingles"), shared, ["bucket"])
-        .join(texts, "node")
-        .withColumn("other", F.explode(indices(F.col("blocks"))))
-        .select(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.when(own == other, minhash.BOTH).when(own < other, minhash.LEFT).otherwise(minhash.RIGHT).alias("role"),
-            _row_key(F.col("text_key"), F.col("doc_id")).alias("row_key"),
-            *["band", "node", "copies", "shingles", "signature"],
-        )
-    )
-
-
-def _map_tiles(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
-) -> DataFrame:
-    """Apply a kernel to groups of whole tiles. Most tiles have two rows, far too few for a call of their own."""
-
-    def apply(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(kernel, minhash.whole_tiles(arrow_batches, BLOCK_SHINGLES))
-
-    spread = rows.repartition(shuffle_width(rows.sparkSession), "tile")
-    return spread.sortWithinPartitions("tile", "role").mapInArrow(apply, schema)
-
-
-def _link_summaries(docs: DataFrame, texts: DataFrame, plan: minhash.Comparison, block_texts: int) -> DataFrame:
-    tiles = _tiles(texts, plan, block_texts)
-    wanted = materialize_as_table(_map_tiles(tiles, lambda rows: minhash.rows_to_verify(rows, plan), tiles.schema))
+def _survivors(docs: DataFrame, tiles: DataFrame, pairs: minhash.PairFinder, plan: minhash.Comparison) -> DataFrame:
+    """The rows of the tiles that are still in a pair after pruning, with their `text`."""
+    pruned = map_tiles(tiles, lambda rows: minhash.rows_to_verify(rows, pairs(rows, plan)), tiles.schema)
+    wanted = materialize_as_table(pruned)
     keyed = docs.select(_row_key(text_key(), F.col("doc_id")).alias("row_key"), text_or_empty().alias("text"))
-    with_texts = wanted.join(keyed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
-    schema = "node long, root long, links long"
-    summaries = _map_tiles(with_texts, lambda rows: minhash.link_summary(rows, plan), schema)
+    needed = lookup_join(keyed, materialize_as_table(wanted.select("row_key").distinct()), ["row_key"], "left_semi")
+    return wanted.join(needed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
+
+
+def _cores(docs: DataFrame, buckets: Buckets, similarity: float) -> DataFrame:
+    """Per `node` with this similarity to its anchor: the least node of its `core`, and its `links` within that."""
+    if buckets.crowded.isEmpty():
+        return buckets.texts.selectExpr("node", "node AS core", "copies AS links").limit(0)
+    plan = buckets.plan._replace(threshold=similarity)
+    survivors = _survivors(docs, buckets.anchor_tiles(), minhash.hopeful_pairs, plan)
+    schema = "node long, anchor long, copies long"
+    near = materialize_as_table(map_tiles(survivors, lambda rows: minhash.near_anchor(rows, plan), schema))
+    totals = near.groupBy("anchor").agg(F.min("node").alias("core"), F.sum("copies").alias("total"))
+    cores = lookup_join(near, totals, ["anchor"]).selectExpr("node", "core", "total - copies AS links")
+    return materialize_as_table(cores.where("links > 0"))
+
+
+def _link_summaries(docs: DataFrame, buckets: Buckets, core_similarity: float) -> DataFrame:
+    """Rows (node, root, links) for the links within the cores and for all others."""
+    cores, plan = _cores(docs, buckets, core_similarity), buckets.plan
+    survivors = _survivors(docs, buckets.tiles(cores.drop("links")), minhash.open_pairs, plan)
+    verified = map_tiles(survivors, lambda rows: minhash.link_summary(rows, plan), "node long, root long, links long")
+    summaries = verified.unionByName(cores.withColumnRenamed("core", "root"))
     return materialize_as_table(summaries.groupBy("node", "root").agg(F.sum("links").alias("links")))
 
 
-def _classes(docs: DataFrame, plan: minhash.Comparison, block_texts: int) -> DataFrame:
-    """Per distinct text: `n_links`, and the `doc_id` and `text_key` of the `head` of its class."""
+def _classes(docs: DataFrame, plan: minhash.Comparison, block_texts: int, *, count_links: bool) -> DataFrame:
+    """Per distinct text: the `doc_id` and `text_key` of the `head` of its class, and `n_links` if asked for.
+
+    A text that is linked with its anchor is in its class. To be linked with the whole core, it must be twice as close.
+    """
     texts = _signed_texts(docs, plan.shingle_words)
-    summaries = _link_summaries(docs, texts, plan, block_texts)
+    core_similarity = (1 + plan.threshold) / 2 if count_links else plan.threshold
+    summaries = _link_summaries(docs, Buckets(texts, plan, block_texts), core_similarity)
     roots = connected_components(summaries.where("root < node"))
 
     own = F.struct(F.isnull("doc_id").alias("is_anonymous"), "doc_id", "text_key")
@@ -115,11 +98,12 @@ def _classes(docs: DataFrame, plan: minhash.Comparison, block_texts: int) -> Dat
         .select("node", "links", F.coalesce("root", "node").alias("root"), own.alias("own"))
     )
     heads = linked.groupBy("root").agg(F.min("own").alias("head"))
-    return texts.join(lookup_join(linked, heads, ["root"]), "node", "left").select(
+    classes = texts.join(lookup_join(linked, heads, ["root"]), "node", "left").select(
         "text_key",
         F.coalesce("head", own).alias("head"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def jaccard_join(
@@ -139,7 +123,8 @@ def jaccard_join(
     Every row is kept, and repeated rows are linked like any copies. A text shorter than a shingle is one shingle. Null
     texts and those without words are all copies of each other. `docs` is read several times.
     """
-    classes = _classes(docs, minhash.plan_comparison(threshold, shingle_words, tolerance), block_texts)
+    plan = minhash.plan_comparison(threshold, shingle_words, tolerance)
+    classes = _classes(docs, plan, block_texts, count_links=True)
     per_text = classes.select("text_key", F.col("head.doc_id").alias("class_id"), "n_links")
     return with_fields_by_text(docs, per_text, lambda found: found)
 
@@ -156,7 +141,8 @@ def drop_near_duplicates(
 
     Null ids come last. A hash of the text breaks ties, and of rows that tie in id and text, any one stays.
     """
-    classes = _classes(docs, minhash.plan_comparison(threshold, shingle_words, tolerance), block_texts)
+    plan = minhash.plan_comparison(threshold, shingle_words, tolerance)
+    classes = _classes(docs, plan, block_texts, count_links=False)
     key = spare_name("_row_key", docs)
     head_key = _row_key(F.col("text_key"), F.col("head.doc_id"))
     heads = classes.where("text_key = head.text_key").select(head_key.alias(key))

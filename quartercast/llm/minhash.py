@@ -8,7 +8,7 @@ index arrays of bounded length and never leave the task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -45,6 +45,10 @@ class Comparison(NamedTuple):
         return HASHES // self.band_values
 
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]  # the left and the right row numbers, a portion at a time
+PairFinder = Callable[[pa.RecordBatch, Comparison], Pairs]
+
+
 def plan_comparison(threshold: float, shingle_words: int, tolerance: float) -> Comparison:
     """The widest bands that miss a pair at the threshold with no more than `tolerance`, and the limits for pruning."""
     widths = [width for width in range(1, 17) if (1 - threshold**width) ** (HASHES // width) <= tolerance]
@@ -97,7 +101,7 @@ def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1]))
 
 
-def _candidates(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _candidates(rows: pa.RecordBatch) -> Pairs:
     starts, roles = _tile_starts(rows), rows["role"].to_numpy()
     sizes, here = np.diff(starts, append=len(rows)), np.arange(len(rows))
     ends = np.repeat(starts + sizes, sizes)
@@ -119,33 +123,45 @@ def prune(
     return left, right
 
 
-def _surviving_pairs(rows: pa.RecordBatch, plan: Comparison) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs that pruning leaves. A pair belongs to the first band in which it agrees, so it is met only once."""
-    values = np.frombuffer(b"".join(batches.as_numpy(rows["signature"])), f"<u{VALUE_BYTES}").reshape(-1, HASHES)
+def _signature_values(rows: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batches.as_numpy(rows["signature"])), f"<u{VALUE_BYTES}").reshape(-1, HASHES)
+
+
+def hopeful_pairs(rows: pa.RecordBatch, plan: Comparison) -> Pairs:
+    """The pairs that pruning leaves."""
+    values = _signature_values(rows)
+    return (prune(values, left, right, plan.min_matches) for left, right in _candidates(rows))
+
+
+def open_pairs(rows: pa.RecordBatch, plan: Comparison) -> Pairs:
+    """The hopeful pairs that nothing else settles: they differ in `core`, and this `band` is the first they share."""
+    values = _signature_values(rows)
     banded = values[:, : plan.bands * plan.band_values].reshape(len(rows), plan.bands, -1).astype(np.uint64)
     *_, band_keys = accumulate(np.moveaxis(banded, 2, 0), batches.combine)
-    bands = rows["band"].to_numpy()
+    bands, cores = rows["band"].to_numpy(), rows["core"].to_numpy()
     for left, right in _candidates(rows):
+        apart = cores[left] != cores[right]
+        left, right = left[apart], right[apart]
         first_shared = (band_keys[left] == band_keys[right]).argmax(axis=1)
         owned = (first_shared == bands[left]) & (first_shared == bands[right])
         yield prune(values, left[owned], right[owned], plan.min_matches)
 
 
-def rows_to_verify(rows: pa.RecordBatch, plan: Comparison) -> pa.RecordBatch:
-    """The rows that are in a surviving pair."""
+def rows_to_verify(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+    """The rows that are in one of the pairs."""
     wanted = np.zeros(len(rows), bool)
-    for left, right in _surviving_pairs(rows, plan):
+    for left, right in pairs:
         wanted[left] = wanted[right] = True
     return rows.filter(wanted)
 
 
-def _verified_pairs(rows: pa.RecordBatch, plan: Comparison) -> Iterator[np.ndarray]:
+def _verified_pairs(rows: pa.RecordBatch, pairs: Pairs, plan: Comparison) -> Iterator[np.ndarray]:
     hashes, counts = _shingles(rows["text"], plan.shingle_words)
     encoded = pa.array(hashes).dictionary_encode()
     owners, ids, _ = batches.distinct_pairs(np.repeat(np.arange(len(rows)), counts), encoded.indices.to_numpy())
     sizes = np.bincount(owners)
     sets, is_own = np.split(ids, np.cumsum(sizes)[:-1]), np.zeros(len(encoded.dictionary), bool)
-    for left, right in _surviving_pairs(rows, plan):
+    for left, right in pairs:
         shared = np.zeros(len(left), np.int64)
         for row, first, count in zip(*np.unique(left, return_index=True, return_counts=True)):
             partners = right[first : first + count]
@@ -156,15 +172,22 @@ def _verified_pairs(rows: pa.RecordBatch, plan: Comparison) -> Iterator[np.ndarr
         yield np.column_stack([left, right])[shared / (sizes[left] + sizes[right] - shared) >= plan.threshold]
 
 
+def near_anchor(rows: pa.RecordBatch, plan: Comparison) -> pa.RecordBatch:
+    """The `node` and `copies` of each right row that reaches the threshold with the left one, its `anchor`."""
+    left, right = np.concatenate(list(_verified_pairs(rows, hopeful_pairs(rows, plan), plan))).T
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    return pa.record_batch({"node": nodes[right], "anchor": nodes[left], "copies": copies[right]})
+
+
 def link_summary(rows: pa.RecordBatch, plan: Comparison) -> pa.RecordBatch:
-    """Verify the surviving pairs on the rows' texts, and give one row per `node` that has a link.
+    """Verify the open pairs on the rows' texts, and give one row per `node` that has a link.
 
     `root` is the least node that these links connect it with, and `links` counts the documents at their other ends.
     """
     nodes, node_of_row = np.unique(rows["node"].to_numpy(), return_inverse=True)
     own, copies = np.arange(len(nodes)), rows["copies"].to_numpy()
     roots, links = own, np.zeros(len(nodes), np.int64)
-    for pairs in _verified_pairs(rows, plan):
+    for pairs in _verified_pairs(rows, open_pairs(rows, plan), plan):
         np.add.at(links, node_of_row[pairs].ravel(), copies[pairs[:, ::-1]].ravel())
         roots = least_connected(roots[node_of_row[pairs]], len(nodes))[roots]
     return pa.record_batch({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quartercast.llm import minhash
 from quartercast.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from quartercast.llm.tiles import Buckets
 from tests.comparing import assert_rows, rows_of
 from tests.llm import plain
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_bystanders_survive, documents, prose
@@ -50,6 +51,40 @@ def test_exactly_one_row_of_each_class_stays(spark, rows):
     assert_bystanders_survive(result, result.take(3))
 
 
+@pytest.fixture
+def tiled(monkeypatch) -> list:
+    """The tiles of the buckets, for each join that a test runs."""
+    seen, tiles = [], Buckets.tiles
+
+    def record(buckets, cores):
+        seen.append(tiles(buckets, cores))
+        return seen[-1]
+
+    monkeypatch.setattr(Buckets, "tiles", record)
+    return seen
+
+
+def test_a_large_close_family_is_counted_without_comparing_its_pairs(spark, tiled):
+    original = prose(5, 400)
+    family = [(seed, edited(original, 1, seed)) for seed in range(3000)]
+    result = jaccard_join(documents(spark, [*family, *family[:5], (-1, prose(6, 400))]))
+    assert_rows(result.groupBy("class_id", "n_links").count(), [(-1, 0, 1), (0, 3004, 3005)])
+    assert tiled[0].isEmpty()
+
+
+def test_cores_lose_and_invent_no_link_at_their_edges(spark, tiled):
+    original = prose(7, 400)
+    cousin = edited(original, 7, 999)  # a second family, which shares buckets and some links with the first
+    texts = [edited(original, 1 + seed % 12, seed) for seed in range(72)]
+    texts += [edited(cousin, 1 + seed % 3, seed) for seed in range(100, 130)]
+    rows = list(enumerate([original, *texts, *texts[:9]]))
+    docs, expected = documents(spark, rows), plain.similarity_classes(rows)
+
+    assert_rows(jaccard_join(docs, block_texts=8).select("doc_id", "class_id", "n_links"), expected)
+    assert_rows(drop_near_duplicates(docs, block_texts=8).select("doc_id"), list({row[1:2] for row in expected}))
+    assert not any(tiles.where("core != node").isEmpty() for tiles in tiled)
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
