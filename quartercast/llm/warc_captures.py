@@ -15,6 +15,7 @@ from quartercast.scratch import materialize_as_table
 
 ANSWERS = ("response", "revisit", "resource")
 COMPANIONS = {"request": "requests", "metadata": "metadata"}
+ROW_COMPANIONS = 10_000
 
 
 def _owners(records: DataFrame) -> DataFrame:
@@ -34,14 +35,32 @@ def _owners(records: DataFrame) -> DataFrame:
     return direct.union(follow(lookup_join(links, settled, ["record_id"], "left_anti"), direct))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: `capture_id`, `response`, and the arrays `requests` and `metadata`.
+def _placed_companions(records: DataFrame, row_companions: int) -> DataFrame:
+    """The distinct request and metadata records, each with a hash of its `content`, its `capture_id` and its `part`."""
+    companions = records.where(F.col("record_type").isin(*COMPANIONS)).drop("concurrent_to")
+    distinct = companions.withColumn("content", F.xxhash64(F.to_json("record")))
+    distinct = distinct.dropDuplicates(["record_id", "content"])
+    owned = lookup_join(distinct, _owners(records), ["record_id"], "left", key_source=companions)
+    owned = materialize_as_table(owned.select("capture_id", "content", "record"))
 
-    Each of these holds records as structs of all their columns, of which `record_id`, `record_type` and
+    sizes = owned.where(F.isnotnull("capture_id")).groupBy("capture_id").count()
+    crowded = sizes.select("capture_id", F.ceil(F.col("count") / row_companions).alias("parts")).where("parts > 1")
+    placed = lookup_join(owned, materialize_as_table(crowded), ["capture_id"], "left")
+    return placed.withColumn("part", F.coalesce(F.pmod("content", "parts"), F.lit(0)).cast("int"))
+
+
+def assemble_captures(records: DataFrame, *, row_companions: int = ROW_COMPANIONS) -> DataFrame:
+    """One row per capture: `capture_id`, `response`, the arrays `requests` and `metadata`, and a `part` of 0.
+
+    Records are held as structs of all their columns, of which `record_id`, `record_type` and
     `concurrent_to` are needed. `response` is a response, revisit or resource record, and `capture_id` is its id. A
     request or metadata record that reaches several of them goes to the nearest, and then to the least id. One that
     reaches none is a capture of its own with a null `response`. Other types, such as `warcinfo`, are left out.
 
+    A faulty crawler can tie a large share of all records to one response. A capture with more than `row_companions`
+    request and metadata records therefore goes on in further rows of about that many, with `part` 1, 2 and so on and
+    a null `response`. No record is lost, and no task gathers them all.
+
     A response that is stored twice gives two rows; repeated requests and metadata count once. Null ids link nothing.
     The records are saved once, so drop the columns that you do not need first.
     """
@@ -53,24 +72,22 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         return (first["content"] > second["content"]).cast("int") - (first["content"] < second["content"]).cast("int")
 
     def of_kind(name: str) -> Column:
-        return F.transform(F.filter("found", lambda entry: entry["record_type"] == name), lambda entry: entry["record"])
+        return F.filter("found.record", lambda record: record["record_type"] == name)
 
-    companions = records.where(kind.isin(*COMPANIONS)).withColumn("content", F.xxhash64(F.to_json("record")))
-    entries = F.collect_list(F.struct("record_type", "content", "record"))
-    in_order = F.array_sort(entries, by_content)
+    stray = F.when(F.isnull("capture_id"), F.struct("record.record_id", "content")).alias("stray")
     gathered = materialize_as_table(
-        companions.dropDuplicates(["record_id", "content"])
-        .join(_owners(records), "record_id", "left")
-        .groupBy("capture_id", F.when(F.isnull("capture_id"), F.struct("record_id", "content")).alias("stray"))
-        .agg(in_order.alias("found"))
-        .select("capture_id", "stray", *[of_kind(name).alias(column) for name, column in COMPANIONS.items()])
+        _placed_companions(records, row_companions)
+        .groupBy("capture_id", "part", stray)
+        .agg(F.array_sort(F.collect_list(F.struct("content", "record")), by_content).alias("found"))
+        .select("capture_id", "stray", *[of_kind(name).alias(column) for name, column in COMPANIONS.items()], "part")
     )
 
     answers = records.where(kind.isin(*ANSWERS)).selectExpr("record_id AS capture_id", "record AS response")
-    captures = lookup_join(answers, gathered.where("stray IS NULL").drop("stray"), ["capture_id"], "left")
-    strays = gathered.where("stray IS NOT NULL").withColumn("capture_id", F.col("stray.record_id")).drop("stray")
-    complete = {column: F.coalesce(column, F.array()) for column in COMPANIONS.values()}
-    return captures.withColumns(complete).unionByName(strays, allowMissingColumns=True)
+    joins_answer = F.isnull("stray") & (F.col("part") == 0)
+    captures = lookup_join(answers, gathered.where(joins_answer).drop("stray", "part"), ["capture_id"], "left")
+    others = gathered.where(~joins_answer).withColumn("capture_id", F.coalesce("capture_id", "stray.record_id"))
+    complete = {column: F.coalesce(column, F.array()) for column in COMPANIONS.values()} | {"part": F.lit(0)}
+    return captures.withColumns(complete).unionByName(others.drop("stray"), allowMissingColumns=True)
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -81,7 +98,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     captures = materialize_as_table(captures.drop("original"))
     is_revisit = F.col("response.record_type").eqNullSafe("revisit")
     revisits = captures.where(is_revisit).selectExpr("response.refers_to AS capture_id", "struct(*) AS row")
-    stored = captures.where(~is_revisit).select("capture_id", F.struct("response", "metadata").alias("original"))
+    original = F.struct("response", "metadata").alias("original")
+    stored = captures.where(~is_revisit & (F.col("part") == 0)).select("capture_id", original)
     wanted = lookup_join(stored, revisits.select("capture_id").distinct(), ["capture_id"], "left_semi")
     originals = wanted.dropDuplicates(["capture_id"])
     resolved = lookup_join(revisits, originals, ["capture_id"], "left").select("row.*", "original")
