@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from quartercast.llm import line_crf, mixing, personal_data, quality_rules, recipes, toxicity, warc_captures, warc_files
 from quartercast.llm.fingerprints import with_fingerprints
-from quartercast.llm.frames import labelled_sample
 from quartercast.llm.jaccard_join import jaccard_join
 from quartercast.llm.line_templates import drop_recurring_lines
 from quartercast.llm.recipes import read_documents, read_table
+from quartercast.operators.skew import lookup_join
 from quartercast.scratch import scratch_folder
 
 GOOD_SCORE = 0.7
@@ -98,10 +98,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts and whether it is kept. The trusted texts are a bounded sample of those labelled good."""
+    """Each document's counts and whether it is kept. The trusted texts are all those that are labelled good."""
     docs = _texts(spark, folder)
-    good = read_table(spark, folder, "labels").select("doc_id", "quality").where("quality > 0")
-    log_ratios = quality_rules.fit_log_ratios(labelled_sample(docs, good, recipes.LABELLED_DOCUMENTS), docs)
+    good = read_table(spark, folder, "labels").where("quality > 0").select("doc_id").distinct()
+    log_ratios = quality_rules.fit_log_ratios(lookup_join(docs, good, ["doc_id"], "left_semi"), docs)
     judged = quality_rules.apply_quality_rules(docs, log_ratios)
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "log_ratio")
 
