@@ -48,13 +48,18 @@ def _signed_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
     return numbered.withColumn("row_key", _row_key(F.col("text_key"), F.col("doc_id")))
 
 
-def _survivors(docs: DataFrame, tiles: DataFrame, pairs: minhash.PairFinder, plan: minhash.Comparison) -> DataFrame:
-    """The rows of the tiles that are still in a pair after pruning, with their `text`."""
-    pruned = map_tiles(tiles, lambda rows: minhash.rows_to_verify(rows, pairs(rows, plan)), tiles.schema)
-    wanted = materialize_as_table(pruned)
-    keyed = docs.select(_row_key(text_key(), F.col("doc_id")).alias("row_key"), text_or_empty().alias("text"))
-    needed = lookup_join(keyed, materialize_as_table(wanted.select("row_key").distinct()), ["row_key"], "left_semi")
-    return wanted.join(needed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_row_key(text_key(), F.col("doc_id")).alias("row_key"), text_or_empty().alias("text"))
+
+
+def _pruned(tiles: DataFrame, pairs: minhash.PairFinder, plan: minhash.Comparison) -> DataFrame:
+    """The rows of the tiles that are still in a pair after pruning."""
+    wanted = map_tiles(tiles, lambda rows: minhash.rows_to_verify(rows, pairs(rows, plan)), tiles.schema)
+    return materialize_as_table(wanted)
+
+
+def _with_texts(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
+    return wanted.join(keyed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
 
 
 def _cores(docs: DataFrame, buckets: Buckets, similarity: float) -> DataFrame:
@@ -62,7 +67,9 @@ def _cores(docs: DataFrame, buckets: Buckets, similarity: float) -> DataFrame:
     if buckets.crowded.isEmpty():
         return buckets.texts.selectExpr("node", "node AS core", "copies AS links").limit(0)
     plan = buckets.plan._replace(threshold=similarity)
-    survivors = _survivors(docs, buckets.anchor_tiles(), minhash.hopeful_pairs, plan)
+    wanted = _pruned(buckets.anchor_tiles(), minhash.hopeful_pairs, plan)
+    keys = materialize_as_table(wanted.select("row_key").distinct())
+    survivors = _with_texts(wanted, lookup_join(_keyed_texts(docs), keys, ["row_key"], "left_semi"))
     schema = "node long, anchor long, copies long"
     near = materialize_as_table(map_tiles(survivors, lambda rows: minhash.near_anchor(rows, plan), schema))
     totals = near.groupBy("anchor").agg(F.min("node").alias("core"), F.sum("copies").alias("total"))
@@ -73,7 +80,7 @@ def _cores(docs: DataFrame, buckets: Buckets, similarity: float) -> DataFrame:
 def _link_summaries(docs: DataFrame, buckets: Buckets, core_similarity: float) -> DataFrame:
     """Rows (node, root, links) for the links within the cores and for all others."""
     cores, plan = _cores(docs, buckets, core_similarity), buckets.plan
-    survivors = _survivors(docs, buckets.tiles(cores.drop("links")), minhash.open_pairs, plan)
+    survivors = _with_texts(_pruned(buckets.tiles(cores.drop("links")), minhash.open_pairs, plan), _keyed_texts(docs))
     verified = map_tiles(survivors, lambda rows: minhash.link_summary(rows, plan), "node long, root long, links long")
     summaries = verified.unionByName(cores.withColumnRenamed("core", "root"))
     return materialize_as_table(summaries.groupBy("node", "root").agg(F.sum("links").alias("links")))
