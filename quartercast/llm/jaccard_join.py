@@ -14,6 +14,8 @@ all linked, and their links are just counted. Only the texts outside the core ar
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from quartercast.llm.columns import text_key, text_or_empty
 from quartercast.llm.frames import with_fields_by_text
 from quartercast.llm.tiles import BLOCK_TEXTS, Buckets, map_tiles
 from quartercast.operators.components import connected_components
-from quartercast.operators.skew import lookup_join, spare_name
+from quartercast.operators.skew import lookup_join, salted_join, spare_name
 from quartercast.scratch import materialize_as_table
 
 THRESHOLD = 0.8
@@ -48,18 +50,17 @@ def _signed_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
     return numbered.withColumn("row_key", _row_key(F.col("text_key"), F.col("doc_id")))
 
 
-def _keyed_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(_row_key(text_key(), F.col("doc_id")).alias("row_key"), text_or_empty().alias("text"))
-
-
 def _pruned(tiles: DataFrame, pairs: minhash.PairFinder, plan: minhash.Comparison) -> DataFrame:
     """The rows of the tiles that are still in a pair after pruning."""
     wanted = map_tiles(tiles, lambda rows: minhash.rows_to_verify(rows, pairs(rows, plan)), tiles.schema)
     return materialize_as_table(wanted)
 
 
-def _with_texts(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
-    return wanted.join(keyed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
+def _with_texts(wanted: DataFrame, docs: DataFrame, join: Callable[..., DataFrame] = salted_join) -> DataFrame:
+    """Add each row's `text`. Dropping repeated rows sorts their texts, so a `join` first picks the wanted ones."""
+    keyed = docs.select(_row_key(text_key(), F.col("doc_id")).alias("row_key"), text_or_empty().alias("text"))
+    needed = join(keyed, materialize_as_table(wanted.select("row_key").distinct()), ["row_key"], "left_semi")
+    return wanted.join(needed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
 
 
 def _cores(docs: DataFrame, buckets: Buckets, similarity: float) -> DataFrame:
@@ -67,9 +68,7 @@ def _cores(docs: DataFrame, buckets: Buckets, similarity: float) -> DataFrame:
     if buckets.crowded.isEmpty():
         return buckets.texts.selectExpr("node", "node AS core", "copies AS links").limit(0)
     plan = buckets.plan._replace(threshold=similarity)
-    wanted = _pruned(buckets.anchor_tiles(), minhash.hopeful_pairs, plan)
-    keys = materialize_as_table(wanted.select("row_key").distinct())
-    survivors = _with_texts(wanted, lookup_join(_keyed_texts(docs), keys, ["row_key"], "left_semi"))
+    survivors = _with_texts(_pruned(buckets.anchor_tiles(), minhash.hopeful_pairs, plan), docs, lookup_join)
     schema = "node long, anchor long, copies long"
     near = materialize_as_table(map_tiles(survivors, lambda rows: minhash.near_anchor(rows, plan), schema))
     totals = near.groupBy("anchor").agg(F.min("node").alias("core"), F.sum("copies").alias("total"))
@@ -80,7 +79,7 @@ def _cores(docs: DataFrame, buckets: Buckets, similarity: float) -> DataFrame:
 def _link_summaries(docs: DataFrame, buckets: Buckets, core_similarity: float) -> DataFrame:
     """Rows (node, root, links) for the links within the cores and for all others."""
     cores, plan = _cores(docs, buckets, core_similarity), buckets.plan
-    survivors = _with_texts(_pruned(buckets.tiles(cores.drop("links")), minhash.open_pairs, plan), _keyed_texts(docs))
+    survivors = _with_texts(_pruned(buckets.tiles(cores.drop("links")), minhash.open_pairs, plan), docs)
     verified = map_tiles(survivors, lambda rows: minhash.link_summary(rows, plan), "node long, root long, links long")
     summaries = verified.unionByName(cores.withColumnRenamed("core", "root"))
     return materialize_as_table(summaries.groupBy("node", "root").agg(F.sum("links").alias("links")))

@@ -21,6 +21,7 @@ from quartercast.session import shuffle_width
 
 BLOCK_TEXTS = 768
 BLOCK_SHINGLES = 500_000
+CALL_SHINGLES = 150_000  # of the small tiles that share one call of a kernel
 TEXT_COLUMNS = ("node", "row_key", "copies", "shingles", "signature")
 
 
@@ -115,7 +116,7 @@ def map_tiles(
     """Apply a kernel to groups of whole tiles. Most tiles have two rows, far too few for a call of their own."""
 
     def apply(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(kernel, minhash.whole_tiles(arrow_batches, BLOCK_SHINGLES))
+        return map(kernel, minhash.whole_tiles(arrow_batches, CALL_SHINGLES))
 
     spread = rows.repartition(shuffle_width(rows.sparkSession), "tile")
     return spread.sortWithinPartitions("tile", "role").mapInArrow(apply, schema)
