@@ -25,6 +25,7 @@ from quartercast.scratch import materialize_as_table
 VARIABLE = "<*>"
 FIELDS = 12
 QUARTERS = 4
+RECURRING_WORDS = 20  # the words of a template times its texts, from which it is taken for more than chance
 
 
 def _tokens(line: Column) -> Column:
@@ -44,8 +45,14 @@ def _in_parts(values: Column, most: int, digest: Callable[[Column, Column], Colu
     return F.transform(indices(parts), part)
 
 
+def _texts_needed(word_count: Column, min_documents: int) -> Column:
+    """In how many different texts a template must occur. Only short ones can match by chance and need more than two."""
+    by_length = F.greatest(F.ceil(F.try_divide(F.lit(RECURRING_WORDS), word_count)), F.lit(2))
+    return F.when(word_count > 2, F.least(by_length, F.lit(min_documents))).otherwise(min_documents)
+
+
 def _parse(docs: DataFrame, leading: int) -> DataFrame:
-    """Each line that has a token, with hashes for its `leaf` and its `fields`."""
+    """Each line that has a token, with hashes for its `leaf` and its `fields`, and its count of digit-free `words`."""
     keyed = docs.select(text_key().alias("text_key"), "doc_id", "text")
     lines = keyed.select("text_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     tokens = F.col("tokens")
@@ -53,6 +60,7 @@ def _parse(docs: DataFrame, leading: int) -> DataFrame:
         lines.where(F.col("line").rlike(r"\S"))
         .withColumn("tokens", _tokens(F.col("line")))
         .withColumn("leaf", F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading)))
+        .withColumn("words", F.size(F.array_remove(tokens, VARIABLE)))
         .withColumn("rest", F.slice(tokens, leading + 1, F.size(tokens)))
         .withColumn("fields", _in_parts(F.col("rest"), FIELDS, lambda _, stretch: F.hash(stretch)))
         .drop("line", "tokens", "rest")
@@ -68,7 +76,8 @@ def _grouped_lines(lines: DataFrame, min_lines: int) -> DataFrame:
     open_to_form = lookup_join(choices, crowded, ["group"])
     chosen = open_to_form.groupBy("form").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
     grouped = lookup_join(lines, materialize_as_table(chosen), ["form"])
-    return grouped.groupBy("text_key", "line_no", "form", "fields", "group").agg(F.min("doc_id").alias("doc_id"))
+    per_text = grouped.groupBy("text_key", "line_no", "form", "fields", "words", "group")
+    return per_text.agg(F.min("doc_id").alias("doc_id"))
 
 
 def _group_templates(lines: DataFrame) -> DataFrame:
@@ -91,6 +100,7 @@ def _instances(lines: DataFrame, leading: int, min_similarity: float) -> DataFra
         "text_key",
         "doc_id",
         "line_no",
+        "words",
         F.when(F.col("fits"), F.col("group")).otherwise(F.col("form")).alias("template"),
         F.transform("agrees", lambda agreed: agreed | ~F.col("fits")).alias("is_constant"),
     )
@@ -117,7 +127,10 @@ def drop_recurring_lines(
     min_similarity: float = 0.65,
     keep_first: bool = False,
 ) -> DataFrame:
-    """Remove from `text` the lines whose template occurs in `min_documents` or more different texts.
+    """Remove from `text` the lines whose template recurs in different texts.
+
+    Two texts are enough for a line of ten or more words without digits. A shorter one needs more, in inverse proportion
+    to its words, up to `min_documents` for two words or fewer.
 
     `removed_templates` lists those lines in order, with `<*>` for their variable fields. A line is an instance of a
     template if at least `min_similarity` of its leading tokens and fields agree with it. With `keep_first`, the text
@@ -128,11 +141,12 @@ def drop_recurring_lines(
     is first only where there is no other; texts that tie for first all keep their lines.
     """
     lines = materialize_as_table(_parse(docs, leading_tokens))
-    grouped = materialize_as_table(_grouped_lines(lines, min_documents))
+    grouped = materialize_as_table(_grouped_lines(lines, min(2, min_documents)))
     instances = materialize_as_table(_instances(grouped, leading_tokens, min_similarity))
 
     texts, first = F.count_distinct("text_key").alias("texts"), F.min("doc_id").alias("first")
-    recurring = instances.groupBy("template").agg(texts, first).where(F.col("texts") >= min_documents)
+    needed = _texts_needed(F.max("words"), min_documents).alias("needed")
+    recurring = instances.groupBy("template").agg(texts, first, needed).where(F.col("texts") >= F.col("needed"))
     dropped = lookup_join(instances, recurring, ["template"])
     if keep_first:
         dropped = dropped.where(~F.col("doc_id").eqNullSafe(F.col("first")))

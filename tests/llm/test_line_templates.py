@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from quartercast.llm.line_templates import drop_recurring_lines
 from tests.comparing import physical_plan, rows_of
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_bystanders_survive, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_bystanders_survive, documents, paragraphs, prose
 
 PASSAGE = prose(7000, 62)
+OWN_LONG_TEXT = paragraphs(888, 1500)
 
 
 def name(seed: int) -> str:
@@ -33,7 +34,7 @@ def cleaned(spark):
     almost = [(100 + seed, f"Only nine texts have this line\n{prose(100 + seed, 9)}") for seed in range(9)]
     copies = [(200 + seed, almost[0][1]) for seed in range(40)]
     others = [(300, "again\n" * 50), (301, "Home"), (None, f"{LONG_TEXT}\nHome\nHome")]
-    rows = [*pages, *almost, *copies, *others, *ODD_ROWS]
+    rows = [*pages, *almost, *copies, *others, (302, f"{OWN_LONG_TEXT}\nHome\nHome"), *ODD_ROWS]
     docs = documents(spark, rows).withColumns({"before": F.col("text"), "removed_templates": F.lit("old")})
     result = drop_recurring_lines(docs)
     collected = result.collect()
@@ -51,12 +52,31 @@ def test_lines_of_recurring_templates_go_and_all_others_stay_in_order(cleaned):
         assert row.removed_templates == list(boilerplate(row.doc_id).values())
 
 
-def test_rare_lines_copies_repeats_within_a_text_and_odd_rows_are_left_alone(cleaned):
+def test_copies_repeats_within_a_text_and_odd_rows_lose_only_what_other_texts_have(cleaned):
     changed = {(row.doc_id, row.text) for row in cleaned if row.text != row.before and row.doc_id not in range(12)}
-    assert changed == {(301, ""), (None, LONG_TEXT)}
+    nine = {(100 + seed, prose(100 + seed, 9)) for seed in range(9)}
+    copies = {(200 + seed, prose(100, 9)) for seed in range(40)}
+    assert changed == {(301, ""), (302, OWN_LONG_TEXT), (None, ""), (9004, ""), *nine, *copies}
     assert all(row.removed_templates == [] for row in cleaned if row.text == row.before)
 
 
+def test_the_longer_a_line_the_fewer_texts_must_have_it(spark):
+    rows, expected = [], []
+    for length, needed in {1: 10, 2: 10, 3: 7, 6: 4, 9: 3, 10: 2, 51: 2, 400: 2}.items():
+        for texts in (needed - 1, needed, needed + 1):
+            line = prose(100 * length + texts, length)
+            for doc_id in range(len(rows), len(rows) + texts):
+                own = prose(50_000 + doc_id, 12)
+                rows += [(doc_id, f"{line}\n{own}\n{line}")] * 2
+                expected += [(doc_id, own) if texts >= needed else rows[-1]] * 2
+    assert rows_of(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == expected
+
+
+def test_numbers_do_not_make_a_line_long(spark):
+    rows = [(seed, " ".join(str(seed * place) for place in range(60))) for seed in range(9)]
+    assert rows_of(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == rows
+
+
 def test_the_first_text_can_keep_its_lines(spark, no_broadcast):
     copies = [(9, "Menu\nnine")] * 900
     rows = [(None, "Menu\nnobody"), (5, "Menu\nfive"), (3, "Menu\nthree"), (8, "Menu\nthree"), *copies]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow.parquet as pq
@@ -109,7 +110,22 @@ def test_deduplicated_lines_lose_what_recurs_and_little_else(spark, sample, text
     spread = Counter(line for text in set(texts.values()) for line in set(text.split("\n")))
     left = {line for (text,) in rows_of(queries.deduplicated_lines(spark, sample), "text") for line in text.split("\n")}
     assert max(spread[line] for line in left if line.strip()) < 10 <= max(spread.values())
-    assert len(left) >= 0.99 * len(spread)
+    assert not [line for line in left if spread[line] > 1 and len(re.findall(r"(?<!\S)[^\s\d]+(?!\S)", line)) >= 10]
+    assert not [line for line in left if line == "All rights reserved." or line.startswith("This work is licensed")]
+
+    leaves = defaultdict(list)
+    for text in set(texts.values()):
+        for line in filter(str.strip, text.split("\n")):
+            tokens = re.sub(r"\S*[0-9]\S*", "<*>", line).split()
+            leaves[(len(tokens), *tokens[:2])].append((text, line, tokens))
+    echoed = {
+        line
+        for leaf in leaves.values()
+        for text, line, tokens in leaf
+        for other_text, _, others in leaf
+        if other_text != text and sum(a == b for a, b in zip(tokens, others)) / len(tokens) >= 0.65
+    }
+    assert {line for line in spread if line.strip()} - left <= echoed
 
 
 def test_packed_sequences_reach_the_lower_bound(spark, sample, texts):
@@ -124,7 +140,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     toxic = {seed: f"{paragraphs(seed, 6)} Idiot." for seed in range(100, 120)}
     noise = {seed: junk(paragraphs(seed, 6)) for seed in range(200, 230)}
     with_footer = {seed: f"{text}\nPage {seed} of our site" for seed, text in clean.items()}
-    rows = [*{**with_footer, **toxic, **noise, 50: clean[1], 51: f"{clean[2]} More."}.items(), *ODD_ROWS]
+    same_lines = {50: clean[1], 51: f"{clean[2]} More."}
+    rewrapped = {52: clean[1].replace("\n", " "), 53: f"{clean[2]} More.".replace("\n", " ")}
+    rows = [*{**with_footer, **toxic, **noise, **same_lines, **rewrapped}.items(), *ODD_ROWS]
     labels = [(seed, int(seed < 200), int(seed in toxic)) for seed in [*clean, *toxic, *noise] if seed % 4]
     documents = [(doc_id, text, None if doc_id == 3 else "en", None, None) for doc_id, text in rows]
     folder = write_corpus(tmp_path, documents=documents, labels=[*labels, (None, None, None), (9001, None, 0)])
@@ -139,7 +157,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert harmless == rewritten == Counter(doc_id for doc_id, _ in rows if doc_id not in toxic)
     assert {row.doc_id: row.text for row in kept[1] if row.doc_id in clean} == {**clean, 0: with_footer[0]}
     assert all(row.n_chars == len(row.text) for row in kept[1] if row.text)
-    assert rewritten - distinct == Counter([50, 51, 9002, 9003, 9005, None])
+    remains = {row.doc_id: row.text for row in kept[1] if row.doc_id in range(50, 54)}
+    assert remains == {50: "", 51: same_lines[51].rpartition("\n")[2], **rewrapped}
+    assert rewritten - distinct == Counter([52, 53, 9001, 9002, 9003, 9005, None])
     assert all(mixed[seed] >= 1 for seed in clean)
     assert sum(mixed[seed] for seed in noise) < len(noise) / 2
     packed = corpus_pipeline.pack_sequences(spark, with_bystanders(docs), folder).drop("sequence_id", "offset")
