@@ -1,30 +1,32 @@
 """Line dedup by a log-template tree, after Drain (He et al., 2017), built from Spark's own functions.
 
-Tokens with a digit are variable from the start. The tree has a fixed depth: a line goes down by its token count, then
-by its leading tokens, to a leaf. The rest of the line is compared in up to twelve fields: single tokens, or equal
-stretches of them if there are more.
+Tokens with a digit are variable from the start, and lines that are otherwise equal have one *form*. The tree has a
+fixed depth: a line goes down by its token count, then by its leading tokens, to a leaf. Within a leaf, similarity is
+the share of places with the same token.
 
 Drain compares each line with the templates that its leaf has so far, which depends on order and cannot be spread. Here
-the fields are bundled in four quarters, and a line joins the largest group of its leaf with which it shares a quarter.
-A group's template has the value of the majority in each field, or a variable. Lines that are similar enough to it are
-its instances; any other line is a template of its own. Only hashes are shuffled until the texts are rewritten.
+templates come from three steps, and a form takes the first that recurs:
+
+1. Forms with the same frequent tokens are a family. Its template has the majority's token in each place, or a variable.
+   This settles a large family without comparing its pairs.
+2. Each form that is left votes on a template with all the forms that are similar to it.
+3. Any other form is a template of its own.
+
+Candidates are found by prefix filtering, which misses none: a form that may differ from a template in `d` places has
+one of its `d + 1` rarest tokens in common with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.llm.columns import indices, let, text_key, words
 from quartercast.llm.frames import with_fields_by_text
-from quartercast.operators.skew import lookup_join
+from quartercast.operators.skew import lookup_join, salted_join
 from quartercast.scratch import materialize_as_table
 
 VARIABLE = "<*>"
-FIELDS = 12
-QUARTERS = 4
 RECURRING_WORDS = 20  # the words of a template times its texts, from which it is taken for more than chance
 
 
@@ -33,90 +35,121 @@ def _tokens(line: Column) -> Column:
     return words(F.when(line.rlike("[0-9]"), masked).otherwise(line))
 
 
-def _in_parts(values: Column, most: int, digest: Callable[[Column, Column], Column]) -> Column:
-    """A digest of the number and the content of each of up to `most` even parts. An empty array is one part."""
-    size = F.size(values).cast("long")
-    parts = F.greatest(F.least(F.size(values), F.lit(most)), F.lit(1))
-
-    def part(number: Column) -> Column:
-        start, stop = (F.ceil(edge * size / parts).cast("int") for edge in (number, number + 1))
-        return digest(number, F.slice(values, start + 1, stop - start))
-
-    return F.transform(indices(parts), part)
-
-
 def _texts_needed(word_count: Column, min_documents: int) -> Column:
     """In how many different texts a template must occur. Only short ones can match by chance and need more than two."""
     by_length = F.greatest(F.ceil(F.try_divide(F.lit(RECURRING_WORDS), word_count)), F.lit(2))
     return F.when(word_count > 2, F.least(by_length, F.lit(min_documents))).otherwise(min_documents)
 
 
-def _parse(docs: DataFrame, leading: int) -> DataFrame:
-    """Each line that has a token, with hashes for its `leaf` and its `fields`, and its count of digit-free `words`."""
-    keyed = docs.select(text_key().alias("text_key"), "doc_id", "text")
+def _parse(keyed: DataFrame, leading: int) -> DataFrame:
+    """Each line that has a token, with hashes for its `leaf` and its `form`, and its count of digit-free `words`."""
     lines = keyed.select("text_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     tokens = F.col("tokens")
     return (
         lines.where(F.col("line").rlike(r"\S"))
         .withColumn("tokens", _tokens(F.col("line")))
         .withColumn("leaf", F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading)))
+        .withColumn("form", F.xxhash64(tokens))
         .withColumn("words", F.size(F.array_remove(tokens, VARIABLE)))
-        .withColumn("rest", F.slice(tokens, leading + 1, F.size(tokens)))
-        .withColumn("fields", _in_parts(F.col("rest"), FIELDS, lambda _, stretch: F.hash(stretch)))
-        .drop("line", "tokens", "rest")
+        .drop("line", "tokens")
     )
 
 
-def _grouped_lines(lines: DataFrame, min_lines: int) -> DataFrame:
-    """The lines that are in a group of at least `min_lines`, once per distinct text, with their largest `group`."""
-    lines = lines.withColumn("form", F.xxhash64("leaf", "fields"))
-    groups = _in_parts(F.col("fields"), QUARTERS, lambda number, quarter: F.xxhash64("leaf", number, quarter))
-    choices = lines.select("form", F.explode(groups).alias("group"))
-    crowded = materialize_as_table(choices.groupBy("group").count().where(F.col("count") >= min_lines))
-    open_to_form = lookup_join(choices, crowded, ["group"])
-    chosen = open_to_form.groupBy("form").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
-    grouped = lookup_join(lines, materialize_as_table(chosen), ["form"])
-    per_text = grouped.groupBy("text_key", "line_no", "form", "fields", "words", "group")
-    return per_text.agg(F.min("doc_id").alias("doc_id"))
-
-
-def _group_templates(lines: DataFrame) -> DataFrame:
-    """Per group, `constants`: for each field the value that most of its distinct lines have, or else null."""
-    forms = lines.select("group", "fields").distinct()
-    ballots = forms.select("group", F.posexplode("fields").alias("place", "value"))
-    votes = ballots.groupBy("group", "place", "value").count()
-    majority = F.when(2 * F.max("count") > F.sum("count"), F.max_by("value", "count"))
-    winners = votes.groupBy("group", "place").agg(majority.alias("value"))
-    constants = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    return winners.groupBy("group").agg(constants.alias("constants"))
-
-
-def _instances(lines: DataFrame, leading: int, min_similarity: float) -> DataFrame:
-    """Each line's `template`, and per field whether it `is_constant` there."""
-    agrees = F.zip_with("fields", "constants", lambda value, constant: value.eqNullSafe(constant))
-    compared = lookup_join(lines, _group_templates(lines), ["group"]).withColumn("agrees", agrees)
-    similarity = (leading + F.size(F.array_remove("agrees", False))) / (leading + F.size("agrees"))
-    return compared.withColumn("fits", similarity >= min_similarity).select(
-        "text_key",
-        "doc_id",
-        "line_no",
-        "words",
-        F.when(F.col("fits"), F.col("group")).otherwise(F.col("form")).alias("template"),
-        F.transform("agrees", lambda agreed: agreed | ~F.col("fits")).alias("is_constant"),
-    )
+def _forms(lines: DataFrame) -> DataFrame:
+    """Each form with its number of different `texts`, and where one of its lines stands."""
+    per_text = lines.groupBy("leaf", "form", "words", "text_key").agg(F.min("line_no").alias("line_no"))
+    example = F.min(F.struct("text_key", "line_no")).alias("example")
+    forms = per_text.groupBy("leaf", "form", "words").agg(F.count("*").alias("texts"), example)
+    return forms.select("leaf", "form", "words", "texts", "example.*")
 
 
-def _as_template(line: Column, is_constant: Column, leading: int) -> Column:
-    """The line with its variable fields blanked out."""
+def _spelled_out(forms: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The forms that are not alone in their leaf, with `cells`: per token, a hash of its leaf, place and content.
 
-    def blank(tokens: Column) -> Column:
-        def shown(token: Column, at: Column) -> Column:
-            field = F.floor((at - leading).cast("long") * F.size(is_constant) / (F.size(tokens) - leading))
-            return F.when(at < leading, token).when(is_constant[field], token).otherwise(VARIABLE)
+    The hash is odd for a word and even for a variable.
+    """
+    crowded = forms.groupBy("leaf").count().where(F.col("count") > 1)
+    wanted = salted_join(forms, crowded, ["leaf"], "left_semi")
+    per_text = wanted.groupBy("text_key").agg(F.collect_list(F.struct("leaf", "form", "line_no")).alias("wanted"))
+
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda entry: entry.withField("line", lines[entry["line_no"]]))
+
+    def cell(token: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64("leaf", place, token), 1) + (token != VARIABLE).cast("long")
 
-        return F.array_join(F.transform(tokens, shown), " ")
+    found = salted_join(keyed, per_text, ["text_key"]).select(F.inline(let(F.split("text", "\n"), picked)))
+    return found.distinct().select("form", F.transform(_tokens(F.col("line")), cell).alias("cells"))
 
-    return let(_tokens(line), blank)
+
+def _comparable(spelled: DataFrame, min_similarity: float) -> DataFrame:
+    """The forms that have the `overlap`, in cells, that `min_similarity` asks for in common with other forms.
+
+    `probes` are a form's rarest shared cells, so many that any overlap holds one of them. Its `family` is the least
+    form that has the most frequent probe.
+    """
+    overlap = F.greatest(F.ceil(F.size("cells") * min_similarity - 1e-9), F.lit(1)).cast("int").alias("overlap")
+    cells = spelled.select("form", overlap, F.explode("cells").alias("cell"))
+    counted = cells.groupBy("cell").agg(F.count("*").alias("forms"), F.min("form").alias("least"))
+    shared = salted_join(cells, counted.where(F.col("forms") > 1), ["cell"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("forms", "cell", "least"))).alias("shared")
+    ranked = shared.groupBy("form", "overlap").agg(rarest_first)
+    spare = F.size("shared") - F.col("overlap")
+    probes, family = F.slice("shared.cell", 1, spare + 1), F.get("shared", spare)["least"]
+    probed = ranked.where(spare >= 0).select("form", "overlap", probes.alias("probes"), family.alias("family"))
+    return probed.join(spelled, "form")
+
+
+def _vote(members: DataFrame) -> DataFrame:
+    """Per template, `constants`: the cells that most of its forms have, and at least two."""
+    sizes = members.groupBy("template").agg(F.count("*").alias("voters"))
+    ballots = members.select("template", "overlap", F.explode("cells").alias("cell"))
+    seconded = ballots.groupBy("template", "overlap", "cell").count().where(F.col("count") > 1)
+    winners = seconded.join(sizes, "template").where(2 * F.col("count") > F.col("voters"))
+    return winners.groupBy("template", "overlap").agg(F.collect_list("cell").alias("constants"))
+
+
+def _matches(forms: DataFrame, templates: DataFrame, keys: str) -> DataFrame:
+    """Every form with every template whose `constants` it overlaps enough. Probes are looked up in the cells `keys`."""
+    probes = forms.select("form", F.explode("probes").alias("cell"))
+    offered = templates.select("template", F.explode(keys).alias("cell"))
+    pairs = materialize_as_table(salted_join(probes, offered, ["cell"]).select("form", "template").distinct())
+    candidates = pairs.join(forms.select("form", "overlap", "cells"), "form")
+    compared = salted_join(candidates, templates.select("template", "constants"), ["template"], key_source=pairs)
+    return compared.where(F.size(F.array_intersect("cells", "constants")) >= F.col("overlap"))
+
+
+def _recurring(matches: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
+    """Per form, the most widespread `template` of those that recur, and per token whether it `is_constant` there."""
+    word_count = F.size(F.filter("constants", lambda cell: cell.bitwiseAND(1) == 1)).alias("words")
+    differing = F.array_except("cells", "constants")
+    is_constant = let(differing, lambda own: F.transform("cells", lambda cell: ~F.array_contains(own, cell)))
+    matches = materialize_as_table(matches.select("form", "template", word_count, is_constant.alias("is_constant")))
+    uses = lookup_join(lines.select("form", "text_key"), matches.drop("is_constant"), ["form"])
+    counted = uses.groupBy("template", "words").agg(F.count_distinct("text_key").alias("texts"))
+    recurring = counted.where(F.col("texts") >= _texts_needed(F.col("words"), min_documents))
+    best = F.max(F.struct("texts", "words", "template", "is_constant")).alias("best")
+    chosen = salted_join(matches.drop("words"), recurring, ["template"]).groupBy("form").agg(best)
+    return materialize_as_table(chosen.select("form", "best.template", "best.is_constant"))
+
+
+def _by_family(forms: DataFrame) -> DataFrame:
+    """The matches of all forms with the templates of all families."""
+    voted = _vote(forms.withColumnRenamed("family", "template"))
+    return _matches(forms, materialize_as_table(voted.where(F.size("constants") >= F.col("overlap"))), "constants")
+
+
+def _by_neighbours(forms: DataFrame, centres: DataFrame) -> DataFrame:
+    """For each centre, all the forms that are similar to it, with the template that they vote for."""
+    templates = centres.select(F.xxhash64("form").alias("template"), F.col("cells").alias("constants"), "probes")
+    neighbours = materialize_as_table(_matches(forms, templates, "probes").drop("constants"))
+    return salted_join(neighbours, _vote(neighbours).drop("overlap"), ["template"])
+
+
+def _as_template(line: Column, is_constant: Column) -> Column:
+    """The line with its variable tokens blanked out. Without `is_constant`, only those with a digit are."""
+    shown = F.transform(_tokens(line), lambda token, at: F.when(~is_constant[at], VARIABLE).otherwise(token))
+    return F.array_join(shown, " ")
 
 
 def drop_recurring_lines(
@@ -129,27 +162,43 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove from `text` the lines whose template recurs in different texts.
 
-    Two texts are enough for a line of ten or more words without digits. A shorter one needs more, in inverse proportion
+    Two texts are enough for a template of ten or more constant words. A shorter one needs more, in inverse proportion
     to its words, up to `min_documents` for two words or fewer.
 
-    `removed_templates` lists those lines in order, with `<*>` for their variable fields. A line is an instance of a
-    template if at least `min_similarity` of its leading tokens and fields agree with it. With `keep_first`, the text
-    with the least `doc_id` keeps its instances, so that nothing vanishes from the corpus altogether.
+    `removed_templates` lists those lines in order, with `<*>` for their variable tokens. A line is an instance of a
+    template if at least `min_similarity` of its tokens agree with it, or with the line it was formed around. With
+    `keep_first`, the text with the least `doc_id` keeps its instances, so that nothing vanishes from the corpus
+    altogether.
 
     Every row is kept, even if no line remains. Blank lines stay, and null and empty texts are unchanged. Exact copies
     of a text count as one document and get the same result, and repeats within one text do not count. A null `doc_id`
     is first only where there is no other; texts that tie for first all keep their lines.
     """
-    lines = materialize_as_table(_parse(docs, leading_tokens))
-    grouped = materialize_as_table(_grouped_lines(lines, min(2, min_documents)))
-    instances = materialize_as_table(_instances(grouped, leading_tokens, min_similarity))
-
-    texts, first = F.count_distinct("text_key").alias("texts"), F.min("doc_id").alias("first")
-    needed = _texts_needed(F.max("words"), min_documents).alias("needed")
-    recurring = instances.groupBy("template").agg(texts, first, needed).where(F.col("texts") >= F.col("needed"))
-    dropped = lookup_join(instances, recurring, ["template"])
+    keyed = docs.select(text_key().alias("text_key"), "doc_id", "text")
+    lines = materialize_as_table(_parse(keyed, leading_tokens))
+    forms = materialize_as_table(_forms(lines))
+    comparable = materialize_as_table(_comparable(materialize_as_table(_spelled_out(forms, keyed)), min_similarity))
+
+    in_families = _recurring(_by_family(comparable), lines, min_documents)
+    left_over = comparable.join(in_families, "form", "left_anti")
+    with_neighbours = _recurring(_by_neighbours(comparable, left_over), lines, min_documents)
+    verbatim = forms.where(F.col("texts") >= _texts_needed(F.col("words"), min_documents))
+    alone = verbatim.select("form", F.col("form").alias("template"))
+    offers = (
+        in_families.withColumn("step", F.lit(1))
+        .unionByName(with_neighbours.withColumn("step", F.lit(2)))
+        .unionByName(alone.withColumn("step", F.lit(3)), allowMissingColumns=True)
+    )
+    earliest = F.min(F.struct("step", "template", "is_constant")).alias("earliest")
+    templates = materialize_as_table(offers.groupBy("form").agg(earliest).select("form", "earliest.*"))
+
+    per_line = lookup_join(lines, templates, ["form"]).groupBy("text_key", "line_no", "step", "template", "is_constant")
+    dropped = per_line.agg(F.min("doc_id").alias("doc_id"))
     if keep_first:
-        dropped = dropped.where(~F.col("doc_id").eqNullSafe(F.col("first")))
+        instances = materialize_as_table(dropped)
+        firsts = instances.groupBy("step", "template").agg(F.min("doc_id").alias("first"))
+        with_first = lookup_join(instances, firsts, ["step", "template"])
+        dropped = with_first.where(~F.col("doc_id").eqNullSafe(F.col("first")))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "is_constant")))
     per_text = dropped.groupBy("text_key").agg(in_order.alias("lines"))
 
@@ -157,9 +206,7 @@ def drop_recurring_lines(
         def cleaned(old: Column) -> Column:
             staying = F.array_except(indices(F.size(old)), found["lines"]["line_no"])
             text = F.array_join(F.transform(staying, lambda number: old[number]), "\n")
-            removed = F.transform(
-                found["lines"], lambda line: _as_template(old[line["line_no"]], line["is_constant"], leading_tokens)
-            )
+            removed = F.transform(found["lines"], lambda line: _as_template(old[line["line_no"]], line["is_constant"]))
             return F.struct(text.alias("text"), removed.alias("removed_templates"))
 
         untouched = F.struct("text", F.array().cast("array<string>").alias("removed_templates"))

@@ -23,7 +23,7 @@ def boilerplate(seed: int) -> dict[str, str]:
         f"Posted by our staff, who do not answer {name(seed)}": "Posted by our staff, who do not answer <*>",
         f"20{seed:02}  views since\tv{seed}.0": "<*> views since <*>",
         "Home": "Home",
-        f"{PASSAGE.rpartition(' ')[0]} {name(seed)}": " ".join([*PASSAGE.split()[:-5], *["<*>"] * 5]),
+        f"{PASSAGE.rpartition(' ')[0]} {name(seed)}": " ".join([*PASSAGE.split()[:-1], "<*>"]),
     }
 
 
@@ -72,6 +72,38 @@ def test_the_longer_a_line_the_fewer_texts_must_have_it(spark):
     assert rows_of(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == expected
 
 
+def varied(line: str, places, filler: str) -> str:
+    return " ".join(filler if place in places else word for place, word in enumerate(line.split()))
+
+
+def test_similarity_is_measured_token_by_token(spark, no_broadcast):
+    rows, expected = [], []
+
+    def add(line: str, places, goes: bool = True) -> None:
+        doc_id = len(rows)
+        rows.append((doc_id, varied(line, places, "x" * (doc_id + 1))))
+        expected.append((doc_id, "", varied(line, places, "<*>")) if goes else (*rows[-1], ""))
+
+    # Made-up lines of one leaf, with words overwritten on purpose.
+    quarters, at_limit, below, wandering = (f"Same start {prose(seed, 98)}" for seed in range(4))
+    for number in range(12):
+        add(quarters, (10, 35, 60, 85))
+        add(below, range(2, 74, 2), goes=False)
+        add(wandering, range(2 + number % 4, 100, 4))
+    for _ in range(2):
+        add(at_limit, range(31, 100, 2))
+    result = drop_recurring_lines(documents(spark, rows)).withColumn("removed", F.array_join("removed_templates", "|"))
+    assert rows_of(result, "doc_id", "text", "removed") == expected
+
+
+def test_a_line_goes_if_it_resembles_one_member_of_a_family_but_not_its_template(spark):
+    # Made-up lines, with words overwritten on purpose.
+    family = [varied(PASSAGE, [2], "x" * (number + 1)) for number in range(6)]
+    member = varied(PASSAGE, range(3, 62, 3), "near")
+    lines = [*family, member, varied(member, range(4, 62, 3), "far")]
+    assert rows_of(drop_recurring_lines(documents(spark, enumerate(lines))), "text") == [("",)] * len(lines)
+
+
 def test_numbers_do_not_make_a_line_long(spark):
     rows = [(seed, " ".join(str(seed * place) for place in range(60))) for seed in range(9)]
     assert rows_of(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == rows
