@@ -26,11 +26,13 @@ def weighted_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(weights)]))
 
 
-def text_slices(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in slices with a few megabytes of `text`."""
+def text_slices(
+    arrow_batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, *, least_bytes: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in slices with about `slice_bytes` of `text`. Every row counts as `least_bytes` at least."""
     for batch in arrow_batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from (batch[part] for part in weighted_slices(sizes, SLICE_BYTES))
+        sizes = np.maximum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), least_bytes)
+        yield from (batch[part] for part in weighted_slices(sizes, slice_bytes))
 
 
 def map_texts(kernel: Callable[[pa.Array], pa.Array], return_type: str, text: Column | str = "text") -> Column:
@@ -58,6 +60,17 @@ def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
 
 
+def as_binaries(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Like `as_lists`, but each list as its bytes, which Spark moves without looking at the elements."""
+    offsets = pa.py_buffer(np.append(0, np.cumsum(counts) * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(values.tobytes())])
+
+
+def from_binaries(packed: pa.Array | pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
+    """The values of all rows, one after the other."""
+    return np.frombuffer(b"".join(as_numpy(packed)), dtype)
+
+
 def starts_of(counts: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins."""
     return np.cumsum(counts) - counts

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.llm import line_crf, mixing, personal_data, quality_rules, recipes, toxicity, warc_captures, warc_files
+from quartercast.llm.conversation_repair import plan_repairs, repair_report, repaired_turns
+from quartercast.llm.embedding_dedup import link_embeddings
 from quartercast.llm.fingerprints import with_fingerprints
 from quartercast.llm.jaccard_join import jaccard_join
+from quartercast.llm.lexical_search import rank_documents
 from quartercast.llm.line_templates import drop_recurring_lines
 from quartercast.llm.recipes import read_documents, read_table
 from quartercast.operators.skew import lookup_join
@@ -31,6 +34,32 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM firsts
 """
 
+# What `ranked_documents` returns, in DuckDB's SQL.
+RANKED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark
+), occurrences AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id) AS n
+    FROM occurrences WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * documents // terms))))::BIGINT AS score
+    FROM occurrences JOIN postings USING (term), corpus WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text")
@@ -135,3 +164,23 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each piece of each document with its place in a training sequence."""
     return recipes.packing_plan(_texts(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the twenty documents that match its words best: where it may have leaked."""
+    return rank_documents(_texts(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's faults, and the cost and audit of its cheapest repair."""
+    return repair_report(plan_repairs(read_table(spark, folder, "conversations")))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of all conversations after their repair."""
+    return repaired_turns(plan_repairs(read_table(spark, folder, "conversations")))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group of them, and whether it is the one of that group to keep."""
+    return link_embeddings(read_table(spark, folder, "embeddings")).select("vec_id", "n_links", "component_id", "kept")

@@ -1,7 +1,8 @@
 """The production settings of the operators that need a model or a target, for a folder of corpus tables.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic) for some of them,
-and `pages` (page_id, url, html), each as `<name>.parquet`.
+`pages` (page_id, url, html), `benchmark` (item_id, text), `conversations` (conv_id, turn, role, text) and `embeddings`
+(vec_id, embedding), each as `<name>.parquet`.
 """
 
 from __future__ import annotations
