@@ -15,7 +15,7 @@ from quartercast.llm.jaccard_join import jaccard_join
 from quartercast.llm.lexical_search import rank_documents
 from quartercast.llm.line_templates import drop_recurring_lines
 from quartercast.llm.recipes import read_documents, read_table
-from quartercast.operators.skew import lookup_join
+from quartercast.operators.sieve import sifted_semi_join
 from quartercast.scratch import scratch_folder
 
 GOOD_SCORE = 0.7
@@ -129,8 +129,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and whether it is kept. The trusted texts are all those that are labelled good."""
     docs = _texts(spark, folder)
-    good = read_table(spark, folder, "labels").where("quality > 0").select("doc_id").distinct()
-    log_ratios = quality_rules.fit_log_ratios(lookup_join(docs, good, ["doc_id"], "left_semi"), docs)
+    good = read_table(spark, folder, "labels").where("quality > 0")
+    log_ratios = quality_rules.fit_log_ratios(sifted_semi_join(docs, good, ["doc_id"]), docs)
     judged = quality_rules.apply_quality_rules(docs, log_ratios)
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "log_ratio")
 
