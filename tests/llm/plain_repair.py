@@ -48,7 +48,9 @@ def by_conversation(rows: list[tuple]) -> dict:
     grouped = defaultdict(list)
     for conv_id, turn, *said in rows:
         grouped[conv_id].append((turn, *[" " if value is None else value for value in said]))
-    return {key: sorted(own, key=lambda row: (row[0] is not None, row[0] or 0, row[1:])) for key, own in grouped.items()}
+    for own in grouped.values():
+        own.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1:]))
+    return dict(grouped)
 
 
 def report_row(conv_id: int | None, rows: list[tuple]) -> tuple:

@@ -81,4 +81,5 @@ def test_ordinary_conversations_shuffle_their_texts_once(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     assert physical_plan(queries.repaired_conversations(spark, folder)).split("\n\n")[0].count("Exchange") == 1
     rows = rows_of(spark.read.parquet(f"{folder}/conversations.parquet"))
-    assert_rows(queries.conversation_repairs(spark, folder), [report_row(*own) for own in by_conversation(rows).items()])
+    expected = [report_row(*entry) for entry in by_conversation(rows).items()]
+    assert_rows(queries.conversation_repairs(spark, folder), expected)

@@ -92,8 +92,8 @@ def test_families_chains_and_copies_equal_all_pairs_for_any_size_of_block(spark,
 def test_a_close_family_needs_no_tiles_among_its_members(spark):
     rows = [(at, 1, at, vector) for at, vector in enumerate(family(3000, 0.995, 12).tolist())]
     hashing = lattice.plan_hashing(0.95, len(rows), 0.99)
-    hashed = embedding_dedup._hashed(frame(spark, rows, "node long, copies long, key long, vector array<double>"), hashing)
-    assert embedding_dedup._tiles(hashed, hashing, 512).count() == 0
+    vectors = frame(spark, rows, "node long, copies long, key long, vector array<double>")
+    assert embedding_dedup._tiles(embedding_dedup._hashed(vectors, hashing), hashing, 512).count() == 0
 
 
 def test_odd_rows(spark):
@@ -113,5 +113,6 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_equals_all_pairs(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    vectors = np.array([vector for _, vector in rows_of(spark.read.parquet(f"{folder}/embeddings.parquet").drop("label"))])
+    rows = rows_of(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")
+    vectors = np.array([vector for _, vector in rows])
     assert_rows(queries.embedding_components(spark, folder), all_pairs(vectors))

@@ -73,7 +73,8 @@ def test_the_ranking_is_that_of_the_formula_however_the_work_is_divided(spark, n
 
 def test_a_full_term_filter_changes_nothing_and_null_ids_rank_last(spark, monkeypatch):
     monkeypatch.setattr(lexical_search, "TERM_MARKS", 64)
-    assert_rows(rank_documents(documents(spark, DOCS), item_table(spark, ITEMS), top=40), plain_ranking(DOCS, ITEMS, 40))
+    ranked = rank_documents(documents(spark, DOCS), item_table(spark, ITEMS), top=40)
+    assert_rows(ranked, plain_ranking(DOCS, ITEMS, 40))
 
 
 def test_a_term_that_every_document_of_a_large_corpus_holds_scores_nothing(spark):
