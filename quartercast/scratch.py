@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may fall back to a temporary one."""
@@ -41,8 +46,38 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     Loops need this: a checkpoint inherits the size estimate of its plan, which every self-join squares. Spark is asked
     to release the step's shuffle files as soon as the table is written, instead of at some later garbage collection.
     """
+    return _save(rows, _new_table_path(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """A block at whose end the tables that `materialize_as_table` made in it are removed. Nothing else ever is."""
+    paths: list[str] = []
+    outer = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize_result(spark: SparkSession, build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Save what `build(*arguments)` returns as a table, and remove the tables that it made on the way."""
+    path = _new_table_path(spark)
+    with temporary_tables(spark):
+        return _save(build(*arguments), path)
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    path = scratch_folder(spark, "step")
+    _temporary_paths.get([]).append(path)
+    return path
+
+
+def _save(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path, cleanup = scratch_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
     try:
         rows.write.parquet(path)

@@ -6,7 +6,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from quartercast.scratch import CHECKPOINT_SETTING, materialize, materialize_as_table, scratch_folder, shared_folder
+from quartercast.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_as_table,
+    materialize_result,
+    scratch_folder,
+    shared_folder,
+    temporary_tables,
+)
 
 
 def unconfigured_session(master: str) -> Mock:
@@ -29,6 +37,33 @@ def test_intermediate_results_are_files_that_outlive_an_executor(spark):
     assert all(urlparse(path).path.startswith(urlparse(shared_folder(spark)).path) for path in paths)
 
 
+def is_on_disk(table) -> bool:
+    return all(Path(urlparse(path).path).exists() for path in table.inputFiles())
+
+
+def test_a_block_removes_the_tables_made_in_it_and_no_others_even_if_it_fails(spark):
+    earlier = materialize_as_table(spark.range(3))
+    with pytest.raises(KeyError), temporary_tables(spark):
+        own = materialize_as_table(earlier)
+        raise KeyError
+    assert is_on_disk(earlier)
+    assert not is_on_disk(own)
+
+
+def test_a_result_outlives_its_steps_but_not_an_enclosing_block(spark):
+    steps = []
+
+    def build(rows: int):
+        steps.append(materialize_as_table(spark.range(rows)))
+        return steps[0]
+
+    with temporary_tables(spark):
+        result = materialize_result(spark, build, 3)
+        assert not is_on_disk(steps[0])
+        assert result.count() == 3
+    assert not is_on_disk(result)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.test:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
