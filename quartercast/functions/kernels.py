@@ -38,6 +38,12 @@ def initial_weights(look_back: int, seed: int) -> np.ndarray:
     return np.concatenate([gates.ravel(), dense, [0.0]])
 
 
+def starting_state(given: np.ndarray | None, look_back: int, seed: int) -> np.ndarray:
+    """A whole state from a state, from bare weights, or from nothing but the seed of fresh weights."""
+    start = initial_weights(look_back, seed) if given is None else given
+    return np.pad(start, (0, 3 * weight_count(look_back) - len(start)))
+
+
 def inputs_and_labels(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Take the label off the end of each sample and put the bias input 1 in its place."""
     labels = samples[..., -1].copy()
@@ -125,6 +131,23 @@ def _adam_step(state: np.ndarray, slope: np.ndarray, rates: np.ndarray) -> None:
     weights -= move
 
 
+def _descend(
+    state: np.ndarray,
+    samples: np.ndarray,
+    order: np.ndarray,
+    batches: Sequence[tuple[int, slice, np.ndarray]],
+    updates_done: np.ndarray,
+    learning_rate: float,
+) -> None:
+    """Take one step of Adam per batch, in place. `order[network, place]` numbers the `samples`."""
+    updates = updates_done[:, None] + np.arange(1, len(batches) + 1)
+    rates = learning_rate * np.sqrt(1 - BETA_2**updates) / (1 - BETA_1**updates)
+    for step, (active, places, shares) in enumerate(batches):
+        inputs, labels = inputs_and_labels(samples[order[:active, places]])
+        slope = gradient(state[0, :active], inputs, labels, shares)
+        _adam_step(state[:, :active], slope, rates[:active, step, None])
+
+
 def train(
     states: np.ndarray,
     series: Sequence[np.ndarray],
@@ -150,15 +173,24 @@ def train(
 
     for epoch in epochs:
         order = offsets + _shuffled(counts, len(batches) * batch_size, [seed, epoch])
-        updates = epoch * np.ceil(counts / batch_size)[:, None] + np.arange(1, len(batches) + 1)
-        rates = learning_rate * np.sqrt(1 - BETA_2**updates) / (1 - BETA_1**updates)
-        for step, (active, places, shares) in enumerate(batches):
-            inputs, labels = inputs_and_labels(samples[order[:active, places]])
-            slope = gradient(state[0, :active], inputs, labels, shares)
-            _adam_step(state[:, :active], slope, rates[:active, step, None])
+        _descend(state, samples, order, batches, epoch * np.ceil(counts / batch_size), learning_rate)
         yield state.swapaxes(0, 1)
 
 
+def train_stretch(
+    state: np.ndarray, values: np.ndarray, look_back: int, batch_size: int, epoch: int, updates_done: int, seed: int
+) -> np.ndarray:
+    """One network's state after one pass over the samples in `values`. If those are all, it is an epoch of `train`."""
+    stacked = np.array(state.reshape(3, 1, -1), dtype=np.float64)
+    counts = np.array([len(values) - look_back])
+    batch_size = min(batch_size, counts[0])
+    batches = list(_batches(counts, batch_size))
+    order = _shuffled(counts, len(batches) * batch_size, [seed, epoch])
+    samples = sliding_window_view(values, look_back + 1)
+    _descend(stacked, samples, order, batches, np.array([updates_done], float), LEARNING_RATE)
+    return stacked.ravel()
+
+
 def network_outputs(weights: np.ndarray | None, values: np.ndarray) -> np.ndarray | None:
     """One network's output for every run of consecutive values that fills its inputs, in double precision."""
     if weights is None:
@@ -169,6 +201,14 @@ def network_outputs(weights: np.ndarray | None, values: np.ndarray) -> np.ndarra
     return outputs[0]
 
 
+def roll_forward(weights: np.ndarray, values: np.ndarray, steps: int) -> np.ndarray:
+    """The next `steps` values after those that fill a network's inputs. Each output is an input of those after it."""
+    series = np.append(values, np.zeros(steps))
+    for step in range(steps):
+        [series[len(values) + step]] = network_outputs(weights, series[step : len(values) + step])
+    return series[len(values) :]
+
+
 def network_squared_error(state: np.ndarray, values: np.ndarray, look_back: int) -> float:
     """The sum of a network's squared errors over all samples in `values`."""
     if len(values) <= look_back:

@@ -49,6 +49,11 @@ def network_outputs(weights: Column | str, values: Column | str) -> Column:
     return per_block(kernels.network_outputs, "array<double>", weights, values)
 
 
+def rolled_forward(weights: Column | str, values: Column | str, steps: int) -> Column:
+    """The next `steps` values after `values`, which fill the network's inputs, with each output fed back in."""
+    return per_block(kernels.roll_forward, "array<double>", weights, values, F.lit(steps))
+
+
 def squared_error(weights: Column | str, values: Column | str) -> Column:
     """The sum of a network's squared errors over the samples in `values`, at the row's `look_back`."""
     return per_block(kernels.network_squared_error, "double", weights, values, "look_back")
@@ -65,10 +70,6 @@ class Run(NamedTuple):
     epochs_done: int
     seed: int  # of the fresh weights
 
-    def starting_state(self) -> np.ndarray:
-        start = kernels.initial_weights(self.look_back, self.seed) if self.state is None else self.state
-        return np.pad(start, (0, 3 * kernels.weight_count(self.look_back) - len(start)))
-
 
 def _stacks(runs: Sequence[Run]) -> Iterator[tuple[int, Sequence[int]]]:
     """Groups of runs that can advance in lockstep, longest first, each with its batch size."""
@@ -86,7 +87,7 @@ def _stacks(runs: Sequence[Run]) -> Iterator[tuple[int, Sequence[int]]]:
 def _train_stack(stack: Sequence[Run], batch_size: int, learning_rate: float) -> Iterator[np.ndarray]:
     """The states `[run, value]` at each of the stack's stops."""
     lead = stack[0]
-    start = np.stack([run.starting_state() for run in stack])
+    start = np.stack([kernels.starting_state(run.state, run.look_back, run.seed) for run in stack])
     if lead.epochs_done in lead.stops:
         yield start
     epochs = range(lead.epochs_done, lead.stops[-1])
@@ -111,3 +112,33 @@ def trained_states(learning_rate: float = kernels.LEARNING_RATE, *, keep_moments
         return pa.array(snapshots, pa.list_(_ARROW_TYPES["array<double>"]))
 
     return train(*Run._fields)
+
+
+class Visit(NamedTuple):
+    """A pass over one stretch of a long series or, without `values`, the state with which a run takes up its visits."""
+
+    values: np.ndarray | None
+    look_back: int
+    batch_size: int
+    epoch: int
+    updates: int  # Adam's steps before this visit
+    is_wanted: bool
+    state: np.ndarray | None  # as in a `Run`
+    seed: int
+
+
+def relay_states(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry a state through rows of (run, visit) and a `Visit`, in order, and give it out after the wanted ones."""
+    state = None
+    for batch in arrow_batches:
+        wanted = []
+        for visit in map(Visit._make, _rows(batch.select(Visit._fields).columns)):
+            if visit.values is None:
+                state = kernels.starting_state(visit.state, visit.look_back, visit.seed)
+            else:
+                settings = visit.look_back, visit.batch_size, visit.epoch, visit.updates
+                state = kernels.train_stretch(state, visit.values, *settings, SEED)
+            if visit.is_wanted:
+                wanted.append(state)
+        states = pa.array(wanted, _ARROW_TYPES["array<double>"])
+        yield batch.select(["run", "visit"]).filter(batch["is_wanted"]).append_column("state", states)
