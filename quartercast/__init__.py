@@ -1,15 +1,17 @@
 """Per-company sales analytics and forecasting on Apache Spark.
 
-`cold_start` sets everything up and `weekly_run` is the routine. Their steps are `refresh_windows`,
-`train_company_models` and `weekly_forecast`.
+`cold_start` sets everything up and `weekly_run` is the routine. Their steps are `update_sales_ledger`,
+`refresh_windows`, `train_company_models` and `weekly_forecast`.
 """
 
-from quartercast.plans.forecast import export_weekly_forecast, weekly_forecast
+from quartercast.plans.forecast import export_weekly_forecast, past_forecasts, quarter_ahead_forecast, weekly_forecast
+from quartercast.plans.ledger import update_sales_ledger
 from quartercast.plans.refresh import refresh_windows
-from quartercast.plans.search import resume_model_search, train_company_models
+from quartercast.plans.search import resume_from_trial_file, resume_model_search, train_company_models
 from quartercast.plans.weekly import cold_start, weekly_run
 from quartercast.session import create_session
 from quartercast.settings import Calendar, SearchGrid
+from quartercast.sources.ledger import SalesLedger
 from quartercast.sources.registry import Registry
 from quartercast.sources.tables import Tables, Warehouse
 from quartercast.sources.window_store import WindowStore
@@ -17,6 +19,7 @@ from quartercast.sources.window_store import WindowStore
 __all__ = [
     "Calendar",
     "Registry",
+    "SalesLedger",
     "SearchGrid",
     "Tables",
     "Warehouse",
@@ -24,9 +27,13 @@ __all__ = [
     "cold_start",
     "create_session",
     "export_weekly_forecast",
+    "past_forecasts",
+    "quarter_ahead_forecast",
     "refresh_windows",
+    "resume_from_trial_file",
     "resume_model_search",
     "train_company_models",
+    "update_sales_ledger",
     "weekly_forecast",
     "weekly_run",
 ]

@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.errors import JobError, NoTrialsError
 from quartercast.operators.search_reports import search_progress
-from quartercast.plans import compaction, forecast, refresh, retraining, search, validate, versions, weekly
+from quartercast.plans import compaction, forecast, ledger, refresh, retraining, search, validate, versions, weekly
 from quartercast.queries import CANDIDATE_VERSION, RUN_DATE, forecasts, runs, sales, streams, training, trials, windows
+from quartercast.scratch import temporary_tables
 from quartercast.session import create_session
 from quartercast.settings import DEFAULT_GRID, MIN_ACTIVE_DAYS, VERSION_FORMAT, Calendar, SearchGrid, version_name
 from quartercast.sources import files, schemas
 from quartercast.sources.csv_layouts import write_trial_file
+from quartercast.sources.ledger import SalesLedger
 from quartercast.sources.registry import Registry
 from quartercast.sources.tables import WAREHOUSE_TABLES, Tables, Warehouse, listed_domains, read_warehouse
-from quartercast.sources.window_files import read_file_bodies
+from quartercast.sources.window_files import parse_window_files
 from quartercast.sources.window_store import STORE_FORMATS, WindowStore
 
 log = logging.getLogger("quartercast")
@@ -54,6 +56,11 @@ OPTIONS = {
         "--store": {"required": True, "help": "the folder of the window store"},
         "--store-format": {"choices": STORE_FORMATS, "default": "parquet"},
     },
+    "incremental": {"--ledger": {"help": "the folder of a sales ledger, so that only newly loaded rows are read"}},
+    "ledger": {
+        "--ledger": {"required": True, "help": "the folder of the sales ledger"},
+        "--cut-off": {"type": datetime.fromisoformat, "help": "book the rows loaded before this time; all by default"},
+    },
     "registry": {"--registry": {"required": True, "help": "the folder of the model registry"}},
     "run_date": {"--run-date": {"type": _day, "default": "today", "help": "YYYY-MM-DD; today by default"}},
     "eligibility": {
@@ -113,6 +120,10 @@ def _store(spark: SparkSession, args: Namespace) -> WindowStore:
     return WindowStore(spark, args.store, args.store_format)
 
 
+def _ledger(spark: SparkSession, args: Namespace) -> SalesLedger | None:
+    return SalesLedger(spark, args.ledger) if args.ledger else None
+
+
 def _grid(args: Namespace) -> SearchGrid:
     return SearchGrid(tuple(args.look_backs), tuple(args.epochs), tuple(args.batch_sizes))
 
@@ -130,12 +141,19 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     report.orderBy("table_name", "check_name").show(REPORT_ROWS, truncate=False)
 
 
-@command("refresh", "warehouse", "store", "run_date", "eligibility")
+@command("update-ledger", "warehouse", "ledger")
+def _update_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Book the newly loaded lines and orders into the ledger of daily amounts."""
+    changes = ledger.update_sales_ledger(_warehouse(spark, args), _ledger(spark, args), args.cut_off)
+    log.info("%d daily amounts are new or changed", changes.count())
+
+
+@command("refresh", "warehouse", "store", "incremental", "run_date", "eligibility")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Append the missing trailing quarters to the window store."""
     calendar = Calendar(args.run_date, args.anchor)
-    warehouse, public_domains = _warehouse(spark, args), _public_domains(spark, args)
-    refresh.refresh_windows(warehouse, public_domains, _store(spark, args), calendar, args.min_days)
+    inputs = _warehouse(spark, args), _public_domains(spark, args)
+    refresh.refresh_windows(*inputs, _store(spark, args), calendar, args.min_days, ledger=_ledger(spark, args))
 
 
 @command("train", "store", "registry", "run_date", "grid")
@@ -152,16 +170,16 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     print(forecast.export_weekly_forecast(stored, registry, args.output, datetime.now(), fallback))
 
 
-@command("weekly", "warehouse", "store", "registry", "output", "run_date", "eligibility")
+@command("weekly", "warehouse", "store", "incremental", "registry", "output", "run_date", "eligibility")
 def _weekly(spark: SparkSession, args: Namespace) -> None:
     """Refresh the window store, then forecast from it and export a new CSV snapshot."""
-    weekly.weekly_run(*_run_arguments(spark, args))
+    weekly.weekly_run(*_run_arguments(spark, args), ledger=_ledger(spark, args))
 
 
-@command("cold-start", "warehouse", "store", "registry", "output", "run_date", "eligibility", "grid")
+@command("cold-start", "warehouse", "store", "incremental", "registry", "output", "run_date", "eligibility", "grid")
 def _cold_start(spark: SparkSession, args: Namespace) -> None:
     """Set up from the warehouse alone: build the store, train and publish, and export the first forecast."""
-    weekly.cold_start(*_run_arguments(spark, args), _grid(args))
+    weekly.cold_start(*_run_arguments(spark, args), _grid(args), ledger=_ledger(spark, args))
 
 
 @command("extend-grid", "store", "registry", "grid")
@@ -177,6 +195,12 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
     search.resume_model_search(_store(spark, args), registry, args.run_date, only_missing=args.only_missing)
 
 
+@command("resume-file", "files", "store", "registry", "run_date")
+def _resume_file(spark: SparkSession, args: Namespace) -> None:
+    """Take over a stopped search from its CSV trial table, finish it in the file's order, and publish it."""
+    search.resume_from_trial_file(_store(spark, args), Registry(spark, args.registry), args.files, args.run_date)
+
+
 @command("refit", "store", "registry", "run_date")
 def _refit(spark: SparkSession, args: Namespace) -> None:
     """Fit only the current winners afresh, as a candidate version."""
@@ -226,14 +250,14 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 @command("import-windows", "files", "store", "output")
 def _import_windows(spark: SparkSession, args: Namespace) -> None:
     """Load untidy CSV window files into the store and write the rejected lines aside."""
-    refresh.import_window_files(read_file_bodies(spark, args.files), _store(spark, args), args.output)
+    refresh.import_window_files(parse_window_files(spark, args.files), _store(spark, args), args.output)
 
 
 @command("compact", "tables", "files", "output")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a folder's window store and untidy CSV window files into a new store with one amount per window."""
     stored = Tables(spark, args.tables).read("window_store")
-    compaction.compact_window_store(stored, read_file_bodies(spark, args.files), args.output)
+    compaction.compact_window_store(stored, parse_window_files(spark, args.files), args.output)
 
 
 @command("import-trials", "files", "registry", "version")
@@ -246,7 +270,7 @@ def _import_trials(spark: SparkSession, args: Namespace) -> None:
 def _export_trials(spark: SparkSession, args: Namespace) -> None:
     """Write the current version's trial table as CSV."""
     registry = Registry(spark, args.registry)
-    write_trial_file(registry.read_trials(forecast.trained_version(registry)), args.output)
+    write_trial_file(registry.read_ordered_trials(forecast.trained_version(registry)), args.output)
 
 
 @command("query", "query", "tables", "output")
@@ -279,8 +303,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = create_session(f"quartercast {args.command}")
     try:
-        args.handler(create_session(f"quartercast {args.command}"), args)
+        with temporary_tables(spark):
+            args.handler(spark, args)
     except JobError as error:
         log.error("%s", error)
         return 1

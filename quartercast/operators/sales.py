@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.domains import email_domain
@@ -79,15 +79,17 @@ def join_industry(
     return joined.withColumn("copies", F.coalesce("copies", F.lit(1))).drop("_domain")
 
 
-def attribute_company(billed_orders: DataFrame) -> DataFrame:
-    """Add `sale_date`, `company` and the `basis` of that choice to the result of `join_billing`.
+def company_of() -> Column:
+    """The invoice domain decides. Only a missing e-mail falls back to the customer's domain; an empty one does not."""
+    return F.coalesce("invoice_domain", F.lower("customer_email_domain"))
 
-    The invoice domain decides. Only a missing e-mail falls back to the customer's domain; an empty one does not.
-    """
+
+def attribute_company(billed_orders: DataFrame) -> DataFrame:
+    """Add `sale_date`, `company` and the `basis` of that choice to the result of `join_billing`."""
     return billed_orders.withColumns(
         {
             "sale_date": F.to_date("delivered_on"),
-            "company": F.coalesce("invoice_domain", F.lower("customer_email_domain")),
+            "company": company_of(),
             "basis": F.when(F.isnotnull("invoice_domain"), "invoice")
             .when(F.isnotnull("customer_email_domain"), "customer")
             .otherwise("none"),

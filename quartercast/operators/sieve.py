@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from quartercast.operators.skew import salted_join
 from quartercast.scratch import materialize_as_table
@@ -45,3 +47,21 @@ def sifted_semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     """Exactly the rows whose keys are in `wanted`. Little more than those is shuffled, at any size of either table."""
     wanted = materialize_as_table(wanted.select(*keys).dropna().distinct())
     return salted_join(sift(rows, wanted, keys), wanted, keys, "left_semi", key_source=rows)
+
+
+def covering_ranges(wanted: DataFrame, name: str) -> Column:
+    """A condition that all values of an integer or date column of `wanted` meet, made of at most 66 ranges.
+
+    Unlike a Bloom filter it reaches the scan, where it skips parts of sorted files. The ranges may double in width with
+    their distance from the greatest value, which suits keys that are mostly recent and now and then very old.
+    """
+    column, is_day = F.col(name), isinstance(wanted.schema[name].dataType, DateType)
+    number = F.unix_date(column) if is_day else column
+    distance = F.lit(wanted.agg(F.max(number)).first()[0]).cast("double") - number
+    spans = wanted.groupBy(F.floor(F.log2(distance + 1))).agg(F.min(number), F.max(number)).collect()
+
+    def value(limit: int) -> Column:
+        return F.date_from_unix_date(F.lit(limit)) if is_day else F.lit(limit)
+
+    ranges = [column.isNull() if low is None else column.between(value(low), value(high)) for _, low, high in spans]
+    return reduce(or_, ranges, F.lit(False))

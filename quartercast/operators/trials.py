@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,18 +72,29 @@ def merge_scores(trials: DataFrame, scores: DataFrame) -> DataFrame:
     return merged.select(*TRIAL_KEY, "chosen.*", action.alias("action"))
 
 
-def pending_trials(trials: DataFrame, *, only_missing: bool = False) -> DataFrame:
-    """The trials that a restarted search runs: all from the first unscored one on, in key order.
+def search_order(trials: DataFrame) -> list[Column]:
+    """The order in which a search takes its trials: by `row_no` if the table has one, and otherwise by key.
 
-    A finished search has no such trial and starts over. `only_missing` selects just the unscored ones instead.
+    Trials whose `row_no` is null were added after the others and follow them.
     """
-    unscored = trials.where(~is_scored())
-    if only_missing:
-        return unscored
-    first = unscored.select(*TRIAL_KEY).orderBy(*TRIAL_KEY).first()
-    if first is None:
-        return trials
-    return trials.where(F.struct(*TRIAL_KEY) >= F.struct(*[F.lit(first[name]).alias(name) for name in TRIAL_KEY]))
+    position = [F.coalesce("row_no", F.lit(2**63 - 1))] if "row_no" in trials.columns else []
+    return [*position, *map(F.col, TRIAL_KEY)]
+
+
+def is_due(trials: DataFrame) -> Column:
+    """Whether a restarted search runs a trial: the first unscored one and all after it, or all if none is unscored."""
+
+    def place(columns: Iterable[Column]) -> Column:
+        return F.struct(*[column.alias(f"key_{number}") for number, column in enumerate(columns)])
+
+    order = search_order(trials)
+    first = trials.where(~is_scored()).orderBy(*order).select(*order).first()
+    return F.lit(True) if first is None else place(order) >= place(map(F.lit, first))
+
+
+def pending_trials(trials: DataFrame, *, only_missing: bool = False) -> DataFrame:
+    """The trials that are due, so a finished search starts over. `only_missing` selects just the unscored ones."""
+    return trials.where(~is_scored() if only_missing else is_due(trials))
 
 
 def label_models(trials: DataFrame) -> DataFrame:

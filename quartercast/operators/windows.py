@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.calendar import ascending, covering_windows, latest_window, window_bounds
@@ -15,6 +15,7 @@ from quartercast.scratch import materialize, materialize_as_table
 from quartercast.session import task_count
 from quartercast.settings import MIN_BACKLOG, WINDOW_KEY, Calendar
 
+WORD_WINDOWS = 64  # the windows that one word of a coverage bitmap stands for
 TILE_AMOUNTS = 256
 PAIRS_PER_TASK = 1_000_000
 
@@ -55,11 +56,42 @@ def distinct_companies(stored: DataFrame) -> DataFrame:
     return stored.select("company").distinct()
 
 
-def pending_windows(grid: DataFrame, stored: DataFrame) -> DataFrame:
-    """The grid's windows that have no stored amount. `reason` is `missing`, or `empty` if only nulls are stored."""
-    state = stored.groupBy(*WINDOW_KEY).agg(F.count("amount").alias("amounts"))
-    reason = F.when(F.isnull("amounts"), "missing").when(F.col("amounts") == 0, "empty")
-    return grid.join(state, WINDOW_KEY, "left").select(*WINDOW_KEY, reason.alias("reason")).dropna(subset="reason")
+def coverage_bitmaps(stored: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per company and `word`: a bit for each window of the calendar that is `present`, and for each `computed` one.
+
+    Window number `64 * word + n` has bit `n`. The bits are combined before the shuffle, which thus carries ten rows for
+    twelve years of a company, however often its windows are stored. Rows that are off the calendar are ignored.
+    """
+    number = latest_window("window_end", calendar)
+    start, end = window_bounds(number, calendar)
+    is_on_calendar = (F.col("window_start") == start) & (F.col("window_end") == end)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % WORD_WINDOWS)
+    computed = F.when(F.isnotnull("amount"), bit).otherwise(0)
+    return (
+        stored.where(F.col("window_end").between(calendar.anchor, calendar.as_of) & is_on_calendar)
+        .groupBy("company", F.floor(number / WORD_WINDOWS).cast("int").alias("word"))
+        .agg(F.bit_or(bit).alias("present"), F.bit_or(computed).alias("computed"))
+    )
+
+
+def pending_windows(companies: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:
+    """The companies' windows that have no stored amount. `reason` is `missing`, or `empty` if only nulls are stored.
+
+    Companies are compared with the store's `coverage_bitmaps`, and only the gaps become rows.
+    """
+    last_word = (calendar.window_count - 1) // WORD_WINDOWS
+    words = companies.select("company", F.explode(ascending(F.lit(0), F.lit(last_word))).alias("word"))
+    covered = words.join(coverage_bitmaps(stored, calendar), ["company", "word"], "left").fillna(0)
+
+    def is_clear(bitmap: str, place: Column) -> Column:
+        return F.getbit(bitmap, place) == 0
+
+    first, place = F.col("word") * WORD_WINDOWS, F.col("place")
+    width = F.least(calendar.window_count - first, F.lit(WORD_WINDOWS))
+    gaps = F.filter(F.sequence(F.lit(0), width - 1), lambda number: is_clear("computed", number))
+    reason = F.when(is_clear("present", place), "missing").otherwise("empty")
+    pending = covered.where(F.bit_count("computed") < width).withColumn("place", F.explode(gaps))
+    return pending.select("company", *window_bounds(first + place, calendar), reason.alias("reason"))
 
 
 def gate_backlog(pending: DataFrame, min_backlog: int = MIN_BACKLOG) -> DataFrame:

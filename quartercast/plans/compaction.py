@@ -10,7 +10,7 @@ from quartercast.operators.windows import union_windows
 from quartercast.scratch import materialize_as_table
 from quartercast.settings import WINDOW_KEY
 from quartercast.sources.schemas import PRICE
-from quartercast.sources.window_files import parse_window_lines, rejected_lines
+from quartercast.sources.window_files import rejected_lines
 from quartercast.sources.window_store import WindowStore
 
 
@@ -22,14 +22,14 @@ def _claims(stored: DataFrame, parsed: DataFrame) -> DataFrame:
     return rows.groupBy(*WINDOW_KEY, "amount").agg(F.count("*").alias("rows"), F.max(claim).alias("claim"))
 
 
-def compact_window_store(stored: DataFrame, bodies: DataFrame, folder: str, prefix: str = "") -> DataFrame:
+def compact_window_store(stored: DataFrame, parsed: DataFrame, folder: str) -> DataFrame:
     """Write `window_store.parquet`, `overruled` and `rejects` to a new `folder`, and return how each window came about.
 
     The store's amounts beat those of the files. Among them the latest write wins, and then the greatest amount; among
     files the greatest `file_key`, and then the last line. A window without any amount is left out. An amount from a
     file that is too large for the store is reported but stored as null, so that the next refresh computes it anew.
     """
-    parsed = materialize_as_table(parse_window_lines(bodies, prefix))
+    parsed = materialize_as_table(parsed)
     rejected_lines(parsed).write.parquet(f"{folder}/rejects")
 
     claims, best = materialize_as_table(_claims(stored, parsed)), F.max("claim")

@@ -7,15 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from quartercast.errors import NoTrialsError
-from quartercast.operators.forecast import forecast_next_week, with_fallback
+from quartercast.operators.forecast import forecast_ahead, forecast_next_week, with_fallback
+from quartercast.operators.replay import replay_forecasts
 from quartercast.operators.series import forecast_series
 from quartercast.operators.trials import best_trials, load_models
 from quartercast.operators.windows import distinct_companies
 from quartercast.scratch import materialize
-from quartercast.settings import SCORES, TRIAL_KEY
+from quartercast.settings import SCORES, TRIAL_KEY, Calendar
 from quartercast.sources.csv_layouts import export_forecast
 from quartercast.sources.registry import ModelCatalog, as_version
 
+QUARTER_WEEKS = Calendar.width_days // Calendar.step_days
+
 
 def current_winners(catalog: ModelCatalog) -> DataFrame:
     """Each company's best finished trial in the current version."""
@@ -51,6 +54,16 @@ def weekly_forecast(stored: DataFrame, catalog: ModelCatalog, fallback: DataFram
     return forecast_next_week(forecast_series(stored), models)
 
 
+def quarter_ahead_forecast(stored: DataFrame, catalog: ModelCatalog, weeks: int = QUARTER_WEEKS) -> DataFrame:
+    """The current winners' forecasts week by week, by default up to the first window that is all in the future."""
+    return forecast_ahead(forecast_series(stored), deployed_models(catalog, trained_version(catalog)), weeks)
+
+
+def past_forecasts(history: DataFrame, catalog: ModelCatalog) -> DataFrame:
+    """What each run that wrote to the store forecast at the time, beside the amount that came."""
+    return replay_forecasts(history, catalog.read_pointer(), catalog.read_trials(), catalog.read_models())
+
+
 def export_weekly_forecast(
     stored: DataFrame, catalog: ModelCatalog, folder: str, run_at: datetime, fallback: DataFrame | None = None
 ) -> str:

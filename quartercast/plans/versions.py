@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.errors import VersionExistsError
+from quartercast.errors import SchemaError, VersionExistsError
 from quartercast.operators.search_reports import revision_history
-from quartercast.operators.trials import extend_trials, is_scored, merge_scores, trial_grid
+from quartercast.operators.trials import extend_trials, is_due, merge_scores, trial_grid
 from quartercast.operators.windows import distinct_companies
+from quartercast.scratch import temporary_tables
 from quartercast.settings import DEFAULT_GRID, SCORES, TRIAL_KEY, WEIGHTS, SearchGrid
 from quartercast.sources.csv_layouts import read_trial_file
 from quartercast.sources.registry import Registry
@@ -22,18 +23,26 @@ def import_registry(registry: Registry, pointer: DataFrame, trials: DataFrame, m
     registry.write_pointer(pointer)
 
 
+def load_trial_file(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV trial table with each trial's `row_no` in it. A trial that it lists twice is a `SchemaError`."""
+    trials = read_trial_file(spark, path, numbered=True)
+    if repeated := trials.groupBy(*TRIAL_KEY).count().where(F.col("count") > 1).first():
+        raise SchemaError(f"the trial table at {path} lists {repeated[:-1]} more than once")
+    return trials
+
+
 def import_trial_file(registry: Registry, path: str, version: str) -> DataFrame:
-    """Load a CSV trial table, without any model, as a new version. Publish it to resume the search from it.
+    """Load a CSV trial table, without any model, as a new version. Publish it to resume the search in the file's order.
 
     Returns the trials as read back, with their `row_no` in the file and whether a resumed search `is_due` to run them.
     """
-    numbered = read_trial_file(registry.spark, path, numbered=True)
-    registry.claim(version, "import-trials")
-    registry.write_trials(numbered, version)
-    first_due = numbered.where(~is_scored()).agg(F.min("row_no")).first()[0] or 1
-    places = numbered.select(*TRIAL_KEY, "row_no", (F.col("row_no") >= first_due).alias("is_due"))
-    saved = registry.read_trials(version)
-    return saved.join(places, TRIAL_KEY).select(*saved.columns, "row_no", "is_due")
+    with temporary_tables(registry.spark):
+        numbered = load_trial_file(registry.spark, path)
+        registry.claim(version, "import-trials")
+        registry.write_positions(numbered, version)
+        registry.write_trials(numbered, version)
+    saved = registry.read_ordered_trials(version)
+    return saved.withColumn("is_due", is_due(saved))
 
 
 def publish_version(registry: Registry, version: str, trials: DataFrame, models: DataFrame) -> DataFrame:

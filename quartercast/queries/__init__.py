@@ -5,8 +5,9 @@ never changed. Each `*_sql` module states the results of the module beside it, f
 and in a plainer form. The tests compare the two.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 RUN_DATE = date(2022, 9, 14)
+LEDGER_CUT_OFFS = (datetime(2022, 7, 20), datetime(2022, 9, 14), None)  # None is everything loaded so far
 CANDIDATE_VERSION = "08_31_2022"
 MEDIA_INDUSTRIES = ("Broadcasting", "Media & Internet")

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from quartercast.functions import measures
 from quartercast.learning.fitting import evaluate_models
 from quartercast.operators import forecast, samples, series
-from quartercast.plans.forecast import current_winners, deployed_models, export_weekly_forecast, weekly_forecast
+from quartercast.plans.forecast import (
+    current_winners,
+    deployed_models,
+    export_weekly_forecast,
+    past_forecasts,
+    quarter_ahead_forecast,
+    weekly_forecast,
+)
 from quartercast.queries import RUN_DATE
 from quartercast.queries.inputs import catalog, current_trials, money_as_double, stored_windows
 from quartercast.scratch import scratch_folder
@@ -95,6 +102,16 @@ def forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_forecast(stored_windows(spark, folder), catalog(spark, folder))
 
 
+def forecast_quarter_ahead(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scored company's next thirteen weeks, with each prediction fed back in. Fails if there are no trials."""
+    return quarter_ahead_forecast(stored_windows(spark, folder), catalog(spark, folder))
+
+
+def replay_past_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """What each past run forecast from the store and the model version of its day, beside the amount that came."""
+    return past_forecasts(stored_windows(spark, folder), catalog(spark, folder))
+
+
 def export_forecast(
     spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

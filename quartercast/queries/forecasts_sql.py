@@ -6,6 +6,7 @@ from quartercast.queries.trials_sql import (
     READ_TRIALS,
     SELECT_BEST_MODELS,
     TRIAL_KEY,
+    WINNERS_BY_VERSION,
     WRITE_MODELS,
 )
 from quartercast.queries.windows_sql import DEDUPE_ROWS, SYMMETRIC_CHANGE
@@ -103,6 +104,50 @@ SELECT company, row_no, window_end, amount, predicted_amount FROM ({FORECAST_NEX
 
 EXPORT_FORECAST = f"SELECT * EXCLUDE (row_no) FROM ({FORECAST_NEXT_WEEK})"
 
+FORECAST_QUARTER_AHEAD = f"""
+WITH RECURSIVE weeks AS (
+    SELECT company, 0 AS weeks_ahead, window_end, lo, span, features, kernel, bias, dense_w, dense_b
+    FROM (FROM ({SCORING_SAMPLES}) QUALIFY row_no = max(row_no) OVER (PARTITION BY company)) s
+    JOIN ({LOAD_MODELS}) m USING (company, look_back)
+    UNION ALL
+    SELECT company, weeks_ahead + 1, window_end + 7, lo, span, list_append(features[2:], {_NETWORK_OUTPUT}),
+           kernel, bias, dense_w, dense_b
+    FROM weeks WHERE weeks_ahead < 13
+)
+SELECT company, weeks_ahead, window_end - 91 AS window_start, window_end, features[-1] * span + lo AS predicted_amount
+FROM weeks WHERE weeks_ahead > 0
+"""
+
+REPLAY_PAST_FORECASTS = f"""
+WITH runs AS (
+    SELECT run_date, arg_max(model_version, revision) AS model_version
+    FROM (SELECT DISTINCT written_at::DATE AS run_date FROM window_store)
+    JOIN version_pointer ON set_at::DATE <= run_date
+    GROUP BY run_date
+), seen AS (
+    SELECT DISTINCT run_date, model_version, company, window_start, window_end, amount
+    FROM runs JOIN window_store ON written_at::DATE <= run_date AND amount IS NOT NULL
+), series AS (
+    SELECT c.run_date, c.model_version, c.company, max(c.window_end) + 7 AS window_end,
+           list(c.amount::DOUBLE ORDER BY c.window_end, c.amount, p.amount) AS amounts, min(c.amount::DOUBLE) AS lo,
+           coalesce(nullif(max(c.amount::DOUBLE) - min(c.amount::DOUBLE), 0), 1) AS span
+    FROM seen c JOIN seen p ON c.run_date = p.run_date AND c.company = p.company AND c.window_start = p.window_end
+    GROUP BY ALL
+), scored AS (
+    SELECT *, [(amount - lo) / span FOR amount IN amounts[-look_back:]] AS features
+    FROM series
+    JOIN ({WINNERS_BY_VERSION}) w USING (model_version, company)
+    JOIN ({WRITE_MODELS}) m USING (model_version, {TRIAL_KEY})
+    WHERE len(amounts) > 10 AND len(amounts) >= look_back
+), actuals AS (
+    SELECT company, window_end, first(amount ORDER BY written_at DESC, amount DESC)::DOUBLE AS actual_amount
+    FROM window_store WHERE amount IS NOT NULL GROUP BY ALL
+)
+SELECT run_date, company, model_version, window_end, amounts[-1] AS last_amount,
+       {_NETWORK_OUTPUT} * span + lo AS predicted_amount, actual_amount
+FROM scored LEFT JOIN actuals USING (company, window_end)
+"""
+
 FORECAST_BACKTEST = f"""
 WITH errors AS (
     SELECT company, predicted_amount - amount::DOUBLE AS error,

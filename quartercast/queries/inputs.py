@@ -19,8 +19,8 @@ def stored_windows(spark: SparkSession, folder: str) -> DataFrame:
 def working_store(spark: SparkSession, folder: str, output: str | None) -> WindowStore:
     """The store at `output`. A new one starts as a copy of the folder's."""
     store = WindowStore(spark, output or scratch_folder(spark, "windows"))
-    if not files.exists(spark, store.path):
-        stored_windows(spark, folder).write.parquet(store.path)
+    if not store.exists():
+        store.create(stored_windows(spark, folder))
     return store
 
 

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import date
+import math
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.operators import families, sales, sketches
 from quartercast.operators.skew import number_rows
-from quartercast.plans import validate
-from quartercast.queries import MEDIA_INDUSTRIES, RUN_DATE
+from quartercast.plans import ledger, validate
+from quartercast.queries import LEDGER_CUT_OFFS, MEDIA_INDUSTRIES, RUN_DATE
+from quartercast.queries.inputs import money_as_double
 from quartercast.scratch import scratch_folder
 from quartercast.settings import Calendar
 from quartercast.sources import schemas
+from quartercast.sources.key_ranges import KeyRange, plan_key_ranges
+from quartercast.sources.ledger import SalesLedger
 from quartercast.sources.tables import WAREHOUSE_TABLES, Tables, normalize_types, read_source
 
+SCAN_KEYS = {
+    "product_sales": ("order_key", "FLOOR(final_price * 100)"),
+    "sales_orders": ("order_key", "billing_account_id"),
+}
+
 
 def source_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The orders, loaded through the reader that serves any source format."""
@@ -128,3 +138,25 @@ def validate_sources(spark: SparkSession, folder: str, output: str | None = None
     tables = Tables(spark, folder)
     tables.check(*WAREHOUSE_TABLES)
     return validate.validate_sources(tables.warehouse(), output or scratch_folder(spark, "failing-rows"))
+
+
+def update_sales_ledger(
+    spark: SparkSession, folder: str, output: str | None = None, cut_offs: Sequence[datetime | None] = LEDGER_CUT_OFFS
+) -> DataFrame:
+    """What each run changed in the ledger of daily amounts at `output`, after one run per cut-off."""
+    warehouse, kept = Tables(spark, folder).warehouse(), SalesLedger(spark, output or scratch_folder(spark, "ledger"))
+    for cut_off in cut_offs:
+        ledger.update_sales_ledger(warehouse, kept, cut_off)
+    return money_as_double(kept.changes())
+
+
+def warehouse_scan_plan(spark: SparkSession, folder: str, tasks: int = 32) -> DataFrame:
+    """Conditions that divide the two large tables into key ranges, each with about a share of so many `tasks`."""
+
+    def plan(table: DataFrame, keys: Sequence[str]) -> list[KeyRange]:
+        share = max(1, math.ceil(table.count() / tasks))
+        return plan_key_ranges(lambda statement: spark.sql(statement, table=table).collect(), "{table}", keys, share)
+
+    plans = {name: plan(Tables(spark, folder).read(name), keys) for name, keys in SCAN_KEYS.items()}
+    rows = [(name, number, *planned) for name, ranges in plans.items() for number, planned in enumerate(ranges, 1)]
+    return spark.createDataFrame(rows, "table_name string, range_no int, condition string, planned_rows long")

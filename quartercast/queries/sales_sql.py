@@ -123,3 +123,23 @@ WITH checks(table_name, check_name, failed_rows) AS (VALUES
 )
 SELECT * FROM checks JOIN sizes USING (table_name)
 """
+
+UPDATE_SALES_LEDGER = f"""
+WITH runs(run_no, since, cut_off) AS (
+    VALUES (1, TIMESTAMP '-infinity', TIMESTAMP '2022-07-20'),
+           (2, TIMESTAMP '2022-07-20', TIMESTAMP '2022-09-14'),
+           (3, TIMESTAMP '2022-09-14', TIMESTAMP 'infinity')
+)
+SELECT run_no, {_COMPANY} AS company, o.delivered_on::DATE AS sale_date,
+       (sum(final_price) FILTER (s.loaded_at < since AND o.loaded_at < since))::DOUBLE AS amount_before,
+       sum(final_price)::DOUBLE AS amount,
+       coalesce(sum(final_price) FILTER (s.loaded_at < since AND o.loaded_at >= since), 0)::DOUBLE AS late_order_amount
+FROM product_sales s
+JOIN sales_orders o USING (order_key)
+LEFT JOIN domain_industry i ON lower(o.customer_email_domain) = lower(i.domain)
+LEFT JOIN billing_accounts b ON o.billing_account_id = b.id
+JOIN runs ON greatest(s.loaded_at, o.loaded_at) < cut_off
+WHERE s.final_price > 0
+GROUP BY 1, 2, 3
+HAVING bool_or(greatest(s.loaded_at, o.loaded_at) >= since)
+"""

@@ -33,8 +33,10 @@ def completed_trials(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_trials(spark: SparkSession, folder: str) -> DataFrame:
     """The trials that a restarted search would run, in order, and which of them really lack a score."""
-    due = trials.pending_trials(current_trials(spark, folder))
-    return number_rows(due.select(*TRIAL_KEY, (~trials.is_scored()).alias("unscored")), TRIAL_KEY, "run_order")
+    source = catalog(spark, folder)
+    due = trials.pending_trials(source.read_ordered_trials(source.current_version()))
+    numbered = number_rows(due, trials.search_order(due), "run_order")
+    return numbered.select(*TRIAL_KEY, (~trials.is_scored()).alias("unscored"), "run_order")
 
 
 def best_trials(spark: SparkSession, folder: str) -> DataFrame:

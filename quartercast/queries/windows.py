@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.operators import sketches, store_reports, windows
 from quartercast.plans import compaction, refresh
+from quartercast.plans.ledger import update_sales_ledger
 from quartercast.queries import RUN_DATE
 from quartercast.queries.inputs import money_as_double, stored_windows, working_store
 from quartercast.queries.sales import active_companies, daily_sales
 from quartercast.scratch import scratch_folder
 from quartercast.settings import Calendar
-from quartercast.sources import window_files
+from quartercast.sources import files, window_files
+from quartercast.sources.ledger import SalesLedger
 from quartercast.sources.tables import Tables
 from quartercast.sources.window_store import WindowStore
 
@@ -64,6 +66,35 @@ def refresh_windows(
     return refresh.refresh_windows(tables.warehouse(), tables.read("public_domains"), store, Calendar(run_date))
 
 
+def refresh_from_ledger(
+    spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The store after a refresh that reads only what was loaded since the last run of the ledger under `output`.
+
+    A new `output` starts with a copy of the folder's store, and a ledger as of a week before the run date.
+    """
+    tables, output, calendar = Tables(spark, folder), output or scratch_folder(spark, "refresh"), Calendar(run_date)
+    store = working_store(spark, folder, f"{output}/window_store.parquet")
+    ledger = SalesLedger(spark, f"{output}/ledger")
+    if not ledger.cut_offs():
+        last_week = datetime.combine(run_date - timedelta(calendar.step_days), time())
+        update_sales_ledger(tables.warehouse(), ledger, last_week)
+    return refresh.refresh_windows(tables.warehouse(), tables.read("public_domains"), store, calendar, ledger=ledger)
+
+
+def latest_quarter_changes(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """`symmetric_change` for the windows of the last quarter. A partitioned store opens only two quarters' files."""
+    since = run_date - timedelta(2 * Calendar.width_days - 1)
+    recent = Tables(spark, folder).window_store().read(since=since, until=run_date)
+    return windows.symmetric_change(windows.prior_quarter(windows.dedupe_rows(recent)))
+
+
+def partition_window_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The manifest of the partitioned store at `output`, which starts as a copy of the folder's store."""
+    partitions = working_store(spark, folder, output).partitions()
+    return spark.createDataFrame(partitions, "folder string, first_end date, last_end date, stored_rows long")
+
+
 def outdated_windows(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Stored amounts that today's sales no longer add up to, and by how much."""
     return windows.outdated_windows(stored_windows(spark, folder), daily_sales(spark, folder), Calendar(run_date))
@@ -77,6 +108,9 @@ def append_windows(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def _window_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the CSV files in the folder's `window_files/`, if it has one, or else in its table of that name."""
+    if files.exists(spark, f"{folder}/window_files"):
+        return window_files.parse_window_files(spark, f"{folder}/window_files")
     return window_files.parse_window_lines(Tables(spark, folder).read("window_files"))
 
 
@@ -97,9 +131,8 @@ def union_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_window_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The store and the raw CSV files merged into a new store under `output`, and where each amount came from."""
-    bodies, target = Tables(spark, folder).read("window_files"), output or scratch_folder(spark, "compacted")
-    merged = compaction.compact_window_store(stored_windows(spark, folder), bodies, target, window_files.WINDOW_PREFIX)
-    return money_as_double(merged)
+    parsed, target = _window_file_lines(spark, folder), output or scratch_folder(spark, "compacted")
+    return money_as_double(compaction.compact_window_store(stored_windows(spark, folder), parsed, target))
 
 
 def project_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,14 @@ ROLLING_SALES = f"WITH wanted AS ({WINDOW_GRID}) {_WINDOW_SUMS}"
 
 REFRESH_WINDOWS = f"WITH wanted AS (FROM ({PENDING_WINDOWS}) WHERE will_run) {_WINDOW_SUMS} UNION {DEDUPE_ROWS}"
 
+REFRESH_FROM_LEDGER = REFRESH_WINDOWS
+
+PARTITION_WINDOW_STORE = """
+SELECT 'commit=1/end_year=' || year(window_end) AS folder,
+       min(window_end) AS first_end, max(window_end) AS last_end, count(*) AS stored_rows
+FROM window_store GROUP BY ALL
+"""
+
 OUTDATED_WINDOWS = f"""
 WITH wanted AS (SELECT DISTINCT company, window_start, window_end FROM window_store)
 SELECT company, window_start, window_end,
@@ -65,6 +73,10 @@ QUARTER_OVER_QUARTER = f"WITH quarters AS ({ROLLING_SALES}) {_CHANGES}"
 
 SYMMETRIC_CHANGE = f"WITH quarters AS ({DEDUPE_ROWS}) {_CHANGES}"
 
+LATEST_QUARTER_CHANGES = f"""
+SELECT * FROM ({SYMMETRIC_CHANGE}) WHERE window_end > DATE '2022-09-14' - 91 AND window_end <= DATE '2022-09-14'
+"""
+
 PRIOR_QUARTER = f"SELECT * EXCLUDE (change_ratio) FROM ({SYMMETRIC_CHANGE})"
 
 PARSED_WINDOW_LINES = r"""

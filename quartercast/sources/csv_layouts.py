@@ -7,13 +7,13 @@ import posixpath
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quartercast.errors import SchemaError
 from quartercast.operators.skew import number_rows
-from quartercast.settings import TRIAL_KEY
+from quartercast.operators.trials import search_order
 from quartercast.sources import files, schemas
 
 # The header of each file, in file order, with the column that each name holds.
@@ -50,11 +50,21 @@ def write_csv(rows: DataFrame, layout: Mapping[str, str], path: str, mode: str =
     rows.select(columns).write.mode(mode).options(**_DIALECT).csv(path)
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A strict reader of every `*.csv` under `path`.
+
+    A file can be split among tasks only if no field holds a line break. Such a field leaves a line with an odd number
+    of quotes, which a scan by byte ranges looks for first.
+    """
+    lines = spark.read.options(**ALL_CSV_FILES).text(path).where(F.col("value").contains('"'))
+    spans_lines = not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    return spark.read.options(**_DIALECT, **ALL_CSV_FILES, **_STRICT, multiLine=spans_lines)
+
+
 def read_csv(spark: SparkSession, layout: Mapping[str, str], schema: StructType, path: str) -> DataFrame:
     """Read every `*.csv` under `path`. Another header or a malformed field fails the job."""
     file_schema = StructType([StructField(header, schema[column].dataType) for header, column in layout.items()])
-    reader = spark.read.schema(file_schema).options(**_DIALECT, **ALL_CSV_FILES, **_STRICT, multiLine=True)
-    rows = reader.csv(path).toDF(*layout.values())
+    rows = _reader(spark, path).schema(file_schema).csv(path).toDF(*layout.values())
     # An e-mail that ends in "@" gives the empty company, which the reader would turn into null.
     return rows.select([name for name in schema.names if name in layout.values()]).fillna("", "company")
 
@@ -65,16 +75,16 @@ def read_trial_file(spark: SparkSession, path: str, *, numbered: bool = False) -
     Columns are found by name, and `SchemaError` tells if one is missing or there is no file. With `numbered`, `row_no`
     is each trial's position, from 1.
     """
-    options = {**_DIALECT, **ALL_CSV_FILES, **_STRICT, "multiLine": True}
-    if not (files.exists(spark, path) and spark.read.options(**options).text(path).inputFiles()):
+    if not (files.exists(spark, path) and spark.read.options(**ALL_CSV_FILES).text(path).inputFiles()):
         raise SchemaError(f"there is no trial table at {path}")
-    raw = spark.read.options(**options).csv(path)
+    raw = _reader(spark, path).csv(path)
     if missing := [header for header in TRIAL_LAYOUT if header not in raw.columns]:
         raise SchemaError(f"the trial table at {path} lacks the columns {missing}")
 
     declared = schemas.SEARCH_TRIALS
     typed = [raw[header].cast(declared[name].dataType).alias(name) for header, name in TRIAL_LAYOUT.items()]
-    position = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("line")).alias("position")
+    line = F.monotonically_increasing_id().alias("line")
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", line).alias("position")
     trials = raw.select(*typed, position).fillna("", "company")
     return (number_rows(trials, ["position"], "row_no") if numbered else trials).drop("position")
 
@@ -85,7 +95,8 @@ def write_trial_file(trials: DataFrame, path: str) -> None:
     That is one file, unless the table is too large for one task. Its parts are then sorted in the order of their names.
     """
     parts = max(1, math.ceil(trials.count() / TRIALS_PER_FILE))
-    write_csv(trials.repartitionByRange(parts, *TRIAL_KEY).sortWithinPartitions(*TRIAL_KEY), TRIAL_LAYOUT, path)
+    order = search_order(trials)
+    write_csv(trials.repartitionByRange(parts, *order).sortWithinPartitions(*order), TRIAL_LAYOUT, path)
 
 
 def export_forecast(

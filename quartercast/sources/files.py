@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,6 +39,23 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with all of its text or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"cannot create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """All of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written to a folder the suffix of their true format."""
     file_system, location = _locate(spark, folder)

@@ -2,12 +2,14 @@
 
     <root>/pointer/commit=<n>/
     <root>/owners/model_version=<version>/<job>
-    <root>/trials/commit=<n>/model_version=<version>/
-    <root>/models/commit=<n>/model_version=<version>/
+    <root>/<trials, scores, positions or models>/commit=<n>/model_version=<version>/
 
 Every write goes to a new numbered folder that counts once Spark has marked it complete. Nothing is overwritten or
-removed, so a job can stop anywhere and readers see the state before or after its last write. A version's trial
-table is its newest commit; its models are all of its commits. There must be one writer at a time.
+removed, so a job can stop anywhere and readers see the state before or after its last write.
+
+A version's trial table is its newest commit of `trials`, overlaid by the `scores` committed after it, so a search saves
+only what it has just fitted. `positions` keeps the order of an imported trial file. A version's models are all of its
+commits. There must be one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,20 +17,26 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.errors import NoTrialsError, VersionExistsError
-from quartercast.settings import VERSIONED_TRIAL_KEY
+from quartercast.settings import SCORES, VERSIONED_TRIAL_KEY
 from quartercast.sources import files, schemas
+from quartercast.sources.commits import commit_number, complete_commits, next_commit, write_commit
 from quartercast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_SCHEMAS = {"pointer": schemas.VERSION_POINTER, "trials": schemas.SEARCH_TRIALS, "models": schemas.REGISTERED_MODELS}
-_MARK = "_SUCCESS"
+_SCHEMAS = {
+    "pointer": schemas.VERSION_POINTER,
+    "trials": schemas.SEARCH_TRIALS,
+    "scores": schemas.SEARCH_TRIALS,
+    "positions": schemas.TRIAL_POSITIONS,
+    "models": schemas.REGISTERED_MODELS,
+}
 
 
 def as_version(rows: DataFrame, version: str) -> DataFrame:
@@ -50,6 +58,10 @@ class ModelCatalog(ABC):
     def read_models(self, version: str | None = None) -> DataFrame:
         """The models of one version, or of all."""
 
+    def read_ordered_trials(self, version: str) -> DataFrame:
+        """The trial table of a version with each trial's saved position, `row_no`, which is null if it has none."""
+        return self.read_trials(version).withColumn("row_no", F.lit(None).cast("long"))
+
     def current_version(self) -> str:
         """The version named by the greatest revision. As a literal it lets scans skip the other versions."""
         newest = self._newest_revision()
@@ -111,7 +123,19 @@ class Registry(ModelCatalog):
 
     def read_trials(self, version: str | None = None) -> DataFrame:
         newest = {basename(folder): folder for folder in self._version_folders("trials", version)}
-        return self._read("trials", list(newest.values()))
+        later_scores = [
+            folder
+            for folder in self._version_folders("scores", version)
+            if commit_number(folder) > commit_number(newest.get(basename(folder), folder))
+        ]
+        if not later_scores:
+            return self._read("trials", list(newest.values()))
+        rows = self._scan("trials", list(newest.values())).unionByName(self._scan("scores", later_scores))
+        return rows.groupBy(*VERSIONED_TRIAL_KEY).agg(*[F.max_by(name, "commit").alias(name) for name in SCORES])
+
+    def read_ordered_trials(self, version: str) -> DataFrame:
+        positions = self._read("positions", self._version_folders("positions", version)[-1:])
+        return self.read_trials(version).join(positions, VERSIONED_TRIAL_KEY, "left")
 
     def read_models(self, version: str | None = None) -> DataFrame:
         return self._read("models", self._version_folders("models", version))
@@ -120,8 +144,20 @@ class Registry(ModelCatalog):
         """Replace the trial table of `version`, or of each version that the rows name."""
         self._commit("trials", trials if version is None else as_version(trials, version), "model_version")
 
-    def write_models(self, models: DataFrame, version: str | None = None, *, are_new: bool = False) -> None:
-        """Add models under `version`, or under the versions that the rows name.
+    def write_scores(self, scores: DataFrame, version: str) -> None:
+        """Set both scores of some trials of a version that has a trial table, without rewriting the others."""
+        self._commit("scores", as_version(scores, version), "model_version")
+
+    def fold_scores(self, version: str) -> None:
+        """Save a version's trial table with its scores merged in, which spares later readers that shuffle."""
+        self.write_trials(self.read_trials(version))
+
+    def write_positions(self, trials: DataFrame, version: str) -> None:
+        """Save the `row_no` of a version's trials. It stays in force however their table changes."""
+        self._commit("positions", as_version(trials.where(F.isnotnull("row_no")), version), "model_version")
+
+    def write_models(self, models: DataFrame, version: str | None = None, *, are_new: bool = False) -> DataFrame:
+        """Add models under `version`, or under the versions that the rows name. Returns those added, as read back.
 
         There is one model per trial key and it never changes, so a repeated write adds nothing. A caller that knows
         its keys to be distinct and unsaved says that they `are_new`, which spares a shuffle of all weights.
@@ -130,7 +166,8 @@ class Registry(ModelCatalog):
         if not are_new:
             saved = self.read_models(version)
             models = models.dropDuplicates(VERSIONED_TRIAL_KEY).join(saved, VERSIONED_TRIAL_KEY, "left_anti")
-        self._commit("models", models, "model_version")
+        folder = self._commit("models", models, "model_version")
+        return self._read("models", files.matching_paths(self.spark, f"{folder}/model_version=*"))
 
     def write_pointer(self, revisions: DataFrame) -> None:
         """Add the pointer rows whose revision is not there yet."""
@@ -147,27 +184,24 @@ class Registry(ModelCatalog):
             log.info("model version %s is now current", version)
 
     def _committed(self, table: str) -> list[str]:
-        return [dirname(mark) for mark in files.matching_paths(self.spark, f"{self.root}/{table}/commit=*/{_MARK}")]
+        return complete_commits(self.spark, f"{self.root}/{table}")
 
     def _version_folders(self, table: str, version: str | None) -> list[str]:
         """The committed folders of one version or of all, oldest first."""
+        complete = set(map(commit_number, self._committed(table)))
         folders = files.matching_paths(self.spark, f"{self.root}/{table}/commit=*/model_version={version or '*'}")
-        committed = [folder for folder in folders if files.exists(self.spark, f"{dirname(folder)}/{_MARK}")]
-        return sorted(committed, key=lambda folder: _commit_number(dirname(folder)))
+        return sorted((folder for folder in folders if commit_number(folder) in complete), key=commit_number)
+
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows in these folders, with the number of their `commit`."""
+        return self.spark.read.schema(_SCHEMAS[table]).option("basePath", f"{self.root}/{table}").parquet(*folders)
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:
         schema = _SCHEMAS[table]
-        if not folders:
-            return files.empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*folders).select(schema.names)
-
-    def _commit(self, table: str, rows: DataFrame, *partition_by: str) -> None:
-        begun = files.matching_paths(self.spark, f"{self.root}/{table}/commit=*")
-        folder = f"{self.root}/{table}/commit={max(map(_commit_number, begun), default=0) + 1}"
-        writer = rows.to(_SCHEMAS[table]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, partitionBy=list(partition_by))
-
+        return self._scan(table, folders).select(schema.names) if folders else files.empty_table(self.spark, schema)
 
-def _commit_number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    def _commit(self, table: str, rows: DataFrame, *partition_by: str) -> str:
+        counted_with = "{trials,scores}" if table in ("trials", "scores") else table
+        folder = f"{self.root}/{table}/commit={next_commit(self.spark, f'{self.root}/{counted_with}')}"
+        write_commit(rows.to(_SCHEMAS[table]), folder, *partition_by)
+        return folder

@@ -57,6 +57,7 @@ WINDOW_PARTS = struct(**_WINDOW_KEY, amount=TOTAL, late_amount=TOTAL, batch_id=L
 FORECAST = struct(**_WINDOW_KEY, amount=TOTAL, amount_lag=TOTAL, change_ratio=DOUBLE, predicted_amount=DOUBLE)
 
 SEARCH_TRIALS = struct(**_TRIAL_KEY, **_SCORES)
+TRIAL_POSITIONS = struct(**_TRIAL_KEY, row_no=LONG)
 SAVED_MODELS = struct(**_TRIAL_KEY, **_WEIGHTS)
 VERSION_POINTER = struct(revision=LONG, model_version=TEXT, set_at=MOMENT)
 
@@ -70,6 +71,19 @@ SEARCH_LEADERS = struct(
     model_version=TEXT, company=TEXT, trials=LONG, scored_trials=LONG, **_SETTINGS, test_rmse=DOUBLE
 )
 
+_PAYER = struct(billing_account_id=LONG, customer_email_domain=TEXT)
+LEDGER_TABLES = {
+    "order_totals": struct(order_key=LONG, amount=TOTAL),
+    "order_rows": struct(order_key=LONG, payer=_PAYER, sale_date=DAY, rows=LONG),
+    "payer_sales": struct(payer=_PAYER, sale_date=DAY, amount=TOTAL, late_order_amount=TOTAL),
+    "changes": struct(
+        run_no=INT, company=TEXT, sale_date=DAY, amount_before=TOTAL, amount=TOTAL, late_order_amount=TOTAL
+    ),
+    "payers": struct(payer=_PAYER, company=TEXT, copies=LONG),
+    "activity": struct(company=TEXT, active_days=LONG),
+    "runs": struct(run_no=INT, cut_off=MOMENT),
+}
+
 TABLES = {
     "product_sales": PRODUCT_SALES,
     "sales_orders": SALES_ORDERS,

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartercast.errors import SchemaError
 from quartercast.settings import PUBLIC_DOMAINS
 from quartercast.sources import files, schemas
+from quartercast.sources.key_ranges import ROWS_PER_RANGE, plan_key_ranges
+from quartercast.sources.window_store import WindowStore
 
 WAREHOUSE_TABLES = ("product_sales", "sales_orders", "billing_accounts", "domain_industry")
 
@@ -38,8 +40,8 @@ def check_schema(name: str, actual: StructType, declared: StructType) -> None:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
 
 
-def normalize_types(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns and cast them to their types.
+def normalize_types(rows: DataFrame, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
+    """Select the declared columns and cast them to their types. An `optional` one is null if it is missing.
 
     Names match regardless of case and underscores, so a warehouse's `ORDERKEY` is `order_key`.
     """
@@ -47,27 +49,56 @@ def normalize_types(rows: DataFrame, schema: StructType) -> DataFrame:
     def plain(name: str) -> str:
         return name.replace("_", "").lower()
 
-    available = {plain(name): name for name in rows.columns}
+    available = {plain(name): F.lit(None) for name in optional} | {plain(name): rows[name] for name in rows.columns}
     missing = [field.name for field in schema if plain(field.name) not in available]
     if missing:
         raise SchemaError(f"missing columns {missing} among {rows.columns}")
-    return rows.select([rows[available[plain(f.name)]].cast(f.dataType).alias(f.name) for f in schema])
+    return rows.select([available[plain(field.name)].cast(field.dataType).alias(field.name) for field in schema])
 
 
-def read_source(spark: SparkSession, schema: StructType, source_format: str, options: Mapping[str, str]) -> DataFrame:
-    """Load a table from any Spark source, such as `jdbc`, `csv` or `orc`, in its declared shape."""
-    return normalize_types(spark.read.format(source_format).options(**options).load(), schema)
+def _read_key_ranges(spark: SparkSession, options: Mapping[str, str], keys: Sequence[str], rows: int) -> DataFrame:
+    url, table = options["url"], options["dbtable"]
+    properties = {name: value for name, value in options.items() if name not in ("url", "dbtable")}
+
+    def ask(statement: str) -> list[Row]:
+        return spark.read.jdbc(url, f"({statement}) counts", properties=properties).collect()
+
+    conditions = [condition for condition, _ in plan_key_ranges(ask, table, keys, rows)]
+    return spark.read.jdbc(url, table, predicates=conditions, properties=properties)
+
+
+def read_source(
+    spark: SparkSession,
+    schema: StructType,
+    source_format: str,
+    options: Mapping[str, str],
+    *,
+    split_by: Sequence[str] = (),
+    rows_per_task: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Load a table from any Spark source, such as `jdbc`, `csv` or `orc`, in its declared shape.
+
+    A `jdbc` table is read by one task, unless `split_by` names keys to plan even ranges of (see `key_ranges`).
+    `loaded_at` may be missing, since only the ledger and the streaming jobs need it.
+    """
+    if not split_by:
+        rows = spark.read.format(source_format).options(**options).load()
+    elif source_format == "jdbc" and {"url", "dbtable"} <= set(options):
+        rows = _read_key_ranges(spark, options, split_by, rows_per_task)
+    else:
+        raise SchemaError("split_by needs a jdbc source with a url and a dbtable; Spark splits files by itself")
+    return normalize_types(rows, schema, optional=["loaded_at"])
 
 
 def read_warehouse(spark: SparkSession, sources: Mapping[str, Mapping]) -> Warehouse:
-    """A warehouse from a `format` and `options` per table name. The industry map may be left out.
+    """A warehouse from a `format`, `options` and other arguments of `read_source` per table name.
 
-    No table needs `loaded_at` here, since only the streaming job uses it.
+    The industry map may be left out.
     """
 
     def read(name: str) -> DataFrame:
-        schema = StructType([field for field in schemas.TABLES[name] if field.name != "loaded_at"])
-        return read_source(spark, schema, sources[name]["format"], sources[name]["options"]).to(schemas.TABLES[name])
+        arguments = dict(sources[name])
+        return read_source(spark, schemas.TABLES[name], arguments.pop("format"), **arguments)
 
     *required, optional = WAREHOUSE_TABLES
     return Warehouse(*map(read, required), read(optional) if optional in sources else None)
@@ -89,7 +120,12 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def window_store(self) -> WindowStore:
+        return WindowStore(self.spark, self.path("window_store"))
+
     def read(self, name: str) -> DataFrame:
+        if name == "window_store":
+            return self.window_store().history()
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -2,26 +2,26 @@
 
 Spark's CSV reader applies one layout to all files and cannot say on which line a bad row stood. Here each file's
 own header decides its layout, and every line is either loaded or rejected with its place and a reason.
+The files may lie in a folder, where a large one is read by many tasks, or be the rows of a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.functions.text import leading_empty_lines, parse_amount, parse_day, split_fields, split_lines, unquote
 from quartercast.session import shuffle_width
 from quartercast.settings import WINDOW_KEY
 from quartercast.sources.csv_layouts import ALL_CSV_FILES, WINDOW_LAYOUT
+from quartercast.sources.line_files import read_headed_lines
 
 WINDOW_PREFIX = "windows/"
 LINES_PER_CHUNK = 5000
 
 
-def read_file_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """The `*.csv` files under a folder as `file_key` and `body`."""
-    found = spark.read.format("binaryFile").options(**ALL_CSV_FILES).load(folder)
-    return found.select(F.col("path").alias("file_key"), F.col("content").cast("string").alias("body"))
+def _names(header: Column) -> Column:
+    return F.transform(split_fields(header), unquote)
 
 
 def _data_lines(bodies: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def _data_lines(bodies: DataFrame) -> DataFrame:
     Lines are shuffled in chunks, which costs little and lets many tasks parse one huge file.
     """
     header_no = leading_empty_lines("body") + 1
-    header = F.transform(split_fields(F.get("lines", F.col("header_no") - 1)), unquote)
+    header = _names(F.get("lines", F.col("header_no") - 1))
     chunk_starts = F.sequence("header_no", F.size("lines"), F.lit(LINES_PER_CHUNK))
     chunk = F.slice("lines", F.col("lines_before") + 1, LINES_PER_CHUNK)
     return (
@@ -45,9 +45,17 @@ def _data_lines(bodies: DataFrame) -> DataFrame:
     )
 
 
+def parse_window_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the `*.csv` files under a folder, typed, with the first `reason` to reject it or null."""
+    return _parse(read_headed_lines(spark, folder, ALL_CSV_FILES).withColumn("header", _names(F.col("header"))))
+
+
 def parse_window_lines(bodies: DataFrame, prefix: str = WINDOW_PREFIX) -> DataFrame:
-    """Every data line of the `.csv` files under `prefix`, typed, with the first `reason` to reject it or null."""
-    lines = _data_lines(bodies.where(F.col("file_key").startswith(prefix) & F.col("file_key").endswith(".csv")))
+    """`parse_window_files` for a table of files (`file_key`, `body`), of which those under `prefix` are read."""
+    return _parse(_data_lines(bodies.where(F.col("file_key").startswith(prefix) & F.col("file_key").endswith(".csv"))))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
     texts = {
         f"{column}_text": unquote(F.get("fields", F.array_position("header", name).cast("int") - 1))
         for name, column in WINDOW_LAYOUT.items()

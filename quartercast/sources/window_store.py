@@ -1,22 +1,46 @@
-"""The append-only store of computed windows. A stored amount is never restated."""
+"""The append-only store of computed windows. A stored amount is never restated.
+
+    <path>/commit=<n>/end_year=<year>/
+    <path>/_manifest/commit=<n>.json
+
+An append writes a new commit, partitioned by the year in which the windows end, and then a new manifest. The latest
+manifest lists every partition with its first and last window. Readers open only what it lists, and of that only what
+their dates need, so a stopped append is invisible. There must be one writer at a time.
+
+A flat folder of Parquet files, or a CSV store for tools that expect one, is read and appended to as it is, without
+these guarantees. Compaction turns either into a partitioned store.
+"""
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.errors import SchemaError
+from quartercast.errors import JobError, SchemaError
 from quartercast.sources import files, schemas
+from quartercast.sources.commits import commit_number, next_commit, write_commit
 from quartercast.sources.csv_layouts import WINDOW_LAYOUT, read_csv, write_csv
 
 STORE_FORMATS = ("parquet", "csv")
 
 
+class Partition(NamedTuple):
+    """An entry of the manifest."""
+
+    folder: str  # relative to the store
+    first_end: date
+    last_end: date
+    rows: int
+
+
 @dataclass(frozen=True)
 class WindowStore:
-    """A folder of windows, as Parquet or, for tools that expect it, as CSV."""
+    """A folder of windows, as Parquet or as CSV."""
 
     spark: SparkSession
     path: str
@@ -26,27 +50,83 @@ class WindowStore:
         if self.file_format not in STORE_FORMATS:
             raise ValueError(f"a window store is one of {STORE_FORMATS}, not {self.file_format!r}")
 
-    def read(self, *, missing_ok: bool = False) -> DataFrame:
-        """All stored rows, repeats included. With `missing_ok`, a store that does not exist yet is empty."""
+    def exists(self) -> bool:
+        """Whether anything has been written to the store, and that write was finished."""
+        if self._is_partitioned():
+            return bool(self._manifests())
+        is_file = files.exists(self.spark, self.path) and not files.is_folder(self.spark, self.path)
+        return is_file or bool(files.matching_paths(self.spark, f"{self.path}/*"))
+
+    def partitions(self) -> list[Partition]:
+        """The latest manifest. A store that is not partitioned has none."""
+        latest = max(self._manifests(), key=commit_number, default=None)
+        entries = json.loads(files.read_text(self.spark, latest)) if latest else []
+        return [Partition(folder, *map(date.fromisoformat, ends), rows) for folder, *ends, rows in entries]
+
+    def read(self, *, missing_ok: bool = False, since: date | None = None, until: date | None = None) -> DataFrame:
+        """The stored rows, repeats included; with `since` or `until`, those whose window ends within these days.
+
+        With `missing_ok`, a store that does not exist yet is empty.
+        """
         if missing_ok and not files.exists(self.spark, self.path):
             return files.empty_table(self.spark, schemas.WINDOWS)
-        if self.file_format == "csv":
-            if files.matching_paths(self.spark, f"{self.path}/*.parquet"):
-                raise SchemaError(f"{self.path} is a Parquet store; as CSV it would look empty")
-            return read_csv(self.spark, WINDOW_LAYOUT, schemas.WINDOWS, self.path)
-        return self.spark.read.schema(schemas.WINDOW_STORE).parquet(self.path).drop("written_at")
+        rows = self._read_csv() if self.file_format == "csv" else self._read_parquet(since, until).drop("written_at")
+        rows = rows if since is None else rows.where(F.col("window_end") >= since)
+        return rows if until is None else rows.where(F.col("window_end") <= until)
+
+    def history(self) -> DataFrame:
+        """All rows of a Parquet store, with the time at which each was `written_at`."""
+        return self._read_parquet(None, None)
 
     def append(self, windows: DataFrame) -> None:
-        """Add rows as new files, creating the store if need be."""
-        self._write(windows, "append")
+        """Add rows as new files, creating the store if need be. Rows that bring no `written_at` get the present."""
+        if self.file_format == "csv":
+            write_csv(windows, WINDOW_LAYOUT, self.path, "append")
+            return
+        if "written_at" not in windows.columns:
+            windows = windows.withColumn("written_at", F.localtimestamp())
+        if self.exists() and not self._is_partitioned():
+            windows.to(schemas.WINDOW_STORE).write.parquet(self.path, "append")
+        else:
+            self._commit(windows.to(schemas.WINDOW_STORE))
 
     def create(self, windows: DataFrame) -> None:
         """Write a store that must not exist yet."""
-        self._write(windows, "error")
+        if self.exists():
+            raise JobError(f"there is a window store at {self.path} already")
+        self.append(windows)
 
-    def _write(self, windows: DataFrame, mode: str) -> None:
-        if self.file_format == "csv":
-            write_csv(windows, WINDOW_LAYOUT, self.path, mode)
-        else:
-            stamped = windows.withColumn("written_at", F.localtimestamp())
-            stamped.to(schemas.WINDOW_STORE).write.parquet(self.path, mode)
+    def _is_partitioned(self) -> bool:
+        return bool(files.matching_paths(self.spark, f"{self.path}/commit=*"))
+
+    def _manifests(self) -> list[str]:
+        return files.matching_paths(self.spark, f"{self.path}/_manifest/commit=*.json")
+
+    def _read_csv(self) -> DataFrame:
+        if self._is_partitioned() or files.matching_paths(self.spark, f"{self.path}/*.parquet"):
+            raise SchemaError(f"{self.path} is a Parquet store; as CSV it would look empty")
+        return read_csv(self.spark, WINDOW_LAYOUT, schemas.WINDOWS, self.path)
+
+    def _read_parquet(self, since: date | None, until: date | None) -> DataFrame:
+        folders = [self.path]
+        if self._is_partitioned():
+            first, last = since or date.min, until or date.max
+            needed = [part for part in self.partitions() if part.last_end >= first and part.first_end <= last]
+            folders = [f"{self.path}/{part.folder}" for part in needed]
+        if not folders:
+            return files.empty_table(self.spark, schemas.WINDOW_STORE)
+        return self.spark.read.schema(schemas.WINDOW_STORE).parquet(*folders)
+
+    def _commit(self, rows: DataFrame) -> None:
+        name = f"commit={next_commit(self.spark, self.path)}"
+        year = F.coalesce(F.year("window_end"), F.raise_error("a stored window needs a window_end"))
+        dated = rows.withColumn("end_year", year)
+        # Rebalancing gathers a small year in one file and still spreads a large one over many tasks.
+        gathered = dated.hint("rebalance", "end_year").sortWithinPartitions("end_year", "company", "window_end")
+        write_commit(gathered, f"{self.path}/{name}", "end_year")
+
+        written = self.spark.read.schema(dated.schema).parquet(f"{self.path}/{name}")
+        extents = written.groupBy("end_year").agg(F.min("window_end"), F.max("window_end"), F.count("*")).collect()
+        added = [Partition(f"{name}/end_year={year}", *extent) for year, *extent in sorted(extents)]
+        manifest = json.dumps([*self.partitions(), *added], default=date.isoformat)
+        files.publish_text(self.spark, f"{self.path}/_manifest/{name}.json", manifest)

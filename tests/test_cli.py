@@ -52,12 +52,17 @@ def test_refresh_train_forecast_retrain_and_roll_back(spark, awkward, registry,
     run("import-trials", "--files", tmp_path / "trials", *models, "--version", "10_04_2022")
     assert_same(registry.read_trials("10_04_2022").drop("model_version"), registry.read_trials("09_14_2022"))
 
+    run("resume-file", "--files", tmp_path / "trials", *windows, *models, "--run-date", "2022-10-05")
+    assert registry.read_models(registry.current_version()).count() == 9
+
     run("status", *models)
     assert "10_03_2022" in capsys.readouterr().out
 
 
 def test_a_cold_start_and_a_later_weekly_run(spark, awkward, registry, tmp_path):
     state = ["--warehouse", awkward, "--store", tmp_path / "store", "--registry", registry.root]
+    state += ["--ledger", tmp_path / "ledger"]
+    run("update-ledger", "--warehouse", awkward, "--ledger", tmp_path / "ledger", "--cut-off", "2022-01-02")
     run("cold-start", *state, *SMALL_GRID, "--output", tmp_path / "first", "--run-date", "2022-08-17")
     run("weekly", *state, "--output", tmp_path / "later", "--run-date", "2022-09-14")
     for exports, next_end in (("first", date(2022, 8, 24)), ("later", date(2022, 9, 21))):

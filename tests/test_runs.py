@@ -15,6 +15,7 @@ from quartercast.queries import runs
 from quartercast.sources import schemas
 from quartercast.sources.csv_layouts import read_forecast
 from quartercast.sources.tables import Tables
+from quartercast.sources.window_files import parse_window_lines
 from quartercast.sources.window_store import WindowStore
 from tests import brute_force
 from tests.awkward_tables import HEADER, awkward_tables
@@ -71,7 +72,8 @@ def test_compaction_prefers_the_latest_write_and_then_the_last_line_of_the_last_
         ("2.csv", "\n".join([HEADER, csv_line(1, "7"), csv_line(1, "0.004"), csv_line(2, "")])),
         ("1.csv", "\n".join([HEADER, csv_line(0, "1.995"), csv_line(1, "0"), csv_line(1, "8"), "a,5"])),
     ]
-    result = compact_window_store(stored, frame(spark, files, schemas.WINDOW_FILES), str(tmp_path / "new"))
+    parsed = parse_window_lines(frame(spark, files, schemas.WINDOW_FILES), "")
+    result = compact_window_store(stored, parsed, str(tmp_path / "new"))
     expected = [(week(0), money(2), "store", 4, 2), (week(1), money(0), "file", 4, 2)]
     assert_rows(result.drop("company", "window_start"), expected)
     overruled = rows_of(spark.read.parquet(str(tmp_path / "new" / "overruled")), "window_end", "amount")
@@ -79,7 +81,7 @@ def test_compaction_prefers_the_latest_write_and_then_the_last_line_of_the_last_
     assert_rows(spark.read.parquet(str(tmp_path / "new" / "rejects")), [("1.csv", 5, "field_count", "a,5")])
 
     compacted = Tables(spark, str(tmp_path / "new")).read("window_store")
-    again = compact_window_store(compacted, frame(spark, files, schemas.WINDOW_FILES), str(tmp_path / "again"))
+    again = compact_window_store(compacted, parsed, str(tmp_path / "again"))
     assert_same(again.select("window_end", "amount"), result)
 
 

@@ -89,7 +89,9 @@ def test_a_series_of_several_blocks_is_learned_and_scored_as_a_whole(spark, no_b
     assert_same(models.where("epochs = 50"), fitted(stored, SearchGrid((5,), (50,), (10,)), block_rows=256))
 
 
-@pytest.mark.parametrize(("step", "call"), [("write_trials", 1), ("write_models", 2), ("make_current", 1)])
+@pytest.mark.parametrize(
+    ("step", "call"), [("write_scores", 1), ("write_models", 2), ("fold_scores", 1), ("make_current", 1)]
+)
 def test_a_restarted_search_ends_like_an_unbroken_one(spark, two_waves, awkward, registry, tmp_path, step, call):
     def search(target: Registry):
         return train_company_models(awkward_store(spark, awkward), target, RUN_DATE, SMALL_GRID)
@@ -99,7 +101,7 @@ def test_a_restarted_search_ends_like_an_unbroken_one(spark, two_waves, awkward,
     saved, scored = registry.read_models(VERSION), registry.read_trials(VERSION).where("train_rmse IS NOT NULL")
     assert not registry.has_pointer()
     assert saved.count() > 0
-    assert scored.count() == (0 if step == "write_trials" else saved.count())
+    assert scored.count() == (0 if step == "write_scores" else saved.count())
 
     unbroken = Registry(spark, str(tmp_path / "unbroken"))
     assert_same(search(registry), search(unbroken))
@@ -107,6 +109,15 @@ def test_a_restarted_search_ends_like_an_unbroken_one(spark, two_waves, awkward,
     assert registry.current_version() == VERSION
 
 
+def test_a_wave_saves_only_its_own_scores(spark, two_waves, awkward, registry):
+    result = train_company_models(awkward_store(spark, awkward), registry, RUN_DATE, SMALL_GRID)
+    waves = [rows_of(spark.read.parquet(str(path)), *TRIAL_KEY) for path in Path(registry.root, "scores").iterdir()]
+    assert len(waves) == 2
+    assert all(waves)
+    assert sorted(waves[0] + waves[1]) == rows_of(result.where("train_rmse IS NOT NULL"), *TRIAL_KEY)
+    assert not any("/scores/" in path for path in registry.read_trials(VERSION).inputFiles())
+
+
 def test_resuming_refits_from_the_first_unscored_trial_and_carries_the_rest_over(spark, awkward, tmp_path):
     registry = working_registry(spark, awkward, str(tmp_path), with_models=True)
     old_files = {path: path.read_bytes() for path in Path(registry.root).rglob("*.parquet")}

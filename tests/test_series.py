@@ -77,6 +77,7 @@ OPERATORS = {
     "linear_models": (training_series, lambda packed, _: fit_linear_models(packed, [1, 5, 16])),
     "scoring_samples": (forecast_series, samples.scoring_samples),
     "forecast_next_week": (forecast_series, forecast.forecast_next_week),
+    "forecast_ahead": (forecast_series, lambda packed, models: forecast.forecast_ahead(packed, models, 13)),
     "forecast_backtest": (forecast_series, forecast.forecast_backtest),
 }
 

@@ -16,7 +16,7 @@ from quartercast.sources.tables import read_source
 from quartercast.sources.window_store import WindowStore
 from tests.awkward_tables import HEADER
 from tests.building import frame, money, write_parquet, write_tables
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, assert_same, rows_of
 
 
 def test_a_source_is_matched_by_name_and_cast(spark, tmp_path):
@@ -48,7 +48,7 @@ def test_a_csv_store_reads_nested_files_whose_names_hold_colons(spark, tmp_path)
     (tmp_path / "notes.txt").write_text("not a window file")
     stored = WindowStore(spark, str(tmp_path), "csv").read()
     assert_rows(stored, [("a.test", date(2020, 1, 1), date(2020, 4, 1), money(0.3))])
-    assert rows_of(window_files.read_file_bodies(spark, str(tmp_path)), "body") == [(text,)]
+    assert_same(window_files.loaded_windows(window_files.parse_window_files(spark, str(tmp_path))), stored)
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from quartercast import Calendar
 from quartercast.operators import windows
 from tests.building import frame, money, store, week, weekly, window
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 DAILY = "company string, sale_date date, amount decimal(18,2)"
 WANTED = "company string, window_start date, window_end date"
@@ -58,12 +59,26 @@ def test_a_calendar_needs_positive_lengths():
 
 
 def test_a_stored_zero_is_done_and_a_stored_null_is_pending(spark):
-    grid = windows.window_grid(frame(spark, [("a",)], "company string"), Calendar(week(3)))
     stored = store(spark, weekly("a", [0, None, None]), [window("a", 2, 5)])
-    pending = windows.pending_windows(grid, stored)
+    pending = windows.pending_windows(frame(spark, [("a",)], "company string"), stored, Calendar(week(3)))
     assert_rows(pending.select("window_end", "reason"), [(week(1), "empty"), (week(3), "missing")])
 
 
+@pytest.mark.parametrize("weeks", [0, 63, 64, 65, 200])
+def test_coverage_bitmaps_find_the_gaps_of_the_full_grid(spark, weeks):
+    draw, calendar = random.Random(weeks), Calendar(week(weeks - 1))
+    scattered = [window("holes", draw.randrange(-70, 270), draw.choice([None, 0, 5])) for _ in range(400)]
+    bounds = [(week(-12), week(0)), (week(-13), week(0) + timedelta(1))]
+    off_calendar = [("new", start, end, money(1), None) for start, end in bounds]
+    rows = [*scattered, *weekly("full", [1] * 200), *weekly("edges", [None, *[1] * 62, None] * 4), *off_calendar]
+    companies = frame(spark, [("holes",), ("full",), ("edges",), ("new",)], "company string")
+
+    present, computed = {row[:3] for row in rows}, {row[:3] for row in rows if row[3] is not None}
+    gaps = [key for key in rows_of(windows.window_grid(companies, calendar)) if key not in computed]
+    pending = windows.pending_windows(companies, store(spark, rows, weekly("other", [None])), calendar)
+    assert_rows(pending, [(*key, "empty" if key in present else "missing") for key in gaps])
+
+
 @pytest.mark.parametrize(("pending", "will_run"), [(10, False), (11, True)])
 def test_a_backlog_must_exceed_ten_windows(spark, pending, will_run):
     assert_rows(windows.gate_backlog(spark.range(pending)).select("will_run"), [(will_run,)] * pending)
