@@ -9,7 +9,8 @@ templates come from three steps, and a form takes the first that recurs:
 
 1. Forms with the same frequent tokens are a family. Its template has the majority's token in each place, or a variable.
    This settles a large family without comparing its pairs.
-2. Each form that is left votes on a template with all the forms that are similar to it.
+2. Each form that is left votes on a template with all the forms that are similar to it. For the instances of a
+   template that does not recur, such as the lines of one long log, a single representative does so.
 3. Any other form is a template of its own.
 
 Candidates are found by prefix filtering, which misses none: a form that may differ from a template in `d` places has
@@ -21,13 +22,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.llm import fingerprints
 from quartercast.llm.columns import indices, let, text_key, words
 from quartercast.llm.frames import with_fields_by_text
+from quartercast.operators.sieve import sift
 from quartercast.operators.skew import lookup_join, salted_join
 from quartercast.scratch import materialize_as_table
 
 VARIABLE = "<*>"
 RECURRING_WORDS = 20  # the words of a template times its texts, from which it is taken for more than chance
+COPY_SKETCH_SIZE = 64
 
 
 def _tokens(line: Column) -> Column:
@@ -64,11 +68,13 @@ def _forms(lines: DataFrame) -> DataFrame:
 
 
 def _spelled_out(forms: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The forms that are not alone in their leaf, with `cells`: per token, a hash of its leaf, place and content.
+    """The forms of the leaves that several forms and several texts reach, with `cells`.
 
-    The hash is odd for a word and even for a variable.
+    A cell is a hash of a token's leaf, place and content. It is odd for a word and even for a variable.
     """
-    crowded = forms.groupBy("leaf").count().where(F.col("count") > 1)
+    text = F.xxhash64("text_key")
+    is_shared = (F.count("*") > 1) & ((F.max("texts") > 1) | (F.min(text) < F.max(text)))
+    crowded = forms.groupBy("leaf").agg(is_shared.alias("is_shared")).where("is_shared")
     wanted = salted_join(forms, crowded, ["leaf"], "left_semi")
     per_text = wanted.groupBy("text_key").agg(F.collect_list(F.struct("leaf", "form", "line_no")).alias("wanted"))
 
@@ -119,12 +125,16 @@ def _matches(forms: DataFrame, templates: DataFrame, keys: str) -> DataFrame:
     return compared.where(F.size(F.array_intersect("cells", "constants")) >= F.col("overlap"))
 
 
-def _recurring(matches: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
-    """Per form, the most widespread `template` of those that recur, and per token whether it `is_constant` there."""
+def _instances(matches: DataFrame) -> DataFrame:
+    """Per match, the `template`, its constant `words`, and for each token of the `form` whether it `is_constant`."""
     word_count = F.size(F.filter("constants", lambda cell: cell.bitwiseAND(1) == 1)).alias("words")
     differing = F.array_except("cells", "constants")
     is_constant = let(differing, lambda own: F.transform("cells", lambda cell: ~F.array_contains(own, cell)))
-    matches = materialize_as_table(matches.select("form", "template", word_count, is_constant.alias("is_constant")))
+    return materialize_as_table(matches.select("form", "template", word_count, is_constant.alias("is_constant")))
+
+
+def _recurring(matches: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
+    """Of the `_instances` of each form, that with the most widespread of the templates that recur."""
     uses = lookup_join(lines.select("form", "text_key"), matches.drop("is_constant"), ["form"])
     counted = uses.groupBy("template", "words").agg(F.count_distinct("text_key").alias("texts"))
     recurring = counted.where(F.col("texts") >= _texts_needed(F.col("words"), min_documents))
@@ -139,6 +149,14 @@ def _by_family(forms: DataFrame) -> DataFrame:
     return _matches(forms, materialize_as_table(voted.where(F.size("constants") >= F.col("overlap"))), "constants")
 
 
+def _centres(left_over: DataFrame, family_matches: DataFrame) -> DataFrame:
+    """The forms that fit no family's template, and the least of those that fit each."""
+    fitting = family_matches.select("form", "template").join(left_over.select("form"), "form", "left_semi")
+    fitting = materialize_as_table(fitting)
+    representatives = fitting.groupBy("template").agg(F.min("form").alias("form"))
+    return left_over.join(fitting.join(representatives, "form", "left_anti"), "form", "left_anti")
+
+
 def _by_neighbours(forms: DataFrame, centres: DataFrame) -> DataFrame:
     """For each centre, all the forms that are similar to it, with the template that they vote for."""
     templates = centres.select(F.xxhash64("form").alias("template"), F.col("cells").alias("constants"), "probes")
@@ -146,6 +164,28 @@ def _by_neighbours(forms: DataFrame, centres: DataFrame) -> DataFrame:
     return salted_join(neighbours, _vote(neighbours).drop("overlap"), ["template"])
 
 
+def _after_the_first(instances: DataFrame) -> DataFrame:
+    """The lines that are not in the first text with their template, with that text's `first_key`."""
+    instances, template = materialize_as_table(instances), ["step", "template"]
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first")
+    with_first = lookup_join(instances, instances.groupBy(*template).agg(first), template)
+    later = with_first.where(~F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
+    return later.select("text_key", "line_no", "is_constant", F.col("first.text_key").alias("first_key"))
+
+
+def _outside_near_copies(later: DataFrame, keyed: DataFrame, min_resemblance: float) -> DataFrame:
+    """The lines whose text is no near copy of their first text. Texts are sketched where they lie."""
+    later, pair = materialize_as_table(later), ["text_key", "first_key"]
+    pairs = materialize_as_table(later.select(*pair).distinct())
+    involved = sift(keyed, pairs.select(F.explode(F.array(*pair)).alias("text_key")), ["text_key"])
+    sketch = fingerprints.sketch("text", COPY_SKETCH_SIZE).alias("sketch")
+    sketches = materialize_as_table(involved.select("text_key", sketch).distinct())
+    firsts = sketches.toDF("first_key", "other")
+    both = salted_join(pairs.join(sketches, "text_key"), firsts, ["first_key"], key_source=pairs)
+    copies = both.where(fingerprints.resemblance("sketch", "other", COPY_SKETCH_SIZE) >= min_resemblance)
+    return later.join(copies, pair, "left_anti")
+
+
 def _as_template(line: Column, is_constant: Column) -> Column:
     """The line with its variable tokens blanked out. Without `is_constant`, only those with a digit are."""
     shown = F.transform(_tokens(line), lambda token, at: F.when(~is_constant[at], VARIABLE).otherwise(token))
@@ -159,6 +199,7 @@ def drop_recurring_lines(
     leading_tokens: int = 2,
     min_similarity: float = 0.65,
     keep_first: bool = False,
+    spare_copies_from: float | None = None,
 ) -> DataFrame:
     """Remove from `text` the lines whose template recurs in different texts.
 
@@ -168,20 +209,24 @@ def drop_recurring_lines(
     `removed_templates` lists those lines in order, with `<*>` for their variable tokens. A line is an instance of a
     template if at least `min_similarity` of its tokens agree with it, or with the line it was formed around. With
     `keep_first`, the text with the least `doc_id` keeps its instances, so that nothing vanishes from the corpus
-    altogether.
+    altogether. `spare_copies_from` extends that to the texts whose estimated resemblance to the first is at least so
+    high. Near copies then stay whole, for a step that drops whole documents, instead of being cut down to their edits.
 
     Every row is kept, even if no line remains. Blank lines stay, and null and empty texts are unchanged. Exact copies
     of a text count as one document and get the same result, and repeats within one text do not count. A null `doc_id`
     is first only where there is no other; texts that tie for first all keep their lines.
     """
+    if spare_copies_from is not None and not keep_first:
+        raise ValueError("spare_copies_from needs keep_first")
     keyed = docs.select(text_key().alias("text_key"), "doc_id", "text")
     lines = materialize_as_table(_parse(keyed, leading_tokens))
     forms = materialize_as_table(_forms(lines))
     comparable = materialize_as_table(_comparable(materialize_as_table(_spelled_out(forms, keyed)), min_similarity))
 
-    in_families = _recurring(_by_family(comparable), lines, min_documents)
-    left_over = comparable.join(in_families, "form", "left_anti")
-    with_neighbours = _recurring(_by_neighbours(comparable, left_over), lines, min_documents)
+    family_matches = _instances(_by_family(comparable))
+    in_families = _recurring(family_matches, lines, min_documents)
+    centres = materialize_as_table(_centres(comparable.join(in_families, "form", "left_anti"), family_matches))
+    with_neighbours = _recurring(_instances(_by_neighbours(comparable, centres)), lines, min_documents)
     verbatim = forms.where(F.col("texts") >= _texts_needed(F.col("words"), min_documents))
     alone = verbatim.select("form", F.col("form").alias("template"))
     offers = (
@@ -195,10 +240,9 @@ def drop_recurring_lines(
     per_line = lookup_join(lines, templates, ["form"]).groupBy("text_key", "line_no", "step", "template", "is_constant")
     dropped = per_line.agg(F.min("doc_id").alias("doc_id"))
     if keep_first:
-        instances = materialize_as_table(dropped)
-        firsts = instances.groupBy("step", "template").agg(F.min("doc_id").alias("first"))
-        with_first = lookup_join(instances, firsts, ["step", "template"])
-        dropped = with_first.where(~F.col("doc_id").eqNullSafe(F.col("first")))
+        dropped = _after_the_first(dropped)
+    if spare_copies_from is not None:
+        dropped = _outside_near_copies(dropped, keyed, spare_copies_from)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "is_constant")))
     per_text = dropped.groupBy("text_key").agg(in_order.alias("lines"))
 

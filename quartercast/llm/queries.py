@@ -150,12 +150,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.SEED_KINDS],
         F.sha2(listed(of_kinds(*personal_data.SEED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without its recurring lines, their number, and their templates one per line."""
-    cleaned = drop_recurring_lines(_texts(spark, folder))
+    """Each text without the recurring lines that an earlier one has, their number, and their templates one per line."""
+    cleaned = drop_recurring_lines(_texts(spark, folder), keep_first=True)
     return cleaned.withColumns(
         {"n_removed_lines": F.size("removed_templates"), "removed_templates": F.array_join("removed_templates", "\n")}
     )

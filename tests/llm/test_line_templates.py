@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartercast.llm.line_templates import drop_recurring_lines
+from quartercast.scratch import materialize_as_table
 from tests.comparing import physical_plan, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_bystanders_survive, documents, paragraphs, prose
 
@@ -118,5 +119,33 @@ def test_the_first_text_can_keep_its_lines(spark, no_broadcast):
     assert "_salt" in result.columns
 
 
+@pytest.mark.parametrize("logs", [1, 2])
+def test_the_similar_lines_of_long_logs_are_not_compared_pair_by_pair(spark, monkeypatch, logs):
+    """Made-up logs. Their template has six constant words, so it would need four texts to recur."""
+    sizes = []
+
+    def counted(rows):
+        saved = materialize_as_table(rows)
+        sizes.append(saved.count())
+        return saved
+
+    def entry(number: int) -> str:
+        user = "".join("abcdefghij"[int(digit)] for digit in str(number))
+        return f"Worker started the job for user {user} {name(number % 9)}"
+
+    monkeypatch.setattr("quartercast.llm.line_templates.materialize_as_table", counted)
+    rows = [(log, "\n".join(map(entry, range(log, 20_000, logs)))) for log in range(logs)]
+    assert rows_of(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == rows
+    assert max(sizes) <= 2 * 20_000
+
+
+def test_near_copies_of_the_first_text_can_be_spared(spark, no_broadcast):
+    original, other = paragraphs(1, 8), paragraphs(2, 8)
+    quoting = f"{other}\n{original.splitlines()[3]}"
+    rows = [(1, original), (2, f"{original} More."), (2, f"{original} More."), (3, quoting), (None, f"So: {original}")]
+    result = drop_recurring_lines(documents(spark, rows), keep_first=True, spare_copies_from=0.5)
+    assert rows_of(result, "doc_id", "text") == [rows[4], *rows[:3], (3, other)]
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
