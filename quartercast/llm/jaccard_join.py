@@ -7,9 +7,10 @@
 4. Only the texts of the remaining pairs are sent to their tiles, where their whole shingle sets are compared.
 5. Tiles report link counts and a spanning forest instead of pairs, and connected components make the classes.
 
-A large family of near copies is not compared pair by pair. Each of its texts first takes steps 3 and 4 with one central
-text, its anchor. Those close enough to it are a *core*: the Jaccard distance obeys the triangle inequality, so they are
-all linked, and their links are just counted. Only the texts outside the core are compared with the rest of the family.
+The texts of crowded buckets first take steps 3 and 4 with one central text, their anchor. Those that pass step 3 are a
+*family*, and those close enough in step 4 its *core*. The Jaccard distance obeys the triangle inequality, so the texts
+of a core are all linked, and their links are just counted. The rest of a family is compared with all of it, once
+instead of once per band, and by their few differences from the usual shingles instead of their whole sets.
 """
 
 from __future__ import annotations
@@ -63,12 +64,9 @@ def _with_texts(wanted: DataFrame, docs: DataFrame, join: Callable[..., DataFram
     return wanted.join(needed.dropDuplicates(["row_key"]), "row_key").drop("row_key")
 
 
-def _cores(docs: DataFrame, buckets: Buckets, similarity: float) -> DataFrame:
-    """Per `node` with this similarity to its anchor: the least node of its `core`, and its `links` within that."""
-    if buckets.crowded.isEmpty():
-        return buckets.texts.selectExpr("node", "node AS core", "copies AS links").limit(0)
-    plan = buckets.plan._replace(threshold=similarity)
-    survivors = _with_texts(_pruned(buckets.anchor_tiles(), minhash.hopeful_pairs, plan), docs, lookup_join)
+def _cores(docs: DataFrame, anchored: DataFrame, plan: minhash.Comparison) -> DataFrame:
+    """Per `node` that reaches the threshold with its anchor: the least node of its `core`, and its `links` in that."""
+    survivors = _with_texts(anchored, docs, lookup_join)
     schema = "node long, anchor long, copies long"
     near = materialize_as_table(map_tiles(survivors, lambda rows: minhash.near_anchor(rows, plan), schema))
     totals = near.groupBy("anchor").agg(F.min("node").alias("core"), F.sum("copies").alias("total"))
@@ -78,8 +76,14 @@ def _cores(docs: DataFrame, buckets: Buckets, similarity: float) -> DataFrame:
 
 def _link_summaries(docs: DataFrame, buckets: Buckets, core_similarity: float) -> DataFrame:
     """Rows (node, root, links) for the links within the cores and for all others."""
-    cores, plan = _cores(docs, buckets, core_similarity), buckets.plan
-    survivors = _with_texts(_pruned(buckets.tiles(cores.drop("links")), minhash.open_pairs, plan), docs)
+    plan, nobody = buckets.plan, buckets.texts.limit(0)
+    families = nobody.selectExpr("node", "node AS family")
+    cores = nobody.selectExpr("node", "node AS core", "0L AS links")
+    if not buckets.crowded.isEmpty():
+        anchored = _pruned(buckets.anchor_tiles(), minhash.hopeful_pairs, plan)
+        families = anchored.where(F.col("role") == minhash.RIGHT).selectExpr("node", "-1 - anchor AS family")
+        cores = _cores(docs, anchored, plan._replace(threshold=core_similarity))
+    survivors = _with_texts(_pruned(buckets.tiles(families, cores), minhash.open_pairs, plan), docs)
     verified = map_tiles(survivors, lambda rows: minhash.link_summary(rows, plan), "node long, root long, links long")
     summaries = verified.unionByName(cores.withColumnRenamed("core", "root"))
     return materialize_as_table(summaries.groupBy("node", "root").agg(F.sum("links").alias("links")))

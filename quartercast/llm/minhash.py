@@ -23,6 +23,7 @@ VALUE_BYTES = 2  # chance agreements of such short values can only keep a pair f
 STEP = 32  # values compared between two looks at the posterior
 PAIRS_AT_ONCE = 1 << 15
 BOTH, LEFT, RIGHT = range(3)
+ANY_BAND = -1  # of a tile that owns all its pairs
 
 
 def posterior_at_least(threshold: float, matches: int, compared: int) -> float:
@@ -142,8 +143,10 @@ def open_pairs(rows: pa.RecordBatch, plan: Comparison) -> Pairs:
     for left, right in _candidates(rows):
         apart = cores[left] != cores[right]
         left, right = left[apart], right[apart]
-        first_shared = (band_keys[left] == band_keys[right]).argmax(axis=1)
-        owned = (first_shared == bands[left]) & (first_shared == bands[right])
+        owned = bands[left] == ANY_BAND
+        in_band = np.flatnonzero(~owned & (bands[left] == bands[right]))
+        first_shared = (band_keys[left[in_band]] == band_keys[right[in_band]]).argmax(axis=1)
+        owned[in_band] = first_shared == bands[left[in_band]]
         yield prune(values, left[owned], right[owned], plan.min_matches)
 
 
@@ -155,21 +158,36 @@ def rows_to_verify(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
     return rows.filter(wanted)
 
 
+def _deviations(owners: np.ndarray, ids: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's difference from the shingles that most of the texts have, as its ids in turn and their number.
+
+    Two texts differ exactly where their differences do, and within a family those are a small part of the shingles.
+    """
+    is_usual = np.bincount(ids) > texts / 2
+    usual, is_held = np.flatnonzero(is_usual), is_usual[ids]
+    lacks = np.ones((texts, len(usual)), bool)
+    lacks[owners[is_held], np.searchsorted(usual, ids[is_held])] = False
+    lacking, places = np.nonzero(lacks)
+    owners, ids = np.append(owners[~is_held], lacking), np.append(ids[~is_held], usual[places])
+    return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=texts)
+
+
 def _verified_pairs(rows: pa.RecordBatch, pairs: Pairs, plan: Comparison) -> Iterator[np.ndarray]:
     hashes, counts = _shingles(rows["text"], plan.shingle_words)
     encoded = pa.array(hashes).dictionary_encode()
     owners, ids, _ = batches.distinct_pairs(np.repeat(np.arange(len(rows)), counts), encoded.indices.to_numpy())
-    sizes = np.bincount(owners)
-    sets, is_own = np.split(ids, np.cumsum(sizes)[:-1]), np.zeros(len(encoded.dictionary), bool)
+    sizes, (deviations, lengths) = np.bincount(owners), _deviations(owners, ids, len(rows))
+    starts, is_own = batches.starts_of(lengths), np.zeros(len(encoded.dictionary), bool)
     for left, right in pairs:
-        shared = np.zeros(len(left), np.int64)
+        alike = np.zeros(len(left), np.int64)
         for row, first, count in zip(*np.unique(left, return_index=True, return_counts=True)):
-            partners = right[first : first + count]
-            is_own[sets[row]] = True
-            hits = is_own[np.concatenate([sets[partner] for partner in partners.tolist()])]
-            shared[first : first + count] = np.add.reduceat(hits, batches.starts_of(sizes[partners]), dtype=np.int64)
-            is_own[sets[row]] = False
-        yield np.column_stack([left, right])[shared / (sizes[left] + sizes[right] - shared) >= plan.threshold]
+            own, partners = deviations[starts[row] : starts[row] + lengths[row]], right[first : first + count]
+            is_own[own] = True
+            hits = np.flatnonzero(is_own[deviations[batches.ranges(starts[partners], lengths[partners])]])
+            alike[first : first + count] = np.diff(np.searchsorted(hits, np.cumsum(lengths[partners])), prepend=0)
+            is_own[own] = False
+        differing, total = lengths[left] + lengths[right] - 2 * alike, sizes[left] + sizes[right]
+        yield np.column_stack([left, right])[(total - differing) / (total + differing) >= plan.threshold]
 
 
 def near_anchor(rows: pa.RecordBatch, plan: Comparison) -> pa.RecordBatch:

@@ -2,6 +2,9 @@
 
 Texts that agree in a band of their signatures share a *bucket*. A large bucket is cut into *blocks*, and a pair of
 blocks is a *tile* for some task, so that no bucket is capped and none lands in one place.
+
+A large *family* of similar texts would share buckets in every band. Its members are therefore tiled among themselves
+just once, and in their buckets they meet only the texts from outside.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ BLOCK_SHINGLES = 500_000
 CALL_SHINGLES = 150_000  # of the small tiles that share one call of a kernel
 TEXT_COLUMNS = ("node", "row_key", "copies", "shingles", "signature")
 
+Placement = Callable[[DataFrame], DataFrame]  # repeats each text for every `band` and `bucket` that it is in
+
 
 def _extent() -> list[Column]:
     return [F.count("*").alias("size"), F.sum("shingles").alias("weight")]
@@ -70,18 +75,35 @@ class Buckets:
 
         def seated(rows: DataFrame, block: Column, role: int) -> DataFrame:
             tile = F.xxhash64("anchor", "block").alias("tile")
-            return rows.withColumn("block", block).select(tile, F.lit(role).alias("role"), *TEXT_COLUMNS)
+            return rows.withColumn("block", block).select(tile, F.lit(role).alias("role"), "anchor", *TEXT_COLUMNS)
 
         blocks = F.col("blocks")
         right = seated(lookup_join(followers, stars, ["anchor"]), _own_block(blocks), minhash.RIGHT)
         return seated(anchors, F.explode(indices(blocks)), minhash.LEFT).union(right)
 
-    def _layout(self, cores: DataFrame) -> DataFrame:
+    def tiles(self, families: DataFrame, cores: DataFrame) -> DataFrame:
+        """Each text once per tile that it is in.
+
+        `families` (node, family) are named by negative numbers. `cores` (node, core) are parts of families that need no
+        comparison among themselves, each named by one of its nodes.
+        """
+
+        def in_families(texts: DataFrame) -> DataFrame:
+            bucket = {"band": F.lit(minhash.ANY_BAND), "bucket": F.col("family")}
+            return texts.join(families, "node").withColumns(bucket)
+
+        across = self._tiles(self._members, self.shared, families.withColumnRenamed("family", "core"))
+        if families.isEmpty():
+            return across
+        extents = in_families(self.texts).groupBy("bucket").agg(*_extent())
+        return across.union(self._tiles(in_families, extents, cores))
+
+    def _layout(self, place: Placement, extents: DataFrame, cores: DataFrame) -> DataFrame:
         """Per bucket with anything left to compare: its `main` core, that one's `core_blocks`, and `other_blocks`."""
-        shares = self._members(self.texts.join(cores, "node")).groupBy("bucket", "core").agg(*_extent())
+        shares = place(self.texts.join(cores, "node")).groupBy("bucket", "core").agg(*_extent())
         main = shares.where("size > 1").groupBy("bucket").agg(F.max(F.struct("size", "weight", "core")).alias("main"))
         size, weight = (F.coalesce(f"main.{name}", F.lit(0)) for name in ("size", "weight"))
-        layout = self.shared.join(main, "bucket", "left").select(
+        layout = extents.join(main, "bucket", "left").select(
             "bucket",
             F.col("main.core").alias("main"),
             self._blocks(size, weight).alias("core_blocks"),
@@ -89,15 +111,11 @@ class Buckets:
         )
         return materialize_as_table(layout.where("other_blocks > 0"))
 
-    def tiles(self, cores: DataFrame) -> DataFrame:
-        """Each text once per tile of a bucket that it is in.
-
-        `cores` (node, core) names groups of texts that need no comparison among themselves, each by one of its nodes.
-        The largest core of a bucket gets blocks of its own, which meet only the blocks of the other texts.
-        """
-        placed = self._members(self.texts).select("node", "band", "bucket")
+    def _tiles(self, place: Placement, extents: DataFrame, cores: DataFrame) -> DataFrame:
+        """The tiles of some buckets. The largest core of each gets blocks of its own, which meet only the others."""
+        placed = place(self.texts).select("node", "band", "bucket")
         texts = self.texts.join(cores, "node", "left").withColumn("core", F.coalesce("core", "node"))
-        members = lookup_join(placed, self._layout(cores), ["bucket"]).join(texts, "node")
+        members = lookup_join(placed, self._layout(place, extents, cores), ["bucket"]).join(texts, "node")
 
         in_main = F.col("core").eqNullSafe(F.col("main"))
         core_blocks, other_blocks = F.col("core_blocks"), F.col("other_blocks")

@@ -74,3 +74,10 @@ def test_equal_texts_have_equal_fingerprints_among_odd_rows(spark):
     by_words = {(*plain.words(row.text),): row.fingerprint for row in rows}
     assert len({row.fingerprint for row in rows}) == len(by_words)
     assert by_words[()] == ""
+
+
+def test_a_text_is_compared_with_another_of_its_row(spark):
+    rows = [(1, stretch(0, 24), stretch(0, 44)), (2, None, None), (3, stretch(0, 24), None)]
+    docs = fingerprints.with_fingerprints(frame(spark, rows, "doc_id long, text string, whole_text string"))
+    compared = fingerprints.compare_with(fingerprints.with_fingerprints(docs, prefix="whole_"), "whole")
+    assert rows_of(compared, "doc_id", "near_whole", "contained_in_whole") == [(1, 0.5, 1), (2, 1, 1), (3, 0, 0)]

@@ -56,8 +56,8 @@ def tiled(monkeypatch) -> list:
     """The tiles of the buckets, for each join that a test runs."""
     seen, tiles = [], Buckets.tiles
 
-    def record(buckets, cores):
-        seen.append(tiles(buckets, cores))
+    def record(buckets, *groups):
+        seen.append(tiles(buckets, *groups))
         return seen[-1]
 
     monkeypatch.setattr(Buckets, "tiles", record)
@@ -85,6 +85,13 @@ def test_cores_lose_and_invent_no_link_at_their_edges(spark, tiled):
     assert not any(tiles.where("core != node").isEmpty() for tiles in tiled)
 
 
+def test_a_loose_family_is_tiled_once_and_not_once_per_band(spark, tiled):
+    family = [(seed, edited(prose(7, 200), 2, seed)) for seed in range(240)]
+    result = jaccard_join(documents(spark, family), block_texts=60)
+    assert_rows(result.select("doc_id", "class_id", "n_links"), plain.similarity_classes(family))
+    assert tiled[0].count() <= 240 * (240 // 60 + 1)
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
