@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.operators.components import connected_components
 from quartercast.operators.skew import lookup_join
 from quartercast.scratch import materialize_as_table
 
@@ -18,21 +19,41 @@ COMPANIONS = {"request": "requests", "metadata": "metadata"}
 ROW_COMPANIONS = 10_000
 
 
+def _follow(links: DataFrame, placed: DataFrame) -> DataFrame:
+    """Per `record_id` with a link to a placed record, the least `capture_id` among those."""
+    joined = lookup_join(links, placed.withColumnRenamed("record_id", "other"), ["other"])
+    return joined.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+
+
+def _without(links: DataFrame, end: str, placed: DataFrame) -> DataFrame:
+    return materialize_as_table(lookup_join(links, placed.select(F.col("record_id").alias(end)), [end], "left_anti"))
+
+
+def _through_chains(links: DataFrame, placed: DataFrame) -> DataFrame:
+    """`_follow` over any number of links: records that are connected go to the least capture that they touch."""
+    inner = _without(links, "other", placed).selectExpr("record_id AS node", "other AS root").where("root < node")
+    roots = connected_components(inner).withColumnRenamed("node", "record_id")
+    members = links.select("record_id").distinct().join(roots, "record_id", "left")
+    members = materialize_as_table(members.withColumn("root", F.coalesce("root", "record_id")))
+    touched = members.join(_follow(links, placed), "record_id").groupBy("root")
+    return lookup_join(members, touched.agg(F.min("capture_id").alias("capture_id")), ["root"]).drop("root")
+
+
 def _owners(records: DataFrame) -> DataFrame:
-    """Per `record_id`, the answer (`capture_id`) that it is linked with directly, or else through one other record."""
+    """Per `record_id`, the answer (`capture_id`) that its links lead to, however many they are."""
     named = records.select("record_id", F.explode("concurrent_to").alias("other")).dropna()
     backwards = F.struct(F.col("other").alias("record_id"), F.col("record_id").alias("other"))
     links = named.select(F.inline(F.array(F.struct("record_id", "other"), backwards)))
 
-    def follow(open_links: DataFrame, reached: DataFrame) -> DataFrame:
-        joined = lookup_join(open_links, reached.withColumnRenamed("record_id", "other"), ["other"], key_source=links)
-        return joined.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
-
     answers = records.where(F.col("record_type").isin(*ANSWERS)).select("record_id").distinct()
     answers = answers.withColumn("capture_id", F.col("record_id"))
-    direct = materialize_as_table(follow(links, answers))
-    settled = direct.union(answers).select("record_id")
-    return direct.union(follow(lookup_join(links, settled, ["record_id"], "left_anti"), direct))
+    direct = materialize_as_table(_follow(links, answers))
+    indirect = _without(links, "record_id", direct.union(answers))
+    if indirect.isEmpty():
+        return direct
+    second = materialize_as_table(_follow(indirect, direct))
+    distant = _without(indirect, "record_id", second)
+    return direct.union(second) if distant.isEmpty() else direct.union(second).union(_through_chains(distant, second))
 
 
 def _placed_companions(records: DataFrame, row_companions: int) -> DataFrame:
@@ -54,8 +75,9 @@ def assemble_captures(records: DataFrame, *, row_companions: int = ROW_COMPANION
 
     Records are held as structs of all their columns, of which `record_id`, `record_type` and
     `concurrent_to` are needed. `response` is a response, revisit or resource record, and `capture_id` is its id. A
-    request or metadata record that reaches several of them goes to the nearest, and then to the least id. One that
-    reaches none is a capture of its own with a null `response`. Other types, such as `warcinfo`, are left out.
+    request or metadata record that reaches several of them goes to the nearest, and then to the least id; beyond two
+    links only the id decides. One that reaches none is a capture of its own with a null `response`. Other types, such
+    as `warcinfo`, are left out.
 
     A faulty crawler can tie a large share of all records to one response. A capture with more than `row_companions`
     request and metadata records therefore goes on in further rows of about that many, with `part` 1, 2 and so on and
@@ -91,16 +113,21 @@ def assemble_captures(records: DataFrame, *, row_companions: int = ROW_COMPANION
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """Add `original`: for a revisit, the `response` and `metadata` of the capture that holds its payload.
+    """Add `original`: for a revisit, the capture that holds its payload, as (capture_id, parts, response, metadata).
 
-    It is null for other captures, and for a revisit whose original is not among them. The captures are saved once.
+    If that capture has several `parts`, its `metadata` is too much for one row and is null here; the rows with its
+    `capture_id` have all of it. `original` is null for other captures, and for a revisit whose original is not among
+    them. The captures are saved once.
     """
     captures = materialize_as_table(captures.drop("original"))
     is_revisit = F.col("response.record_type").eqNullSafe("revisit")
     revisits = captures.where(is_revisit).selectExpr("response.refers_to AS capture_id", "struct(*) AS row")
-    original = F.struct("response", "metadata").alias("original")
-    stored = captures.where(~is_revisit & (F.col("part") == 0)).select("capture_id", original)
-    wanted = lookup_join(stored, revisits.select("capture_id").distinct(), ["capture_id"], "left_semi")
-    originals = wanted.dropDuplicates(["capture_id"])
+    referred = revisits.select("capture_id").distinct()
+    wanted = lookup_join(captures.where(~is_revisit), referred, ["capture_id"], "left_semi")
+    parts = F.count_if(F.col("part") > 0) + 1
+    first = F.any_value(F.when(F.col("part") == 0, F.struct("response", "metadata")), True)
+    whole = F.when(parts == 1, first["metadata"]).alias("metadata")
+    original = F.struct("capture_id", parts.alias("parts"), first["response"].alias("response"), whole)
+    originals = wanted.groupBy("capture_id").agg(original.alias("original"))
     resolved = lookup_join(revisits, originals, ["capture_id"], "left").select("row.*", "original")
     return resolved.unionByName(captures.where(~is_revisit), allowMissingColumns=True)
