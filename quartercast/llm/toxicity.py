@@ -5,6 +5,9 @@ text, its length, and the probabilities of the categories before it. In training
 they come from models that saw the document neither in fitting nor in the choice of terms. A later model therefore
 trusts an earlier one only as far as it holds on new text.
 
+A long text is read in overlapping windows that cover all of it, and it is as toxic as its worst window, in training as
+in scoring. Harmless text around a passage therefore does not dilute it.
+
 Spark extracts the terms and counts them per category and fold. The bounded table of chosen terms per sampled document
 is all that the fits need.
 """
@@ -29,6 +32,7 @@ from quartercast.llm.optimize import minimize, sigmoid
 from quartercast.scratch import materialize_as_table
 
 STEM_LETTERS = (3, 5, 7)  # beginnings of words, which carry over to inflections and compounds
+WINDOW_STRIDE = 80  # words; a window has twice as many
 
 # A term is telling if chance would tie it so closely to a category only once in a thousand times, and if the category's
 # documents have it at least this much more often than the others.
@@ -49,18 +53,23 @@ class ToxicityChain(NamedTuple):
 
 
 class _Inputs(NamedTuple):
-    """What one link sees of several texts: text `owners[i]` has term `columns[i]` with `strengths[i]`."""
+    """What one link sees of several texts: window `owners[i]` has term `columns[i]` with `strengths[i]`."""
 
     owners: np.ndarray
     columns: np.ndarray
     strengths: np.ndarray
-    dense: np.ndarray  # [text, input]: 1, the length, then the earlier probabilities
+    dense: np.ndarray  # [window, input]: 1, the length, then the earlier probabilities
+    windows: np.ndarray  # per text, its number of windows
 
     def log_odds(self, weights: np.ndarray) -> np.ndarray:
-        texts, width = self.dense.shape
-        from_terms = np.bincount(self.owners, weights[self.columns] * self.strengths, texts)
+        windows, width = self.dense.shape
+        from_terms = np.bincount(self.owners, weights[self.columns] * self.strengths, windows)
         return from_terms + (self.dense * weights[-width:]).sum(axis=1)
 
+    def greatest(self, per_window: np.ndarray) -> np.ndarray:
+        """Per text, the greatest value of its windows."""
+        return np.maximum.reduceat(per_window, batches.starts_of(self.windows))
+
     def followed_by(self, probabilities: np.ndarray) -> _Inputs:
         return self._replace(dense=np.column_stack([self.dense, probabilities]))
 
@@ -72,14 +81,10 @@ def _words_and_terms(texts: pa.Array) -> tuple[batches.Words, pa.Array]:
     return words, pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, letters) for letters in STEM_LETTERS)])
 
 
-def _occurrences(words: batches.Words, numbers: pa.Array) -> pa.Array:
-    """Per text: the distinct `columns` of its terms, their `counts`, and `n_words`. Null `numbers` are left out."""
+def _found_terms(words: batches.Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per occurrence of a term whose number is not null: the place of its word, and that number."""
     per_word = numbers.fill_null(-1).to_numpy().reshape(len(STEM_LETTERS) + 1, -1)[:, words.ids]
-    found = per_word >= 0
-    owners, columns, counts = batches.distinct_pairs(np.broadcast_to(words.owners, found.shape)[found], per_word[found])
-    sizes = np.bincount(owners, minlength=len(words.counts))
-    lists = {"columns": batches.as_lists(columns, sizes), "counts": batches.as_lists(counts, sizes)}
-    return batches.as_struct(**lists, n_words=words.counts)
+    return np.nonzero(per_word >= 0)[1], per_word[per_word >= 0]
 
 
 def _terms_for_texts(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,23 +92,36 @@ def _terms_for_texts(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for rows in batches.text_slices(arrow_batches):
         words, terms = _words_and_terms(rows["text"])
         encoded = terms.dictionary_encode()
-        columns = _occurrences(words, encoded.indices).field("columns")
-        distinct = pa.ListArray.from_arrays(columns.offsets, encoded.dictionary.take(columns.values))
+        places, numbers = _found_terms(words, encoded.indices)
+        owners, numbers, _ = batches.distinct_pairs(words.owners[places], numbers)
+        distinct = batches.as_lists(encoded.dictionary.take(numbers), np.bincount(owners, minlength=len(rows)))
         yield rows.drop_columns("text").append_column("terms", distinct)
 
 
 def _count_chosen(texts: pa.Array, chosen: list[str]) -> pa.Array:
+    """Per text a list of its windows, each with the distinct `columns` of its terms, their `counts`, and `n_words`."""
     words, terms = _words_and_terms(texts)
-    return _occurrences(words, pc.index_in(terms, pa.array(chosen, pa.string())))
+    places, columns = _found_terms(words, pc.index_in(terms, pa.array(chosen, pa.string())))
+    windows, owners = np.maximum(-(-words.counts // WINDOW_STRIDE) - 1, 1), words.owners[places]
+    later = (places - batches.starts_of(words.counts)[owners]) // WINDOW_STRIDE
+    numbers, owners, columns = np.append(later - 1, later), np.tile(owners, 2), np.tile(columns, 2)
+    exists = (numbers >= 0) & (numbers < windows[owners])
+    holders = batches.starts_of(windows)[owners] + numbers
+    holders, columns, counts = batches.distinct_pairs(holders[exists], columns[exists])
+
+    sizes = np.bincount(holders, minlength=windows.sum())
+    remaining = np.repeat(words.counts, windows) - WINDOW_STRIDE * batches.ranges(np.zeros_like(windows), windows)
+    lists = {"columns": batches.as_lists(columns, sizes), "counts": batches.as_lists(counts, sizes)}
+    return batches.as_lists(batches.as_struct(**lists, n_words=np.minimum(remaining, 2 * WINDOW_STRIDE)), windows)
 
 
 def _first_inputs(occurrences: pa.Array) -> _Inputs:
-    """A term's strength is the root of its count per 300 words. A floor keeps a long text from hiding it altogether."""
-    columns, counts, n_words = occurrences.flatten()
+    """A term's strength is about the root of its count per 300 words of the window."""
+    columns, counts, n_words = occurrences.flatten().flatten()
     owners, n_words = pc.list_parent_indices(columns).to_numpy(), n_words.to_numpy()
     strengths = np.sqrt(300 * counts.flatten().to_numpy() / (n_words[owners] + 30) + 0.1)
     dense = np.column_stack([np.ones(len(n_words)), np.log1p(n_words) / 8])
-    return _Inputs(owners, columns.flatten().to_numpy(), strengths, dense)
+    return _Inputs(owners, columns.flatten().to_numpy(), strengths, dense, pc.list_value_length(occurrences).to_numpy())
 
 
 def with_seed_categories(
@@ -177,7 +195,7 @@ def _telling_terms(sample: DataFrame, categories: int, folds: int, max_terms: in
 
 
 def _fit_link(inputs: _Inputs, labels: np.ndarray, ratios: np.ndarray, penalty: float) -> np.ndarray:
-    """Logistic regression on the texts whose label is not NaN.
+    """Logistic regression on the texts whose label is not NaN, each seen through its worst windows.
 
     Terms are scaled by their log-count ratio (Wang and Manning, 2012), so the L2 penalty spares the most telling ones.
     """
@@ -187,8 +205,11 @@ def _fit_link(inputs: _Inputs, labels: np.ndarray, ratios: np.ndarray, penalty:
     start[len(ratios)] = np.log((targets.sum() + 0.1) / (known.sum() - targets.sum() + 1))  # toxicity is rare
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = inputs.log_odds(start + scaled * scales)
-        errors = known * (sigmoid(log_odds) - targets)
+        per_window = inputs.log_odds(start + scaled * scales)
+        log_odds = inputs.greatest(per_window)
+        is_worst = per_window == np.repeat(log_odds, inputs.windows)
+        ties = np.add.reduceat(is_worst, batches.starts_of(inputs.windows), dtype=np.int64)
+        errors = is_worst * np.repeat(known * (sigmoid(log_odds) - targets) / ties, inputs.windows)
         term_slope = np.bincount(inputs.columns, errors[inputs.owners] * inputs.strengths, len(ratios))
         slope = np.append(term_slope, np.einsum("t,ti->i", errors, inputs.dense))
         loss = (np.logaddexp(0, log_odds) - targets * log_odds)[known].sum()
@@ -219,7 +240,7 @@ def fit_toxicity_chain(
     sample = saved.join(F.broadcast(saved.select("key").orderBy("key").limit(max_documents)), "key")
     terms, ratios = _telling_terms(sample, len(categories), folds, max_terms)
 
-    occurrences_type = "columns array<long>, counts array<long>, n_words long"
+    occurrences_type = "array<struct<columns: array<long>, counts: array<long>, n_words: long>>"
     occurrences = batches.map_texts(lambda texts: _count_chosen(texts, terms), occurrences_type)
     table = sample.withColumn("occurrences", occurrences).drop("text").toArrow().sort_by("key")
     inputs = _first_inputs(table["occurrences"].combine_chunks())
@@ -229,11 +250,11 @@ def fit_toxicity_chain(
     for category_labels, category_ratios in zip(labels.T, ratios):
         links.append(_fit_link(inputs, category_labels, category_ratios[folds], penalty))
         if len(links) < len(categories):
-            out_of_fold = np.zeros(len(table))
+            out_of_fold = np.zeros(len(inputs.dense))
             for fold in range(folds):
                 held = table["fold"].to_numpy() == fold
                 weights = _fit_link(inputs, np.where(held, np.nan, category_labels), category_ratios[fold], penalty)
-                out_of_fold[held] = sigmoid(inputs.log_odds(weights))[held]
+                np.copyto(out_of_fold, sigmoid(inputs.log_odds(weights)), where=np.repeat(held, inputs.windows))
             inputs = inputs.followed_by(out_of_fold)
     return ToxicityChain(tuple(categories), terms, tuple(links))
 
@@ -243,7 +264,7 @@ def _verdict(chain: ToxicityChain, threshold: float) -> Column:
         inputs = _first_inputs(_count_chosen(texts, chain.terms))
         for weights in chain.links:
             inputs = inputs.followed_by(sigmoid(inputs.log_odds(weights)))
-        probabilities = inputs.dense[:, -len(chain.links) :].T
+        probabilities = inputs.greatest(inputs.dense[:, -len(chain.links) :]).T
         named = {f"p_{category}": values for category, values in zip(chain.categories, probabilities)}
         return batches.as_struct(**named, rejected=probabilities.max(axis=0) >= threshold)
 
