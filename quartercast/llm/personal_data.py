@@ -1,10 +1,13 @@
 """Personal data: seed entities by their form, and further identifiers by the contexts that the seeds teach.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are the seeds. Any other token that could be an
-identifier is a candidate. The two tokens before a mention, the two after it, and the pair around it are its lexical
-patterns. Patterns and distinct values form a bipartite graph, over which confidence spreads in turns (after Brin, 1998,
-and Agichtein and Gravano, 2000): a pattern is as good as the values it extracts, and a value nearly as good as its best
-pattern. A value that is discovered vouches for its other contexts in the next turn.
+E-mail addresses, IP addresses, card numbers and phone numbers are seeds, and so are keys that are evidently random. Any
+other token that could be an identifier is a candidate. The two tokens before a mention, the two after it, the pair
+around it, and all from the word before it are its lexical patterns. Patterns and distinct values form a bipartite
+graph, over which confidence spreads in turns (after Brin, 1998, and Agichtein and Gravano, 2000).
+
+A pattern is as good as the values that it extracts. A few seeds cannot show that, so it is also good for the values of
+one *shape* if most of the believed values with that shape stand in it. A value is nearly as good as its best pattern,
+and once discovered it vouches for its other contexts in the next turn.
 
 Everything runs in Spark's own functions, and finding the mentions takes time linear in the text, or nearly so.
 """
@@ -12,6 +15,7 @@ Everything runs in Spark's own functions, and finding the mentions takes time li
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +30,8 @@ SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
 KINDS = (*SEED_KINDS, DISCOVERED)
 CONTEXT_CHARS = 64  # how far from a mention its two neighbouring tokens are looked for
+RANDOM_KEY = r"\A(?=.*[A-Za-z])[A-Za-z0-9]{32,}\z"
+RANDOM_KEY_SYMBOLS = 16  # the distinct characters from which such a key is a seed
 TRUST = 0.95  # the share of its best pattern's confidence that a discovered value gets
 
 
@@ -76,12 +82,26 @@ def _patterns(before: Column, after: Column) -> Column:
     left = F.reverse(tokens(F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1)))
     right = tokens(F.substring_index(F.left(after, F.lit(CONTEXT_CHARS)), "\n", 1))
 
-    def shapes(sides: Column) -> Column:
+    def contexts(sides: Column) -> Column:
         nearest = [F.get(sides[0], 1), F.get(sides[0], 0), F.lit("\t"), F.get(sides[1], 0), F.get(sides[1], 1)]
-        return F.array(*[F.concat_ws(" ", *nearest[start : start + 3]) for start in range(3)])
+        to_word = F.array_position(F.transform(sides[0], lambda token: token.rlike(r"\p{L}")), True).cast("int")
+        labelled = F.concat_ws(" ", F.reverse(F.slice(sides[0], 1, to_word)), F.lit("\t"))
+        around = [F.concat_ws(" ", *nearest[start : start + 3]) for start in range(3)]
+        return F.array(*around, F.when(to_word > 2, labelled))
+
+    worded = F.filter(let(F.array(left, right), contexts), lambda context: context.rlike(r"\p{L}"))
+    return F.transform(worded, lambda context: F.xxhash64(context))
+
+
+def _shape(value: Column) -> Column:
+    """A hash of a value's length, its punctuation, and whether it has letters and digits."""
+    marks = F.regexp_replace(value, "[A-Za-z0-9]+", "")
+    return F.xxhash64(F.length(value), marks, value.rlike("[A-Za-z]"), value.rlike("[0-9]"))
 
-    worded = F.filter(let(F.array(left, right), shapes), lambda shape: shape.rlike(r"\p{L}"))
-    return F.transform(worded, lambda shape: F.xxhash64(shape))
+
+def _is_random_key(value: Column) -> Column:
+    symbols = F.size(F.array_distinct(F.regexp_extract_all(F.lower(value), F.lit("."), 0)))
+    return value.rlike(RANDOM_KEY) & (symbols >= RANDOM_KEY_SYMBOLS)
 
 
 def _matches(kind: str) -> Column:
@@ -98,6 +118,8 @@ def _matches(kind: str) -> Column:
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 F.xxhash64(F.lower(values[at])).alias("value"),
+                _shape(values[at]).alias("shape"),
+                _is_random_key(values[at]).alias("is_random"),
                 _patterns(gaps[at], gaps[at + 1]).alias("patterns"),
             )
             return F.when(form.is_valid(values[at]), fields)
@@ -124,42 +146,57 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _edges(mentions: DataFrame, known_values: DataFrame | None) -> DataFrame:
-    """The graph's distinct edges (pattern, value, is_seed). A value without any context has a null pattern."""
-    is_seed = _is_seed()
+    """The graph's distinct edges (pattern, value, shape, is_seed). A value without any context has a null pattern."""
+    is_seed = _is_seed() | F.col("is_random")
     if known_values is not None:
         listed = known_values.select(F.xxhash64(F.lower("value")).alias("value"), F.lit(True).alias("listed"))
         mentions, is_seed = lookup_join(mentions, listed.distinct(), ["value"], "left"), is_seed | F.isnotnull("listed")
-    return mentions.select(F.explode_outer("patterns").alias("pattern"), "value", is_seed.alias("is_seed")).distinct()
-
+    pattern = F.explode_outer("patterns").alias("pattern")
+    return mentions.select(pattern, "value", "shape", is_seed.alias("is_seed")).distinct()
+
+
+def _vouched(edges: DataFrame, believed: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
+    """Each candidate once per reliable pattern that extracts it, with the `confidence` that this gives it."""
+    tallies = materialize_as_table(
+        lookup_join(edges, believed.drop("shape"), ["value"], "left")
+        .groupBy("pattern", "shape")
+        .agg(
+            F.sum(F.col("confidence").cast("decimal(12,10)")).alias("belief"),
+            F.count("confidence").alias("support"),
+            F.count("*").alias("out_of"),
+        )
+    )
 
-def _bootstrap(edges: DataFrame, turns: int, min_confidence: float, min_support: int) -> DataFrame:
-    """The `confidence` of each believed `value`, after `turns` turns or once a turn discovers nothing."""
-    seeds = edges.where("is_seed").select("value", F.lit(1.0).alias("confidence"))
-    believed = materialize_as_table(seeds.distinct())
-    for _ in range(turns):
+    def extracted(judged: DataFrame, *key: str) -> DataFrame:
         # One imagined miss keeps a pattern with few values from looking perfect.
-        precision = F.sum(F.col("confidence").cast("decimal(12,10)")).cast("double") / (F.count("*") + 1)
-        reliable = (
-            lookup_join(edges, believed, ["value"], "left")
-            .groupBy("pattern")
-            .agg(precision.alias("precision"), F.count("confidence").alias("support"))
-            .where((F.col("precision") >= min_confidence) & (F.col("support") >= min_support))
-        )
-        extracted = lookup_join(edges.where("NOT is_seed"), reliable, ["pattern"])
-        vouched = extracted.select("value", (TRUST * F.col("precision")).alias("confidence"))
-        known = believed.count()
-        best = F.max("confidence").alias("confidence")
-        believed = materialize_as_table(seeds.union(vouched).groupBy("value").agg(best))
+        score = F.col("belief").cast("double") / (F.col("out_of") + 1)
+        reliable = judged.where((score >= min_confidence) & (F.col("support") >= min_support))
+        confident = materialize_as_table(reliable.select(*key, (TRUST * score).alias("confidence")))
+        return lookup_join(edges.where("NOT is_seed"), confident, key).select("value", "shape", "confidence")
+
+    overall = tallies.groupBy("pattern").agg(*[F.sum(name).alias(name) for name in ("belief", "support", "out_of")])
+    of_shape = believed.groupBy("shape").agg(F.count("*").alias("out_of"))
+    typical = lookup_join(tallies.where(F.col("support") >= min_support).drop("out_of"), of_shape, ["shape"])
+    return extracted(overall, "pattern").union(extracted(typical, "pattern", "shape"))
+
+
+def _bootstrap(edges: DataFrame, turns: int | None, min_confidence: float, min_support: int) -> DataFrame:
+    """The `confidence` of each believed `value`, once a turn discovers nothing or after `turns` turns."""
+    seeds = edges.where("is_seed").select("value", "shape", F.lit(1.0).alias("confidence"))
+    believed, best = materialize_as_table(seeds.distinct()), F.max("confidence").alias("confidence")
+    for _ in islice(count(), turns):
+        known, vouched = believed.count(), _vouched(edges, believed, min_confidence, min_support)
+        believed = materialize_as_table(believed.union(vouched).groupBy("value", "shape").agg(best))
         if believed.count() == known:
             break
-    return believed
+    return believed.drop("shape")
 
 
 def find_personal_data(
     docs: DataFrame,
     known_values: DataFrame | None = None,
     *,
-    turns: int = 3,
+    turns: int | None = None,
     min_confidence: float = 0.7,
     min_support: int = 4,
 ) -> DataFrame:
@@ -169,7 +206,8 @@ def find_personal_data(
     different kinds may overlap. Candidates are runs of six or more ASCII letters, digits and `_@.+-` that have a digit,
     `@` or `_`. Those listed in the `value` column of `known_values`, in any case, are further seeds. A pattern needs
     `min_support` believed values and a mean confidence of `min_confidence` to discover others. A believed candidate is
-    reported wherever it stands, with the kind `identifier`.
+    reported wherever it stands, with the kind `identifier`. Discovery goes on until it finds nothing more, unless
+    `turns` limits it.
 
     Every row is kept, and a null or empty text has no spans. The graph counts distinct values, so copies of a text add
     no evidence.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from quartercast.llm import personal_data
 from quartercast.llm.personal_data import find_personal_data, redact
 from tests.building import frame
 from tests.comparing import physical_plan
@@ -73,6 +75,43 @@ def test_reliable_contexts_discover_identifiers_turn_by_turn(spark, no_broadcast
     assert discovered(find_personal_data(docs, turns=2, min_confidence=0.5)) == handles | {"ghost_99"}
 
 
+def test_a_few_random_keys_teach_the_context_of_all_keys_with_their_shape(spark):
+    draw = random.Random(1)
+    evident = ["".join(draw.sample("0123456789abcdef" * 2, 32)) for _ in range(5)]
+    dull = ["".join(draw.choices("0123abc", k=32)) for _ in range(100)]
+    lines = [f'secret = "{key}"' for key in [*evident, *dull[:90], "open-77"]] + [f"commit {key}" for key in dull[90:]]
+    docs = documents(spark, [(number, f"{prose(number, 8)} {line}") for number, line in enumerate(lines)])
+    assert discovered(find_personal_data(docs, turns=0)) == set(evident)
+    assert discovered(find_personal_data(docs, turns=1)) == {*evident, *dull[:90]}
+    assert discovered(find_personal_data(docs)) == {*evident, *dull[:90], "open-77"}
+
+
+def plain_bootstrap(edges: set[tuple], min_confidence: float, min_support: int) -> dict[int, float]:
+    believed = {value: 1.0 for _, value, _, is_seed in edges if is_seed}
+    shapes = {value: shape for _, value, shape, _ in edges}
+    while True:
+        before = dict(believed)
+        for pattern, value, shape, _ in edges:
+            values = [other for own, other, _, _ in edges if own == pattern]
+            alike = [other for other in before if shapes[other] == shape]
+            for supporters, out_of in ((set(values) & set(before), values), (set(values) & set(alike), alike)):
+                score = sum(before[other] for other in supporters) / (len(out_of) + 1)
+                if score >= min_confidence and len(supporters) >= min_support:
+                    believed[value] = max(believed.get(value, 0), 0.95 * score)
+        if len(believed) == len(before):
+            return believed
+
+
+def test_the_graph_equals_its_plain_definition(spark):
+    draw = random.Random(2)
+    patterns = [(value // 6 + draw.randrange(2), value) for value in range(90) for _ in range(3)]
+    edges = {(pattern, value, value // 9, value < 7 or value % 11 == 0) for pattern, value in patterns}
+    expected = plain_bootstrap(edges, 0.27, 3)
+    assert 20 < len(expected) < 90
+    graph = frame(spark, edges, "pattern long, value long, shape long, is_seed boolean")
+    assert dict(personal_data._bootstrap(graph, None, 0.27, 3).collect()) == pytest.approx(expected)
+
+
 def test_known_values_are_further_seeds(spark):
     known = frame(spark, [*((f"bn-{number}000",) for number in range(5)), (None,)], "value string")
     expected = {value for number in range(6) for value in (f"handle_{number}", f"BN-{number}000")}
