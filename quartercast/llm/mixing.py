@@ -10,6 +10,7 @@ NumPy sees just those totals and the model's table of counts; no Python runs in
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -116,32 +117,27 @@ def expected_tokens(docs: DataFrame, domains: Sequence[str], rate: Column) -> np
 
 
 def _descend(
-    docs: DataFrame,
-    natural: Mapping[str, float],
-    targets: np.ndarray,
-    max_rate: float,
-    max_steps: int,
-    tolerance: float,
-) -> list[np.ndarray]:
-    """Minimise the sum of `(total - target) ** 2 / natural total`, from rates of 1.
+    docs: DataFrame, natural: Mapping[str, float], targets: np.ndarray, max_rate: float, tolerance: float
+) -> tuple[list[np.ndarray], bool]:
+    """The steps that minimise the sum of `(total - target) ** 2 / natural total`, and whether they reach the targets.
 
     With this weighting, and distances between rates weighted by tokens, the curvature is at most 1. So the step size
-    is 1 and needs no search. The momentum starts anew whenever the loss rises.
+    is 1 and needs no search. The momentum starts anew whenever the loss rises. The totals converge, so they
+    either arrive or stop moving.
     """
     domains, sizes = list(natural), np.array(list(natural.values()))
     steps, streak, totals, earlier = [], 0, sizes, sizes
     allowed = tolerance * np.where(targets > 0, targets, sizes)
-    for _ in range(max_steps):
+    while True:
         momentum = streak / (streak + 3)
         steps.append(np.append(momentum, (targets - totals - momentum * (totals - earlier)) / sizes).round(9))
         earlier, totals = totals, expected_tokens(docs, domains, _rate(steps, domains, max_rate))
         if (abs(totals - targets) <= allowed).all():
-            return steps
+            return steps, True
         if (abs(totals - earlier) <= allowed / 10).all():
-            break
+            log.warning("the closest mix for %s has %s tokens instead of %s", domains, totals.round(), targets.round())
+            return steps, False
         streak = streak + 1 if ((totals - targets) ** 2 - (earlier - targets) ** 2) @ (1 / sizes) < 0 else 0
-    log.warning("the closest mix found for %s has %s tokens instead of %s", domains, totals.round(), targets.round())
-    return steps
 
 
 def mix_to_targets(
@@ -150,33 +146,32 @@ def mix_to_targets(
     *,
     total_tokens: float | None = None,
     max_rate: float = 10.0,
-    max_steps: int = 60,
     tolerance: float = 0.002,
     seed: int = 0,
 ) -> DataFrame:
-    """Add `rate`, from 0 to `max_rate`, and `copies` to rows with `doc_id`, `n_tokens` and `posterior`.
+    """Add `rate`, from 0 to `max_rate`, `copies` and `on_target` to rows with `doc_id`, `n_tokens` and `posterior`.
 
     The domains in `weights` share `total_tokens`, by default as many as they have now, in proportion to their weights.
     Those without tokens are left out, and domains that are not listed have no target. The fit ends when every total is
-    within `tolerance` of its target; targets out of reach give the closest mix and a warning. `copies` is the rate,
-    rounded up or down by a hash of the row so that its mean is right.
+    within `tolerance` of its target; targets out of reach give the closest mix, with `on_target` false on all rows.
+    `copies` is the rate, rounded up or down by a hash of the row so that its mean is right.
 
     Every row is kept, and equal rows get equal results. A null `n_tokens` counts as 0, and a null posterior leaves the
     rate at 1. The rows are saved once, so drop the columns that you do not need first.
     """
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
+    if not all(0 <= number < math.inf for number in (*weights.values(), total_tokens or 0)) or tolerance <= 0:
+        raise ValueError("weights and total_tokens must be finite and not negative, and the tolerance positive")
     docs = materialize_as_table(docs)
     present = zip(weights, expected_tokens(docs, list(weights), F.lit(1.0)))
     natural = {domain: tokens for domain, tokens in present if tokens >= 0.5}
     shares = np.array([weights[domain] for domain in natural], float)
     targets = shares / (shares.sum() or 1) * (sum(natural.values()) if total_tokens is None else total_tokens)
-    steps = _descend(docs, natural, targets, max_rate, max_steps, tolerance) if natural else []
+    steps, on_target = _descend(docs, natural, targets, max_rate, tolerance) if natural else ([], True)
 
     row_hash = F.xxhash64(F.lit(seed), "doc_id", "n_tokens", F.map_values("posterior"))
     chance = F.shiftrightunsigned(row_hash, 32) / 2.0**32
     rated = docs.withColumn("rate", _rate(steps, list(natural), max_rate))
-    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return rated.withColumns({"copies": F.floor(F.col("rate") + chance).cast("int"), "on_target": F.lit(on_target)})
 
 
 def draw_copies(mixed: DataFrame) -> DataFrame:

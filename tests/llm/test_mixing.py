@@ -44,12 +44,23 @@ def test_soft_memberships_reach_the_targets_with_rates_that_stop_at_zero(spark):
     assert all(abs(row.copies - row.rate) < 1 for row in rows)
 
 
+def test_rates_that_need_no_bound_are_the_closed_form_least_squares_solution(spark):
+    draw = np.random.default_rng(1)
+    shares, sizes = draw.dirichlet([0.6, 0.5, 0.4], 400), draw.integers(1, 500, 400)
+    rows = [(number, int(sizes[number]), dict(zip("abc", shares[number].tolist()))) for number in range(400)]
+    mixed = mix_to_targets(frame(spark, rows, SCORED), dict.fromkeys("abc", 1), tolerance=1e-4)
+    pulls = np.linalg.solve((shares.T * sizes) @ shares, sizes.sum() / 3 - sizes @ shares)
+    assert [rate for _, rate in rows_of(mixed, "doc_id", "rate")] == pytest.approx(1 + shares @ pulls, abs=1e-3)
+    assert rows_of(mixed.select("on_target").distinct()) == [(True,)]
+
+
 def test_targets_out_of_reach_give_the_closest_mix(spark, caplog):
     rows = [(1, 990, {"a": 1.0}), (2, 10, {"b": 1.0}), (3, 50, {"c": 1.0}), (4, 7, {"free": 1.0}), (5, None, None)]
     mixed = mix_to_targets(frame(spark, rows, SCORED), {"a": 1, "b": 1, "c": 0}, total_tokens=1980, max_rate=3)
     assert rows_of(mixed, "doc_id", "rate") == [(1, 1), (2, 3), (3, 0), (4, 1), (5, 1)]
     assert rows_of(draw_copies(mixed), "doc_id") == [(1,), (2,), (2,), (2,), (4,), (5,)]
     assert "closest mix" in caplog.text
+    assert rows_of(mixed.select("on_target").distinct()) == [(False,)]
     with pytest.raises(ValueError, match="negative"):
         mix_to_targets(mixed, {"a": -1})
 
@@ -61,7 +72,7 @@ def test_odd_rows(spark, model):
     rows = result.collect()
     assert len(rows) == len(ODD_ROWS)
     assert "Python" not in physical_plan(scored) + physical_plan(result)
-    assert_bystanders_survive(result, rows, "n_tokens", "posterior", "rate", "copies")
+    assert_bystanders_survive(result, rows, "n_tokens", "posterior", "rate", "copies", "on_target")
     assert all(row.n_tokens == len(plain.words(row.text)) and 0 <= row.rate <= 10 for row in rows)
     assert all(sum(row.posterior.values()) == pytest.approx(1) for row in rows)
 
