@@ -12,8 +12,6 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Sequence
 from heapq import heappop, heappush
 
-MAX_SWEEPS = 30
-
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Put each item, longest first, into the fullest bin that has room for it."""
@@ -96,11 +94,10 @@ class _Sweep:
 
 
 def improve_by_swaps(bins: Sequence[Sequence[int]], lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Sweep until no exchange is left, or `MAX_SWEEPS` times. Items of no length get no bin of their own."""
+    """Sweep until no exchange is left. Items of no length get no bin of their own."""
     bins = [list(items) for items in bins]
-    for _ in range(MAX_SWEEPS):
-        if not _Sweep(bins, lengths, capacity).run():
-            break
+    while _Sweep(bins, lengths, capacity).run():
+        pass
     filled = [items for items in bins if any(lengths[item] for item in items)]
     weightless = [item for items in bins if not any(lengths[item] for item in items) for item in items]
     if weightless:

@@ -2,13 +2,14 @@
 
 Only lengths take part in the search. They are dealt evenly into shards of bounded size, and each shard is packed by
 best fit and improved by swaps (`bin_search`). Full sequences are final. The underfull ones of all shards are dealt into
-new shards, where the swaps go on between sequences that have not met before.
+new shards, where the swaps go on between sequences that have not met before, until a deal saves no sequence.
 """
 
 from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quartercast.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from quartercast.llm.tokenizing import SEQUENCE_TOKENS
-from quartercast.operators.skew import spare_name
+from quartercast.operators.skew import number_rows, spare_name
 from quartercast.scratch import materialize_as_table
 
 
@@ -41,31 +42,36 @@ def _search_shards(items: DataFrame, shards: int, deal: int, capacity: int) -> D
     return dealt.groupBy("shard").applyInPandas(search, schema)
 
 
-def pack(
-    pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = 10_000, deals: int = 4
-) -> DataFrame:
+def pack(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = 10_000) -> DataFrame:
     """Add a `sequence_id` and a gapless `offset` in that sequence to rows that have a `length`.
 
     Every row is placed once, equal ones included, and an empty table stays empty. A null length counts as 0, and one
-    above `capacity` is an error. Ties go by the order of the rows, so the same files are always packed the same way.
+    above `capacity` is an error. Ties go by a hash of each row's columns, maps apart, so the same rows are packed the
+    same way in any order and partitioning.
     """
-    item = spare_name("_item", pieces)
+    row = spare_name("_item", pieces)
     unplaced = pieces.drop("sequence_id", "offset")
-    numbered = materialize_as_table(unplaced.withColumn(item, F.monotonically_increasing_id()))
+    saved = materialize_as_table(unplaced.withColumn(row, F.monotonically_increasing_id()))
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     checked = F.when(length.between(0, capacity), length).otherwise(F.raise_error("a piece does not fit a sequence"))
-    unsettled = numbered.select(F.col(item).alias("item"), checked.alias("length"), F.col(item).alias("sequence_id"))
+    content = F.xxhash64(*[f"`{name}`" for name, kind in unplaced.dtypes if "map<" not in kind])
+    described = saved.select(F.col(row).alias("row"), checked.alias("length"), content.alias("content"))
+    items = number_rows(described, ["content", "length"], "item")
 
-    settled = []
-    for deal in range(deals):
-        shards = max(1, math.ceil(unsettled.count() / shard_pieces))
+    settled, unsettled = [], items.select("item", "length", F.col("item").alias("sequence_id"))
+    open_pieces = open_sequences = unsettled.count()
+    is_open, opens_sequence = F.col("fill") < capacity, F.col("item") == F.col("sequence_id")
+    for deal in count():
+        shards = max(1, math.ceil(open_pieces / shard_pieces))
         placed = materialize_as_table(_search_shards(unsettled, shards, deal, capacity))
-        settled.append(placed.where(F.col("fill") == capacity))
-        unsettled = placed.where(F.col("fill") < capacity)
-        if shards == 1:
+        settled.append(placed.where(~is_open))
+        unsettled, before = placed.where(is_open), open_sequences
+        tallies = placed.agg(*map(F.count_if, (opens_sequence, opens_sequence & is_open, is_open)))
+        after, open_sequences, open_pieces = tallies.first()
+        if shards == 1 or after == before:
             break
-    places = reduce(DataFrame.union, settled, unsettled).select(F.col("item").alias(item), "sequence_id", "offset")
-    return numbered.join(places, item).drop(item)
+    places = reduce(DataFrame.union, settled, unsettled).join(items.select("item", "row"), "item")
+    return saved.join(places.select(F.col("row").alias(row), "sequence_id", "offset"), row).drop(row)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quartercast.llm import mixing, packing, tokenizing, toxicity
 from quartercast.llm.frames import labelled_sample
-from quartercast.operators.skew import estimated_bytes
+from quartercast.operators.skew import estimated_bytes, number_within
+from quartercast.scratch import materialize_as_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LABELLED_DOCUMENTS = 20_000  # the most that a model is fitted on
@@ -62,11 +63,18 @@ def domain_weights(model: mixing.DomainModel) -> dict[str, float]:
     return {domain: DOMAIN_WEIGHTS.get(domain, 1.0) for domain in model.domains}
 
 
+def token_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents' token ids in pieces. The tokenizer's folder defaults to the environment's `TOKENIZER_DIR`."""
+    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenizing.token_pieces(docs, tokenizer_file, end_id=END_OF_DOCUMENT)
+
+
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids.
+    """Where each piece of each document goes, with a checksum in place of its ids."""
+    return packing.pack(token_pieces(docs, tokenizer_folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
-    The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
-    """
-    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenizing.token_pieces(docs, tokenizer_file, end_id=END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+def number_copies(plan: DataFrame) -> DataFrame:
+    """Add `copy`, from 1, which tells apart the pieces of a document that was drawn more than once."""
+    keyed = materialize_as_table(plan).withColumn("drawn", F.struct("doc_id", "piece"))
+    return number_within(keyed, "drawn", ["sequence_id", "offset"], "copy").select(*plan.columns, "copy")

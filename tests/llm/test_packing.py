@@ -81,6 +81,15 @@ def test_swaps_across_shards_beat_best_fit_on_all_pieces_at_once(spark):
     assert count <= 1.03 * math.ceil(sum(lengths) / 1000)
 
 
+def test_the_packing_depends_on_neither_row_order_nor_partitioning(spark):
+    rows = [(doc_id, 1 + doc_id * 7 % 6) for doc_id in range(300)]
+    first, second = (
+        pack(frame(spark, ordered, "doc_id long, length int").repartition(parts), capacity=20, shard_pieces=100)
+        for ordered, parts in ((rows, 1), (rows[::-1], 5))
+    )
+    assert sorted(first.collect()) == sorted(second.collect())
+
+
 def test_equal_rows_null_lengths_and_other_columns(spark):
     rows = [*[(1, 5)] * 200, (None, None), (None, 10), (2, 0)]
     pieces = with_bystanders(frame(spark, rows, "doc_id long, length long")).withColumn("offset", F.lit("old"))
