@@ -1,58 +1,79 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. Its result is written
-as Parquet to the cluster's shared folder and read back, so a lost executor never repeats an earlier stage.
+as Parquet to the cluster's shared folder and read back, so a lost executor never repeats an earlier stage. Every stage
+ignores columns other than those of `documents`, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.llm import jaccard_join, line_templates, mixing, recipes, toxicity
+from quartercast.llm import jaccard_join, line_templates, mixing, packing, recipes, toxicity
 from quartercast.llm.recipes import DOCUMENT_COLUMNS, read_table
-from quartercast.scratch import materialize_as_table
+from quartercast.scratch import materialize_result, temporary_tables
 from quartercast.session import create_session
 
+# Well below the similarity at which near copies are dropped, so that no estimate's error cuts one of them up.
+COPY_RESEMBLANCE = 0.5
+
 
 def _documents(docs: DataFrame) -> DataFrame:
-    """Stages ignore any other columns. Nulls, repeats and empty tables get the results that their operators state."""
     return recipes.spread(docs).select(*DOCUMENT_COLUMNS)
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier chain rejects. It learns from the folder's labelled documents."""
+    """Drop the documents that the classifier chain rejects. It learns from the folder's labelled documents.
+
+    Each row is judged alone, by the worst window of its whole text, so repeated rows go or stay together. A null or
+    empty text counts as one without any telling word, and nulls in other columns play no part.
+    """
     chain = recipes.toxicity_chain(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(_documents(docs), chain)
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates and count `n_chars` anew. Every document stays.
+    """Drop the lines of recurring templates, and the documents that have no word left. `n_chars` is counted anew.
 
-    The first document with a template keeps it. A text with many near copies consists of recurring lines, and would
-    otherwise be gone before the next stage can keep one of them.
+    The first document with a template keeps it, and so do that document's near copies: cut down to their edits, they
+    would no longer resemble it, and the next stage would let the fragments through. Null and empty texts stay as they
+    are, repeated rows get equal results, and a null id comes last.
     """
-    cleaned = line_templates.drop_recurring_lines(_documents(docs), keep_first=True)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+    cleaned = line_templates.drop_recurring_lines(_documents(docs), keep_first=True, spare_copies_from=COPY_RESEMBLANCE)
+    remaining = cleaned.where((F.size("removed_templates") == 0) | F.col("text").rlike(r"\S"))
+    return remaining.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near copies."""
+    """Keep the document with the least id of each class of near copies, judged on whole texts.
+
+    A null id comes last, and of repeated rows one stays. Null and wordless texts are copies of each other.
+    """
     return jaccard_join.drop_near_duplicates(_documents(docs))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the target mix at the corpus's present size. A document that is drawn twice is two equal rows."""
+    """Draw the target mix at the corpus's present size. A document that is drawn twice is two equal rows.
+
+    Domains are predicted from the whole text, so a null `lang` or `source` does not matter. A null or empty text has no
+    tokens and is drawn at the rate of an average document. Repeated rows are drawn equally often.
+    """
     model = recipes.domain_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     mixed = mixing.mix_to_targets(mixing.predict_domains(_documents(docs), model), recipes.domain_weights(model))
     return mixing.draw_copies(mixed).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and give each of its pieces a place in a sequence."""
-    return recipes.packing_plan(_documents(docs))
+    """Tokenize every row and give each of its pieces a place in a sequence. The key is (doc_id, piece, copy).
+
+    A long text is cut into pieces, and a null or empty one is just the end-of-document token. Rows with the same id,
+    or with none, are all packed and differ in `copy`.
+    """
+    return recipes.number_copies(recipes.packing_plan(_documents(docs)))
 
 
 STAGES = [
@@ -64,20 +85,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents` and return the packing plan."""
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Callable]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    for _, stage in stages:
+        docs = materialize_result(spark, stage, spark, docs, sf_dir)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's `documents` and return the packing plan, the only table that stays."""
+    return materialize_result(spark, _apply, spark, sf_dir, STAGES)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like `run`, but write what a trainer reads to a new folder: each sequence with its token ids."""
+    with temporary_tables(spark):
+        pieces = recipes.token_pieces(_documents(_apply(spark, sf_dir, STAGES[:-1])))
+        packing.sequences(packing.pack(pieces)).write.parquet(output)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("--tables", required=True, help="the folder with the documents and their labels")
-    parser.add_argument("--output", required=True, help="a new folder for the packing plan")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
     args = parser.parse_args()
-    run(create_session("corpus pipeline"), args.tables).write.parquet(args.output)
+    write_sequences(create_session("corpus pipeline"), args.tables, args.output)
 
 
 if __name__ == "__main__":
