@@ -17,7 +17,7 @@ import corpus_pipeline
 from quartercast.llm import queries, recipes
 from quartercast.llm.__main__ import main
 from quartercast.scratch import materialize_as_table
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, by_key, rows_of
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, junk, paragraphs, with_bystanders, write_corpus
 
@@ -65,13 +65,22 @@ def test_toxicity_is_accurate_on_labels_that_it_never_sees(spark, data_dir, tmp_
     assert outcomes[0, True] <= 0.01 * outcomes[0, False]
 
 
-def test_archived_pages_match_their_sql(spark, sample, tmp_path):
+def test_archived_pages_match_their_sql_and_plain_python(spark, sample, tmp_path):
     pages = table(sample, "pages")
     copies = [(-1 - page_id, None, html) for page_id, _, html in pages[:9]]
     folder = write_corpus(tmp_path, pages=[*pages, *copies, (999, "", None)])
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW pages AS FROM '{folder}/pages.parquet'")
-    assert_rows(queries.archived_pages(spark, folder), connection.sql(queries.ARCHIVED_PAGES_SQL).fetchall())
+    result = queries.archived_pages(spark, folder).checkpoint()
+    assert_rows(result, connection.sql(queries.ARCHIVED_PAGES_SQL).fetchall())
+
+    expected, responses = [], {}
+    for page_id, _, html in sorted(table(folder, "pages")):
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        stored = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *stored))
+    assert_rows(result, expected)
 
 
 def test_near_duplicate_classes_equal_those_of_all_pairs(spark, data_dir, tmp_path):
@@ -106,26 +115,26 @@ def test_personal_data_spans_hold_the_plain_matches(spark, sample, texts):
         assert rows[doc_id].spans.startswith(listed)
 
 
-def test_deduplicated_lines_lose_what_recurs_and_little_else(spark, sample, texts):
-    spread = Counter(line for text in set(texts.values()) for line in set(text.split("\n")))
-    left = {line for (text,) in rows_of(queries.deduplicated_lines(spark, sample), "text") for line in text.split("\n")}
-    assert max(spread[line] for line in left if line.strip()) < 10 <= max(spread.values())
-    assert not [line for line in left if spread[line] > 1 and len(re.findall(r"(?<!\S)[^\s\d]+(?!\S)", line)) >= 10]
-    assert not [line for line in left if line == "All rights reserved." or line.startswith("This work is licensed")]
-
-    leaves = defaultdict(list)
-    for text in set(texts.values()):
-        for line in filter(str.strip, text.split("\n")):
+def test_deduplicated_lines_stay_in_their_first_text_alone_and_little_else_goes(spark, sample, texts):
+    cleaned = dict(rows_of(queries.deduplicated_lines(spark, sample), "doc_id", "text"))
+    firsts, leaves = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}, defaultdict(list)
+    assert all(cleaned[doc_id] == cleaned[firsts[text]] for doc_id, text in texts.items())
+    for text, doc_id in firsts.items():
+        for line in filter(str.strip, set(text.split("\n"))):
             tokens = re.sub(r"\S*[0-9]\S*", "<*>", line).split()
-            leaves[(len(tokens), *tokens[:2])].append((text, line, tokens))
-    echoed = {
-        line
-        for leaf in leaves.values()
-        for text, line, tokens in leaf
-        for other_text, _, others in leaf
-        if other_text != text and sum(a == b for a, b in zip(tokens, others)) / len(tokens) >= 0.65
-    }
-    assert {line for line in spread if line.strip()} - left <= echoed
+            leaves[(len(tokens), *tokens[:2])].append((doc_id, line, tokens))
+
+    required = 0
+    for leaf in leaves.values():
+        for doc_id, line, tokens in leaf:
+            agreeing = [(other_id, [a for a, b in zip(tokens, others) if a == b]) for other_id, _, others in leaf]
+            earlier = [shared for other, shared in agreeing if other < doc_id and len(shared) >= 0.65 * len(tokens)]
+            holders = {other_id for other_id, shared in agreeing if shared == tokens}
+            must_go = any(len(shared) - shared.count("<*>") >= 10 for shared in earlier)
+            must_go |= len(holders) >= 10 and doc_id > min(holders)
+            is_gone, required = line not in cleaned[doc_id].split("\n"), required + must_go
+            assert is_gone if must_go else earlier or not is_gone, (doc_id, line)
+    assert required > 100
 
 
 def test_packed_sequences_reach_the_lower_bound(spark, sample, texts):
@@ -142,7 +151,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     with_footer = {seed: f"{text}\nPage {seed} of our site" for seed, text in clean.items()}
     same_lines = {50: clean[1], 51: f"{clean[2]} More."}
     rewrapped = {52: clean[1].replace("\n", " "), 53: f"{clean[2]} More.".replace("\n", " ")}
-    rows = [*{**with_footer, **toxic, **noise, **same_lines, **rewrapped}.items(), *ODD_ROWS]
+    patchwork = {54: "\n".join(clean[seed].splitlines()[0] for seed in (5, 6, 7))}
+    rows = [*{**with_footer, **toxic, **noise, **same_lines, **rewrapped, **patchwork}.items(), *ODD_ROWS]
     labels = [(seed, int(seed < 200), int(seed in toxic)) for seed in [*clean, *toxic, *noise] if seed % 4]
     documents = [(doc_id, text, None if doc_id == 3 else "en", None, None) for doc_id, text in rows]
     folder = write_corpus(tmp_path, documents=documents, labels=[*labels, (None, None, None), (9001, None, 0)])
@@ -154,16 +164,31 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         kept.append(docs.collect())
     harmless, rewritten, distinct, mixed = (Counter(row.doc_id for row in stage_rows) for stage_rows in kept)
 
-    assert harmless == rewritten == Counter(doc_id for doc_id, _ in rows if doc_id not in toxic)
+    assert harmless == rewritten + Counter([54]) == Counter(doc_id for doc_id, _ in rows if doc_id not in toxic)
     assert {row.doc_id: row.text for row in kept[1] if row.doc_id in clean} == {**clean, 0: with_footer[0]}
     assert all(row.n_chars == len(row.text) for row in kept[1] if row.text)
     remains = {row.doc_id: row.text for row in kept[1] if row.doc_id in range(50, 54)}
-    assert remains == {50: "", 51: same_lines[51].rpartition("\n")[2], **rewrapped}
-    assert rewritten - distinct == Counter([52, 53, 9001, 9002, 9003, 9005, None])
+    assert remains == {**same_lines, **rewrapped}
+    assert rewritten - distinct == Counter([50, 51, 52, 53, 9002, 9003, 9005, None])
     assert all(mixed[seed] >= 1 for seed in clean)
     assert sum(mixed[seed] for seed in noise) < len(noise) / 2
-    packed = corpus_pipeline.pack_sequences(spark, with_bystanders(docs), folder).drop("sequence_id", "offset")
-    assert_rows(packed, plain.token_pieces([row[:2] for row in kept[3]], plain.tokenizer_file()))
+    packed = corpus_pipeline.pack_sequences(spark, with_bystanders(docs), folder)
+    pieces = plain.token_pieces([row[:2] for row in kept[3]], plain.tokenizer_file())
+    assert_rows(packed.drop("sequence_id", "offset", "copy"), pieces)
+    assert max(copy for _, _, copy in by_key(packed, ["doc_id", "piece", "copy"])) == max(mixed.values()) > 1
+
+
+def test_the_pipeline_writes_sequences_with_their_token_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    rows = [(seed, paragraphs(seed, 30)) for seed in range(9)]
+    folder = write_corpus(tmp_path, documents=[(*row, "en", None, None) for row in rows])
+    corpus_pipeline.write_sequences(spark, folder, str(tmp_path / "sequences"))
+    written = [
+        (piece.doc_id, zlib.crc32(row.ids[4 * piece.offset :][: 4 * piece.length]))
+        for row in spark.read.parquet(str(tmp_path / "sequences")).collect()
+        for piece in row.pieces
+    ]
+    assert sorted(written) == [(piece[0], piece[-1]) for piece in plain.token_pieces(rows, plain.tokenizer_file())]
 
 
 @pytest.mark.parametrize(
