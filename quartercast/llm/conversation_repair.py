@@ -203,6 +203,7 @@ def repair_report(repairs: DataFrame) -> DataFrame:
     `gaps` counts the turn numbers that are skipped, and is null if a long cannot hold it. `illegal` counts neighbours
     other than system-user, user-assistant and assistant-user. The digest is that of the lines `role:text`. SHA-256
     cannot be computed in parts, so the blocks of a long conversation are streamed through it one after the other.
+    Its audit, a letter per edit, is the only value that grows with it.
     """
 
     def digest(all_lines: Iterator) -> Iterator:

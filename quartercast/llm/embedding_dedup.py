@@ -57,7 +57,9 @@ def _by_length(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _anchors(vectors: DataFrame, threshold: float) -> list[np.ndarray]:
     """The centres of the families that stand out in a sample, the largest first."""
-    sample, anchors = vectors.orderBy("key").select("vector").limit(ANCHOR_SAMPLE).toArrow().combine_chunks(), []
+    # Thinning comes first, since the limit alone would take its full share from every partition to one task.
+    thinned = vectors.where(F.pmod(F.xxhash64("key"), F.lit(max(1, vectors.count() // ANCHOR_SAMPLE))) == 0)
+    sample, anchors = thinned.orderBy("key").select("vector").limit(ANCHOR_SAMPLE).toArrow().combine_chunks(), []
     for rows in (part for batch in sample.to_batches() for part in _by_length(batch)):
         units = _units(rows["vector"])
         linked = units @ units.T >= threshold
