@@ -50,5 +50,6 @@ def working_registry(spark: SparkSession, folder: str, output: str | None, *, wi
     if not registry.has_pointer():
         version = source.current_version()
         models = source.read_models(version) if with_models else None
+        registry.write_positions(source.read_ordered_trials(version), version)
         import_registry(registry, source.read_pointer(), source.read_trials(version), models)
     return registry

@@ -11,7 +11,6 @@ import pytest
 from quartercast import SearchGrid
 from quartercast.errors import VersionExistsError
 from quartercast.functions import kernels
-from quartercast.functions.udfs import Run
 from quartercast.learning.fitting import fit_models, run_seed
 from quartercast.learning.pooled import fit_pooled_model
 from quartercast.learning.tuning import successive_halving, walk_forward, warm_start
@@ -149,7 +148,7 @@ def test_a_walk_forward_fold_equals_a_fit_by_hand_on_its_history(spark):
 
     history = amounts[:70]
     scaled = (amounts - history.min()) / np.ptp(history)
-    start = Run(scaled[:70], 5, 10, [20], None, 0, winners.select(run_seed()).first()[0]).starting_state()
+    start = kernels.starting_state(None, 5, winners.select(run_seed()).first()[0])
     *_, [(weights, _, _)] = kernels.train(start[None], [scaled[:70]], 5, 10, range(20), 0.001, seed=7)
     inputs, labels = lagged(scaled[65:], 5)
     errors = (flat_network(weights.astype(float))(inputs) - labels) * np.ptp(history)

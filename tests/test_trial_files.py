@@ -12,6 +12,7 @@ from quartercast.learning.fitting import fit_models
 from quartercast.operators.series import training_series
 from quartercast.plans.versions import extend_trial_grid, import_trial_file, publish_version
 from quartercast.queries import trials
+from quartercast.queries.inputs import working_registry
 from quartercast.settings import SCORES, TRIAL_KEY
 from quartercast.sources import schemas
 from quartercast.sources.csv_layouts import TRIAL_LAYOUT, read_trial_file, write_trial_file
@@ -45,6 +46,9 @@ def test_an_imported_search_runs_the_due_rows_and_then_later_trials(spark, regis
     in_order = [company for _, company in rows_of(trials.pending_trials(spark, str(tmp_path)), "run_order", "company")]
     assert in_order == ["m.test", "unstored.test", "a.test", "b.test"]
 
+    copied = working_registry(spark, str(tmp_path), str(tmp_path / "copy"))
+    assert_same(copied.read_ordered_trials(OLD), registry.read_ordered_trials(OLD))
+
     resumed = resume_model_search(windows, registry, RUN_DATE)
     assert rows_of(resumed.where("refitted"), "company") == [("a.test",), ("b.test",), ("m.test",)]
     write_trial_file(registry.read_ordered_trials(NEW), str(tmp_path / "exported"))
