@@ -32,7 +32,7 @@ from quartercast.llm.optimize import minimize, sigmoid
 from quartercast.scratch import materialize_as_table
 
 STEM_LETTERS = (3, 5, 7)  # beginnings of words, which carry over to inflections and compounds
-WINDOW_STRIDE = 80  # words; a window has twice as many
+WINDOW_STRIDE = 150  # words; a window has twice as many
 
 # A term is telling if chance would tie it so closely to a category only once in a thousand times, and if the category's
 # documents have it at least this much more often than the others.
