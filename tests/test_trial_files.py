@@ -104,7 +104,7 @@ def test_a_file_without_trials_publishes_nothing(registry, windows, tmp_path):
 
 def test_positions_hold_across_the_byte_ranges_of_a_file(spark, set_conf, tmp_path):
     companies = [f"{number * 37 % 500}.test" for number in range(500)]
-    (tmp_path / "trials.csv").write_text("\n".join([HEADER, *[f'"{company}",3,2,10,,' for company in companies]]))
+    (tmp_path / "08:15:00.csv").write_text("\n".join([HEADER, *[f'"{company}",3,2,10,,' for company in companies]]))
     set_conf("spark.sql.files.maxPartitionBytes", 1000)
     assert read_trial_file(spark, str(tmp_path)).rdd.getNumPartitions() > 5
     numbered = read_trial_file(spark, str(tmp_path), numbered=True)
