@@ -5,7 +5,7 @@
 """
 
 from quartercast.plans.forecast import export_weekly_forecast, past_forecasts, quarter_ahead_forecast, weekly_forecast
-from quartercast.plans.ledger import update_sales_ledger
+from quartercast.plans.ledger import compact_sales_ledger, reconcile_sales_ledger, update_sales_ledger
 from quartercast.plans.refresh import refresh_windows
 from quartercast.plans.search import resume_from_trial_file, resume_model_search, train_company_models
 from quartercast.plans.weekly import cold_start, weekly_run
@@ -25,10 +25,12 @@ __all__ = [
     "Warehouse",
     "WindowStore",
     "cold_start",
+    "compact_sales_ledger",
     "create_session",
     "export_weekly_forecast",
     "past_forecasts",
     "quarter_ahead_forecast",
+    "reconcile_sales_ledger",
     "refresh_windows",
     "resume_from_trial_file",
     "resume_model_search",

@@ -150,6 +150,17 @@ def update_sales_ledger(
     return money_as_double(kept.changes())
 
 
+def compact_sales_ledger(
+    spark: SparkSession, folder: str, output: str | None = None, cut_offs: Sequence[datetime | None] = LEDGER_CUT_OFFS
+) -> DataFrame:
+    """The daily amounts of the ledger at `output`, read back after one run per cut-off and a compaction."""
+    output = output or scratch_folder(spark, "ledger")
+    update_sales_ledger(spark, folder, output, cut_offs)
+    kept = SalesLedger(spark, output)
+    ledger.compact_sales_ledger(kept)
+    return kept.daily_sales()
+
+
 def warehouse_scan_plan(spark: SparkSession, folder: str, tasks: int = 32) -> DataFrame:
     """Conditions that divide the two large tables into key ranges, each with about a share of so many `tasks`."""
 

@@ -143,3 +143,5 @@ WHERE s.final_price > 0
 GROUP BY 1, 2, 3
 HAVING bool_or(greatest(s.loaded_at, o.loaded_at) >= since)
 """
+
+COMPACT_SALES_LEDGER = DAILY_SALES

@@ -81,7 +81,10 @@ LEDGER_TABLES = {
     ),
     "payers": struct(payer=_PAYER, company=TEXT, copies=LONG),
     "activity": struct(company=TEXT, active_days=LONG),
+    "booked_files": struct(file_path=TEXT, file_size=LONG, modified_micros=LONG),
     "runs": struct(run_no=INT, cut_off=MOMENT),
+    "balances": struct(company=TEXT, sale_date=DAY, amount=TOTAL),
+    "compactions": struct(runs=INT),
 }
 
 TABLES = {

@@ -16,16 +16,22 @@ from quartercast.sources.key_ranges import ROWS_PER_RANGE, plan_key_ranges
 from quartercast.sources.window_store import WindowStore
 
 WAREHOUSE_TABLES = ("product_sales", "sales_orders", "billing_accounts", "domain_industry")
+FILE_FORMATS = ("parquet", "orc", "csv", "json")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The seller's tables, wherever they were read from."""
+    """The seller's tables, wherever they were read from.
+
+    `whole_files` promises that the lines and the orders are the unfiltered content of files. A ledger then skips the
+    files that it has booked.
+    """
 
     lines: DataFrame
     orders: DataFrame
     accounts: DataFrame
     industries: DataFrame | None = None
+    whole_files: bool = False
 
 
 def check_schema(name: str, actual: StructType, declared: StructType) -> None:
@@ -101,7 +107,8 @@ def read_warehouse(spark: SparkSession, sources: Mapping[str, Mapping]) -> Wareh
         return read_source(spark, schemas.TABLES[name], arguments.pop("format"), **arguments)
 
     *required, optional = WAREHOUSE_TABLES
-    return Warehouse(*map(read, required), read(optional) if optional in sources else None)
+    tables = *map(read, required), read(optional) if optional in sources else None
+    return Warehouse(*tables, whole_files=all(sources[name]["format"] in FILE_FORMATS for name in required[:2]))
 
 
 def listed_domains(spark: SparkSession, domains: Sequence[str] = PUBLIC_DOMAINS) -> DataFrame:
@@ -144,7 +151,5 @@ class Tables:
             check_schema(name, self.spark.read.parquet(self.path(name)).schema, schemas.TABLES[name])
 
     def warehouse(self, *, with_industries: bool = True) -> Warehouse:
-        lines, orders, accounts, industries = WAREHOUSE_TABLES
-        return Warehouse(
-            self.read(lines), self.read(orders), self.read(accounts), self.read(industries) if with_industries else None
-        )
+        *required, optional = WAREHOUSE_TABLES
+        return Warehouse(*map(self.read, required), self.read(optional) if with_industries else None, whole_files=True)
