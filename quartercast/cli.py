@@ -57,8 +57,8 @@ OPTIONS = {
         "--store-format": {"choices": STORE_FORMATS, "default": "parquet"},
     },
     "incremental": {"--ledger": {"help": "the folder of a sales ledger, so that only newly loaded rows are read"}},
-    "ledger": {
-        "--ledger": {"required": True, "help": "the folder of the sales ledger"},
+    "ledger": {"--ledger": {"required": True, "help": "the folder of the sales ledger"}},
+    "cut_off": {
         "--cut-off": {"type": datetime.fromisoformat, "help": "book the rows loaded before this time; all by default"},
     },
     "registry": {"--registry": {"required": True, "help": "the folder of the model registry"}},
@@ -141,13 +141,30 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     report.orderBy("table_name", "check_name").show(REPORT_ROWS, truncate=False)
 
 
-@command("update-ledger", "warehouse", "ledger")
+@command("update-ledger", "warehouse", "ledger", "cut_off")
 def _update_ledger(spark: SparkSession, args: Namespace) -> None:
     """Book the newly loaded lines and orders into the ledger of daily amounts."""
     changes = ledger.update_sales_ledger(_warehouse(spark, args), _ledger(spark, args), args.cut_off)
     log.info("%d daily amounts are new or changed", changes.count())
 
 
+@command("compact-ledger", "ledger")
+def _compact_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Merge the ledger's runs, and print the folders that it no longer reads."""
+    kept = _ledger(spark, args)
+    ledger.compact_sales_ledger(kept)
+    for folder in kept.unused_folders():
+        print(folder)
+
+
+@command("reconcile-ledger", "warehouse", "ledger", "output")
+def _reconcile_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Hold the ledger against a full recount, write the days that differ, and fail if there are any."""
+    ledger.reconcile_sales_ledger(_warehouse(spark, args), _ledger(spark, args)).write.parquet(args.output)
+    if days := spark.read.parquet(args.output).count():
+        raise JobError(f"{days} daily amounts of the ledger differ from a recount; see {args.output}")
+
+
 @command("refresh", "warehouse", "store", "incremental", "run_date", "eligibility")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Append the missing trailing quarters to the window store."""
@@ -260,6 +277,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact_window_store(stored, parse_window_files(spark, args.files), args.output)
 
 
+@command("consolidate", "store")
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge the weekly partitions of the window store by year, and print the folders that this replaces."""
+    for part in _store(spark, args).consolidate():
+        print(f"{args.store}/{part.folder}")
+
+
 @command("import-trials", "files", "registry", "version")
 def _import_trials(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV trial table as a new version. Publish it, and the resume command goes on from it."""

@@ -95,6 +95,16 @@ def partition_window_store(spark: SparkSession, folder: str, output: str | None
     return spark.createDataFrame(partitions, "folder string, first_end date, last_end date, stored_rows long")
 
 
+def consolidate_window_store(
+    spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The dates and rows of each partition of the store at `output`, after a refresh and with each year in one."""
+    output = output or scratch_folder(spark, "windows")
+    refresh_windows(spark, folder, output, run_date)
+    WindowStore(spark, output).consolidate()
+    return partition_window_store(spark, folder, output).drop("folder")
+
+
 def outdated_windows(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Stored amounts that today's sales no longer add up to, and by how much."""
     return windows.outdated_windows(stored_windows(spark, folder), daily_sales(spark, folder), Calendar(run_date))

@@ -55,6 +55,12 @@ SELECT 'commit=1/end_year=' || year(window_end) AS folder,
 FROM window_store GROUP BY ALL
 """
 
+CONSOLIDATE_WINDOW_STORE = f"""
+SELECT min(window_end) AS first_end, max(window_end) AS last_end, count(*) AS stored_rows
+FROM (SELECT window_end FROM window_store UNION ALL SELECT window_end FROM ({PENDING_WINDOWS}) WHERE will_run)
+GROUP BY year(window_end)
+"""
+
 OUTDATED_WINDOWS = f"""
 WITH wanted AS (SELECT DISTINCT company, window_start, window_end FROM window_store)
 SELECT company, window_start, window_end,

@@ -7,6 +7,8 @@ An append writes a new commit, partitioned by the year in which the windows end,
 manifest lists every partition with its first and last window. Readers open only what it lists, and of that only what
 their dates need, so a stopped append is invisible. There must be one writer at a time.
 
+Every weekly append adds a small partition. `consolidate` replaces those of a year by one, in the same way.
+
 A flat folder of Parquet files, or a CSV store for tools that expect one, is read and appended to as it is, without
 these guarantees. Compaction turns either into a partitioned store.
 """
@@ -14,6 +16,8 @@ these guarantees. Compaction turns either into a partitioned store.
 from __future__ import annotations
 
 import json
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -96,6 +100,21 @@ class WindowStore:
             raise JobError(f"there is a window store at {self.path} already")
         self.append(windows)
 
+    def consolidate(self) -> list[Partition]:
+        """Rewrite each year that has several partitions as one, and return the partitions that this replaces.
+
+        All rows stay, with their repeats and their `written_at`, and other years are not read. The replaced folders are
+        left in place for readers that have already opened the store; the owner may remove them afterwards.
+        """
+        if not self._is_partitioned():
+            raise JobError(f"{self.path} is not a partitioned window store")
+        partitions = self.partitions()
+        per_year = Counter(part.first_end.year for part in partitions)
+        scattered = [part for part in partitions if per_year[part.first_end.year] > 1]
+        if scattered:
+            self._commit(self._read_partitions(scattered), replacing=scattered)
+        return scattered
+
     def _is_partitioned(self) -> bool:
         return bool(files.matching_paths(self.spark, f"{self.path}/commit=*"))
 
@@ -108,16 +127,19 @@ class WindowStore:
         return read_csv(self.spark, WINDOW_LAYOUT, schemas.WINDOWS, self.path)
 
     def _read_parquet(self, since: date | None, until: date | None) -> DataFrame:
-        folders = [self.path]
-        if self._is_partitioned():
-            first, last = since or date.min, until or date.max
-            needed = [part for part in self.partitions() if part.last_end >= first and part.first_end <= last]
-            folders = [f"{self.path}/{part.folder}" for part in needed]
+        if not self._is_partitioned():
+            return self.spark.read.schema(schemas.WINDOW_STORE).parquet(self.path)
+        first, last = since or date.min, until or date.max
+        needed = [part for part in self.partitions() if part.last_end >= first and part.first_end <= last]
+        return self._read_partitions(needed)
+
+    def _read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
+        folders = [f"{self.path}/{part.folder}" for part in partitions]
         if not folders:
             return files.empty_table(self.spark, schemas.WINDOW_STORE)
         return self.spark.read.schema(schemas.WINDOW_STORE).parquet(*folders)
 
-    def _commit(self, rows: DataFrame) -> None:
+    def _commit(self, rows: DataFrame, replacing: Sequence[Partition] = ()) -> None:
         name = f"commit={next_commit(self.spark, self.path)}"
         year = F.coalesce(F.year("window_end"), F.raise_error("a stored window needs a window_end"))
         dated = rows.withColumn("end_year", year)
@@ -128,5 +150,6 @@ class WindowStore:
         written = self.spark.read.schema(dated.schema).parquet(f"{self.path}/{name}")
         extents = written.groupBy("end_year").agg(F.min("window_end"), F.max("window_end"), F.count("*")).collect()
         added = [Partition(f"{name}/end_year={year}", *extent) for year, *extent in sorted(extents)]
-        manifest = json.dumps([*self.partitions(), *added], default=date.isoformat)
+        staying = [part for part in self.partitions() if part not in replacing]
+        manifest = json.dumps([*staying, *added], default=date.isoformat)
         files.publish_text(self.spark, f"{self.path}/_manifest/{name}.json", manifest)
