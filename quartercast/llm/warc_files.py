@@ -164,6 +164,23 @@ def _split_records(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `archive`, cut wherever a record may start. Its chunks follow each other in one partition."""
+
+    def read(pattern: str) -> DataFrame:
+        cut = spark.read.text(folder, lineSep=_RECORD_START.decode(), pathGlobFilter=pattern, recursiveFileLookup=True)
+        return cut.select(F.col("_metadata.file_path").alias("archive"), F.col("value").cast("binary").alias("chunk"))
+
+    compressed, plain = read("*.warc.gz"), read("*.warc")
+    if not plain.inputFiles():
+        return compressed
+    # Spark reads a plain file in byte ranges. Only what precedes a chunk tells whether it starts a record or lies in a
+    # payload, so the ranges are put back in order by a sort, which can spill.
+    placed = plain.withColumns({"range": F.col("_metadata.file_block_start"), "row": F.monotonically_increasing_id()})
+    in_order = placed.repartition("archive").sortWithinPartitions("archive", "range", "row")
+    return compressed.union(in_order.select("archive", "chunk"))
+
+
 def field_values(lines: Column | str, name: str) -> Column:
     """The non-empty values of all `name: value` lines, for a name in any case."""
     return F.regexp_extract_all(lines, F.lit(rf"(?imd)^{re.escape(name)}:[ \t]*([^\r\n]*\S)"), 1)
@@ -178,16 +195,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the `.warc.gz` and `.warc` files under a folder. A damaged file is an error that names it.
 
     Columns: `record_id`, `record_type`, `target_uri`, `date`, `concurrent_to` (an array), `refers_to`, `fields` (the
-    HTTP head, or the text of a metadata record) and `payload` (the rest of the block, as stored). Compressed files are
-    streamed, so they may have any size; a plain file is read whole.
+    HTTP head, or the text of a metadata record) and `payload` (the rest of the block, as stored). Files are streamed,
+    so they may have any size.
     """
-    archive = F.col("_metadata.file_path").alias("archive")
-    separator = _RECORD_START.decode()
-    streamed = spark.read.text(folder, lineSep=separator, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    whole = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
-    chunks = streamed.select(archive, F.col("value").cast("binary").alias("chunk"))
-    chunks = chunks.union(whole.select(archive, "content"))
-    return chunks.mapInArrow(_split_records, "header string, fields string, payload binary").select(
+    return _chunks(spark, folder).mapInArrow(_split_records, "header string, fields string, payload binary").select(
         field_value("header", "WARC-Record-ID").alias("record_id"),
         F.lower(field_value("header", "WARC-Type")).alias("record_type"),
         field_value("header", "WARC-Target-URI").alias("target_uri"),
