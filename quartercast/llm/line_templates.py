@@ -14,7 +14,8 @@ templates come from three steps, and a form takes the first that recurs:
 3. Any other form is a template of its own.
 
 Candidates are found by prefix filtering, which misses none: a form that may differ from a template in `d` places has
-one of its `d + 1` rarest tokens in common with it.
+one of its `d + 1` rarest tokens in common with it. In a table of few distinct words no token is rare, and most forms meet
+in step 2. Bit signatures (Sandes et al., 2020) rule such pairs out inside the join, before they are shuffled or saved.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from quartercast.scratch import materialize_as_table
 VARIABLE = "<*>"
 RECURRING_WORDS = 20  # the words of a template times its texts, from which it is taken for more than chance
 COPY_SKETCH_SIZE = 64
+SIGNATURE_WORDS = 4  # of 64 bits; enough to tell lines of about a hundred tokens apart
 
 
 def _tokens(line: Column) -> Column:
@@ -115,11 +117,32 @@ def _vote(members: DataFrame) -> DataFrame:
     return winners.groupBy("template", "overlap").agg(F.collect_list("cell").alias("constants"))
 
 
-def _matches(forms: DataFrame, templates: DataFrame, keys: str) -> DataFrame:
-    """Every form with every template whose `constants` it overlaps enough. Probes are looked up in the cells `keys`."""
-    probes = forms.select("form", F.explode("probes").alias("cell"))
-    offered = templates.select("template", F.explode(keys).alias("cell"))
-    pairs = materialize_as_table(salted_join(probes, offered, ["cell"]).select("form", "template").distinct())
+def _signature(cells: str, prefix: str) -> dict[str, Column]:
+    """Numbered columns in which each of the cells sets one bit."""
+
+    def word(number: int) -> Column:
+        def mark(bits: Column, cell: Column) -> Column:
+            is_here = (F.pmod(F.shiftright(cell, 7), F.lit(SIGNATURE_WORDS)) == number).cast("long")
+            place = F.shiftright(cell, 1).bitwiseAND(63).cast("int")
+            return bits.bitwiseOR(F.call_function("shiftleft", is_here, place))
+
+        return F.aggregate(cells, F.lit(0).cast("long"), mark)
+
+    return {f"{prefix}{number}": word(number) for number in range(SIGNATURE_WORDS)}
+
+
+def _hopeful_pairs(forms: DataFrame, templates: DataFrame) -> DataFrame:
+    """The forms and templates that share a probe and may overlap enough. A bit that one lacks is a cell it lacks."""
+    own, other, cell = _signature("cells", "own"), _signature("constants", "other"), F.explode("probes").alias("cell")
+    probes = forms.withColumns({**own, "spare": F.size("cells") - F.col("overlap")}).select("form", "spare", *own, cell)
+    offered = templates.withColumns(other).select("template", *other, cell)
+    lacking = sum(F.bit_count(F.col(mine).bitwiseAND(F.bitwise_not(theirs))) for mine, theirs in zip(own, other))
+    return salted_join(probes, offered, ["cell"]).where(lacking <= F.col("spare"))
+
+
+def _matches(forms: DataFrame, templates: DataFrame, hopeful: DataFrame) -> DataFrame:
+    """Of the `hopeful` pairs, each form with each template whose `constants` it overlaps enough."""
+    pairs = materialize_as_table(hopeful.select("form", "template").distinct())
     candidates = pairs.join(forms.select("form", "overlap", "cells"), "form")
     compared = salted_join(candidates, templates.select("template", "constants"), ["template"], key_source=pairs)
     return compared.where(F.size(F.array_intersect("cells", "constants")) >= F.col("overlap"))
@@ -146,7 +169,10 @@ def _recurring(matches: DataFrame, lines: DataFrame, min_documents: int) -> Data
 def _by_family(forms: DataFrame) -> DataFrame:
     """The matches of all forms with the templates of all families."""
     voted = _vote(forms.withColumnRenamed("family", "template"))
-    return _matches(forms, materialize_as_table(voted.where(F.size("constants") >= F.col("overlap"))), "constants")
+    templates = materialize_as_table(voted.where(F.size("constants") >= F.col("overlap")))
+    probes = forms.select("form", F.explode("probes").alias("cell"))
+    offered = templates.select("template", F.explode("constants").alias("cell"))
+    return _matches(forms, templates, salted_join(probes, offered, ["cell"]))
 
 
 def _centres(left_over: DataFrame, family_matches: DataFrame) -> DataFrame:
@@ -160,7 +186,7 @@ def _centres(left_over: DataFrame, family_matches: DataFrame) -> DataFrame:
 def _by_neighbours(forms: DataFrame, centres: DataFrame) -> DataFrame:
     """For each centre, all the forms that are similar to it, with the template that they vote for."""
     templates = centres.select(F.xxhash64("form").alias("template"), F.col("cells").alias("constants"), "probes")
-    neighbours = materialize_as_table(_matches(forms, templates, "probes").drop("constants"))
+    neighbours = materialize_as_table(_matches(forms, templates, _hopeful_pairs(forms, templates)).drop("constants"))
     return salted_join(neighbours, _vote(neighbours).drop("overlap"), ["template"])
 
 

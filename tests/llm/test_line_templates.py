@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quartercast.llm import line_templates
 from quartercast.llm.line_templates import drop_recurring_lines
 from quartercast.scratch import materialize_as_table
+from tests.building import frame
 from tests.comparing import physical_plan, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_bystanders_survive, documents, paragraphs, prose
 
@@ -149,3 +152,14 @@ def test_near_copies_of_the_first_text_can_be_spared(spark, no_broadcast):
 
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
+
+
+def test_a_table_of_few_words_keeps_every_similar_pair_and_hardly_another(spark):
+    random = np.random.default_rng(0)
+    cells = random.integers(-(2**63), 2**63, (12, 6))[np.arange(12), random.integers(0, 6, (1000, 12))]
+    forms = line_templates._comparable(frame(spark, enumerate(cells.tolist()), "form long, cells array<long>"), 0.65)
+    templates = forms.selectExpr("form AS template", "cells AS constants", "probes")
+    hopeful = set(map(tuple, line_templates._hopeful_pairs(forms, templates).select("form", "template").collect()))
+    similar = set(map(tuple, np.argwhere((cells[:, None] == cells).sum(axis=2) >= 8).tolist()))
+    assert similar <= hopeful
+    assert len(cells) < len(similar) and len(hopeful) < 2 * len(similar)
