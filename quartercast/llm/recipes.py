@@ -21,6 +21,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LABELLED_DOCUMENTS = 20_000  # the most that a model is fitted on
 SPREAD_BYTES = (4 << 20, 64 << 20)  # tables of such a size are worth several tasks, but are often a single split
 
+TOXIC_THEMES = 2
+
 NOISE = "noise"
 DOMAIN_WEIGHTS = {"en": 4.0, NOISE: 0.1}  # any other language weighs 1
 
@@ -45,11 +47,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityChain:
-    """The chain insult, contempt, toxic. `labels` has only the last; seed words divide it into the other two."""
+    """A chain of the themes that the toxic texts fall into, and then of the one label that `labels` has."""
     sample = labelled_sample(docs.select("doc_id", "text"), labels.select("doc_id", "toxic"), LABELLED_DOCUMENTS)
-    categories = [*toxicity.SEED_WORDS, "toxic"]
-    labelled = toxicity.with_seed_categories(sample)
-    return toxicity.fit_toxicity_chain(labelled, categories, max_documents=LABELLED_DOCUMENTS)
+    return toxicity.fit_toxicity_chain(sample, ["toxic"], themes=TOXIC_THEMES, max_documents=LABELLED_DOCUMENTS)
 
 
 def domain_model(docs: DataFrame, labels: DataFrame) -> mixing.DomainModel:

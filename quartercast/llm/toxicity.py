@@ -1,12 +1,15 @@
 """Toxicity by a classifier chain (Read et al., 2011).
 
-Categories are predicted one after another by logistic models. Each sees how dense the telling words and stems are in a
-text, its length, and the probabilities of the categories before it. In training, those probabilities are out-of-fold:
-they come from models that saw the document neither in fitting nor in the choice of terms. A later model therefore
-trusts an earlier one only as far as it holds on new text.
+Categories are predicted one after another by logistic models. Each sees how often the telling words and stems occur,
+and the probabilities of the categories before it. In training, those probabilities are out-of-fold: they come from
+models that saw the document neither in fitting nor in the choice of terms. A later model therefore trusts an earlier
+one only as far as it holds on new text.
 
 A long text is read in overlapping windows that cover all of it, and it is as toxic as its worst window, in training as
-in scoring. Harmless text around a passage therefore does not dilute it.
+in scoring. No input depends on a length, so harmless text around a passage does not dilute it.
+
+Categories come from label columns, from a user's seed words, or from the toxic texts themselves, which fall into
+*themes* by the telling terms that they use together.
 
 Spark extracts the terms and counts them per category and fold. The bounded table of chosen terms per sampled document
 is all that the fits need.
@@ -29,6 +32,7 @@ from quartercast.llm import batches
 from quartercast.llm.columns import text_key, text_or_empty
 from quartercast.llm.frames import with_fields
 from quartercast.llm.optimize import minimize, sigmoid
+from quartercast.llm.themes import find_themes
 from quartercast.scratch import materialize_as_table
 
 STEM_LETTERS = (3, 5, 7)  # beginnings of words, which carry over to inflections and compounds
@@ -39,12 +43,6 @@ WINDOW_STRIDE = 150  # words; a window has twice as many
 MIN_G_STATISTIC = 10.83
 MIN_LIFT = 2.5
 
-# Common English words of abuse, by the kind of attack that they make.
-SEED_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "vile", "worthless"),
-}
-
 
 class ToxicityChain(NamedTuple):
     categories: tuple[str, ...]
@@ -58,7 +56,7 @@ class _Inputs(NamedTuple):
     owners: np.ndarray
     columns: np.ndarray
     strengths: np.ndarray
-    dense: np.ndarray  # [window, input]: 1, the length, then the earlier probabilities
+    dense: np.ndarray  # [window, input]: 1, then the earlier probabilities
     windows: np.ndarray  # per text, its number of windows
 
     def log_odds(self, weights: np.ndarray) -> np.ndarray:
@@ -74,6 +72,16 @@ class _Inputs(NamedTuple):
         return self._replace(dense=np.column_stack([self.dense, probabilities]))
 
 
+class _Sample(NamedTuple):
+    """The labelled texts as the fits see them."""
+
+    terms: list[str]
+    ratios: np.ndarray  # [category, left-out fold, term]; the last fold leaves nothing out
+    labels: np.ndarray  # [category, text]; NaN where unknown
+    folds: np.ndarray  # per text
+    inputs: _Inputs
+
+
 def _words_and_terms(texts: pa.Array) -> tuple[batches.Words, pa.Array]:
     """The lower-case words, and their vocabulary once whole and once per length of stem."""
     words = batches.split_words(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\pL\pM\pN\s]+", " ")))
@@ -99,7 +107,7 @@ def _terms_for_texts(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _count_chosen(texts: pa.Array, chosen: list[str]) -> pa.Array:
-    """Per text a list of its windows, each with the distinct `columns` of its terms, their `counts`, and `n_words`."""
+    """Per text a list of its windows, each with the distinct `columns` of its terms and their `counts`."""
     words, terms = _words_and_terms(texts)
     places, columns = _found_terms(words, pc.index_in(terms, pa.array(chosen, pa.string())))
     windows, owners = np.maximum(-(-words.counts // WINDOW_STRIDE) - 1, 1), words.owners[places]
@@ -110,22 +118,21 @@ def _count_chosen(texts: pa.Array, chosen: list[str]) -> pa.Array:
     holders, columns, counts = batches.distinct_pairs(holders[exists], columns[exists])
 
     sizes = np.bincount(holders, minlength=windows.sum())
-    remaining = np.repeat(words.counts, windows) - WINDOW_STRIDE * batches.ranges(np.zeros_like(windows), windows)
-    lists = {"columns": batches.as_lists(columns, sizes), "counts": batches.as_lists(counts, sizes)}
-    return batches.as_lists(batches.as_struct(**lists, n_words=np.minimum(remaining, 2 * WINDOW_STRIDE)), windows)
+    fields = {"columns": columns.astype(np.int32), "counts": counts.astype(np.int16)}
+    lists = {name: batches.as_lists(values, sizes) for name, values in fields.items()}
+    return batches.as_lists(batches.as_struct(**lists), windows)
 
 
 def _first_inputs(occurrences: pa.Array) -> _Inputs:
-    """A term's strength is about the root of its count per 300 words of the window."""
-    columns, counts, n_words = occurrences.flatten().flatten()
-    owners, n_words = pc.list_parent_indices(columns).to_numpy(), n_words.to_numpy()
-    strengths = np.sqrt(300 * counts.flatten().to_numpy() / (n_words[owners] + 30) + 0.1)
-    dense = np.column_stack([np.ones(len(n_words)), np.log1p(n_words) / 8])
-    return _Inputs(owners, columns.flatten().to_numpy(), strengths, dense, pc.list_value_length(occurrences).to_numpy())
+    """A term's strength grows with the logarithm of its count in the window."""
+    columns, counts = occurrences.flatten().flatten()
+    owners, strengths = pc.list_parent_indices(columns).to_numpy(), np.log2(1.0 + counts.flatten().to_numpy())
+    windows = pc.list_value_length(occurrences).to_numpy()
+    return _Inputs(owners, columns.flatten().to_numpy(), strengths, np.ones((len(columns), 1)), windows)
 
 
 def with_seed_categories(
-    labelled: DataFrame, overall: str = "toxic", seed_words: Mapping[str, Sequence[str]] = SEED_WORDS
+    labelled: DataFrame, seed_words: Mapping[str, Sequence[str]], overall: str = "toxic"
 ) -> DataFrame:
     """Add a label per category, for documents that have only an `overall` label of 0 or 1.
 
@@ -200,7 +207,7 @@ def _fit_link(inputs: _Inputs, labels: np.ndarray, ratios: np.ndarray, penalty:
     Terms are scaled by their log-count ratio (Wang and Manning, 2012), so the L2 penalty spares the most telling ones.
     """
     known, targets = ~np.isnan(labels), np.nan_to_num(labels)
-    scales = np.concatenate([ratios, [10.0, 1.0], np.full(inputs.dense.shape[1] - 2, 5.0)])
+    scales = np.concatenate([ratios, [10.0], np.full(inputs.dense.shape[1] - 1, 5.0)])
     start = np.zeros(len(scales))
     start[len(ratios)] = np.log((targets.sum() + 0.1) / (known.sum() - targets.sum() + 1))  # toxicity is rare
 
@@ -218,21 +225,9 @@ def _fit_link(inputs: _Inputs, labels: np.ndarray, ratios: np.ndarray, penalty:
     return start + minimize(objective, len(scales)) * scales
 
 
-def fit_toxicity_chain(
-    labelled: DataFrame,
-    categories: Sequence[str],
-    *,
-    max_documents: int = 20_000,
-    max_terms: int = 1_000,
-    folds: int = 3,
-    penalty: float = 1.0,
-) -> ToxicityChain:
-    """Fit a chain, in the order of `categories`, on rows with a `text` and a 0/1 column per category.
-
-    At most `max_documents` distinct texts are used, and each model chooses at most `max_terms` terms. A null label
-    leaves the row out for that category only. Copies of a text count once, with the greatest of their labels. A
-    category without any label 1 gets a low probability everywhere.
-    """
+def _read_sample(
+    labelled: DataFrame, categories: Sequence[str], max_documents: int, max_terms: int, folds: int
+) -> _Sample:
     marks = F.array(*[F.max(F.col(name).cast("int")) > 0 for name in categories])
     distinct = labelled.groupBy(text_or_empty().alias("text")).agg(marks.alias("labels"))
     keyed = distinct.withColumns({"key": text_key(), "fold": F.pmod(F.xxhash64("text"), F.lit(folds))})
@@ -240,23 +235,66 @@ def fit_toxicity_chain(
     sample = saved.join(F.broadcast(saved.select("key").orderBy("key").limit(max_documents)), "key")
     terms, ratios = _telling_terms(sample, len(categories), folds, max_terms)
 
-    occurrences_type = "array<struct<columns: array<long>, counts: array<long>, n_words: long>>"
+    occurrences_type = "array<struct<columns: array<int>, counts: array<short>>>"
     occurrences = batches.map_texts(lambda texts: _count_chosen(texts, terms), occurrences_type)
     table = sample.withColumn("occurrences", occurrences).drop("text").toArrow().sort_by("key")
     inputs = _first_inputs(table["occurrences"].combine_chunks())
     labels = pc.list_flatten(table["labels"]).cast(pa.float64()).to_numpy().reshape(-1, len(categories))
+    return _Sample(terms, ratios, labels.T, table["fold"].to_numpy(), inputs)
+
 
-    links = []
-    for category_labels, category_ratios in zip(labels.T, ratios):
-        links.append(_fit_link(inputs, category_labels, category_ratios[folds], penalty))
-        if len(links) < len(categories):
+def _with_themes(sample: _Sample, themes: int) -> _Sample:
+    """Put the themes of the last category before all others. Those of a text without a telling term are unknown."""
+    inputs, overall, ratios = sample.inputs, sample.labels[-1], sample.ratios[-1]
+    texts = np.repeat(np.arange(len(overall)), inputs.windows)[inputs.owners]
+    is_telling = (overall[texts] == 1) & (ratios[-1, inputs.columns] > 0)
+    texts, terms, _ = batches.distinct_pairs(texts[is_telling], inputs.columns[is_telling])
+    members, theme = find_themes(texts, terms, themes)
+
+    labels = np.tile(np.where(overall == 0, 0, np.nan), (themes, 1))
+    labels[:, members] = np.arange(themes)[:, None] == theme
+    all_ratios = np.concatenate([np.tile(ratios, (themes, 1, 1)), sample.ratios])
+    return sample._replace(ratios=all_ratios, labels=np.concatenate([labels, sample.labels]))
+
+
+def _fit_links(sample: _Sample, penalty: float) -> tuple[np.ndarray, ...]:
+    links, inputs = [], sample.inputs
+    for labels, (*ratios_per_fold, ratios) in zip(sample.labels, sample.ratios):
+        links.append(_fit_link(inputs, labels, ratios, penalty))
+        if len(links) < len(sample.labels):
             out_of_fold = np.zeros(len(inputs.dense))
-            for fold in range(folds):
-                held = table["fold"].to_numpy() == fold
-                weights = _fit_link(inputs, np.where(held, np.nan, category_labels), category_ratios[fold], penalty)
+            for fold, own_ratios in enumerate(ratios_per_fold):
+                held = sample.folds == fold
+                weights = _fit_link(inputs, np.where(held, np.nan, labels), own_ratios, penalty)
                 np.copyto(out_of_fold, sigmoid(inputs.log_odds(weights)), where=np.repeat(held, inputs.windows))
             inputs = inputs.followed_by(out_of_fold)
-    return ToxicityChain(tuple(categories), terms, tuple(links))
+    return tuple(links)
+
+
+def fit_toxicity_chain(
+    labelled: DataFrame,
+    categories: Sequence[str],
+    *,
+    themes: int = 0,
+    max_documents: int = 20_000,
+    max_terms: int = 1_000,
+    folds: int = 3,
+    penalty: float = 1.0,
+) -> ToxicityChain:
+    """Fit a chain, in the order of `categories`, on rows with a `text` and a 0/1 column per category.
+
+    With `themes`, the texts of the last category are divided into so many learned ones, which open the chain as
+    `theme_1`, `theme_2` and so on, the largest first. A single overall label is thus enough for a chain.
+
+    At most `max_documents` distinct texts are used, and each model chooses at most `max_terms` terms. A null label
+    leaves the row out for that category only. Copies of a text count once, with the greatest of their labels. A
+    category without any label 1, like a theme without a text, gets a low probability everywhere.
+    """
+    sample = _read_sample(labelled, categories, max_documents, max_terms, folds)
+    if themes:
+        sample = _with_themes(sample, themes)
+    names = (*[f"theme_{number + 1}" for number in range(themes)], *categories)
+    return ToxicityChain(names, sample.terms, _fit_links(sample, penalty))
 
 
 def _verdict(chain: ToxicityChain, threshold: float) -> Column:

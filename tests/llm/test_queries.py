@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -53,16 +54,28 @@ def test_line_quality_is_accurate_on_labels_that_it_never_sees(spark, sample, te
     assert rows_of(queries.line_quality(spark, altered)) == rows_of(result)
 
 
-def test_toxicity_is_accurate_on_labels_that_it_never_sees(spark, data_dir, tmp_path):
+def test_toxicity_is_accurate_on_unseen_labels_and_inside_long_clean_texts(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.1")
     labels = table(folder, "labels")
     toxic = {doc_id: mark for doc_id, _, mark in labels}
     docs = [row for row in table(folder, "documents") if row[0] in toxic]
-    corpus = write_corpus(tmp_path, documents=docs, labels=[row for row in labels if not is_held_out(row[0])])
-    verdicts = rows_of(queries.toxicity_scores(spark, corpus), "doc_id", "rejected")
-    outcomes = Counter((toxic[doc_id], rejected) for doc_id, rejected in verdicts if is_held_out(doc_id))
-    assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
-    assert outcomes[0, True] <= 0.01 * outcomes[0, False]
+    unseen = {doc_id: text for doc_id, text, *_ in docs if is_held_out(doc_id)}
+    clean_words = " ".join(text for doc_id, text in unseen.items() if not toxic[doc_id]).split()
+
+    def buried(doc_id: int) -> tuple:
+        draw = random.Random(doc_id)
+        start, place = draw.randrange(len(clean_words) - 5000), draw.randrange(5000)
+        words = clean_words[start : start + 5000]
+        return ~doc_id, " ".join([*words[:place], unseen[doc_id], *words[place:]]), None, None, None
+
+    seen = [row for row in labels if not is_held_out(row[0])]
+    corpus = write_corpus(tmp_path, documents=[*docs, *map(buried, unseen)], labels=seen)
+    rejected = dict(rows_of(queries.toxicity_scores(spark, corpus), "doc_id", "rejected"))
+    alone = Counter((toxic[doc_id], rejected[doc_id]) for doc_id in unseen)
+    inside = Counter((toxic[doc_id], rejected[~doc_id]) for doc_id in unseen)
+    for outcomes in (alone, inside):
+        assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
+        assert outcomes[0, True] <= 0.01 * outcomes[0, False]
 
 
 def test_archived_pages_match_their_sql_and_plain_python(spark, sample, tmp_path):
