@@ -29,7 +29,6 @@ from quartercast.scratch import materialize_as_table
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
 KINDS = (*SEED_KINDS, DISCOVERED)
-CONTEXT_CHARS = 64  # how far from a mention its two neighbouring tokens are looked for
 RANDOM_KEY = r"\A(?=.*[A-Za-z])[A-Za-z0-9]{32,}\z"
 RANDOM_KEY_SYMBOLS = 16  # the distinct characters from which such a key is a seed
 TRUST = 0.95  # the share of its best pattern's confidence that a discovered value gets
@@ -79,8 +78,11 @@ def _patterns(before: Column, after: Column) -> Column:
     def tokens(text: Column) -> Column:
         return F.regexp_extract_all(F.regexp_replace(F.lower(text), "[0-9]+", "0"), F.lit(r"\p{L}+|\S"), 0)
 
-    left = F.reverse(tokens(F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1)))
-    right = tokens(F.substring_index(F.left(after, F.lit(CONTEXT_CHARS)), "\n", 1))
+    def to_second_word(line: Column) -> Column:
+        return F.regexp_extract(line, r"\A(?:\P{L}*+\p{L}*+){2}", 0)
+
+    left = F.reverse(tokens(F.reverse(to_second_word(F.reverse(F.substring_index(before, "\n", -1))))))
+    right = tokens(to_second_word(F.substring_index(after, "\n", 1)))
 
     def contexts(sides: Column) -> Column:
         nearest = [F.get(sides[0], 1), F.get(sides[0], 0), F.lit("\t"), F.get(sides[1], 0), F.get(sides[1], 1)]

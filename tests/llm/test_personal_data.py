@@ -75,6 +75,20 @@ def test_reliable_contexts_discover_identifiers_turn_by_turn(spark, no_broadcast
     assert discovered(find_personal_data(docs, turns=2, min_confidence=0.5)) == handles | {"ghost_99"}
 
 
+def test_a_context_is_made_of_whole_tokens_however_long_or_far_they_are(spark):
+    padding, long_word = " " * 200, "w" * 200
+    forms = {
+        "padded": f"Write to{padding}VALUE",
+        "before": f"a{long_word} VALUE",
+        "after": f"VALUE {long_word}a",
+    }
+    lookalikes = [f"b{long_word} other_1", f"other_2 {long_word}b"]
+    taught = [form.replace("VALUE", f"user{number}@mail.test") for form in forms.values() for number in range(10)]
+    lines = [*taught, *lookalikes, *(form.replace("VALUE", f"{name}_1") for name, form in forms.items())]
+    result = find_personal_data(documents(spark, enumerate(lines)), turns=1)
+    assert discovered(result) == {f"{name}_1" for name in forms}
+
+
 def test_a_few_random_keys_teach_the_context_of_all_keys_with_their_shape(spark):
     draw = random.Random(1)
     evident = ["".join(draw.sample("0123456789abcdef" * 2, 32)) for _ in range(5)]
