@@ -9,7 +9,8 @@
 
 A large family of near copies is not compared pair by pair. Those within half the threshold's angle of its centre are a
 *core*: they are all linked by the triangle inequality, so their links are just counted. The centres come from a sample
-of `ANCHOR_SAMPLE` vectors. That only saves work, since all other pairs are still verified in their tiles.
+of `SAMPLE_VECTORS` vectors, which also shows how alike unrelated vectors are and thus how fine the cells must be. Both
+only save work: every vector is hashed, and all pairs outside the cores are verified in their tiles.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from quartercast.session import shuffle_width
 THRESHOLD = 0.95
 RECALL = 0.99
 BLOCK_VECTORS = 512
-ANCHOR_SAMPLE = 2048
+SAMPLE_VECTORS = 2048
 MIN_ANCHOR_FAMILY = 8  # of the sample, which bounds the number of centres
 SLICE_VECTORS = 2048
 NO_CORE = -1
@@ -55,13 +56,24 @@ def _by_length(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (rows.filter(pc.equal(lengths, length)) for length in lengths.unique().sort())
 
 
-def _anchors(vectors: DataFrame, threshold: float) -> list[np.ndarray]:
-    """The centres of the families that stand out in a sample, the largest first."""
+def _sample(vectors: DataFrame, count: int) -> list[np.ndarray]:
+    """At most `SAMPLE_VECTORS` of the `count` vectors, as one matrix of unit vectors per length."""
     # Thinning comes first, since the limit alone would take its full share from every partition to one task.
-    thinned = vectors.where(F.pmod(F.xxhash64("key"), F.lit(max(1, vectors.count() // ANCHOR_SAMPLE))) == 0)
-    sample, anchors = thinned.orderBy("key").select("vector").limit(ANCHOR_SAMPLE).toArrow().combine_chunks(), []
-    for rows in (part for batch in sample.to_batches() for part in _by_length(batch)):
-        units = _units(rows["vector"])
+    thinned = vectors.where(F.pmod(F.xxhash64("key"), F.lit(max(1, count // SAMPLE_VECTORS))) == 0)
+    chosen = thinned.orderBy("key").select("vector").limit(SAMPLE_VECTORS).toArrow().combine_chunks()
+    return [_units(rows["vector"]) for batch in chosen.to_batches() for rows in _by_length(batch)]
+
+
+def _stranger_cosines(sample: list[np.ndarray], threshold: float) -> np.ndarray:
+    """The cosines of the sample's unlinked pairs."""
+    cosines = np.concatenate([[], *((units @ units.T)[np.tri(len(units), k=-1, dtype=bool)] for units in sample)])
+    return cosines[cosines < threshold]
+
+
+def _anchors(sample: list[np.ndarray], threshold: float) -> list[np.ndarray]:
+    """The centres of the families that stand out in the sample, the largest first."""
+    anchors = []
+    for units in sample:
         linked = units @ units.T >= threshold
         sizes = linked.sum(axis=1)
         while sizes.max() >= MIN_ANCHOR_FAMILY:
@@ -73,9 +85,9 @@ def _anchors(vectors: DataFrame, threshold: float) -> list[np.ndarray]:
     return anchors
 
 
-def _hashed(vectors: DataFrame, hashing: lattice.Hashing) -> DataFrame:
+def _hashed(vectors: DataFrame, sample: list[np.ndarray], hashing: lattice.Hashing) -> DataFrame:
     """Per `node`: its `copies`, its `core`, its `signs`, and its `cells` table by table."""
-    anchors = vectors.sparkSession.sparkContext.broadcast(_anchors(vectors, hashing.threshold))
+    anchors = vectors.sparkSession.sparkContext.broadcast(_anchors(sample, hashing.threshold))
     half_angle = math.sqrt((1 + hashing.threshold) / 2) + ROUNDING
 
     def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -167,7 +179,7 @@ def _open_pairs(tile: pa.RecordBatch, hosts: np.ndarray, alike: np.ndarray) -> t
     return left[is_open], right[is_open]
 
 
-def _link_summaries(vectors: DataFrame, hashing: lattice.Hashing, block_vectors: int) -> DataFrame:
+def _link_summaries(vectors: DataFrame, hashed: DataFrame, hashing: lattice.Hashing, block_vectors: int) -> DataFrame:
     """Rows (node, root, links) for the links within the cores and for all others."""
 
     def hopeful(tile: pa.RecordBatch, hosts: np.ndarray) -> pa.RecordBatch | None:
@@ -188,7 +200,6 @@ def _link_summaries(vectors: DataFrame, hashing: lattice.Hashing, block_vectors:
         roots = nodes[order][least_connected(np.argsort(order)[ends], len(tile))]
         return pa.record_batch({"node": nodes[order], "root": roots, "links": links[order]}).filter(links[order] > 0)
 
-    hashed = materialize_as_table(_hashed(vectors, hashing))
     tiles = _tiles(hashed, hashing, block_vectors)
     wanted = materialize_as_table(_map_tiles(tiles, hopeful, tiles.drop("signs").schema))
     filled = wanted.join(vectors.select("node", "copies", "vector"), "node")
@@ -227,7 +238,12 @@ def link_embeddings(
     distinct = usable.groupBy("key", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     vectors = materialize_as_table(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    summaries = _link_summaries(vectors, lattice.plan_hashing(threshold, vectors.count(), recall), block_vectors)
+    count = vectors.count()
+    sample = _sample(vectors, count)
+    hashing = lattice.plan_hashing(threshold, count, recall, _stranger_cosines(sample, threshold))
+    hashed = materialize_as_table(_hashed(vectors, sample, hashing))
+
+    summaries = _link_summaries(vectors, hashed, hashing, block_vectors)
     linked = materialize_as_table(
         summaries.groupBy("node")
         .agg(F.sum("links").alias("links"))

@@ -8,6 +8,7 @@ one of the points along one of the lattice's 240 shortest vectors; the nearest s
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import combinations, product
 from typing import NamedTuple
 
@@ -105,18 +106,12 @@ def first_meeting(cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return least
 
 
-def plan_hashing(threshold: float, vectors: int, recall: float) -> Hashing:
-    """Enough groups to keep unrelated `vectors` apart, and enough tables for this `recall` right at the threshold.
+def _with_groups(threshold: float, groups: int, recall: float) -> Hashing:
+    """Enough tables of so many groups for this `recall` right at the threshold.
 
     Under a Gaussian projection, the difference of two vectors is Gaussian whatever the data. The chance that a pair
     meets in one table is therefore measured on such differences, and no row is needed for it.
     """
-    if not (0 < threshold < 1 and 0 < recall < 1):
-        raise ValueError("threshold and recall must lie strictly between 0 and 1")
-    stranger_noise = THRESHOLD_NOISE / math.sqrt(1 - threshold)
-    strangers_meet = (1 + 2 * math.pi * stranger_noise**2) ** (-RANK / 2)
-    groups = max(1, math.ceil(math.log(CELL_STRANGERS / max(vectors, 1)) / math.log(strangers_meet)))
-
     random, shape, probes = np.random.default_rng(SEED), (CALIBRATION_PAIRS, RANK * groups), PROBES_PER_GROUP * groups
     points = random.uniform(0, 2, shape)
     cells = _cell_numbers(np.vstack([points, points + random.normal(0, THRESHOLD_NOISE, shape)]), probes, random)
@@ -124,3 +119,31 @@ def plan_hashing(threshold: float, vectors: int, recall: float) -> Hashing:
     met = np.count_nonzero(first_meeting(cells[:, None], pairs, pairs + len(pairs)) < np.iinfo(np.int64).max)
     tables = math.ceil(math.log(1 - recall) / math.log(1 - max(met, 1) / (CALIBRATION_PAIRS + 1)))
     return Hashing(threshold, tables, groups, probes)
+
+
+def _same_point_chance(cosines: np.ndarray | float, threshold: float) -> np.ndarray | float:
+    """About how often one group decodes two vectors with this cosine to the same lattice point."""
+    variance = THRESHOLD_NOISE**2 * (1 - cosines) / (1 - threshold)
+    return (1 + 2 * math.pi * variance) ** (-RANK / 2)
+
+
+def plan_hashing(threshold: float, vectors: int, recall: float, stranger_cosines: Sequence[float] = ()) -> Hashing:
+    """Enough groups to keep unrelated `vectors` apart, and enough tables for this `recall` right at the threshold.
+
+    The plan starts from unrelated vectors that are orthogonal. Those of many models lie in a narrow cone instead, and
+    crowd the cells. Given the `stranger_cosines` of some unlinked pairs, groups are added for as long as the emptier
+    cells save more than the further tables cost. The recall is the same either way.
+    """
+    if not (0 < threshold < 1 and 0 < recall < 1):
+        raise ValueError("threshold and recall must lie strictly between 0 and 1")
+    chances = _same_point_chance(np.asarray(stranger_cosines, float), threshold)
+
+    def work(hashing: Hashing) -> float:
+        strangers = vectors * np.sum(chances**hashing.groups) / max(len(chances), 1)
+        return hashing.tables * (hashing.probes + 1) * (1 + strangers / CELL_STRANGERS)
+
+    groups = math.log(CELL_STRANGERS / max(vectors, 1)) / math.log(_same_point_chance(0, threshold))
+    plan = _with_groups(threshold, max(1, math.ceil(groups)), recall)
+    while work(finer := _with_groups(threshold, plan.groups + 1, recall)) < work(plan):
+        plan = finer
+    return plan

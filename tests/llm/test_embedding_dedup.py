@@ -56,17 +56,28 @@ def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
     assert ((points - centres) @ steps.T <= 1 + 1e-12).all()
 
 
+def share_met(hashing: lattice.Hashing, units: np.ndarray, others: np.ndarray) -> float:
+    cells, pairs = hashing.cells(np.vstack([units, others])), np.arange(len(units))
+    return np.mean(lattice.first_meeting(cells, pairs, pairs + len(pairs)) < np.iinfo(np.int64).max)
+
+
 @pytest.mark.parametrize("vectors", [1000, 10**8, 10**11])
 def test_every_size_of_table_gets_the_recall_while_strangers_stay_apart(vectors):
-    hashing, units, pairs = lattice.plan_hashing(0.95, vectors, 0.99), scattered(1500, 1), np.arange(1500)
+    hashing, units = lattice.plan_hashing(0.95, vectors, 0.99), scattered(1500, 1)
+    assert share_met(hashing, units, turned(units, 0.95, 2)) >= 0.97
+    assert share_met(hashing, units, scattered(1500, 3)) <= max(100 / vectors, 0.002)
+    np.testing.assert_array_equal(hashing.cells(units)[7:8], hashing.cells(units[7:8]))
 
-    def share_met(others: np.ndarray) -> float:
-        cells = hashing.cells(np.vstack([units, others]))
-        return np.mean(lattice.first_meeting(cells, pairs, pairs + len(pairs)) < np.iinfo(np.int64).max)
 
-    assert share_met(turned(units, 0.95, 2)) >= 0.97
-    assert share_met(scattered(1500, 3)) <= max(100 / vectors, 0.002)
-    np.testing.assert_array_equal(hashing.cells(units)[7:8], hashing.cells(units[7:8]))
+def test_vectors_in_a_narrow_cone_get_finer_cells_at_the_same_recall():
+    def planned(*sample: np.ndarray) -> lattice.Hashing:
+        return lattice.plan_hashing(0.95, 10**7, 0.99, embedding_dedup._stranger_cosines(list(sample), 0.95))
+
+    cone = family(1000, math.sqrt(0.7), 13)  # any two have a cosine of about 0.7
+    usual, finer = planned(), planned(cone)
+    assert planned(scattered(1000, 14)) == planned(family(1000, 0.995, 15)) == usual
+    assert share_met(finer, cone, turned(cone, 0.95, 16)) >= 0.97
+    assert share_met(finer, cone[1:], cone[:-1]) < share_met(usual, cone[1:], cone[:-1]) / 4
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
@@ -93,7 +104,8 @@ def test_a_close_family_needs_no_tiles_among_its_members(spark):
     rows = [(at, 1, at, vector) for at, vector in enumerate(family(3000, 0.995, 12).tolist())]
     hashing = lattice.plan_hashing(0.95, len(rows), 0.99)
     vectors = frame(spark, rows, "node long, copies long, key long, vector array<double>")
-    assert embedding_dedup._tiles(embedding_dedup._hashed(vectors, hashing), hashing, 512).count() == 0
+    hashed = embedding_dedup._hashed(vectors, embedding_dedup._sample(vectors, len(rows)), hashing)
+    assert embedding_dedup._tiles(hashed, hashing, 512).count() == 0
 
 
 def test_odd_rows(spark):
