@@ -46,12 +46,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     Loops need this: a checkpoint inherits the size estimate of its plan, which every self-join squares. Spark is asked
     to release the step's shuffle files as soon as the table is written, instead of at some later garbage collection.
     """
-    return _save(rows, _new_table_path(rows.sparkSession))
+    return _save(rows, temporary_path(rows.sparkSession))
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """A block at whose end the tables that `materialize_as_table` made in it are removed. Nothing else ever is."""
+    """A block at whose end the intermediate tables that were made in it are removed. Nothing else ever is."""
     paths: list[str] = []
     outer = _temporary_paths.set(paths)
     try:
@@ -64,12 +64,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 def materialize_result(spark: SparkSession, build: Callable[..., DataFrame], *arguments) -> DataFrame:
     """Save what `build(*arguments)` returns as a table, and remove the tables that it made on the way."""
-    path = _new_table_path(spark)
+    path = temporary_path(spark)
     with temporary_tables(spark):
         return _save(build(*arguments), path)
 
 
-def _new_table_path(spark: SparkSession) -> str:
+def temporary_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, which the enclosing `temporary_tables` block removes at its end."""
     path = scratch_folder(spark, "step")
     _temporary_paths.get([]).append(path)
     return path

@@ -35,3 +35,11 @@ def write_commit(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write Parquet to a new folder, which Spark marks as complete once all tasks have succeeded."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(folder, partitionBy=list(partition_by))
+
+
+def commit_once(rows: DataFrame, parent: str) -> str:
+    """The complete commit in `parent`. The rows are computed and written only if no attempt has finished one."""
+    spark = rows.sparkSession
+    if not complete_commits(spark, parent):
+        write_commit(rows, f"{parent}/commit={next_commit(spark, parent)}")
+    return complete_commits(spark, parent)[0]

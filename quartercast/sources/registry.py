@@ -2,6 +2,7 @@
 
     <root>/pointer/commit=<n>/
     <root>/owners/model_version=<version>/<job>
+    <root>/progress/model_version=<version>/
     <root>/<trials, scores, positions or models>/commit=<n>/model_version=<version>/
 
 Every write goes to a new numbered folder that counts once Spark has marked it complete. Nothing is overwritten or
@@ -118,6 +119,10 @@ class Registry(ModelCatalog):
             raise VersionExistsError(f"model version {version} is from {owner or 'an import'}; choose another run date")
         files.touch(self.spark, f"{self.root}/owners/model_version={version}/{job}")
 
+    def progress_folder(self, version: str) -> str:
+        """Where the version's fits on long series keep their states. Nothing reads it once their models are saved."""
+        return f"{self.root}/progress/model_version={version}"
+
     def read_pointer(self) -> DataFrame:
         return self._read("pointer", self._committed("pointer"))
 

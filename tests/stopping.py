@@ -1,7 +1,8 @@
-"""Stopping a job at a chosen step, as a crash would."""
+"""Stopping a job at a chosen step, as a crash would, or letting another job overtake it there."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 from unittest.mock import patch
 
@@ -27,8 +28,21 @@ def stop_after(owner: type, method: str, call: int = 1):
     original, calls = getattr(owner, method), count(1)
 
     def guarded(*args, **kwargs):
-        original(*args, **kwargs)
+        result = original(*args, **kwargs)
         if next(calls) == call:
             raise Stopped(method)
+        return result
 
     return patch.object(owner, method, guarded)
+
+
+def overtake_before(owner: type, method: str, other_job: Callable[[], object]):
+    """A context in which a whole other job runs just before the first call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def delayed(*args, **kwargs):
+        if next(calls) == 1:
+            other_job()
+        return original(*args, **kwargs)
+
+    return patch.object(owner, method, delayed)
