@@ -15,3 +15,7 @@ class NoTrialsError(JobError):
 
 class VersionExistsError(JobError):
     """A job would save new models under a version that already holds others."""
+
+
+class OverlapError(JobError):
+    """Another job has changed the state that this one started from. This one has had no effect and can be run again."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 # with a colon; other file systems ignore these.
 ALLOW_COLONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+PARALLEL_RENAMES = 32  # an object store copies a file to rename it
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,12 +44,12 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears with all of its text or not at all."""
+    """Create a small file that must not exist yet. It appears with all of its text or not at all."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if not file_system.rename(draft, location):
+    if file_system.exists(location) or not file_system.rename(draft, location):
         raise OSError(f"cannot create {path}")
 
 
@@ -59,12 +63,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written to a folder the suffix of their true format."""
     file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        name = status.getPath().getName()
-        if name.endswith(old):
-            target = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
-            if not file_system.rename(status.getPath(), target):
-                raise OSError(f"cannot rename {name} in {folder}")
+
+    def rename(path) -> None:
+        target = spark._jvm.org.apache.hadoop.fs.Path(location, path.getName().removesuffix(old) + new)
+        if not file_system.rename(path, target):
+            raise OSError(f"cannot rename {path.getName()} in {folder}")
+
+    written = (status.getPath() for status in file_system.listStatus(location))
+    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        list(pool.map(rename, (path for path in written if path.getName().endswith(old))))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,7 +5,8 @@
 
 An append writes a new commit, partitioned by the year in which the windows end, and then a new manifest. The latest
 manifest lists every partition with its first and last window. Readers open only what it lists, and of that only what
-their dates need, so a stopped append is invisible. There must be one writer at a time.
+their dates need, so a stopped append is invisible. Manifests are numbered as they are published, each built on the
+one before, so a slow write keeps its rows when a later one overtakes it.
 
 Every weekly append adds a small partition. `consolidate` replaces those of a year by one, in the same way.
 
@@ -25,7 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.errors import JobError, SchemaError
+from quartercast.errors import JobError, OverlapError, SchemaError
 from quartercast.sources import files, schemas
 from quartercast.sources.commits import commit_number, next_commit, write_commit
 from quartercast.sources.csv_layouts import WINDOW_LAYOUT, read_csv, write_csv
@@ -63,9 +64,7 @@ class WindowStore:
 
     def partitions(self) -> list[Partition]:
         """The latest manifest. A store that is not partitioned has none."""
-        latest = max(self._manifests(), key=commit_number, default=None)
-        entries = json.loads(files.read_text(self.spark, latest)) if latest else []
-        return [Partition(folder, *map(date.fromisoformat, ends), rows) for folder, *ends, rows in entries]
+        return self._latest_manifest()[1]
 
     def read(self, *, missing_ok: bool = False, since: date | None = None, until: date | None = None) -> DataFrame:
         """The stored rows, repeats included; with `since` or `until`, those whose window ends within these days.
@@ -121,6 +120,12 @@ class WindowStore:
     def _manifests(self) -> list[str]:
         return files.matching_paths(self.spark, f"{self.path}/_manifest/commit=*.json")
 
+    def _latest_manifest(self) -> tuple[int, list[Partition]]:
+        latest = max(self._manifests(), key=commit_number, default=None)
+        entries = json.loads(files.read_text(self.spark, latest)) if latest else []
+        listed = [Partition(folder, *map(date.fromisoformat, ends), rows) for folder, *ends, rows in entries]
+        return commit_number(latest) if latest else 0, listed
+
     def _read_csv(self) -> DataFrame:
         if self._is_partitioned() or files.matching_paths(self.spark, f"{self.path}/*.parquet"):
             raise SchemaError(f"{self.path} is a Parquet store; as CSV it would look empty")
@@ -150,6 +155,12 @@ class WindowStore:
         written = self.spark.read.schema(dated.schema).parquet(f"{self.path}/{name}")
         extents = written.groupBy("end_year").agg(F.min("window_end"), F.max("window_end"), F.count("*")).collect()
         added = [Partition(f"{name}/end_year={year}", *extent) for year, *extent in sorted(extents)]
-        staying = [part for part in self.partitions() if part not in replacing]
+        self._publish(added, replacing)
+
+    def _publish(self, added: Sequence[Partition], replacing: Sequence[Partition]) -> None:
+        number, listed = self._latest_manifest()
+        if not set(replacing) <= set(listed):
+            raise OverlapError(f"another job has consolidated {self.path} meanwhile")
+        staying = [part for part in listed if part not in replacing]
         manifest = json.dumps([*staying, *added], default=date.isoformat)
-        files.publish_text(self.spark, f"{self.path}/_manifest/{name}.json", manifest)
+        files.publish_text(self.spark, f"{self.path}/_manifest/commit={number + 1}.json", manifest)
