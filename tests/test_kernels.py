@@ -78,3 +78,19 @@ def test_training_on_from_a_state_equals_unbroken_training():
     halfway = trained(fresh_states(0), [wave(50)], 10, range(3))
     unbroken = trained(fresh_states(0), [wave(50)], 10, range(8))
     np.testing.assert_array_equal(trained(halfway, [wave(50)], 10, range(3, 8)), unbroken)
+
+
+def test_bulk_tanh_is_tanh_up_to_rounding_whatever_stands_beside_a_value():
+    values = np.concatenate([np.linspace(-6, 6, 100_001), [1e-100, 1e6, -1e100, np.inf, -np.inf, np.nan]])
+    results = values.copy()
+    kernels.bulk_tanh(results, out=results)
+    np.testing.assert_allclose(results, np.tanh(values), rtol=1e-15)
+    small = values[np.abs(values) < 1]
+    np.testing.assert_array_equal(kernels.bulk_tanh(small, out=small), results[np.abs(values) < 1])
+
+
+def test_a_whole_fit_ends_where_it_would_with_numpys_tanh(monkeypatch):
+    fitted = trained(fresh_states(0, 1), [wave(400), wave(90)], 10, range(100))
+    monkeypatch.setattr(kernels, "bulk_tanh", np.tanh)
+    expected = trained(fresh_states(0, 1), [wave(400), wave(90)], 10, range(100))
+    np.testing.assert_allclose(fitted, expected, rtol=0, atol=ROUNDING)
