@@ -15,6 +15,9 @@ from quartercast.sources import files
 
 _MARK = "_SUCCESS"
 
+# Writer options for large sorted tables: Parquet's second version stores the differences between neighbouring values.
+DENSE = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def commit_number(path: str) -> int:
     """The number of the innermost commit in a path."""
@@ -31,15 +34,15 @@ def complete_commits(spark: SparkSession, parent: str) -> list[str]:
     return sorted(map(dirname, files.matching_paths(spark, f"{parent}/commit=*/{_MARK}")), key=commit_number)
 
 
-def write_commit(rows: DataFrame, folder: str, *partition_by: str) -> None:
+def write_commit(rows: DataFrame, folder: str, *partition_by: str, **options: str) -> None:
     """Write Parquet to a new folder, which Spark marks as complete once all tasks have succeeded."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(folder, partitionBy=list(partition_by))
 
 
-def commit_once(rows: DataFrame, parent: str) -> str:
+def commit_once(rows: DataFrame, parent: str, **options: str) -> str:
     """The complete commit in `parent`. The rows are computed and written only if no attempt has finished one."""
     spark = rows.sparkSession
     if not complete_commits(spark, parent):
-        write_commit(rows, f"{parent}/commit={next_commit(spark, parent)}")
+        write_commit(rows, f"{parent}/commit={next_commit(spark, parent)}", **options)
     return complete_commits(spark, parent)[0]

@@ -4,15 +4,53 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quartercast.functions.calendar import ascending, covering_windows, latest_window, window_bounds
-from quartercast.operators.sales import attribute_company, exclude_domains, join_billing, join_industry, positive_sales
+from quartercast.operators.sales import company_of, exclude_domains, join_billing, join_industry, positive_sales
 from quartercast.operators.skew import salted_join
+from quartercast.session import shuffle_width
 from quartercast.settings import WINDOW_KEY, Calendar
 from quartercast.sources import files, schemas
+from quartercast.sources.commits import DENSE, commit_once, complete_commits
+
+_AMOUNTS = ("amount", "late_amount")
+
+
+def _by_company(rows: DataFrame) -> DataFrame:
+    """The calendar bounds a company's rows. They take far more room in a task than in the shuffle, hence the count."""
+    return rows.repartition(shuffle_width(rows.sparkSession), "company")
+
+
+def _window_sums(sales: DataFrame, calendar: Calendar) -> DataFrame:
+    """Both amounts of each window that holds a sale, as running totals. Windows become rows after the last shuffle.
+
+    A sale enters its first window as late, turns punctual at the first that was still open, and leaves after its last.
+    """
+    first, last = covering_windows("sale_date", calendar)
+    first, end = F.greatest(first, F.lit(0)), last + 1
+    first_open = F.least(F.greatest(F.col("last_closed") + 1, first), end)
+    spans = sales.where(first < end).withColumns({"first": first, "first_open": first_open, "end": end})
+    summed = spans.groupBy("company", "first", "first_open", "end").agg(F.sum("amount").alias("amount"))
+
+    def edges(name: str, start: str, stop: str) -> list[Column]:
+        def edge(place: str, change: Column) -> Column:
+            changes = [F.when(F.lit(own == name), change).alias(own) for own in _AMOUNTS]
+            return F.when(F.col(start) < F.col(stop), F.struct(F.col(place).alias("place"), *changes))
+
+        return [edge(start, F.col("amount")), edge(stop, F.negative("amount"))]
+
+    steps = F.array(*edges("late_amount", "first", "first_open"), *edges("amount", "first_open", "end"))
+    changes = _by_company(summed).select("company", F.inline(steps)).where(F.isnotnull("place"))
+    in_order = Window.partitionBy("company").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    totals = [F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in _AMOUNTS]
+    levels = changes.select("company", "place", F.lead("place").over(in_order).alias("next"), *totals)
+    numbers = F.explode(ascending(F.col("place"), F.col("next") - 1))
+    windows = levels.where("amount > 0 OR late_amount > 0").withColumn("window_no", numbers)
+    return windows.select("company", *window_bounds(F.col("window_no"), calendar), *_AMOUNTS)
 
 
 @dataclass(frozen=True)
@@ -22,8 +60,8 @@ class ClosingWindows:
     A window closes after the day on which it ends. Whether a line is in time depends on its own `loaded_at` alone, so
     neither a watermark nor the cut of the stream plays a part, and no line is ever too late to count as late.
 
-    Each micro-batch appends what it adds to each window, under its number. A batch that is replayed after a stop
-    appends the same rows again, and `read` counts them once.
+    Each micro-batch commits what it adds to each window, under its number. A batch that is replayed after a stop
+    writes nothing if its commit was finished, and `read` ignores those that were not.
     """
 
     orders: DataFrame
@@ -39,28 +77,22 @@ class ClosingWindows:
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Save a batch's part of every window, also of those that end after the calendar's `as_of`."""
-        first, last = covering_windows("sale_date", self.calendar)
-        spans = self._sales(lines).withColumns({"first": F.greatest(first, F.lit(0)), "last": last})
-        summed = spans.groupBy("company", "first", "last", "last_closed").agg(F.sum("amount").alias("amount"))
-
-        number, amount = F.col("window_no"), F.col("amount")
-        is_late = number <= F.col("last_closed")
-        parts = (
-            summed.withColumn("window_no", F.explode(ascending(F.col("first"), F.col("last"))))
-            .groupBy("company", *window_bounds(number, self.calendar))
-            .agg(
-                F.sum(F.when(is_late, 0).otherwise(amount)).alias("amount"),
-                F.sum(F.when(is_late, amount).otherwise(0)).alias("late_amount"),
-                F.lit(batch_id).alias("batch_id"),
-            )
-        )
-        parts.to(schemas.WINDOW_PARTS).write.parquet(f"{self.folder}/windows", "append")
+        parts = _window_sums(self._sales(lines), self.calendar).withColumn("batch_id", F.lit(batch_id))
+        commit_once(parts.to(schemas.WINDOW_PARTS), f"{self.folder}/windows/batch={batch_id}", **DENSE)
 
     def read(self) -> DataFrame:
         """Each window through `as_of` that holds a sale, with the `amount` that came in time and the `late_amount`."""
-        saved = files.read_parquet_or_empty(self.orders.sparkSession, f"{self.folder}/windows", schemas.WINDOW_PARTS)
-        parts = saved.where(F.col("window_end") <= self.calendar.as_of).distinct()
-        return parts.groupBy(*WINDOW_KEY).agg(*[F.sum(name).alias(name) for name in ("amount", "late_amount")])
+        spark, schema = self.orders.sparkSession, schemas.WINDOW_PARTS
+        batches = complete_commits(spark, f"{self.folder}/windows/batch=*")
+        # Earlier releases appended plain files, in which a replayed batch stands twice.
+        appended = files.matching_paths(spark, f"{self.folder}/windows/*.parquet")
+        paths = [*batches, *appended]
+        saved = spark.read.schema(schema).parquet(*paths) if paths else files.empty_table(spark, schema)
+        parts = saved.where(F.col("window_end") <= self.calendar.as_of)
+        if len(batches) <= 1 and not appended:
+            return parts.drop("batch_id")
+        parts = _by_company(parts).distinct() if appended else _by_company(parts)
+        return parts.groupBy(*WINDOW_KEY).agg(*[F.sum(name).alias(name) for name in _AMOUNTS])
 
     def _sales(self, lines: DataFrame) -> DataFrame:
         """The lines' amounts per order row and `last_closed`, the newest window that was closed when they came.
@@ -69,6 +101,7 @@ class ClosingWindows:
         """
         last_closed = latest_window(F.date_sub(F.to_date("loaded_at"), 1), self.calendar).alias("last_closed")
         totals = positive_sales(lines).groupBy("order_key", last_closed).agg(F.sum("final_price").alias("amount"))
-        billed = join_billing(salted_join(self.orders, totals, ["order_key"]), self.accounts, key_source=self.orders)
-        sold = join_industry(attribute_company(billed), self.industries, key_source=self.orders)
+        dated = self.orders.withColumn("sale_date", F.to_date("delivered_on"))
+        billed = join_billing(salted_join(dated, totals, ["order_key"]), self.accounts, key_source=self.orders)
+        sold = join_industry(billed.withColumn("company", company_of()), self.industries, key_source=self.orders)
         return exclude_domains(sold, self.public_domains).withColumn("amount", F.col("amount") * F.col("copies"))
