@@ -10,9 +10,10 @@ from quartercast.errors import NoTrialsError
 from quartercast.operators.forecast import forecast_ahead, forecast_next_week, with_fallback
 from quartercast.operators.replay import replay_forecasts
 from quartercast.operators.series import forecast_series
+from quartercast.operators.sieve import sift
 from quartercast.operators.trials import best_trials, load_models
 from quartercast.operators.windows import distinct_companies
-from quartercast.scratch import materialize
+from quartercast.scratch import materialize, materialize_as_table, materialize_result
 from quartercast.settings import SCORES, TRIAL_KEY, Calendar
 from quartercast.sources.csv_layouts import export_forecast
 from quartercast.sources.registry import ModelCatalog, as_version
@@ -31,6 +32,18 @@ def deployed_models(catalog: ModelCatalog, version: str | None = None) -> DataFr
     return load_models(best_trials(catalog.read_trials(version)), catalog.read_models(version))
 
 
+def fetch_deployed_models(catalog: ModelCatalog, version: str | None = None) -> DataFrame:
+    """`deployed_models` as a saved table. The weights of the losing trials are dropped at the scan, not shuffled."""
+    version = version or catalog.current_version()
+    models = catalog.read_models(version)
+
+    def fetch() -> DataFrame:
+        winners = materialize_as_table(best_trials(catalog.read_trials(version)))
+        return load_models(winners, sift(models, winners, TRIAL_KEY))
+
+    return materialize_result(models.sparkSession, fetch)
+
+
 def trained_version(catalog: ModelCatalog) -> str:
     """The current version, or `NoTrialsError` if it has no trials: a forecast would quietly be all zeros."""
     version = catalog.current_version()
@@ -48,7 +61,7 @@ def select_best_models(catalog: ModelCatalog) -> DataFrame:
 
 def weekly_forecast(stored: DataFrame, catalog: ModelCatalog, fallback: DataFrame | None = None) -> DataFrame:
     """The forecast by the current version's winners and, for companies without one, by a `fallback` model."""
-    models = deployed_models(catalog, trained_version(catalog))
+    models = fetch_deployed_models(catalog, trained_version(catalog))
     if fallback is not None:
         models = with_fallback(models, distinct_companies(stored), fallback)
     return forecast_next_week(forecast_series(stored), models)
@@ -56,7 +69,7 @@ def weekly_forecast(stored: DataFrame, catalog: ModelCatalog, fallback: DataFram
 
 def quarter_ahead_forecast(stored: DataFrame, catalog: ModelCatalog, weeks: int = QUARTER_WEEKS) -> DataFrame:
     """The current winners' forecasts week by week, by default up to the first window that is all in the future."""
-    return forecast_ahead(forecast_series(stored), deployed_models(catalog, trained_version(catalog)), weeks)
+    return forecast_ahead(forecast_series(stored), fetch_deployed_models(catalog, trained_version(catalog)), weeks)
 
 
 def past_forecasts(history: DataFrame, catalog: ModelCatalog) -> DataFrame:

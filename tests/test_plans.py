@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from quartercast.operators.trials import load_models
+from quartercast.plans import forecast
 from quartercast.queries import forecasts, sales, trials, windows
+from quartercast.queries.inputs import catalog
 from tests.comparing import physical_plan
 
 
@@ -84,3 +88,16 @@ def test_each_csv_line_is_split_once(spark, awkward):
     plan = physical_plan(windows.window_file_rejects(spark, awkward))
     assert plan.count("regexp_extract_all(concat(line_text") == 1
     assert "StringStartsWith(file_key,windows/)" in plan
+
+
+def test_the_weights_of_losing_trials_do_not_reach_the_join_with_the_winners(spark, data_dir):
+    source, joined = catalog(spark, str(data_dir / "sf0.01")), []
+
+    def counting(winners, models):
+        joined.append(models.count())
+        return load_models(winners, models)
+
+    with patch.object(forecast, "load_models", counting):
+        fetched = forecast.fetch_deployed_models(source)
+    assert joined[0] < source.read_models(source.current_version()).count() / 10
+    assert fetched.orderBy("company").collect() == forecast.deployed_models(source).orderBy("company").collect()
