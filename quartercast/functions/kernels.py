@@ -24,16 +24,36 @@ BETA_1 = 0.9
 BETA_2 = 0.999
 EPSILON = 1e-7
 
-# Within the reach, tanh(x) / x = constant + sum(residue / (x * x + shift)) to double precision. This is the rational
-# function of degree 4 in x * x that meets it at nine Chebyshev nodes, as partial fractions with the smallest first.
-_TANH_REACH = 2
-_TANH_CONSTANT = 0.021765420492366645
-_TANH_FRACTIONS = (
-    (9.035992186754168, 226.23639121499446),
-    (2.4064731593617394, 63.96267000931852),
-    (2.0009804787099656, 22.208062555104153),
-    (2.0000000003615535, 2.4674011003476113),
+
+class _Ratio:
+    """`constant + numerator(u) / denominator(u)`, highest powers first and without the denominator's leading 1."""
+
+    def __init__(self, constant: float, numerator: Sequence[float], denominator: Sequence[float]) -> None:
+        # As arrays, since NumPy would convert a Python number again in every operation.
+        self.constant = np.array(constant)
+        self.numerator, self.denominator = list(map(np.array, numerator)), list(map(np.array, denominator))
+
+
+# Rational functions of u = x * x that meet their target at Chebyshev nodes, and so equal it to double precision:
+# tanh(x) / x and (sigmoid(x) - 1/2) / x within the reach, and tanh(x) / x for a cell, which never exceeds 1.
+_REACH = 2
+_TANH = _Ratio(
+    0.021765420492366645,
+    (15.443445825187426, 2615.1802529112706, 100541.91197732548, 775679.806773472),
+    (314.87452487976475, 21686.276221455588, 372972.63332837686, 792938.4454635497),
+)
+_SIGMOID = _Ratio(
+    0.008854875369690762,
+    (9.549113203755441, 2177.9791225693752, 75207.08650757761),
+    (453.2715616931306, 35975.72505559033, 311874.7958221211),
 )
+_CELL_TANH = _Ratio(
+    0.03541950147876305,
+    (9.549113203755441, 544.4947806423438, 4700.442906723601),
+    (113.31789042328265, 2248.4828159743956, 4873.043684720642),
+)
+
+_ACTIVATIONS = GATE_ROWS + 3 * UNITS  # per sample: the gates, the cell, the hidden units and the slope in those
 
 
 def weight_count(look_back: int) -> int:
@@ -68,57 +88,97 @@ def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return gate_rows, weights[:, None, -UNITS - 1 : -1], weights[:, -1:]
 
 
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return (np.tanh(values * 0.5) + 1) * 0.5
+
+
+def _evaluate(ratio: _Ratio, squares: np.ndarray) -> np.ndarray:
+    """Horner's rule above and below the line. That leaves one division, which costs as much as five other steps."""
+    above = squares * ratio.numerator[0]
+    for coefficient in ratio.numerator[1:-1]:
+        above += coefficient
+        above *= squares
+    above += ratio.numerator[-1]
+    below = squares + ratio.denominator[0]
+    for coefficient in ratio.denominator[1:]:
+        below *= squares
+        below += coefficient
+    above /= below
+    above += ratio.constant
+    return above
+
+
+def _in_bulk(exact: Callable, ratio: _Ratio, at_zero: float, values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """`at_zero + x * ratio(x * x)` for the values within the reach, and the `exact` function for the others."""
+    squares = np.square(values)
+    [far] = (squares > _REACH**2).ravel().nonzero()
+    far_results = exact(values.take(far))
+    squares.put(far, 0)
+    np.multiply(values, _evaluate(ratio, squares), out=out)
+    if at_zero:
+        out += at_zero
+    out.put(far, far_results)
+    return out
+
+
 def bulk_tanh(values: np.ndarray, out: np.ndarray) -> np.ndarray:
     """`np.tanh` up to rounding, for thousands of values at once. Each result depends on its own value alone.
 
     Without AVX-512, NumPy's own takes as long as some fifty additions, which is more than half of a training step.
     """
-    squares = np.square(values)
-    far = None if squares.max() <= _TANH_REACH**2 else np.flatnonzero(squares > _TANH_REACH**2)
-    far_results = None if far is None else np.tanh(values.flat[far])
-    (residue, shift), *others = _TANH_FRACTIONS
-    ratio, fraction = squares + shift, np.empty_like(squares)
-    np.divide(residue, ratio, out=ratio)
-    ratio += _TANH_CONSTANT
-    for residue, shift in others:
-        ratio += np.divide(residue, np.add(squares, shift, out=fraction), out=fraction)
-    np.multiply(values, ratio, out=out)
-    if far is not None:
-        out.flat[far] = far_results
+    return _in_bulk(np.tanh, _TANH, 0, values, out)
+
+
+def bulk_sigmoid(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """The logistic function up to rounding, in the manner of `bulk_tanh`."""
+    return _in_bulk(_sigmoid, _SIGMOID, 0.5, values, out)
+
+
+def _weigh_inputs(weights: np.ndarray, inputs: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """What enters the gates, laid out `[gate, unit, network, sample]` so that each gate is one contiguous array."""
+    np.matmul(_layers(weights)[0], inputs.swapaxes(1, 2), out=out.reshape(GATE_ROWS, *inputs.shape[:2]).swapaxes(0, 1))
     return out
 
 
-def forward(
-    weights: np.ndarray, inputs: np.ndarray, tanh: Callable[..., np.ndarray] = np.tanh
-) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-    """Outputs `[network, sample]` for inputs `[network, sample, input]`, and the activations.
+def _read_out(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    _, dense_w, dense_b = _layers(weights)
+    return (dense_w @ hidden.swapaxes(0, 1))[:, 0] + dense_b
 
-    Activations are laid out `[unit, network, sample]`, so that each gate is one contiguous array.
-    """
-    gate_rows, dense_w, dense_b = _layers(weights)
-    gates = np.empty((GATE_ROWS, *inputs.shape[:2]), inputs.dtype)
-    np.matmul(gate_rows, inputs.swapaxes(1, 2), out=gates.swapaxes(0, 1))
-    gates = gates.reshape(3, UNITS, *inputs.shape[:2])
-    sigmoids = gates[::2]  # sigmoid(z) = (tanh(z / 2) + 1) / 2, which cannot overflow
-    sigmoids *= 0.5
-    for gate in gates:
-        tanh(gate, out=gate)
-    sigmoids += 1
-    sigmoids *= 0.5
-    input_gate, candidate, output_gate = gates
-    cell = input_gate * candidate
-    cell_tanh = tanh(cell, out=cell)
-    hidden = output_gate * cell_tanh
-    return (dense_w @ hidden.swapaxes(0, 1))[:, 0] + dense_b, (gates, cell_tanh, hidden)
-
-
-def gradient(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The gradient of each network's `sum(shares * error ** 2)`."""
-    outputs, (gates, cell_tanh, hidden) = forward(weights, inputs, bulk_tanh)
-    input_gate, candidate, output_gate = gates
-    _, dense_w, _ = _layers(weights)
-    d_output = 2 * shares * (outputs - labels)
-    d_hidden = np.repeat(dense_w.transpose(2, 0, 1), labels.shape[1], axis=2)
+
+def forward(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Outputs `[network, sample]` for inputs `[network, sample, input]`."""
+    gates = np.empty((3, UNITS, *inputs.shape[:2]), inputs.dtype)
+    input_gate, candidate, output_gate = _weigh_inputs(weights, inputs, gates)
+    return _read_out(weights, _sigmoid(output_gate) * np.tanh(_sigmoid(input_gate) * np.tanh(candidate)))
+
+
+def _scratch(weights: np.ndarray, sample_count: int) -> np.ndarray:
+    """Room for a `gradient` of these weights, or of fewer, over up to so many samples."""
+    return np.empty(_ACTIVATIONS * sample_count + weights.size)
+
+
+def gradient(
+    weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray, scratch: np.ndarray | None = None
+) -> np.ndarray:
+    """The gradient of each network's `sum(shares * error ** 2)`. It is a view of `scratch`, if that is given."""
+    scratch = _scratch(weights, labels.size) if scratch is None else scratch
+    activations = scratch[: _ACTIVATIONS * labels.size].reshape(-1, UNITS, *labels.shape)
+    input_gate, candidate, output_gate, cell, hidden, d_hidden = activations
+    gates = _weigh_inputs(weights, inputs, activations[:3])
+    bulk_sigmoid(input_gate, out=input_gate)
+    bulk_tanh(candidate, out=candidate)
+    np.multiply(input_gate, candidate, out=cell)
+    cell_tanh = np.multiply(cell, _evaluate(_CELL_TANH, np.square(cell)), out=cell)
+    np.multiply(bulk_sigmoid(output_gate, out=output_gate), cell_tanh, out=hidden)
+    d_output = 2 * shares * (_read_out(weights, hidden) - labels)
+
+    result = scratch[-weights.size :].reshape(weights.shape)
+    d_gate_rows, d_dense_w, d_dense_b = _layers(result)
+    np.matmul(d_output[:, None], hidden.transpose(1, 2, 0), out=d_dense_w)
+    d_output.sum(axis=1, keepdims=True, out=d_dense_b)
+
+    d_hidden[:] = _layers(weights)[1].transpose(2, 0, 1)
     d_hidden *= d_output
     d_candidate = np.subtract(output_gate, np.multiply(hidden, cell_tanh, out=cell_tanh), out=cell_tanh)
     d_candidate *= d_hidden
@@ -129,14 +189,8 @@ def gradient(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, shares
     np.multiply(np.subtract(1, output_gate, out=output_gate), d_hidden, out=output_gate)
     d_input = np.multiply(d_candidate, candidate, out=d_hidden)
     np.multiply(np.subtract(1, input_gate, out=input_gate), d_input, out=input_gate)
-    np.multiply(np.subtract(1, np.square(candidate, out=candidate), out=candidate), d_candidate, out=candidate)
-    d_gates = gates.reshape(GATE_ROWS, *labels.shape)
-
-    result = np.empty_like(weights)
-    d_gate_rows, d_dense_w, d_dense_b = _layers(result)
-    np.matmul(d_gates.swapaxes(0, 1), inputs, out=d_gate_rows)
-    np.matmul(d_output[:, None], hidden.transpose(1, 2, 0), out=d_dense_w)
-    d_output.sum(axis=1, keepdims=True, out=d_dense_b)
+    np.subtract(d_candidate, np.multiply(d_input, candidate, out=candidate), out=candidate)
+    np.matmul(gates.reshape(GATE_ROWS, *labels.shape).swapaxes(0, 1), inputs, out=d_gate_rows)
     return result
 
 
@@ -186,13 +240,19 @@ def _descend(
     updates = updates_done[:, None] + np.arange(1, len(batches) + 1)
     rates = learning_rate * np.sqrt(1 - BETA_2**updates) / (1 - BETA_1**updates)
     records = samples.view(f"V{samples[0].nbytes}")[:, 0]  # a sample as one element is fetched by a single copy
+    scratch = _scratch(state[0], batches[0][2].size)
     for step, (active, places, shares) in enumerate(batches):
         batch = records[order[:active, places].ravel()].view(samples.dtype)
         inputs, labels = inputs_and_labels(batch.reshape(*shares.shape, -1))
-        slope = gradient(state[0, :active], inputs, labels, shares)
+        slope = gradient(state[0, :active], inputs, labels, shares, scratch)
         _adam_step(state[:, :active], slope, rates[:active, step, None])
 
 
+def _warm_up_blas() -> None:
+    """Until it has done a larger product, OpenBLAS takes up to four times as long for some shapes of small ones."""
+    np.matmul(np.ones((96, 96)), np.ones((96, 96)))
+
+
 def train(
     states: np.ndarray,
     series: Sequence[np.ndarray],
@@ -216,6 +276,7 @@ def train(
     counts = lengths - look_back
     batches = list(_batches(counts, batch_size))
 
+    _warm_up_blas()
     for epoch in epochs:
         order = offsets + _shuffled(counts, len(batches) * batch_size, [seed, epoch])
         _descend(state, samples, order, batches, epoch * np.ceil(counts / batch_size), learning_rate)
@@ -242,8 +303,7 @@ def network_outputs(weights: np.ndarray | None, values: np.ndarray) -> np.ndarra
         return None
     sample_width = (len(weights) - UNITS - 1) // GATE_ROWS
     inputs, _ = inputs_and_labels(sliding_window_view(np.append(values, 0), sample_width).copy())
-    outputs, _ = forward(weights[None], inputs[None])
-    return outputs[0]
+    return forward(weights[None], inputs[None])[0]
 
 
 def roll_forward(weights: np.ndarray, values: np.ndarray, steps: int) -> np.ndarray:

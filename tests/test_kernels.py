@@ -94,3 +94,20 @@ def test_a_whole_fit_ends_where_it_would_with_numpys_tanh(monkeypatch):
     monkeypatch.setattr(kernels, "bulk_tanh", np.tanh)
     expected = trained(fresh_states(0, 1), [wave(400), wave(90)], 10, range(100))
     np.testing.assert_allclose(fitted, expected, rtol=0, atol=ROUNDING)
+
+
+def test_bulk_sigmoid_is_the_logistic_function_up_to_rounding():
+    values = np.concatenate([np.linspace(-6, 6, 100_001), [1e-100, 700, -700, 1e100, np.inf, -np.inf, np.nan]])
+    results = values.copy()
+    kernels.bulk_sigmoid(results, out=results)
+    np.testing.assert_allclose(results, 1 / (1 + np.exp(-values)), rtol=0, atol=1e-15)
+
+
+@pytest.mark.parametrize("spread", [0.3, 3, 30])
+def test_training_sees_the_outputs_that_scoring_does_even_in_used_scratch_space(spread):
+    random = np.random.default_rng(0)
+    weights, inputs = random.normal(0, spread, (50, kernels.weight_count(LOOK_BACK))), random.random((50, 1, 4))
+    scratch = kernels._scratch(weights, 80)
+    scratch.fill(np.nan)
+    slope = kernels.gradient(weights, inputs, np.zeros((50, 1)), np.full((50, 1), 0.5), scratch)
+    np.testing.assert_allclose(slope[:, -1:], kernels.forward(weights, inputs), rtol=0, atol=1e-14 * spread)
