@@ -219,17 +219,18 @@ def _batches(counts: np.ndarray, batch_size: int) -> Iterator[tuple[int, slice,
 
 
 def _adam_step(state: np.ndarray, slope: np.ndarray, rates: np.ndarray) -> None:
-    """Update weights and moments in place, with `slope` as scratch space. `rates` include the bias correction."""
-    weights, mean, variance = state
-    mean *= BETA_1
-    mean += (1 - BETA_1) * slope
-    slope *= slope
-    slope *= 1 - BETA_2
-    variance *= BETA_2
-    variance += slope
-    move = np.sqrt(variance, out=slope)
-    move += EPSILON
-    np.divide(mean, move, out=move)
+    """Update weights and moments in place, with `slope` as scratch space.
+
+    The moments come as decaying sums, without their factors `1 - beta`. `rates` include those and the bias correction.
+    """
+    weights, slopes, squares = state
+    slopes *= BETA_1
+    slopes += slope
+    squares *= BETA_2
+    squares += np.square(slope, out=slope)
+    move = np.sqrt(squares, out=slope)
+    move += EPSILON / (1 - BETA_2) ** 0.5
+    np.divide(slopes, move, out=move)
     move *= rates
     weights -= move
 
@@ -243,15 +244,20 @@ def _descend(
     learning_rate: float,
 ) -> None:
     """Take one step of Adam per batch, in place. `order[network, place]` numbers the `samples`."""
-    updates = updates_done[:, None] + np.arange(1, len(batches) + 1)
-    rates = learning_rate * np.sqrt(1 - BETA_2**updates) / (1 - BETA_1**updates)
+    distinct, which = np.unique(updates_done, return_inverse=True)
+    updates = distinct + np.arange(1, len(batches) + 1)[:, None]
+    rates = learning_rate * np.sqrt((1 - BETA_2**updates) / (1 - BETA_2)) * (1 - BETA_1) / (1 - BETA_1**updates)
     records = samples.view(f"V{samples[0].nbytes}")[:, 0]  # a sample as one element is fetched by a single copy
     scratch = _scratch(state[0], batches[0][2].size)
+    state[1] *= 1 / (1 - BETA_1)
+    state[2] *= 1 / (1 - BETA_2)
     for step, (active, places, shares) in enumerate(batches):
         batch = records[order[:active, places].ravel()].view(samples.dtype)
         inputs, labels = inputs_and_labels(batch.reshape(*shares.shape, -1))
         slope = gradient(state[0, :active], inputs, labels, shares, scratch)
-        _adam_step(state[:, :active], slope, rates[:active, step, None])
+        _adam_step(state[:, :active], slope, rates[step, which[:active], None])
+    state[1] *= 1 - BETA_1
+    state[2] *= 1 - BETA_2
 
 
 def _warm_up_blas() -> None:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -111,3 +113,20 @@ def test_training_sees_the_outputs_that_scoring_does_even_in_used_scratch_space(
     scratch.fill(np.nan)
     slope = kernels.gradient(weights, inputs, np.zeros((50, 1)), np.full((50, 1), 0.5), scratch)
     np.testing.assert_allclose(slope[:, -1:], kernels.forward(weights, inputs), rtol=0, atol=1e-14 * spread)
+
+
+def test_a_step_of_adam_makes_no_copy_of_the_weights():
+    state, slope = np.zeros((3, 400, 317)), np.ones((400, 317))
+    tracemalloc.start()
+    kernels._adam_step(state, slope, np.full((400, 1), 0.001))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < slope.nbytes / 4
+
+
+def test_a_state_holds_the_textbook_moments():
+    inputs, labels = brute_force.lagged(wave(13), LOOK_BACK)
+    weights, with_bias = kernels.initial_weights(LOOK_BACK, 1), np.column_stack([inputs, np.ones(10)])
+    [slope] = kernels.gradient(weights[None], with_bias[None], labels[None], np.full((1, 10), 0.1))
+    _, mean, variance = trained(fresh_states(1), [wave(13)], 10, range(1)).reshape(3, -1)
+    np.testing.assert_allclose([mean, variance], [0.1 * slope, 0.001 * slope**2], rtol=ROUNDING)
