@@ -37,8 +37,10 @@ SIGNATURE_WORDS = 4  # of 64 bits; enough to tell lines of about a hundred token
 
 
 def _tokens(line: Column) -> Column:
+    """The tokens of a line. Most lines hold only digit-free words and spaces, and splitting those beats matching."""
+    is_plain = line.rlike(r"\A(?>[^0123456789\t\x0B\f\r]*)\z")  # without ranges, Java makes one table of the class
     masked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", VARIABLE)
-    return words(F.when(line.rlike("[0-9]"), masked).otherwise(line))
+    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(words(masked))
 
 
 def _texts_needed(word_count: Column, min_documents: int) -> Column:
@@ -51,12 +53,13 @@ def _parse(keyed: DataFrame, leading: int) -> DataFrame:
     """Each line that has a token, with hashes for its `leaf` and its `form`, and its count of digit-free `words`."""
     lines = keyed.select("text_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     tokens = F.col("tokens")
+    constant = F.when(F.array_contains(tokens, VARIABLE), F.array_remove(tokens, VARIABLE)).otherwise(tokens)
     return (
         lines.where(F.col("line").rlike(r"\S"))
         .withColumn("tokens", _tokens(F.col("line")))
         .withColumn("leaf", F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading)))
         .withColumn("form", F.xxhash64(tokens))
-        .withColumn("words", F.size(F.array_remove(tokens, VARIABLE)))
+        .withColumn("words", F.size(constant))
         .drop("line", "tokens")
     )
 
@@ -96,16 +99,16 @@ def _comparable(spelled: DataFrame, min_similarity: float) -> DataFrame:
     `probes` are a form's rarest shared cells, so many that any overlap holds one of them. Its `family` is the least
     form that has the most frequent probe.
     """
-    overlap = F.greatest(F.ceil(F.size("cells") * min_similarity - 1e-9), F.lit(1)).cast("int").alias("overlap")
-    cells = spelled.select("form", overlap, F.explode("cells").alias("cell"))
+    overlap = F.greatest(F.ceil(F.size("cells") * min_similarity - 1e-9), F.lit(1)).cast("int")
+    cells = spelled.select("form", F.explode("cells").alias("cell"))
     counted = cells.groupBy("cell").agg(F.count("*").alias("forms"), F.min("form").alias("least"))
     shared = salted_join(cells, counted.where(F.col("forms") > 1), ["cell"])
     rarest_first = F.sort_array(F.collect_list(F.struct("forms", "cell", "least"))).alias("shared")
-    ranked = shared.groupBy("form", "overlap").agg(rarest_first)
+    # With the form as the only key, the cells are sorted by radix and the join needs no further shuffle of them.
+    ranked = shared.groupBy("form").agg(rarest_first).join(spelled.withColumn("overlap", overlap), "form")
     spare = F.size("shared") - F.col("overlap")
     probes, family = F.slice("shared.cell", 1, spare + 1), F.get("shared", spare)["least"]
-    probed = ranked.where(spare >= 0).select("form", "overlap", probes.alias("probes"), family.alias("family"))
-    return probed.join(spelled, "form")
+    return ranked.where(spare >= 0).select("form", "overlap", probes.alias("probes"), family.alias("family"), "cells")
 
 
 def _vote(members: DataFrame) -> DataFrame:
@@ -122,11 +125,12 @@ def _signature(cells: str, prefix: str) -> dict[str, Column]:
 
     def word(number: int) -> Column:
         def mark(bits: Column, cell: Column) -> Column:
-            is_here = (F.pmod(F.shiftright(cell, 7), F.lit(SIGNATURE_WORDS)) == number).cast("long")
-            place = F.shiftright(cell, 1).bitwiseAND(63).cast("int")
-            return bits.bitwiseOR(F.call_function("shiftleft", is_here, place))
+            is_here = F.pmod(F.shiftright(cell, 7), F.lit(SIGNATURE_WORDS)) == number
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(cell, 1).bitwiseAND(63).cast("int"))
+            return F.call_function("if", is_here, bits.bitwiseOR(bit), bits)
 
-        return F.aggregate(cells, F.lit(0).cast("long"), mark)
+        # If a word could be null, a join's condition would make Spark compute it a second time to test for that.
+        return F.coalesce(F.aggregate(cells, F.lit(0).cast("long"), mark), F.lit(0))
 
     return {f"{prefix}{number}": word(number) for number in range(SIGNATURE_WORDS)}
 

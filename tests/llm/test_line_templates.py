@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +165,22 @@ def test_a_table_of_few_words_keeps_every_similar_pair_and_hardly_another(spark)
     similar = set(map(tuple, np.argwhere((cells[:, None] == cells).sum(axis=2) >= 8).tolist()))
     assert similar <= hopeful
     assert len(cells) < len(similar) and len(hopeful) < 2 * len(similar)
+
+
+def test_lines_have_the_same_tokens_whether_they_are_split_or_matched(spark):
+    lines = ["", " ", "a b", "  a   b ", "a\tb\vc\fd\r", "a1 b 2", "<*> b", "a b  c\x85", "\U0001f600 ٣"]
+    rows = frame(spark, enumerate(lines), "number int, line string")
+    tokens = rows.select("number", line_templates._tokens(F.col("line")))
+    expected = [[re.sub("(?s).*[0-9].*", "<*>", word) for word in re.findall(r"(?a)\S+", line)] for line in lines]
+    assert dict(tokens.collect()) == dict(enumerate(expected))
+
+
+def test_cells_are_gathered_by_form_alone_and_signatures_are_computed_once(spark, no_broadcast):
+    spelled = materialize_as_table(frame(spark, [(1, [2, 4, 6]), (2, [2, 4, 8])], "form long, cells array<long>"))
+    comparable = line_templates._comparable(spelled, 0.65)
+    assert not re.search(r"hashpartitioning\(form#\d+L, overlap", physical_plan(comparable))
+
+    forms = materialize_as_table(comparable)
+    pairs = line_templates._hopeful_pairs(forms, forms.selectExpr("form AS template", "cells AS constants", "probes"))
+    assert physical_plan(pairs).count("aggregate(") == 2 * line_templates.SIGNATURE_WORDS
+    assert rows_of(pairs, "form", "template") == [(1, 1), (1, 2), (2, 1), (2, 2)]
