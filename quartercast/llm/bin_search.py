@@ -96,7 +96,15 @@ class _Sweep:
 def improve_by_swaps(bins: Sequence[Sequence[int]], lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Sweep until no exchange is left. Items of no length get no bin of their own."""
     bins = [list(items) for items in bins]
-    while _Sweep(bins, lengths, capacity).run():
+
+    def sweep_in_reverse() -> bool:
+        """Of two equally full bins, a sweep lets only the earlier take from the later."""
+        bins.reverse()
+        moved = _Sweep(bins, lengths, capacity).run()
+        bins.reverse()
+        return moved
+
+    while _Sweep(bins, lengths, capacity).run() or sweep_in_reverse():
         pass
     filled = [items for items in bins if any(lengths[item] for item in items)]
     weightless = [item for items in bins if not any(lengths[item] for item in items) for item in items]

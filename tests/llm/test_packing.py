@@ -113,3 +113,10 @@ def test_documents_can_be_cut_out_of_the_sequences_again(spark):
 
 def test_an_empty_table(spark):
     assert sequences(pack(token_pieces(documents(spark, []), plain.tokenizer_file(), end_id=1))).collect() == []
+
+
+def test_either_of_two_equally_full_bins_may_take_from_the_other():
+    lengths = [46, 2, 30, 13, 5]
+    for start in permutations([[0, 1], [2, 3, 4]]):
+        bins = improve_by_swaps(start, lengths, 50)
+        assert sorted(sum(lengths[item] for item in items) for items in bins) == [46, 50]
